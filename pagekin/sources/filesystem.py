@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+# Arrow's names for the Hadoop URI schemes that it spells differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.exists(located)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if the folder does not exist."""
+    filesystem, located = _locate(spark, folder)
+    if not filesystem.exists(located):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(located)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing, and return its full name, with the file system's scheme."""
+    filesystem, located = _locate(spark, folder)
+    filesystem.mkdirs(located)
+    return filesystem.makeQualified(located).toString()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new folder in ``parent`` that is removed again when the application ends."""
+    folder = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    filesystem, located = _locate(spark, folder)
+    filesystem.deleteOnExit(located)
+    return folder
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent``, hidden from Spark's readers, and remove it afterwards."""
+    folder = make_folder(spark, f"{parent}/_work-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        filesystem, located = _locate(spark, folder)
+        filesystem.delete(located, True)
+
+
+def open_in_task(full_name: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path for a name from ``make_folder``, for use inside a task."""
+    scheme, path = full_name.split(":", 1)
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), path
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, safe='/:@')}"
+    return arrow_fs.FileSystem.from_uri(uri)

@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagekin.sources.filesystem import make_temporary_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    A session on one machine gets a temporary folder if the setting is missing. On a cluster no
+    local folder would be shared, so the setting is required.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared and context.master.split("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pagekin-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts until the application ends."""
+    return make_temporary_folder(spark, checkpoint_folder(spark), purpose)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that its caller chose, or else a new scratch folder."""
+    return str(output_dir) if output_dir else scratch_folder(spark, "output")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, for a plan that reads it several times."""
+    checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame into a scratch table, for the state or the input of a loop.
+
+    A checkpoint keeps the size that was estimated for its plan, and in a loop of joins those
+    estimates multiply until planning stalls. A table starts each iteration from its true size.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
