@@ -47,7 +47,7 @@ def map_groups(
     kernel: Callable[[pa.Table], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Apply ``kernel`` to each group, streaming out what it yields. The caller bounds the groups."""
+    """Apply ``kernel`` to each group and stream out what it yields. Groups must be bounded."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 

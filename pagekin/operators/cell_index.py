@@ -149,7 +149,8 @@ def _split_cells(members: DataFrame, by: Sequence[str], n_children: str, fanout:
 
     sizes = members.groupBy(*key).count().selectExpr("*", f"{n_children} AS n_children")
     drawn = members.select(*key, "vector", random_share(*members.columns).alias("draw"))
-    sample = lookup(drawn, sizes, key).where(f"draw * count <= n_children * {_TRAINING_ROWS_PER_CELL}")
+    is_drawn = f"draw * count <= n_children * {_TRAINING_ROWS_PER_CELL}"
+    sample = lookup(drawn, sizes, key).where(is_drawn)
     return map_groups(sample, key, fit, schema_of(members, key, "child bigint", VECTOR))
 
 

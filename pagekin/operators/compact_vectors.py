@@ -56,7 +56,8 @@ def compact_cosines(pairs: DataFrame, left: str, right: str) -> DataFrame:
         complete = column(batch, "complete").to_numpy(zero_copy_only=False)
         scores = np.zeros(batch.num_rows)
         if complete.any():
-            one, other = (_decode_direction(column(batch, c).filter(complete)) for c in (left, right))
+            one = _decode_direction(column(batch, left).filter(complete))
+            other = _decode_direction(column(batch, right).filter(complete))
             scores[complete] = np.einsum("ij,ij->i", one, other) / (norms(one) * norms(other))
         return {**take(batch, kept), "score": pa.array(scores, mask=~complete)}
 

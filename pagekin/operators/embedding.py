@@ -19,6 +19,8 @@ from pagekin.sources.scratch import materialize
 
 DEFAULT_WIDTH = 100
 
+# Turns documents into materialized document vectors, with whichever word vectors it stands for.
+Embedder = Callable[[DataFrame], DataFrame]
 TextKernel = Callable[[pa.Table, Lexicon], Columns]
 
 
@@ -113,12 +115,3 @@ class WordModel:
             with_model_slice,
             schema,
         )
-
-
-def embed_with_own_model(documents: DataFrame, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Materialized document vectors under word vectors that ``fit`` makes from those documents."""
-    documents = materialize(documents)
-    model = WordModel(fit(documents))
-    vectors = materialize(model.embed(documents))
-    model.release()
-    return vectors

@@ -1,6 +1,6 @@
 """A stored table of each document's best neighbors that follows the edits to its pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.functions.scores import score_key
@@ -40,44 +40,49 @@ class NeighborTable:
         newer = newer_versions(changes, self._table.read(with_removed=True))
         changed = materialize(self._model.embed(newer))
         live = changed.where("NOT removed").select(*_VERSION)
-        if self.is_new():
-            lists = self._search(live, live)
-        else:
-            unchanged = self._unchanged_beside(changed)
-            stale = live.unionByName(unchanged.where("is_stale").select(*_VERSION))
-            searched = self._search(stale, live.unionByName(unchanged.select(*_VERSION)))
-            lists = searched.unionByName(self._admit(unchanged.where("is_stale IS NULL"), live))
+        lists = self._search(live, live) if self.is_new() else self._changed_lists(changed, live)
         gone = changed.where("removed").drop("vector")
-        self._table.merge(lists.withColumn("removed", F.lit(False)).unionByName(gone, True))
+        lists = lists.withColumn("removed", F.lit(False))
+        self._table.merge(lists.unionByName(gone, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The stored neighbors as ``workspace, doc_id, neighbor_id, score, rank``."""
         listed = self._table.read().selectExpr(*DOCUMENT_KEY, "posexplode(matches) AS (pos, match)")
         return listed.selectExpr(*DOCUMENT_KEY, "match.*", "pos + 1 AS rank")
 
+    def _changed_lists(self, changed: DataFrame, live: DataFrame) -> DataFrame:
+        unchanged = self._unchanged_beside(changed)
+        stale = unchanged.where("is_stale").drop("is_stale")
+        everyone = live.unionByName(unchanged.select(*_VERSION))
+        searched = self._search(stale.unionByName(live, allowMissingColumns=True), everyone)
+
+        intact = unchanged.where("is_stale IS NULL").drop("is_stale")
+        admitted = self._search(intact, live).withColumn("matches", self._best("stored", "matches"))
+        lists = searched.unionByName(admitted)
+        return lists.where("matches IS DISTINCT FROM stored").drop("stored")
+
     def _unchanged_beside(self, changed: DataFrame) -> DataFrame:
-        """The other documents of the changed workspaces; ``is_stale`` if they list a changed one."""
+        """The other documents of the changed workspaces, with their lists as ``stored``.
+
+        ``is_stale`` is true if the list names a changed page, and null otherwise.
+        """
         stored = self._table.read(matching=changed.select("workspace").distinct())
         listed = stored.selectExpr(*DOCUMENT_KEY, "explode(matches.neighbor_id) AS neighbor_id")
         changed_ids = as_neighbors(changed.select(*DOCUMENT_KEY))
         stale = lookup(listed, changed_ids, changed_ids.columns, "left_semi")
         stale = stale.selectExpr(*DOCUMENT_KEY, "true AS is_stale").distinct()
         unchanged = stored.join(changed, DOCUMENT_KEY, "left_anti")
-        return materialize(unchanged.join(stale, DOCUMENT_KEY, "left"))
+        marked = unchanged.join(stale, DOCUMENT_KEY, "left")
+        return materialize(marked.withColumnRenamed("matches", "stored"))
 
     def _search(self, documents: DataFrame, among: DataFrame) -> DataFrame:
         search = neighbor_search(self._limit, carry=["vector"])
         return search.lists(documents, as_neighbors(among.drop("seq")))
 
-    def _admit(self, documents: DataFrame, newcomers: DataFrame) -> DataFrame:
-        """The documents whose stored list a newcomer enters, with their new lists."""
-        stored = documents.selectExpr(*_VERSION, "matches AS stored")
-        ordered = F.sort_array(
-            F.transform(
-                F.concat("stored", "matches"),
-                lambda match: F.struct(-score_key(match["score"]), match.alias("match")),
-            )
+    def _best(self, *lists: str) -> Column:
+        """The first matches of several lists taken together."""
+        keyed = F.transform(
+            F.concat(*lists),
+            lambda match: F.struct(-score_key(match["score"]), match.alias("match")),
         )
-        merged = F.slice(ordered["match"], 1, self._limit)
-        found = self._search(stored, newcomers).withColumn("matches", merged)
-        return found.where("matches != stored").drop("stored")
+        return F.slice(F.sort_array(keyed)["match"], 1, self._limit)

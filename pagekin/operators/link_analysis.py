@@ -68,7 +68,8 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
         importance = np.full(size, 1 / size)
         for _ in range(iterations):
             shares = importance[small.source] / n_links[small.source]
-            received = np.bincount(small.target, shares, size) + importance[n_links == 0].sum() / size
+            stranded = importance[n_links == 0].sum()
+            received = np.bincount(small.target, shares, size) + stranded / size
             importance = (1 - damping) / size + damping * received
         return importance
 
@@ -85,7 +86,8 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
             linked = shares.groupBy(*DOCUMENT_KEY).agg(F.expr("sum(share) AS linked"))
             dead_ends = state.where("size(links) = 0").groupBy("workspace")
             stranded = dead_ends.agg(F.expr("sum(importance) AS stranded"))
-            state = lookup(sized.join(linked, DOCUMENT_KEY, "left"), stranded, ["workspace"], "left")
+            state = sized.join(linked, DOCUMENT_KEY, "left")
+            state = lookup(state, stranded, ["workspace"], "left")
             state = stage(state.select(*sized.columns, importance.alias("importance")))
         return state
 

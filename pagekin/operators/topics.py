@@ -54,10 +54,9 @@ def cluster_by_direction(
         return {**take(batch, kept), "topic": topics, "score": scores}
 
     numbers = pa.array(range(len(means)), pa.int32())
-    return (
-        map_batches(units, assign, schema_of(units, kept, "topic int", "score double")),
-        units.sparkSession.createDataFrame(pa.table({"topic": numbers, "vector": to_vectors(means)})),
-    )
+    center_table = pa.table({"topic": numbers, "vector": to_vectors(means)})
+    members = map_batches(units, assign, schema_of(units, kept, "topic int", "score double"))
+    return members, units.sparkSession.createDataFrame(center_table)
 
 
 def _distinct_sample(units: DataFrame, size: int, seed: int) -> np.ndarray:

@@ -31,7 +31,9 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return map_batches(vectors, scale, schema_of(vectors, kept, VECTOR))
 
 
-def map_linearly(vectors: DataFrame, matrix: np.ndarray, origin: np.ndarray | float = 0.0) -> DataFrame:
+def map_linearly(
+    vectors: DataFrame, matrix: np.ndarray, origin: np.ndarray | float = 0.0
+) -> DataFrame:
     """Replace each ``vector`` by its offset from ``origin`` times ``matrix``."""
     kept = other_columns(vectors, "vector")
 

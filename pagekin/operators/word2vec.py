@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 
 from pagekin.functions.vectors import VECTOR
 from pagekin.kernels import skip_gram
-from pagekin.kernels.arrays import Columns, column, group_key, positions_in, to_matrix, to_vectors
-from pagekin.kernels.lexicon import split_words
+from pagekin.kernels.arrays import (
+    Columns,
+    column,
+    group_key,
+    positions_in,
+    take,
+    to_matrix,
+    to_vectors,
+)
+from pagekin.kernels.lexicon import Lexicon, split_words
 from pagekin.operators.arrow import map_batches, map_cogroups, other_columns, schema_of
 from pagekin.operators.corpus import split_sentences, word_occurrences
-from pagekin.operators.embedding import DEFAULT_WIDTH
+from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
 from pagekin.operators.skew import deal_out, lookup
 from pagekin.operators.vector_algebra import sum_vectors
 from pagekin.sources.scratch import materialize, stage
@@ -66,17 +74,41 @@ class SkipGram:
                 raise ValueError(f"The {name} must be positive, not {getattr(self, name)}")
 
 
-def random_word_vectors(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """The vectors that training starts from, which one-word sentences would leave unchanged."""
-    width, seed = settings.width, settings.seed
+def trained_embedder(settings: SkipGram) -> Embedder:
+    """Embeds documents with word vectors trained on those same documents."""
 
-    def draw(batch: pa.Table) -> Columns:
-        words = column(batch, "word")
-        vectors = skip_gram.starting_vectors(words, width, seed).astype(float)
-        return {"word": words, "vector": to_vectors(vectors)}
+    def embed(documents: DataFrame) -> DataFrame:
+        documents = materialize(documents)
+        model = WordModel(train_word_vectors(documents, settings))
+        vectors = materialize(model.embed(documents))
+        model.release()
+        return vectors
 
-    vocabulary = word_occurrences(documents).select("word").distinct()
-    return materialize(map_batches(vocabulary, draw, f"word string, {VECTOR}"))
+    return embed
+
+
+def untrained_embedder(settings: SkipGram) -> Embedder:
+    """Embeds documents with the random vectors that training starts from.
+
+    A word's start depends only on the word and the seed, so each task draws the vectors that it
+    needs and no vocabulary is ever built.
+    """
+
+    def embed(documents: DataFrame) -> DataFrame:
+        kept = other_columns(documents, "text")
+
+        def add_up(batch: pa.Table) -> Columns:
+            rows, tokens = split_words(column(batch, "text"))
+            words = tokens.unique()
+            drawn, _ = skip_gram.starting_weights(words, settings.width, settings.seed)
+            model = pa.table({"word": words, "vector": to_vectors(drawn)})
+            lexicon = Lexicon(model, settings.width)
+            sums = lexicon.sums(lexicon.count(rows, lexicon.find(tokens)), batch.num_rows)
+            return {**take(batch, kept), "vector": to_vectors(sums)}
+
+        return materialize(map_batches(documents, add_up, schema_of(documents, kept, VECTOR)))
+
+    return embed
 
 
 def train_word_vectors(
@@ -157,7 +189,8 @@ def _initial_model(
     rare = counts.where(f"count < {settings.min_count}" if settings.min_count > 1 else "false")
     model = rare.selectExpr(*key, "CAST(NULL AS array<double>) AS vector")
     if start is not None:
-        extended = f"concat(vector, array_repeat(0D, {settings.width})) AS vector"
+        # Context vectors are not published with a model, and a word's own is the closest guess.
+        extended = "concat(vector, vector) AS vector"
         model = model.unionByName(start.join(rare, key, "left_anti").selectExpr(*key, extended))
     return model.selectExpr("*", "0L AS n")
 
@@ -188,8 +221,7 @@ def _train_shard(
     sentences, encoded = sentences[kept], tokens.filter(kept).dictionary_encode()
     words, tokens = encoded.dictionary, encoded.indices.to_numpy()
 
-    vectors = skip_gram.starting_vectors(words, settings.width, settings.seed)
-    contexts = np.zeros_like(vectors)
+    vectors, contexts = skip_gram.starting_weights(words, settings.width, settings.seed)
     if (learned := model.drop_null()).num_rows:
         rows = positions_in(column(learned, "word"), words)
         vectors[rows], contexts[rows] = np.hsplit(to_matrix(learned), 2)

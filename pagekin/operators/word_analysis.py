@@ -80,7 +80,7 @@ def _best_words(
 def context_vectors(documents: DataFrame, model: WordModel, window: int) -> DataFrame:
     """For each word that the model lacks, the mean vector of the tokens around its occurrences.
 
-    Only tokens with a vector free of NaN count. Returns ``word``, ``vector`` and their number ``n``.
+    Only tokens with a vector free of NaN count. Returns ``word, vector`` and their number ``n``.
     """
 
     def add_up(batch: pa.Table, lexicon: Lexicon) -> Columns:

@@ -35,7 +35,8 @@ def approx_top_neighbors(
     exact_up_to: int = EXACT_UP_TO,
 ) -> DataFrame:
     """Find nearly all of each document's best neighbors in its workspace."""
-    small, large = split_by_size(exported_vectors(Wiki(spark, data_dir)), ["workspace"], exact_up_to)
+    vectors = exported_vectors(Wiki(spark, data_dir))
+    small, large = split_by_size(vectors, ["workspace"], exact_up_to)
     if large is None:
         return neighbors(small, limit)
     search = neighbor_search(limit)
@@ -52,7 +53,8 @@ def approx_close_pairs(
     exact_up_to: int = EXACT_UP_TO,
 ) -> DataFrame:
     """Find nearly all pairs of a workspace that reach a score, and all whose vectors are equal."""
-    small, large = split_by_size(exported_vectors(Wiki(spark, data_dir)), ["workspace"], exact_up_to)
+    vectors = exported_vectors(Wiki(spark, data_dir))
+    small, large = split_by_size(vectors, ["workspace"], exact_up_to)
     if large is None:
         return pairs_reaching(small, min_score)
     search = neighbor_search(min_score=min_score)
@@ -86,7 +88,8 @@ def approx_phrase_search(
     model = supplied_model(wiki)
     search = Search(limit=limit)
     path = f"{output_folder(spark, output_dir)}/search_index"
-    CellIndex.build(without_surplus_copies(search, model.embed(exported_documents(wiki)))).save(path)
+    vectors = model.embed(exported_documents(wiki))
+    CellIndex.build(without_surplus_copies(search, vectors)).save(path)
 
     phrases = materialize(model.embed(search_phrases(wiki).drop("workspace")))
     return CellIndex.load(spark, path).matches(search, phrases, recall)

@@ -38,10 +38,12 @@ def corpus_merge_changes(
     corpus = KeyedTable(spark, path, _CORPUS_SCHEMA, DOCUMENT_KEY)
     joined = F.concat_ws(" ", tokens("text")).alias("tokens")
     if corpus.next_version() == 0:
-        corpus.merge(exported_documents(wiki).select(*DOCUMENT_KEY, F.expr("'export' origin"), joined))
+        exported = exported_documents(wiki)
+        corpus.merge(exported.select(*DOCUMENT_KEY, F.expr("'export' AS origin"), joined))
 
     stored = corpus.read(with_removed=True)
-    newer = newer_versions(wiki.table("wiki_changes"), stored.withColumnRenamed("change_seq", "seq"))
+    applied = stored.withColumnRenamed("change_seq", "seq")
+    newer = newer_versions(wiki.table("wiki_changes"), applied)
     origin = F.expr("if(origin IN ('export', 'updated'), 'updated', 'inserted') AS origin")
     merged = newer.join(stored.select(*DOCUMENT_KEY, "origin"), DOCUMENT_KEY, "left")
     corpus.merge(merged.select(*DOCUMENT_KEY, origin, F.expr("seq change_seq"), joined, "removed"))
@@ -100,7 +102,7 @@ def index_diff(
 
 
 def edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each edit with its page's previous version, to tell which ones call for reindexing."""
+    """Compare each edit with its page's previous version, to tell which call for reindexing."""
     wiki = Wiki(spark, data_dir)
     bag_digest = F.sha2(F.array_join(F.sort_array(tokens("text")), " "), 256)
     versions = page_versions(wiki.table("wiki_changes").dropDuplicates(["seq"]))

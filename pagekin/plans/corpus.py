@@ -55,7 +55,10 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     wiki = Wiki(spark, data_dir)
     pdfs = F.filter("files", lambda file: file["name"].endswith(PDF_SUFFIX))
     pages = exported_pages(wiki).select(
-        "href", "n_summaries", has_words("text").alias("is_kept"), F.array_size(pdfs).alias("n_pdfs")
+        "href",
+        "n_summaries",
+        has_words("text").alias("is_kept"),
+        F.array_size(pdfs).alias("n_pdfs"),
     )
     entries = lookup(wiki.table("wiki_listing"), pages, ["href"], "left")
     n_docs = "count(DISTINCT if(is_kept, id, NULL))"
@@ -74,15 +77,16 @@ def export_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     wiki = Wiki(spark, data_dir)
     entities = wiki.table("wiki_entities")
     file_links = attachments(entities.dropDuplicates(["href"])).selectExpr("file_href AS href")
-    return _unmatched(wiki.table("wiki_listing"), entities, "entity_missing", "entity_unlisted").union(
-        _unmatched(file_links, wiki.table("wiki_files"), "file_missing", "file_unattached")
-    )
+    listing, files = wiki.table("wiki_listing"), wiki.table("wiki_files")
+    of_entities = _unmatched(listing, entities, "entity_missing", "entity_unlisted")
+    return of_entities.union(_unmatched(file_links, files, "file_missing", "file_unattached"))
 
 
 def _unmatched(links: DataFrame, records: DataFrame, missing: str, unlinked: str) -> DataFrame:
-    mentions = links.selectExpr("href", "true AS is_link").union(records.selectExpr("href", "false"))
     return (
-        mentions.where("href IS NOT NULL")
+        links.selectExpr("href", "true AS is_link")
+        .union(records.selectExpr("href", "false AS is_link"))
+        .where("href IS NOT NULL")
         .groupBy("href")
         .agg(F.expr("count_if(is_link) AS n_links"), F.expr("every(is_link) AS is_missing"))
         .where("is_missing OR n_links = 0")

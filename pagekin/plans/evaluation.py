@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagekin.functions.text import clean_text
 from pagekin.functions.vectors import cosine
 from pagekin.operators.corpus import DOCUMENT_KEY
-from pagekin.operators.matching import as_neighbors, neighbor_ids, neighbor_search, neighbors
+from pagekin.operators.matching import as_neighbors, neighbor_ids, neighbor_search
 from pagekin.operators.pairs import count_pairs_by_score
 from pagekin.operators.skew import lookup
 from pagekin.plans.inputs import (
@@ -30,7 +30,8 @@ def neighbor_exposure(
     lists = neighbor_ids(exported_vectors(Wiki(spark, data_dir)), limit)
     links = lists.selectExpr("workspace", "doc_id AS source", "explode_outer(links) AS target")
     both_ends = links.selectExpr(
-        "workspace", "stack(2, source, target, true, target, source, false) AS (doc_id, other, lists)"
+        "workspace",
+        "stack(2, source, target, true, target, source, false) AS (doc_id, other, lists)",
     )
     partners = (
         both_ends.where("doc_id IS NOT NULL")
@@ -54,7 +55,8 @@ def summary_impact(spark: SparkSession, data_dir: str, *, limit: int = TOP_NEIGH
     wiki = Wiki(spark, data_dir)
     model = supplied_model(wiki)
     full = model.embed(exported_documents(wiki, "content")).withColumnRenamed("vector", "whole")
-    vectors = materialize(model.embed(full.withColumn("text", clean_text("content")).drop("content")))
+    content_only = full.withColumn("text", clean_text("content")).drop("content")
+    vectors = materialize(model.embed(content_only))
 
     with_summaries = neighbor_ids(vectors.withColumn("vector", F.col("whole")), limit)
     without = neighbor_ids(vectors, limit).withColumnRenamed("links", "plain_links")
@@ -106,7 +108,8 @@ def rating_evaluation(
         .agg(F.expr("count_if(related) > count_if(NOT related) AS is_wanted"))
     )
     wanted = lookup(votes.where("is_wanted"), ids, DOCUMENT_KEY, "left_semi")
-    wanted = materialize(lookup(wanted, as_neighbors(ids), ["workspace", "neighbor_id"], "left_semi"))
+    wanted = lookup(wanted, as_neighbors(ids), ["workspace", "neighbor_id"], "left_semi")
+    wanted = materialize(wanted)
 
     rated = vectors.join(wanted.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY)
     shown = neighbor_search(limit).matches(rated, as_neighbors(vectors))
@@ -137,7 +140,8 @@ def relatedness_calibration(
     scored = materialize(scored).where("score IS NOT NULL")
 
     intercept, slope = (F.lit(value).cast("double") for value in _fit_logistic(scored, penalty))
-    curve = spark.range(1, numPartitions=1).select(intercept.alias("intercept"), slope.alias("slope"))
+    one_row = spark.range(1, numPartitions=1)
+    curve = one_row.select(intercept.alias("intercept"), slope.alias("slope"))
     SnapshotTable(spark, f"{output_folder(spark, output_dir)}/calibration").replace(curve)
     probability = 1 / (1 + F.exp(-intercept - slope * F.col("score")))
     return scored.select("rating_id", "score", probability.alias("probability"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagekin.functions.text import clean_text, has_words
 from pagekin.functions.vectors import has_direction
 from pagekin.operators.corpus import DOCUMENT_KEY, assemble_pages, listed_documents
-from pagekin.operators.embedding import WordModel
+from pagekin.operators.embedding import Embedder, WordModel
 from pagekin.operators.skew import lookup, spread
 from pagekin.sources.scratch import materialize
 from pagekin.sources.wiki import Wiki
@@ -38,9 +38,15 @@ def supplied_model(wiki: Wiki, table: str = "word_vectors") -> WordModel:
     return WordModel(wiki.table(table))
 
 
+def supplied_embedder(wiki: Wiki) -> Embedder:
+    """Embeds texts with the model in use and materializes the vectors."""
+    model = supplied_model(wiki)
+    return lambda texts: materialize(model.embed(texts))
+
+
 def exported_vectors(wiki: Wiki, *also: str) -> DataFrame:
     """The export's documents under the supplied model, materialized."""
-    return materialize(supplied_model(wiki).embed(exported_documents(wiki, *also)))
+    return supplied_embedder(wiki)(exported_documents(wiki, *also))
 
 
 def search_phrases(wiki: Wiki) -> DataFrame:

@@ -57,7 +57,7 @@ def neighbor_communities(
 
 
 def browse_distance(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
-    """Count the recommendations that a reader follows from a workspace's first page to each page."""
+    """Count the recommendations that lead from a workspace's first page to each other page."""
     vectors = exported_vectors(Wiki(spark, data_dir), "seq")
     starts = vectors.groupBy("workspace").agg(F.expr("min_by(doc_id, seq) AS start_id"))
     return count_hops(lookup(neighbor_ids(vectors, limit), starts, ["workspace"]))

@@ -38,7 +38,7 @@ def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_vector_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table ``compact_vectors``, a byte per element, and score the rated pairs from it."""
+    """Write the table ``compact_vectors``, a byte per element, and score rated pairs from it."""
     wiki = Wiki(spark, data_dir)
     vectors = supplied_model(wiki).embed(exported_documents(wiki))
     table = SnapshotTable(spark, f"{output_folder(spark, output_dir)}/compact_vectors")

@@ -95,7 +95,11 @@ def approx_vocabulary_size(
         )
     )
     per_workspace = sketches.selectExpr(
-        "'workspace' AS scope", "workspace", "n_docs", "n_tokens", "hll_sketch_estimate(words) n_words"
+        "'workspace' AS scope",
+        "workspace",
+        "n_docs",
+        "n_tokens",
+        "hll_sketch_estimate(words) AS n_words",
     )
     overall = sketches.selectExpr(
         "'all' AS scope",

@@ -121,7 +121,8 @@ class KeyedTable(_NumberedFolders):
         else:
             folder = self._write(self._stamped(rows, version), version, "changes")
             if len(self._writes_in_effect()) > self.snapshot_every:
-                self._write(self._stamped(self.read(with_removed=True), version), version, "snapshot")
+                everything = self._stamped(self.read(with_removed=True), version)
+                self._write(everything, version, "snapshot")
         return self._reader.parquet(folder).drop("version")
 
     def append_new(self, rows: DataFrame, version: int) -> DataFrame:

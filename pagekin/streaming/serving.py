@@ -23,7 +23,7 @@ def stream_similar_page_alerts(
     min_score: float = CLOSE_SCORE,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Add a row to the table ``alerts`` for each save that closely matches another exported page."""
+    """Add a row to the table ``alerts`` for each save that is close to another exported page."""
     wiki, output = Wiki(spark, data_dir), output_folder(spark, output_dir)
     model = supplied_model(wiki)
     indexed = materialize(model.embed(exported_documents(wiki)))
