@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pagekin.kernels.arrays import column, positions_in, run_starts, to_matrix
+from pagekin.kernels.arrays import positions_in, run_starts
+
+# Transposing this many rows at a time keeps them in the processor's cache.
+_TRANSPOSED_ROWS = 512
 
 
 class Terms(NamedTuple):
@@ -25,23 +28,31 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(pieces).filter(is_word).to_numpy(), words.filter(is_word)
 
 
-class Lexicon:
+class Lexicon(NamedTuple):
     """A word model, or the slice of it that a task needs, as one array per dimension.
 
     Words are kept sorted, so a sum is taken in the same order whatever the order of a text's
     words and whichever slice is used. Equal bags of words therefore get identical vectors.
     """
 
-    def __init__(self, model: pa.Table, width: int):
-        order = pc.sort_indices(model.column("word")).to_numpy()
-        self.words = column(model, "word").take(order)
-        self.dimensions = np.ascontiguousarray(to_matrix(model).reshape(-1, width)[order].T)
+    words: pa.Array
+    dimensions: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array, matrix: np.ndarray) -> "Lexicon":
+        """The lexicon of some words, given a row of the matrix for each."""
+        order = pc.sort_indices(words).to_numpy()
+        dimensions = np.empty(matrix.shape[::-1], matrix.dtype)
+        for start in range(0, len(order), _TRANSPOSED_ROWS):
+            rows = slice(start, start + _TRANSPOSED_ROWS)
+            dimensions[:, rows] = matrix[order[rows]].T
+        return cls(words.take(order), dimensions)
 
     def find(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the lexicon, or -1 if it is unknown."""
         return positions_in(words, self.words)
 
-    def count(self, rows: np.ndarray, places: np.ndarray) -> Terms:
+    def tally(self, rows: np.ndarray, places: np.ndarray) -> Terms:
         """How often each known word occurs in each row."""
         known = places >= 0
         size = max(len(self.words), 1)
@@ -52,7 +63,7 @@ class Lexicon:
     def terms(self, texts: pa.Array) -> Terms:
         """The counts of the known words of each cleaned text."""
         rows, words = split_words(texts)
-        return self.count(rows, self.find(words))
+        return self.tally(rows, self.find(words))
 
     def sums(self, terms: Terms, n_rows: int) -> np.ndarray:
         """For each row, the weighted sum of its words' vectors; zeros if it has none."""

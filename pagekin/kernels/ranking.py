@@ -15,6 +15,7 @@ NO_SCORE = -2.0
 
 _STRIP_CELLS = 1 << 20
 _MIN_STRIP_ROWS = 64
+_SPAN_COLUMNS = 64
 
 
 def score_keys(scores: np.ndarray | float) -> np.ndarray:
@@ -33,6 +34,21 @@ def best_cells(
     scores: np.ndarray, limit: int | None, min_score: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's best cells, by falling score and then by column."""
+    height, width = scores.shape
+    if limit is None or width < 4 * limit * _SPAN_COLUMNS:
+        return _sort_cells(scores, limit, min_score)
+    # A row's best cells lie in the spans of columns with the best maxima, so only those are sorted.
+    maxima = np.maximum.reduceat(scores, np.arange(0, width, _SPAN_COLUMNS), axis=1)
+    spans = np.sort(_sort_cells(maxima, limit, NO_SCORE)[1].reshape(height, limit, 1), axis=1)
+    columns = (spans * _SPAN_COLUMNS + np.arange(_SPAN_COLUMNS)).reshape(height, -1)
+    shortlist = np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1)
+    rows, best = _sort_cells(np.where(columns < width, shortlist, NO_SCORE), limit, min_score)
+    return rows, columns[rows, best]
+
+
+def _sort_cells(
+    scores: np.ndarray, limit: int | None, min_score: float
+) -> tuple[np.ndarray, np.ndarray]:
     width = scores.shape[1]
     # One exact number holds both the score and the column, so ties need no second pass.
     order = score_keys(scores)

@@ -13,7 +13,7 @@ class Limit(Enum):
     """The name of each limit's Spark setting, and its default."""
 
     # The largest word model that is broadcast. A larger one is joined to the texts.
-    MODEL_BROADCAST_BYTES = ("spark.pagekin.model.broadcastBytes", 64 << 20)
+    MODEL_BROADCAST_BYTES = ("spark.pagekin.model.broadcastBytes", 128 << 20)
     # The amount of text that shares one slice of a model too large to broadcast.
     TEXT_BLOCK_BYTES = ("spark.pagekin.model.textBlockBytes", 32 << 20)
     # The number of vectors on either side of a search tile.

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagekin.kernels.arrays import Columns
+from pagekin.operators.skew import deal_out
 
 
 def schema_of(frame: DataFrame, names: Sequence[str], *added: str) -> str:
@@ -58,20 +60,23 @@ def map_groups(
     return frame.groupBy(*key).applyInArrow(run, spark_schema)
 
 
-def map_cogroups(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
+def map_parts(
+    rows: DataFrame,
+    companions: DataFrame,
+    by: Sequence[str],
+    number: str,
     kernel: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """Apply ``kernel`` to each group of ``left`` and the rows of ``right`` with the same key."""
-    spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
+    """Apply ``kernel`` to each numbered part of ``rows`` and the companions of the same part.
+
+    This is a cogroup whose parts are dealt out evenly, where Spark's own would hash them.
+    """
+    row_columns, companion_columns = rows.columns, companions.columns
 
-    def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(kernel(left_group, right_group), arrow_schema)
+    def split_sides(part: pa.Table) -> Iterator[Columns]:
+        own = part.select(row_columns).filter(pc.is_valid(part["is_row"]))
+        yield kernel(own, part.select(companion_columns).filter(pc.is_null(part["is_row"])))
 
-    # Naming the columns anew keeps the sides apart where one is derived from the other.
-    groups = left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key))
-    return groups.applyInArrow(run, spark_schema)
+    both = rows.selectExpr("*", "true AS is_row").unionByName(companions, allowMissingColumns=True)
+    return map_groups(deal_out(both, by, number), [*by, number, "task"], split_sides, schema)

@@ -104,8 +104,10 @@ def newer_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
     Returns ``workspace, doc_id, seq, text, removed``. Only these changes are cleaned, and a change
     that arrives late or twice is not among them.
     """
+    page = ["workspace", "id"]
     known = stored.selectExpr("workspace", "doc_id AS id", "seq AS stored_seq")
-    newest = latest(changes, ["workspace", "id"], "seq").join(known, ["workspace", "id"], "left")
+    known = known.join(changes.select(*page).distinct(), page, "left_semi")
+    newest = latest(changes, page, "seq").join(known, page, "left")
     newer = newest.where("stored_seq IS NULL OR seq > stored_seq")
     return page_versions(newer).withColumn("removed", F.isnull("text"))
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from pagekin.functions.text import tokens
 from pagekin.functions.vectors import LENGTH_MISMATCH, VECTOR
-from pagekin.kernels.arrays import Columns, column, take, to_vectors
+from pagekin.kernels.arrays import Columns, column, take, to_matrix, to_vectors
 from pagekin.kernels.lexicon import Lexicon, Terms, split_words
 from pagekin.limits import Limit
-from pagekin.operators.arrow import map_cogroups, map_partitions, other_columns, schema_of
+from pagekin.operators.arrow import map_partitions, map_parts, other_columns, schema_of
 from pagekin.operators.skew import core_count, lookup
 from pagekin.sources.scratch import materialize
 
@@ -34,10 +34,11 @@ class WordModel:
 
     def __init__(self, vectors: DataFrame):
         self.vectors = vectors.select("word", "vector")
+        element_bytes = 4 if dict(vectors.dtypes)["vector"] == "array<float>" else 8
         narrowest, widest, size = self.vectors.selectExpr(
             "min(size(vector))",
             "max(size(vector))",
-            "coalesce(sum(octet_length(word) + 8 * size(vector)), 0)",
+            f"coalesce(sum(octet_length(word) + {element_bytes} * size(vector)), 0)",
         ).first()
         if narrowest != widest:
             raise ValueError(f"{LENGTH_MISMATCH}: the model has {narrowest} to {widest} elements")
@@ -81,11 +82,12 @@ class WordModel:
         if not self._is_small:
             return self._apply_by_join(texts, kernel, schema)
         if self._broadcast is None:
-            self._broadcast = texts.sparkSession.sparkContext.broadcast(self.vectors.toArrow())
-        broadcast, width = self._broadcast, self.width
+            lexicon = _to_lexicon(self.vectors.toArrow(), self.width)
+            self._broadcast = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
+        broadcast = self._broadcast
 
         def with_whole_model(batches: Iterator[pa.Table]) -> Iterator[Columns]:
-            lexicon = Lexicon(broadcast.value, width)
+            lexicon = Lexicon(*broadcast.value)
             return (kernel(batch, lexicon) for batch in batches)
 
         return map_partitions(texts, with_whole_model, schema)
@@ -100,18 +102,17 @@ class WordModel:
         width = self.width
 
         def with_model_slice(block: pa.Table, model_slice: pa.Table) -> Columns:
-            return kernel(block, Lexicon(model_slice, width))
+            return kernel(block, _to_lexicon(model_slice, width))
 
         # Row numbers are fixed by the checkpoint, and they spread copies of a text like any others.
         numbered = materialize(texts.withColumn("block", F.monotonically_increasing_id()))
         size = numbered.selectExpr(f"sum(coalesce(octet_length(text), 0) + {8 * width})").first()[0]
         n_blocks = max(math.ceil((size or 0) / Limit.TEXT_BLOCK_BYTES.of(texts)), core_count(texts))
-        blocks = numbered.withColumn("block", F.expr(f"int(pmod(xxhash64(block), {n_blocks}))"))
+        blocks = numbered.withColumn("block", F.expr(f"pmod(xxhash64(block), {n_blocks})"))
         needed = blocks.select("block", F.explode(tokens("text")).alias("word")).distinct()
-        return map_cogroups(
-            blocks.repartitionById(n_blocks, "block"),
-            lookup(needed, self.vectors, ["word"]).repartitionById(n_blocks, "block"),
-            ["block"],
-            with_model_slice,
-            schema,
-        )
+        model_slices = lookup(needed, self.vectors, ["word"])
+        return map_parts(blocks, model_slices, [], "block", with_model_slice, schema)
+
+
+def _to_lexicon(model: pa.Table, width: int) -> Lexicon:
+    return Lexicon.of(column(model, "word"), to_matrix(model).reshape(-1, width))

@@ -66,7 +66,7 @@ class NeighborTable:
 
         ``is_stale`` is true if the list names a changed page, and null otherwise.
         """
-        stored = self._table.read(matching=changed.select("workspace").distinct())
+        stored = self._table.read(matching=changed.select("workspace"))
         listed = stored.selectExpr(*DOCUMENT_KEY, "explode(matches.neighbor_id) AS neighbor_id")
         changed_ids = as_neighbors(changed.select(*DOCUMENT_KEY))
         stale = lookup(listed, changed_ids, changed_ids.columns, "left_semi")

@@ -99,7 +99,7 @@ class Search:
         tiles = search_tiles(queries, candidates, self.by, ids, self.measure.row_weight)
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
         schema = schema_of(queries, kept, f"matches array<struct<{match}>>")
-        return tiles.apply(search_tile, schema), tiles.most_right_blocks == 1
+        return tiles.apply(search_tile, schema), not tiles.is_right_split
 
     def _best_in_tile(
         self, queries: pa.Table, candidates: pa.Table, candidate_ids: Sequence[str]

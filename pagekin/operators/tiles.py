@@ -23,17 +23,21 @@ class Tiles:
     """Rows copied to the tiles that need them.
 
     A tile is named by the group columns and ``tile_no``. ``is_left`` tells a row's side in it.
+
+    Attributes:
+        is_split: whether any group has more than one tile.
+        is_right_split: whether the right side of any group has more than one block.
     """
 
     rows: DataFrame
     by: Sequence[str]
-    most_left_blocks: int
-    most_right_blocks: int
+    is_split: bool
+    is_right_split: bool
 
     def apply(self, kernel: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
         """Call ``kernel`` on the rows of each tile."""
         key = [*self.by, "tile_no"]
-        if self.most_left_blocks * self.most_right_blocks == 1:
+        if not self.is_split:
             return map_groups(self.rows, key, kernel, schema)
         return map_groups(deal_out(self.rows, self.by, "tile_no"), [*key, "task"], kernel, schema)
 
@@ -71,13 +75,13 @@ def search_tiles(
             "int(right_blocks) AS right_blocks",
         )
     )
-    rows, most_blocks = _with_grid(rows, grid, by)
+    rows, splits = _with_grid(rows, grid, by)
     own = f"pmod(xxhash64({', '.join(ids)}), if(is_left, left_blocks, right_blocks))"
     other = "explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"
     tile_no = F.expr("if(is_left, own, other) * right_blocks + if(is_left, other, own)")
     placed = rows.selectExpr("*", f"{own} AS own", f"{other} AS other")
     placed = placed.withColumn("tile_no", tile_no)
-    return Tiles(placed.drop("own", "other", "left_blocks", "right_blocks"), by, *most_blocks)
+    return Tiles(placed.drop("own", "other", "left_blocks", "right_blocks"), by, *splits)
 
 
 def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:
@@ -91,7 +95,7 @@ def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:
     grid = vectors.groupBy(*by).agg(
         F.expr(f"{blocks} AS left_blocks"), F.expr(f"{blocks} AS right_blocks")
     )
-    rows, most_blocks = _with_grid(vectors, grid, by)
+    rows, splits = _with_grid(vectors, grid, by)
     placed = rows.selectExpr(
         *vectors.columns,
         f"pmod(xxhash64({id_column}), left_blocks) AS own",
@@ -102,17 +106,18 @@ def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:
         "own = other AS is_diagonal",
         "greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) AS tile_no",
     )
-    return Tiles(placed, by, *most_blocks)
+    return Tiles(placed, by, *splits)
 
 
 def _with_grid(
     rows: DataFrame, grid: DataFrame, by: Sequence[str]
-) -> tuple[DataFrame, tuple[int, int]]:
-    """Give each row its group's block counts, and return the highest counts as well."""
-    left, right = grid.selectExpr("nvl(max(left_blocks), 1)", "nvl(max(right_blocks), 1)").first()
+) -> tuple[DataFrame, tuple[bool, bool]]:
+    """Give each row its group's block counts, and tell whether any group or right side is split."""
+    counts = ["right_blocks", "left_blocks"]
+    right, left = grid.select(counts).sort(counts, ascending=False).first() or (1, 1)
     if not by or left * right == 1:
         rows = rows.selectExpr("*", f"{left} AS left_blocks", f"{right} AS right_blocks")
     else:
         split_groups = grid.where("left_blocks > 1 OR right_blocks > 1")
-        rows = lookup(rows, split_groups, by, "left").fillna(1, ["left_blocks", "right_blocks"])
-    return rows, (left, right)
+        rows = lookup(rows, split_groups, by, "left").fillna(1, counts)
+    return rows, (left * right > 1, right > 1)

@@ -9,7 +9,7 @@ from pagekin.functions.vectors import VECTOR
 from pagekin.kernels.arrays import Columns, take, to_matrix, to_vectors, unit_rows
 from pagekin.kernels.kmeans import add_centers, fit_centers, nearest_centers
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
-from pagekin.operators.vector_algebra import sum_vectors
+from pagekin.operators.vector_algebra import average_vectors
 
 _SEED_ROWS_PER_TOPIC = 100
 
@@ -69,16 +69,16 @@ def _iterate(
 ) -> tuple[np.ndarray, float]:
     """The means of the non-empty topics, and the share of rows whose topic was another before."""
 
-    def add_up(batch: pa.Table) -> Columns:
+    def average(batch: pa.Table) -> Columns:
         matrix = to_matrix(batch)
         nearest = nearest_centers(matrix, centers)
         moved = nearest != nearest_centers(matrix, earlier)
         topics, counts = np.unique(nearest, return_counts=True)
-        # Whether a row moved is summed as one more element of its vector.
+        # Whether a row moved is averaged as one more element of its vector.
         sums = (topics[:, None] == nearest).astype(float) @ np.column_stack([matrix, moved])
-        return {"topic": topics, "vector": to_vectors(sums), "n": counts}
+        return {"topic": topics, "vector": to_vectors(sums / counts[:, None]), "n": counts}
 
-    partial = map_batches(units.select("vector"), add_up, f"topic int, {VECTOR}, n bigint")
-    topics = sum_vectors(partial, ["topic"], mean=True, combined=True).toArrow().sort_by("topic")
+    partial = map_batches(units.select("vector"), average, f"topic int, {VECTOR}, n bigint")
+    topics = average_vectors(partial, ["topic"], combined=True).toArrow().sort_by("topic")
     means = to_matrix(topics)
     return means[:, :-1], np.average(means[:, -1], weights=topics["n"].to_numpy())

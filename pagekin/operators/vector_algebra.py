@@ -1,7 +1,6 @@
 """Linear algebra over tables with a ``vector`` column."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,11 @@ from pagekin.kernels.arrays import Columns, column, norms, take, to_matrix, to_v
 from pagekin.operators.arrow import map_batches, map_partitions, other_columns, schema_of
 
 
+def in_doubles(vectors: DataFrame) -> DataFrame:
+    """Widen each ``vector`` to double precision, the form in which vectors are published."""
+    return vectors.withColumn("vector", vectors["vector"].cast("array<double>"))
+
+
 def vector_elements(vectors: DataFrame) -> DataFrame:
     """Replace each ``vector`` by one row per element: ``dim`` from 0 and ``value``."""
     kept = other_columns(vectors, "vector")
@@ -43,68 +47,66 @@ def map_linearly(
     return map_batches(vectors, multiply, schema_of(vectors, kept, VECTOR))
 
 
-def sum_vectors(
-    rows: DataFrame, key: Sequence[str], mean: bool = False, combined: bool = False
-) -> DataFrame:
-    """Add up ``vector`` and the count ``n`` for each key, in constant memory per task.
+def average_vectors(rows: DataFrame, key: Sequence[str], combined: bool = False) -> DataFrame:
+    """For each key, the mean ``vector`` weighted by the positive count ``n``, and the total count.
 
-    Args:
-        mean: divide each summed vector by its summed count.
-        combined: the producer has already summed each task's rows, so skip doing that here.
+    A task needs constant memory however large a group is. It averages its own rows before the
+    shuffle, unless ``combined`` says that their producer already has.
     """
+
+    def average(batches: Iterator[pa.Table]) -> Iterator[Columns]:
+        # The last key of a sorted batch may go on in the next one, so it is held back until then.
+        held = []
+        for batch in batches:
+            sums = _sum_equal_keys(pa.concat_tables([*held, _scaled(batch, np.multiply)]), key)
+            held = [sums.slice(sums.num_rows - 1)]
+            yield take(_scaled(sums.slice(0, sums.num_rows - 1), np.divide), sums.column_names)
+        for sums in held:
+            yield take(_scaled(sums, np.divide), sums.column_names)
+
     key = list(key)
-    schema = schema_of(rows, key, VECTOR, "n bigint")
-    rows = rows.selectExpr(*key, "vector", "bigint(n) AS n")
+    rows = rows.selectExpr(*key, "bigint(n) AS n", "vector")
+    schema = schema_of(rows, rows.columns)
     if not combined:
-        rows = map_partitions(rows, partial(_sum_batches, key=key, mean=False), schema)
-    rows = rows.repartition(*key).sortWithinPartitions(*key)
-    return map_partitions(rows, partial(_sum_batches, key=key, mean=mean), schema)
-
+        rows = map_partitions(rows, average, schema)
+    return map_partitions(rows.repartition(*key).sortWithinPartitions(*key), average, schema)
 
-def _sum_batches(batches: Iterator[pa.Table], key: list[str], mean: bool) -> Iterator[Columns]:
-    def finish(sums: pa.Table) -> Columns:
-        columns = take(sums, sums.column_names)
-        if mean:
-            columns["vector"] = to_vectors(to_matrix(sums) / columns["n"].to_numpy()[:, None])
-        return columns
 
-    # The last key of a sorted batch may go on in the next one, so it is held back until then.
-    held = []
-    for batch in batches:
-        sums = _sum_equal_keys(pa.concat_tables([*held, batch]), key)
-        held = [sums.slice(sums.num_rows - 1)]
-        yield finish(sums.slice(0, sums.num_rows - 1))
-    yield from map(finish, held)
+def _scaled(table: pa.Table, operation: np.ufunc) -> pa.Table:
+    """Multiply or divide each vector by its count."""
+    scaled = operation(to_matrix(table), column(table, "n").to_numpy()[:, None])
+    return table.drop_columns("vector").append_column("vector", to_vectors(scaled))
 
 
 def _sum_equal_keys(table: pa.Table, key: list[str]) -> pa.Table:
     """One row of sums per key, in the order of each key's last row."""
-    numbered = table.select(key).append_column("row", pa.array(np.arange(table.num_rows)))
-    groups = numbered.group_by(key, use_threads=False).aggregate([("row", "list"), ("row", "max")])
-    groups = groups.sort_by("row_max")
+    numbered = table.select([*key, "n"]).append_column("row", pa.array(np.arange(table.num_rows)))
+    wanted = [("n", "sum"), ("row", "list"), ("row", "max")]
+    groups = numbered.group_by(key, use_threads=False).aggregate(wanted).sort_by("row_max")
     members = column(groups, "row_list")
     order, starts = members.flatten().to_numpy(), members.offsets.to_numpy()[:-1]
-    sums = {
-        "vector": to_vectors(np.add.reduceat(to_matrix(table)[order], starts)),
-        "n": np.add.reduceat(column(table, "n").to_numpy()[order], starts),
-    }
-    return pa.table({**take(groups, key), **sums}, schema=table.schema)
+    sums = to_vectors(np.add.reduceat(to_matrix(table)[order], starts))
+    return pa.table({**take(groups, key), "n": groups["n_sum"], "vector": sums}, table.schema)
 
 
 def cross_moments(rows: DataFrame, left: str, right: str) -> np.ndarray | None:
-    """The sum over all rows of the outer product of two vector columns, or None without rows.
+    """The mean over all rows of the outer product of two vector columns, or None without rows.
 
     Only this one matrix, whose size is fixed by the vectors' width, leaves the executors.
     """
 
-    def multiply(batch: pa.Table) -> Columns:
-        product = to_matrix(batch, left).T @ to_matrix(batch, right)
-        dims = np.arange(len(product))
-        return {"dim": dims, "vector": to_vectors(product), "n": np.full_like(dims, batch.num_rows)}
+    def multiply(batches: Iterator[pa.Table]) -> Iterator[Columns]:
+        total, n_rows = 0, 0
+        for batch in batches:
+            total += to_matrix(batch, left).T @ to_matrix(batch, right)
+            n_rows += batch.num_rows
+        if n_rows:
+            dims = np.arange(len(total))
+            yield {"dim": dims, "vector": to_vectors(total / n_rows), "n": [n_rows] * len(dims)}
 
-    products = map_batches(rows, multiply, f"dim bigint, {VECTOR}, n bigint")
-    total = sum_vectors(products, ["dim"], combined=True).toArrow()
-    return to_matrix(total.sort_by("dim")) if total.num_rows else None
+    per_task = map_partitions(rows, multiply, f"dim bigint, {VECTOR}, n bigint")
+    moments = average_vectors(per_task, ["dim"], combined=True).toArrow()
+    return to_matrix(moments.sort_by("dim")) if moments.num_rows else None
 
 
 def principal_components(vectors: DataFrame, n_axes: int) -> DataFrame:
@@ -115,7 +117,6 @@ def principal_components(vectors: DataFrame, n_axes: int) -> DataFrame:
     moments = cross_moments(vectors.selectExpr("array_append(vector, 1) AS v"), "v", "v")
     if moments is None:
         return vectors
-    moments = moments / moments[-1, -1]
     mean = moments[-1, :-1]
     axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean)).eigenvectors
     axes = axes[:, ::-1][:, :n_axes]

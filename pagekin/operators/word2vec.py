@@ -29,11 +29,11 @@ from pagekin.kernels.arrays import (
     to_vectors,
 )
 from pagekin.kernels.lexicon import Lexicon, split_words
-from pagekin.operators.arrow import map_batches, map_cogroups, other_columns, schema_of
+from pagekin.operators.arrow import map_batches, map_parts, other_columns, schema_of
 from pagekin.operators.corpus import split_sentences, word_occurrences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
-from pagekin.operators.skew import deal_out, lookup
-from pagekin.operators.vector_algebra import sum_vectors
+from pagekin.operators.skew import lookup
+from pagekin.operators.vector_algebra import average_vectors
 from pagekin.sources.scratch import materialize, stage
 
 DEFAULT_SEED = 42
@@ -101,9 +101,8 @@ def untrained_embedder(settings: SkipGram) -> Embedder:
             rows, tokens = split_words(column(batch, "text"))
             words = tokens.unique()
             drawn, _ = skip_gram.starting_weights(words, settings.width, settings.seed)
-            model = pa.table({"word": words, "vector": to_vectors(drawn)})
-            lexicon = Lexicon(model, settings.width)
-            sums = lexicon.sums(lexicon.count(rows, lexicon.find(tokens)), batch.num_rows)
+            lexicon = Lexicon.of(words, drawn)
+            sums = lexicon.sums(lexicon.tally(rows, lexicon.find(tokens)), batch.num_rows)
             return {**take(batch, kept), "vector": to_vectors(sums)}
 
         return materialize(map_batches(documents, add_up, schema_of(documents, kept, VECTOR)))
@@ -125,8 +124,8 @@ def train_word_vectors(
         start: vectors to continue from, as the ``by`` columns, ``word`` and ``vector``.
 
     Returns:
-        The ``by`` columns, ``word``, ``n_tokens`` and ``vector`` for the documents' words,
-        materialized. Without documents nothing is trained.
+        The ``by`` columns, ``word``, ``n_tokens`` and a single-precision ``vector`` for the
+        documents' words, materialized. Without documents nothing is trained.
     """
     key = [*by, "word"]
     sentences, n_waves = _shard_sentences(documents, settings, by)
@@ -187,10 +186,10 @@ def _initial_model(
     key = [*by, "word"]
     counts = word_occurrences(documents).groupBy(*key).count()
     rare = counts.where(f"count < {settings.min_count}" if settings.min_count > 1 else "false")
-    model = rare.selectExpr(*key, "CAST(NULL AS array<double>) AS vector")
+    model = rare.selectExpr(*key, "CAST(NULL AS array<float>) AS vector")
     if start is not None:
         # Context vectors are not published with a model, and a word's own is the closest guess.
-        extended = "concat(vector, vector) AS vector"
+        extended = "concat(vector, vector)::array<float> AS vector"
         model = model.unionByName(start.join(rare, key, "left_anti").selectExpr(*key, extended))
     return model.selectExpr("*", "0L AS n")
 
@@ -200,20 +199,17 @@ def _train_wave(
 ) -> DataFrame:
     key = [*by, "word"]
     needed = sentences.selectExpr(*by, "shard", "explode(split(sentence, ' ')) AS word").distinct()
-    weighted = map_cogroups(
-        deal_out(sentences, by, "shard"),
-        deal_out(lookup(needed, model.drop("n"), key), by, "shard"),
-        [*by, "shard", "task"],
-        partial(_train_shard, settings=settings, by=list(by), with_contexts=not is_last),
-        schema_of(model, model.columns),
-    )
-    return sum_vectors(weighted, key, mean=True, combined=True)
+    model_slices = lookup(needed, model.drop("n"), key)
+    train = partial(_train_shard, settings=settings, by=list(by), with_contexts=not is_last)
+    schema = schema_of(model, model.columns)
+    per_shard = map_parts(sentences, model_slices, by, "shard", train, schema)
+    return average_vectors(per_shard, key, combined=True)
 
 
 def _train_shard(
     shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], with_contexts: bool
 ) -> Columns:
-    """Train on one shard, and return its words' vectors multiplied by their counts."""
+    """Train on one shard, and return its words with their vectors and counts."""
     shard = shard.sort_by([("draw", "ascending"), ("sentence", "ascending")])
     sentences, tokens = split_words(column(shard, "sentence"))
     rare = column(model.filter(pc.is_null(model["vector"])), "word")
@@ -234,5 +230,5 @@ def _train_shard(
 
     trained = np.hstack([vectors, contexts]) if with_contexts else vectors
     counts = np.bincount(tokens, minlength=len(words))
-    weighted = to_vectors(np.rint(trained / _GRID) * (_GRID * counts[:, None]))
-    return {**group_key(shard, by, len(words)), "word": words, "vector": weighted, "n": counts}
+    on_grid = to_vectors(np.rint(trained / _GRID) * _GRID)
+    return {**group_key(shard, by, len(words)), "word": words, "vector": on_grid, "n": counts}

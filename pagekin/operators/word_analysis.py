@@ -15,7 +15,7 @@ from pagekin.operators.arrow import other_columns, schema_of
 from pagekin.operators.corpus import DOCUMENT_KEY, term_counts
 from pagekin.operators.embedding import WordModel
 from pagekin.operators.skew import lookup
-from pagekin.operators.vector_algebra import sum_vectors
+from pagekin.operators.vector_algebra import average_vectors
 from pagekin.sources.scratch import materialize
 
 
@@ -83,7 +83,7 @@ def context_vectors(documents: DataFrame, model: WordModel, window: int) -> Data
     Only tokens with a vector free of NaN count. Returns ``word, vector`` and their number ``n``.
     """
 
-    def add_up(batch: pa.Table, lexicon: Lexicon) -> Columns:
+    def average(batch: pa.Table, lexicon: Lexicon) -> Columns:
         rows, words = split_words(column(batch, "text"))
         places = lexicon.find(words)
         unknown = np.flatnonzero(places < 0)
@@ -95,15 +95,13 @@ def context_vectors(documents: DataFrame, model: WordModel, window: int) -> Data
         around = unknown[:, None] + np.arange(2 * window + 1)
         context = np.where(np.pad(rows, window)[around] == rows[unknown, None], usable[around], -1)
 
-        terms = lexicon.count(encoded.indices.to_numpy().repeat(2 * window + 1), context.ravel())
-        return {
-            "word": encoded.dictionary,
-            "vector": to_vectors(lexicon.sums(terms, n_words)),
-            "n": np.bincount(terms.row, terms.weight, n_words).astype(np.int64),
-        }
+        terms = lexicon.tally(encoded.indices.to_numpy().repeat(2 * window + 1), context.ravel())
+        counts = np.bincount(terms.row, terms.weight, n_words).astype(np.int64)
+        means = lexicon.sums(terms, n_words) / np.maximum(counts, 1)[:, None]
+        return {"word": encoded.dictionary, "vector": to_vectors(means), "n": counts}
 
-    per_batch = model.apply(documents.select("text"), add_up, f"word string, {VECTOR}, n bigint")
-    return sum_vectors(per_batch.where("n > 0"), ["word"], mean=True, combined=True)
+    per_batch = model.apply(documents.select("text"), average, f"word string, {VECTOR}, n bigint")
+    return average_vectors(per_batch.where("n > 0"), ["word"], combined=True)
 
 
 def idf_weighted_vectors(documents: DataFrame, model: WordModel) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.functions.scores import POSITIVE, score_key
-from pagekin.functions.vectors import cosine
+from pagekin.functions.vectors import cosine, norm
 from pagekin.operators.connectivity import connected_components, spanning_forest
 from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.link_analysis import count_hops, page_rank, propagate_labels
@@ -12,12 +12,15 @@ from pagekin.operators.matching import Search, neighbor_ids
 from pagekin.operators.pairs import connecting_pairs
 from pagekin.operators.skew import lookup, ranked
 from pagekin.operators.topics import cluster_by_direction
-from pagekin.operators.vector_algebra import principal_components, sum_vectors, unit_vectors
+from pagekin.operators.vector_algebra import average_vectors, principal_components, unit_vectors
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, exported_vectors, supplied_model
 from pagekin.sources.scratch import materialize, output_folder
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.wiki import Wiki
 
+TOPICS = 20
+TOPIC_SEED = 42
+
 
 def similarity_components(
     spark: SparkSession, data_dir: str, *, min_score: float = 0.8
@@ -65,20 +68,22 @@ def browse_distance(spark: SparkSession, data_dir: str, *, limit: int = 5) -> Da
 
 def related_workspaces(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """Find the workspaces with the most similar content. Every document weighs the same."""
-    totals = materialize(_workspace_totals(_directions(Wiki(spark, data_dir))).drop("n"))
+    means = materialize(_workspace_means(_directions(Wiki(spark, data_dir))).drop("n"))
     search = Search(limit=limit, differ={"workspace": "other_workspace"})
-    return search.matches(totals, totals.withColumnRenamed("workspace", "other_workspace"))
+    return search.matches(means, means.withColumnRenamed("workspace", "other_workspace"))
 
 
 def off_topic_documents(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
     """Find the pages that score lowest against the rest of their workspace taken together."""
     units = materialize(_directions(Wiki(spark, data_dir)))
-    totals = _workspace_totals(units).selectExpr("workspace", "vector AS total")
-    others = F.zip_with("total", "vector", lambda total, own: total - own)
+    means = _workspace_means(units).withColumnRenamed("vector", "mean")
+    others = F.zip_with("mean", "vector", lambda mean, own: F.col("n") * mean - own)
+    # Where the other documents cancel out, what is left of their sum is rounding noise.
+    score = F.when(norm("others") > POSITIVE, cosine("vector", "others"))
     scored = (
-        lookup(units, totals, ["workspace"])
+        lookup(units, means, ["workspace"])
         .withColumn("others", others)
-        .select(*DOCUMENT_KEY, cosine("vector", "others").alias("score"))
+        .select(*DOCUMENT_KEY, score.alias("score"))
     )
     lowest = ranked(scored, ["workspace"], [score_key("score").asc_nulls_last(), "doc_id"], limit)
     return lowest.where("score IS NOT NULL")
@@ -89,8 +94,8 @@ def topic_clusters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    n_topics: int = 20,
-    seed: int = 42,
+    n_topics: int = TOPICS,
+    seed: int = TOPIC_SEED,
 ) -> DataFrame:
     """Cluster all documents of the wiki into topics, and write the table ``topic_centers``."""
     units = materialize(_directions(Wiki(spark, data_dir)))
@@ -99,6 +104,20 @@ def topic_clusters(
     return members
 
 
+def topic_labels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_topics: int = TOPICS,
+    seed: int = TOPIC_SEED,
+    limit: int = 5,
+) -> DataFrame:
+    """Name the topics of ``topic_clusters`` by the model's words closest to their centers."""
+    wiki = Wiki(spark, data_dir)
+    _, centers = cluster_by_direction(materialize(_directions(wiki)), n_topics, seed)
+    return Search(limit=limit).matches(centers, wiki.table("word_vectors"))
+
+
 def document_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document on a map of the wiki, along the first two principal axes."""
     placed = principal_components(materialize(_directions(Wiki(spark, data_dir))), n_axes=2)
@@ -109,5 +128,5 @@ def _directions(wiki: Wiki) -> DataFrame:
     return unit_vectors(supplied_model(wiki).embed(exported_documents(wiki)))
 
 
-def _workspace_totals(units: DataFrame) -> DataFrame:
-    return sum_vectors(units.withColumn("n", F.lit(1)), ["workspace"])
+def _workspace_means(units: DataFrame) -> DataFrame:
+    return average_vectors(units.withColumn("n", F.lit(1)), ["workspace"])

@@ -131,7 +131,8 @@ class KeyedTable(_NumberedFolders):
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """One of ``rows`` for each key that no version before the given one holds."""
-        return rows.dropDuplicates(self.key).join(self.read(before=before), self.key, "left_anti")
+        seen = self.read(before=before, matching=rows)
+        return rows.dropDuplicates(self.key).join(seen, self.key, "left_anti")
 
     def read(
         self,
@@ -144,6 +145,7 @@ class KeyedTable(_NumberedFolders):
         Args:
             before: read the table as it was before this version, as a replayed batch must.
             matching: keep only rows that agree with one of these on the key columns they have.
+                If they are few, the table is filtered as it is scanned and never shuffled.
             with_removed: also return the last row of each deleted key, marked ``removed``.
         """
 
@@ -154,7 +156,7 @@ class KeyedTable(_NumberedFolders):
             if matching is None:
                 return rows
             shared = [name for name in self.key if name in matching.columns]
-            return lookup(rows, matching.select(*shared), shared, "left_semi")
+            return lookup(rows, matching.select(*shared).distinct(), shared, "left_semi")
 
         writes = self._writes_in_effect(before)
         rows = scan(writes[-1:])

@@ -44,7 +44,7 @@ def stream_response_ingest(
             "if(error IS NULL, response_id, NULL) AS good_response_id",
             "if(error IS NULL, body, NULL) AS good_body",
         )
-        stored = records.read(before=batch_id, matching=new.select("href").distinct())
+        stored = records.read(before=batch_id, matching=new)
         merged = (
             as_records.unionByName(stored)
             .groupBy("href")

@@ -18,6 +18,7 @@ from pagekin.plans.inputs_sql import edited, tokens_of
 from pagekin.plans.neighbors import source_related_documents
 from pagekin.sources.model_store import load_model
 from pagekin.sources.tables import SnapshotTable
+from pagekin.sources.wiki import Wiki
 from tests.brute_force import tokens_by_document, unit, word_count_cosine
 from tests.support import run_sql, settings
 
@@ -47,6 +48,22 @@ def mean_adjacent_cosine(vectors: dict, documents) -> float:
     return np.mean([units[a] @ units[b] for doc in documents for a, b in pairwise(doc) if a != b])
 
 
+def agreement_with_ratings(data_dir: str, vectors: dict) -> float:
+    """The share of couples of a related and an unrelated pair that the vectors put in order."""
+    zero = np.zeros_like(next(iter(vectors.values())))
+    with np.errstate(invalid="ignore"):
+        documents = {
+            key: np.nan_to_num(unit(sum(vectors.get(word, zero) for word in words)))
+            for key, words in tokens_by_document(data_dir).items()
+        }
+    scores = {True: [], False: [], None: []}
+    for rating in run_sql(data_dir, "FROM pair_ratings WHERE id <> other_id").to_pylist():
+        keys = [(rating["workspace"], rating[side]) for side in ("id", "other_id")]
+        if all(key in documents for key in keys):
+            scores[rating["related"]].append(round(documents[keys[0]] @ documents[keys[1]], 9))
+    return np.sign(np.subtract.outer(scores[True], scores[False])).mean() / 2 + 0.5
+
+
 @pytest.mark.parametrize(
     "training",
     [SkipGram(width=24), replace(SMALL_SHARDS, min_shard_bytes=15_000, max_shard_bytes=15_000)],
@@ -174,20 +191,15 @@ def test_tuning_keeps_the_model_that_agrees_best_with_the_ratings(spark, sample_
     saved, training = load_model(spark, tmp_path / "model")
     assert len(report) == 4 and best.auc == max(row.auc for row in report)
     assert (training.width, training.window, training.min_count) == best[:3]
+    assert best.auc == pytest.approx(agreement_with_ratings(sample_dir, vectors_by_word(saved)))
 
-    vectors, zero = vectors_by_word(saved), np.zeros(best.width)
-    with np.errstate(invalid="ignore"):
-        documents = {
-            key: np.nan_to_num(unit(sum(vectors.get(word, zero) for word in words)))
-            for key, words in tokens_by_document(sample_dir).items()
-        }
-    scores = {True: [], False: [], None: []}
-    for rating in run_sql(sample_dir, "FROM pair_ratings WHERE id <> other_id").to_pylist():
-        keys = [(rating["workspace"], rating[side]) for side in ("id", "other_id")]
-        if all(key in documents for key in keys):
-            scores[rating["related"]].append(round(documents[keys[0]] @ documents[keys[1]], 9))
-    wins = np.sign(np.subtract.outer(scores[True], scores[False]))
-    assert best.auc == pytest.approx(wins.mean() / 2 + 0.5)
+
+def test_the_comparison_judges_each_kind_of_vectors(spark, sample_dir):
+    areas = dict(models.word_model_comparison(spark, sample_dir).collect())
+    for name, table in (("current", "word_vectors"), ("next", "word_vectors_next")):
+        vectors = vectors_by_word(Wiki(spark, sample_dir).table(table))
+        assert areas[name] == pytest.approx(agreement_with_ratings(sample_dir, vectors))
+    assert areas["trained"] > areas["untrained"] > 0.5
 
 
 def test_alignment_finds_the_best_rotation(spark, sample_dir, tmp_path):

@@ -12,9 +12,9 @@ from pagekin.operators.embedding import WordModel
 from pagekin.operators.matching import neighbors
 from pagekin.operators.skew import lookup, over_earlier_rows, ranked
 from pagekin.operators.tiles import pair_tiles, search_tiles
-from pagekin.operators.vector_algebra import sum_vectors
+from pagekin.operators.vector_algebra import average_vectors
 from tests.brute_force import unit
-from tests.support import rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings
 
 SMALL_BLOCKS = {Limit.SEARCH_BLOCK_ROWS.setting: 500, Limit.PAIR_BLOCK_ROWS.setting: 500}
 
@@ -91,11 +91,12 @@ def test_running_totals_carry_across_slices(skewed):
     assert [row.next for row in rows] == [None, *ids[:-1]]
 
 
-def test_a_key_that_spans_batches_is_summed_once(spark, skewed):
+def test_a_key_that_spans_batches_is_averaged_once(spark, skewed):
     rows = skewed.selectExpr("workspace", "array(double(doc_id), 1D) AS vector", "1 AS n")
-    expected = rows.groupBy("workspace").agg(F.expr("array(sum(vector[0]), sum(1D))"), F.count("*"))
+    expected = rows.groupBy("workspace").agg(F.expr("count(*) n"), F.expr("avg(vector[0]) first"))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert rows_of(sum_vectors(rows, ["workspace"])) == rows_of(expected)
+        means = average_vectors(rows, ["workspace"])
+        assert_same_rows(means.selectExpr("workspace", "n", "vector[0] AS first"), expected)
 
 
 def test_a_model_gives_identical_vectors_whether_broadcast_or_joined(spark):

@@ -80,6 +80,20 @@ def test_topics_are_full_and_settled(spark, data_dir, tmp_path):
     np.testing.assert_allclose([row.vector for row in stored], centers, atol=1e-12)
 
 
+def test_topics_are_named_by_the_words_nearest_their_centers(spark, sample_dir, tmp_path):
+    structure.topic_clusters(spark, sample_dir, tmp_path, n_topics=6)
+    model = run_sql(sample_dir, "FROM word_vectors ORDER BY word").to_pydict()
+    with np.errstate(invalid="ignore"):
+        words = np.nan_to_num(unit(model["vector"]))
+    expected = [
+        (topic, place + 1, model["word"][nearest])
+        for topic, center in SnapshotTable(spark, tmp_path / "topic_centers").read().collect()
+        for place, nearest in enumerate(np.argsort(-words @ center, kind="stable")[:5])
+    ]
+    labels = structure.topic_labels(spark, sample_dir, n_topics=6)
+    assert rows_of(labels, "topic", "rank", "word") == sorted(expected)
+
+
 def test_there_are_no_more_topics_than_directions(spark):
     rows = [("w", n, np.eye(3)[n % 3].tolist()) for n in range(30)]
     members, centers = cluster_by_direction(spark.createDataFrame(rows, VECTORS), 20, seed=1)
