@@ -1,4 +1,4 @@
-"""How scores are compared and how they are shown."""
+"""How scores are compared."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,17 +15,3 @@ def score_key(score: Column | str) -> Column:
     """The score in whole billionths, the form in which scores are ranked and thresholded."""
     score = F.col(score) if isinstance(score, str) else score
     return F.floor(score * SCORE_SCALE + 0.5)
-
-
-def format_score(score: Column) -> Column:
-    """A score from 0 to 1 with a dot and four decimals, rounded half up, in every locale."""
-    digits = F.lpad(F.floor(score * 10_000 + 0.5).cast("string"), 5, "0")
-    return F.overlay(digits, F.lit("."), 2, 0)
-
-
-def format_neighbors(matches: Column | str) -> Column:
-    """An array of ``(neighbor_id, score)`` as the published text ``id:0.9487,id:0.5000``."""
-    entries = F.transform(
-        matches, lambda match: F.concat_ws(":", match["neighbor_id"], format_score(match["score"]))
-    )
-    return F.concat_ws(",", entries)

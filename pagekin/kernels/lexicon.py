@@ -13,7 +13,7 @@ _TRANSPOSED_ROWS = 512
 
 
 class Terms(NamedTuple):
-    """A sparse matrix of weights, sorted by row and then by the word's place in a lexicon."""
+    """A sparse matrix of weights, sorted by row and then by the word's place in a list of words."""
 
     row: np.ndarray
     word: np.ndarray
@@ -28,6 +28,17 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(pieces).filter(is_word).to_numpy(), words.filter(is_word)
 
 
+def count_words(rows: np.ndarray, words: pa.Array) -> tuple[pa.Array, Terms]:
+    """The distinct words among some tokens, and how often each occurs in each row."""
+    encoded = words.dictionary_encode()
+    return encoded.dictionary, _tally(rows, encoded.indices.to_numpy())
+
+
+def _tally(rows: np.ndarray, places: np.ndarray) -> Terms:
+    cells, counts = np.unique(rows.astype(np.int64) << 32 | places, return_counts=True)
+    return Terms(cells >> 32, cells & 0xFFFFFFFF, counts)
+
+
 class Lexicon(NamedTuple):
     """A word model, or the slice of it that a task needs, as one array per dimension.
 
@@ -55,10 +66,7 @@ class Lexicon(NamedTuple):
     def tally(self, rows: np.ndarray, places: np.ndarray) -> Terms:
         """How often each known word occurs in each row."""
         known = places >= 0
-        size = max(len(self.words), 1)
-        cells = rows[known].astype(np.int64) * size + places[known]
-        cells, counts = np.unique(cells, return_counts=True)
-        return Terms(cells // size, cells % size, counts)
+        return _tally(rows[known], places[known])
 
     def terms(self, texts: pa.Array) -> Terms:
         """The counts of the known words of each cleaned text."""

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from pagekin.kernels.arrays import column, positions_in
-from pagekin.kernels.lexicon import Terms, split_words
+from pagekin.kernels.lexicon import Terms, count_words, split_words
 
 # A word held by at least this share of a block's documents goes into the dense product.
 _COMMON_SHARE = 1 / 24
@@ -12,13 +12,10 @@ _COMMON_SHARE = 1 / 24
 
 def _bags(documents: pa.Table) -> tuple[pa.Array, Terms, np.ndarray]:
     """The vocabulary of some documents, their word counts and the length of each count vector."""
-    rows, words = split_words(column(documents, "text"))
-    encoded = words.dictionary_encode()
-    size = max(len(encoded.dictionary), 1)
-    cells, counts = np.unique(rows * size + encoded.indices.to_numpy(), return_counts=True)
-    terms = Terms(cells // size, cells % size, counts.astype(float))
+    vocabulary, terms = count_words(*split_words(column(documents, "text")))
+    terms = terms._replace(weight=terms.weight.astype(float))
     squares = np.bincount(terms.row, terms.weight**2, minlength=documents.num_rows)
-    return encoded.dictionary, terms, np.sqrt(np.maximum(squares, 1))
+    return vocabulary, terms, np.sqrt(np.maximum(squares, 1))
 
 
 def _select(terms: Terms, which: np.ndarray) -> Terms:

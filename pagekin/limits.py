@@ -14,8 +14,8 @@ class Limit(Enum):
 
     # The largest word model that is broadcast. A larger one is joined to the texts.
     MODEL_BROADCAST_BYTES = ("spark.pagekin.model.broadcastBytes", 128 << 20)
-    # The amount of text that shares one slice of a model too large to broadcast.
-    TEXT_BLOCK_BYTES = ("spark.pagekin.model.textBlockBytes", 32 << 20)
+    # The amount of text that is joined as one block to a table of words too large to broadcast.
+    TEXT_BLOCK_BYTES = ("spark.pagekin.text.blockBytes", 16 << 20)
     # The number of vectors on either side of a search tile.
     SEARCH_BLOCK_ROWS = ("spark.pagekin.tile.searchRows", 32_768)
     # The number of vectors on either side of a tile of unordered pairs.
@@ -24,8 +24,8 @@ class Limit(Enum):
     MIN_BLOCK_ROWS = ("spark.pagekin.tile.minRows", 1_024)
     # The largest workspace graph that one task finishes alone. Larger ones iterate with joins.
     GRAPH_TASK_EDGES = ("spark.pagekin.graph.taskEdges", 1_000_000)
-    # The amount of an index file that one task writes, or parses as one value.
-    INDEX_PIECE_BYTES = ("spark.pagekin.index.pieceBytes", 32 << 20)
+    # The largest index file that is parsed as one value. Larger ones are read line by line.
+    INDEX_FILE_BYTES = ("spark.pagekin.index.fileBytes", 32 << 20)
 
     def __init__(self, setting: str, default: int):
         self.setting = setting

@@ -1,6 +1,6 @@
 """Exact search: for each query, the candidates of its group that score highest against it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekin.functions.scores import POSITIVE, format_neighbors, score_key
-from pagekin.kernels.arrays import Columns, take, to_lists
+from pagekin.functions.scores import POSITIVE, score_key
+from pagekin.kernels.arrays import Columns, column, take, to_lists
+from pagekin.kernels.neighbor_text import format_neighbors
 from pagekin.kernels.ranking import NO_SCORE, Exclusion, VectorCosine, best_cells, strips
-from pagekin.operators.arrow import other_columns, schema_of
+from pagekin.operators.arrow import map_batches, other_columns, schema_of
 from pagekin.operators.skew import ranked
-from pagekin.operators.tiles import search_tiles
+from pagekin.operators.tiles import Tiles, search_tiles
+
+ListFormat = Callable[[pa.ListArray], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -51,24 +54,41 @@ class Search:
 
     def matches(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per query and match, with its ``score`` and its ``rank`` from 1."""
-        lists, complete = self._lists_per_tile(queries, candidates)
+        tiles = self._tiles(queries, candidates)
+        lists = self._search(tiles, queries, candidates)
         key = other_columns(lists, "matches")
-        if complete:
-            rows = lists.selectExpr(*key, "posexplode(matches) AS (place, match)")
-            return rows.selectExpr(*key, "match.*", "place + 1 AS rank")
-        return self.rank(lists.selectExpr(*key, "inline(matches)"), queries, candidates)
-
-    def lists(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """One row per query, even one without matches, with the array ``matches``, best first."""
-        lists, complete = self._lists_per_tile(queries, candidates)
-        if complete:
-            return lists
+        if tiles.is_right_split:
+            return self.rank(lists.selectExpr(*key, "inline(matches)"), queries, candidates)
+        rows = lists.selectExpr(*key, "posexplode(matches) AS (place, match)")
+        return rows.selectExpr(*key, "match.*", "place + 1 AS rank")
+
+    def lists(
+        self, queries: DataFrame, candidates: DataFrame, to_text: ListFormat | None = None
+    ) -> DataFrame:
+        """One row per query, even one without matches, with the array ``matches``, best first.
+
+        ``to_text`` turns each array into a string, where possible before it leaves its tile.
+        """
+        tiles = self._tiles(queries, candidates)
+        if not tiles.is_right_split:
+            return self._search(tiles, queries, candidates, to_text)
+        lists = self._search(tiles, queries, candidates)
         key = other_columns(lists, "matches")
         rows = lists.selectExpr(*key, "inline_outer(matches)")
         match = f"struct({', '.join(other_columns(rows, *key))}) AS match"
         found = f"collect_list(struct(rank, {match})) FILTER (WHERE score IS NOT NULL)"
-        merged = self.rank(rows, queries, candidates).groupBy(*key)
-        return merged.agg(F.expr(f"sort_array({found}).match AS matches"))
+        merged = (
+            self.rank(rows, queries, candidates)
+            .groupBy(*key)
+            .agg(F.expr(f"sort_array({found}).match AS matches"))
+        )
+        if to_text is None:
+            return merged
+        return map_batches(
+            merged,
+            lambda batch: {**take(batch, key), "matches": to_text(column(batch, "matches"))},
+            schema_of(merged, key, "matches string"),
+        )
 
     def rank(self, rows: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Rank and limit scored rows that were found for the same queries in several places."""
@@ -80,8 +100,18 @@ class Search:
         arrays = [name for name, kind in side.dtypes if kind.startswith("array")]
         return other_columns(side, *self.by, *self.measure.inputs, *arrays)
 
-    def _lists_per_tile(self, queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, bool]:
-        """Each query's best matches in each of its tiles, and whether each has only one tile."""
+    def _tiles(self, queries: DataFrame, candidates: DataFrame) -> Tiles:
+        ids = [*self._ids(queries), *self._ids(candidates)]
+        return search_tiles(queries, candidates, self.by, ids, self.measure.row_weight)
+
+    def _search(
+        self,
+        tiles: Tiles,
+        queries: DataFrame,
+        candidates: DataFrame,
+        to_text: ListFormat | None = None,
+    ) -> DataFrame:
+        """One row per query and tile, with the query's best ``matches`` in that tile."""
         kept = [*other_columns(queries, *self.measure.inputs), *self.carry]
         candidate_ids = self._ids(candidates)
 
@@ -89,21 +119,19 @@ class Search:
             left = tile.filter(tile["is_left"])
             right = tile.filter(pc.invert(tile["is_left"]))
             if right.num_rows == 0:
-                yield {**take(left, kept), "matches": [[]] * left.num_rows}
+                yield {**take(left, kept), "matches": ["" if to_text else []] * left.num_rows}
             elif left.num_rows:
-                right = right.sort_by([(name, "ascending") for name in candidate_ids])
                 for strip, matches in self._best_in_tile(left, right, candidate_ids):
-                    yield {**take(strip, kept), "matches": matches}
+                    yield {**take(strip, kept), "matches": to_text(matches) if to_text else matches}
 
-        ids = [*self._ids(queries), *candidate_ids]
-        tiles = search_tiles(queries, candidates, self.by, ids, self.measure.row_weight)
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
-        schema = schema_of(queries, kept, f"matches array<struct<{match}>>")
-        return tiles.apply(search_tile, schema), not tiles.is_right_split
+        matches = "matches string" if to_text else f"matches array<struct<{match}>>"
+        return tiles.apply(search_tile, schema_of(queries, kept, matches))
 
     def _best_in_tile(
         self, queries: pa.Table, candidates: pa.Table, candidate_ids: Sequence[str]
     ) -> Iterator[tuple[pa.Table, pa.ListArray]]:
+        candidates = candidates.sort_by([(name, "ascending") for name in candidate_ids])
         scorer = self.measure(candidates)
         exclusions = [Exclusion(candidates, *columns) for columns in self.differ.items()]
         for strip in strips(queries, candidates.num_rows):
@@ -147,5 +175,6 @@ def neighbor_lists(
 ) -> DataFrame:
     """Every document with its ``neighbors`` as published text, which is empty if it has none."""
     vectors = vectors.select("workspace", "doc_id", "vector")
-    lists = neighbor_search(limit, min_score=min_score).lists(vectors, as_neighbors(vectors))
-    return lists.select("workspace", "doc_id", format_neighbors("matches").alias("neighbors"))
+    search = neighbor_search(limit, min_score=min_score)
+    lists = search.lists(vectors, as_neighbors(vectors), format_neighbors)
+    return lists.withColumnRenamed("matches", "neighbors")

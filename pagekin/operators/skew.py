@@ -65,7 +65,7 @@ def split_by_size(
     if large.isEmpty():
         return rows, None
     large = materialize(large)
-    return lookup(rows, large, by, "left_anti"), lookup(rows, large, by, "left_semi")
+    return lookup(rows, large, by, "left_anti"), materialize(lookup(rows, large, by, "left_semi"))
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

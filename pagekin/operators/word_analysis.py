@@ -4,15 +4,27 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagekin.functions.text import tokens
 from pagekin.functions.vectors import VECTOR
-from pagekin.kernels.arrays import Columns, column, norms, rank_in_runs, take, to_matrix, to_vectors
-from pagekin.kernels.lexicon import Lexicon, Terms, split_words
+from pagekin.kernels.arrays import (
+    Columns,
+    column,
+    norms,
+    positions_in,
+    rank_in_runs,
+    take,
+    to_lists,
+    to_matrix,
+    to_vectors,
+)
+from pagekin.kernels.lexicon import Lexicon, Terms, count_words, split_words
 from pagekin.kernels.ranking import score_keys
-from pagekin.operators.arrow import other_columns, schema_of
-from pagekin.operators.corpus import DOCUMENT_KEY, term_counts
+from pagekin.limits import Limit
+from pagekin.operators.arrow import map_parts, other_columns, schema_of
+from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.embedding import WordModel
 from pagekin.operators.skew import lookup
 from pagekin.operators.vector_algebra import average_vectors
@@ -107,18 +119,33 @@ def context_vectors(documents: DataFrame, model: WordModel, window: int) -> Data
 def idf_weighted_vectors(documents: DataFrame, model: WordModel) -> DataFrame:
     """Document vectors in which a token weighs ``ln(1 + N / df)``.
 
-    N counts the documents of the workspace and df those that hold the word.
+    N counts the documents of the workspace and df those that hold the word. A workspace is cut
+    into blocks of bounded size. One that fits a single block counts df in its task, and only the
+    words of the larger ones are shuffled, once per block.
     """
-    terms = materialize(term_counts(documents))
-    sizes = terms.where("first_pos = 0").groupBy("workspace").agg(F.expr("count(*) AS n_docs"))
-    holders = terms.groupBy("workspace", "word").agg(F.expr("count(*) AS n_holders"))
-    rarity = lookup(holders, sizes, ["workspace"]).selectExpr(
-        "workspace", "word", "ln(1 + n_docs / n_holders) AS idf"
-    )
-    bags = (
-        lookup(terms, rarity, ["workspace", "word"])
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(word, n * idf AS weight))) AS bag"))
-        .selectExpr(*DOCUMENT_KEY, "concat_ws(' ', bag.word) AS text", "bag.weight AS weights")
+
+    def weigh_tokens(block: pa.Table, totals: pa.Table) -> Columns:
+        rows, words = split_words(column(block, "text"))
+        vocabulary, terms = count_words(rows, words)
+        holders = np.bincount(terms.word)
+        holders[positions_in(column(totals, "word"), vocabulary)] = totals["df"].to_numpy()
+        weights = np.log(1 + block["n_docs"][0].as_py() / holders)[positions_in(words, vocabulary)]
+        per_text = to_lists(weights, np.bincount(rows, minlength=block.num_rows))
+        return {**take(block, kept), "weights": per_text}
+
+    kept = [*DOCUMENT_KEY, "text"]
+    documents = materialize(documents.select(kept))
+    n_blocks = f"1 + sum(octet_length(text)) DIV {Limit.TEXT_BLOCK_BYTES.of(documents)} AS n_blocks"
+    sizes = documents.groupBy("workspace").agg(F.expr("count(*) AS n_docs"), F.expr(n_blocks))
+    blocks = lookup(documents, sizes, ["workspace"])
+    blocks = blocks.withColumn("block", F.expr("pmod(xxhash64(doc_id), n_blocks)"))
+    totals = (
+        blocks.where("n_blocks > 1")
+        .select("workspace", "block", F.explode(F.array_distinct(tokens("text"))).alias("word"))
+        .groupBy("workspace", "block", "word")
+        .count()
+        .withColumn("df", F.sum("count").over(Window.partitionBy("word", "workspace")))
     )
-    return model.embed_weighted(bags)
+    schema = schema_of(documents, kept, "weights array<double>")
+    weighted = map_parts(blocks, totals, ["workspace"], "block", weigh_tokens, schema)
+    return model.embed_weighted(weighted)

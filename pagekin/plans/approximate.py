@@ -23,7 +23,7 @@ from pagekin.sources.scratch import materialize, output_folder
 from pagekin.sources.wiki import Wiki
 
 # Workspaces with up to this many documents are searched exactly, which is cheaper than indexing.
-EXACT_UP_TO = 2000
+EXACT_UP_TO = 10_000
 
 
 def approx_top_neighbors(

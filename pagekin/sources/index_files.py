@@ -24,6 +24,7 @@ from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches
 from pagekin.operators.skew import lookup
 from pagekin.sources.filesystem import make_folder, open_in_task, work_folder
+from pagekin.sources.scratch import materialize
 
 _WORKSPACE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 _ENTRY = r"(?s)^(.*):(\d\.\d{4})\z"
@@ -93,45 +94,60 @@ def _join_pieces(batch: pa.Table, staging: str, target: str) -> Columns:
     return take(batch, ["workspace"])
 
 
-def read_index(spark: SparkSession, folder: str) -> Imported:
-    """Read the published files as ``workspace, doc_id, neighbors``.
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files that ``publish_index`` wrote as ``workspace, doc_id, neighbors``."""
+    members = "explode(from_json(value, 'map<string, string>', map('mode', 'FAILFAST')))"
+    lines = _as_objects(_read_text(spark, folder, whole=False))
+    return lines.selectExpr("workspace", f"{members} AS (doc_id, neighbors)")
 
-    A file within ``Limit.INDEX_PIECE_BYTES`` may have any JSON layout. A larger one is split
+
+def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
+    """Read index files of any origin as ``workspace, doc_id, neighbors``.
+
+    A file within ``Limit.INDEX_FILE_BYTES`` may have any JSON layout. A larger one is split
     among tasks at its line ends, so none of its members may span lines.
     """
-    files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
-    lines = spark.read.option("pathGlobFilter", "*.json").text(folder)
-    is_small = f"_metadata.file_size <= {Limit.INDEX_PIECE_BYTES.of(files)}"
-    workspace = "left(_metadata.file_name, length(_metadata.file_name) - 5) AS workspace"
+    files, lines = _read_text(spark, folder, whole=True), _read_text(spark, folder, whole=False)
+    is_small = f"file_size <= {Limit.INDEX_FILE_BYTES.of(files)}"
+    texts = _as_objects(lines.where(f"NOT {is_small}")).unionByName(
+        files.where(is_small), allowMissingColumns=True
+    )
     members = F.try_variant_get(parse_complete("value"), "$", "map<string, variant>")
+    parts = materialize(texts.select("workspace", "nesting", members.alias("members")))
 
-    small = files.where(is_small).selectExpr(workspace, "value").withColumn("members", members)
-    as_object = r"""CASE
-        WHEN line IN ('{', '}', '') THEN '{}'
-        WHEN startswith(line, '"') THEN concat('{', trim(TRAILING ',' FROM line), '}')
-        ELSE line
-    END"""
-    large = lines.where(f"NOT {is_small}").selectExpr(
-        workspace, r"trim(BOTH ' \t' FROM value) AS line", f"{as_object} AS value"
-    )
-    large = large.withColumn("members", members)
-    is_broken = "any(members IS NULL) OR count_if(line = '{') != count_if(line = '}')"
-    broken = large.groupBy("workspace").agg(F.expr(f"{is_broken} AS is_broken")).where("is_broken")
+    is_broken = F.expr("any(members IS NULL) OR sum(nesting) != 0 AS is_broken")
+    broken = materialize(parts.groupBy("workspace").agg(is_broken).where("is_broken"))
+    intact = parts if broken.isEmpty() else lookup(parts, broken, ["workspace"], "left_anti")
+    values = intact.selectExpr("workspace", "explode(members) AS (doc_id, value)")
+    values = values.withColumn("neighbors", string_value("value"))
 
-    intact = lookup(large, broken, ["workspace"], "left_anti").drop("line").unionByName(small)
-    values = intact.selectExpr("workspace", "explode(map_entries(members)) AS member").select(
-        "workspace",
-        F.col("member.key").alias("doc_id"),
-        string_value("member.value").alias("neighbors"),
-        F.to_json("member.value").alias("found"),
-    )
-    bad_files = broken.select("workspace").union(small.where("members IS NULL").select("workspace"))
+    bad_files = broken.selectExpr("workspace", "'malformed_file' AS problem")
     bad_lists = values.where("neighbors IS NULL").selectExpr(
-        "workspace", "doc_id", "'malformed_list' AS problem", "found"
+        "workspace", "doc_id", "'malformed_list' AS problem", "to_json(value) AS found"
     )
     return Imported(
-        values.where("neighbors IS NOT NULL").drop("found"),
-        bad_lists.unionByName(bad_files.selectExpr("*", "'malformed_file' AS problem"), True),
+        values.where("neighbors IS NOT NULL").drop("value"),
+        bad_lists.unionByName(bad_files, allowMissingColumns=True),
+    )
+
+
+def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
+    texts = spark.read.option("pathGlobFilter", "*.json").text(str(folder), wholetext=whole)
+    workspace = "left(_metadata.file_name, length(_metadata.file_name) - length('.json'))"
+    return texts.selectExpr(f"{workspace} AS workspace", "_metadata.file_size", "value")
+
+
+def _as_objects(lines: DataFrame) -> DataFrame:
+    """Make each line a JSON object of its own. ``nesting`` is 1 or -1 for a line's lone brace."""
+    return lines.withColumn("line", F.regexp_replace("value", r"^\s+", "")).selectExpr(
+        "workspace",
+        "CASE line WHEN '{' THEN 1 WHEN '}' THEN -1 END AS nesting",
+        """CASE
+            WHEN line IN ('{', '}', '') THEN '{}'
+            WHEN NOT startswith(line, '"') THEN line
+            WHEN endswith(line, ',') THEN concat('{', left(line, length(line) - 1), '}')
+            ELSE concat('{', line, '}')
+        END AS value""",
     )
 
 

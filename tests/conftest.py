@@ -14,6 +14,7 @@ def spark():
     local = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,7 +1,8 @@
 """Helpers that the tests share: comparing tables, querying with DuckDB and writing small wikis."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
@@ -12,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +29,7 @@ TINY_LIMITS = {
     Limit.PAIR_BLOCK_ROWS.setting: 16,
     Limit.MIN_BLOCK_ROWS.setting: 8,
     Limit.GRAPH_TASK_EDGES.setting: 40,
-    Limit.INDEX_PIECE_BYTES.setting: 500,
+    Limit.INDEX_FILE_BYTES.setting: 500,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -49,6 +51,22 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(
+    request: pytest.FixtureRequest, data_dir: str
+) -> dict[Callable, Future[pa.Table]]:
+    """The finished result of the ``job`` of every selected test that uses the calling fixture.
+
+    On small tables a job mostly waits for its plans, so running several at once saves much time.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+            for job in (test.callspec.params["job"] for test in tests)
+        }
+
+
 def statement_for(job) -> str | None:
     """The constant named after the job, in the module of statements beside the job's own."""
     module = f"{job.__module__}_sql"

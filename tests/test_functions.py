@@ -3,15 +3,16 @@
 import math
 import re
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings, strategies
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pagekin.functions.json_values import field_as_json, parse_complete, quote_numbers
-from pagekin.functions.scores import format_score
 from pagekin.functions.text import clean_text, has_visible_text, has_words, tokens
 from pagekin.functions.vectors import cosine, dot, has_direction, norm
+from pagekin.kernels.neighbor_text import format_scores
 
 CLEANED = {
     "<p>a</p><p>b</p>": "ab",
@@ -90,8 +91,8 @@ def test_quoting_numbers_leaves_strings_alone(evaluate):
     assert quoted == r'{"a1": ["-1.50e+3", "0"], "b": "x\": 2.0 \\", "c": true}'
 
 
-def test_scores_show_four_decimals_rounded_half_up(evaluate):
-    shown = evaluate(format_score, [0.00004, 0.03125, 0.5, 0.99996, 1 + 2e-16], "double")
+def test_scores_show_four_decimals_rounded_half_up():
+    shown = format_scores(np.array([0.00004, 0.03125, 0.5, 0.99996, 1 + 2e-16])).to_pylist()
     assert shown == ["0.0000", "0.0313", "0.5000", "1.0000", "1.0000"]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagekin.limits import Limit
 from pagekin.plans import index
 from pagekin.plans.index_sql import CRAWLED_DOCS
-from pagekin.sources.index_files import publish_index, read_index
+from pagekin.sources.index_files import publish_index, read_and_check_index, read_index
 from pagekin.sources.tables import SnapshotTable
 from tests.brute_force import (
     assert_consistent_index,
@@ -131,17 +131,18 @@ def test_a_workspace_cannot_write_outside_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["index"]
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 10**6], ids=["by line", "whole"])
-def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["by line", "whole"])
+def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, file_bytes):
     ids = ["", 'a"b', "back\\", "line\nfeed", "}", "ü😀", "a,b", " "]
     lists = spark.createDataFrame([("007", name, f"{name}:1.0000") for name in ids], LISTS)
     publish_index(lists, lists, tmp_path)
-    with settings(spark, {Limit.INDEX_PIECE_BYTES.setting: piece_bytes}):
-        assert rows_of(read_index(spark, str(tmp_path)).rows) == rows_of(lists)
+    with settings(spark, {Limit.INDEX_FILE_BYTES.setting: file_bytes}):
+        assert rows_of(read_and_check_index(spark, tmp_path).rows) == rows_of(lists)
+    assert rows_of(read_index(spark, tmp_path)) == rows_of(lists)
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 10**6], ids=["by line", "whole"])
-def test_importing_sets_malformed_parts_aside(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["by line", "whole"])
+def test_importing_sets_malformed_parts_aside(spark, tmp_path, file_bytes):
     # The damaged files are made up for the test.
     files = {
         "compact.json": '{"a":"b:0.5000,oops,x:y:0.0000","b":"","c":7}',
@@ -152,7 +153,7 @@ def test_importing_sets_malformed_parts_aside(spark, tmp_path, piece_bytes):
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    with settings(spark, {Limit.INDEX_PIECE_BYTES.setting: piece_bytes}):
+    with settings(spark, {Limit.INDEX_FILE_BYTES.setting: file_bytes}):
         edges = index.import_index(spark, str(tmp_path), tmp_path / "_import")
 
     assert rows_of(edges) == [

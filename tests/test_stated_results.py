@@ -3,19 +3,36 @@
 import pytest
 
 from pagekin.cli import jobs
-from tests.support import TINY_LIMITS, assert_same_rows, run_sql, settings, statement_for
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_rows,
+    run_side_by_side,
+    run_sql,
+    settings,
+    statement_for,
+)
 
 STATED = [job for job in jobs().values() if statement_for(job)]
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, sample_dir):
+    return run_side_by_side(request, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with settings(spark, TINY_LIMITS):
+        return run_side_by_side(request, awkward_dir)
+
+
 @pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_wiki(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, statement_for(job)))
+def test_on_the_sample_wiki(sample_results, sample_dir, job):
+    assert_same_rows(sample_results[job].result(), run_sql(sample_dir, statement_for(job)))
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_awkward_rows_split_among_many_tasks(spark, awkward_dir, job):
+def test_on_awkward_rows_split_among_many_tasks(awkward_results, awkward_dir, job):
     expected = run_sql(awkward_dir, statement_for(job))
     assert expected.num_rows > 0
-    with settings(spark, TINY_LIMITS):
-        assert_same_rows(job(spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[job].result(), expected)
