@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 class Limit(Enum):
     """The name of each limit's Spark setting, and its default."""
 
+    # The most rows of a narrow table, such as counts per workspace, that are broadcast.
+    BROADCAST_ROWS = ("spark.pagekin.lookup.broadcastRows", 100_000)
     # The largest word model that is broadcast. A larger one is joined to the texts.
     MODEL_BROADCAST_BYTES = ("spark.pagekin.model.broadcastBytes", 128 << 20)
     # The amount of text that is joined as one block to a table of words too large to broadcast.

@@ -17,7 +17,7 @@ from pagekin.kernels.arrays import Columns, group_key, to_matrix, to_vectors, un
 from pagekin.kernels.kmeans import fit_centers
 from pagekin.operators.arrow import map_groups, other_columns, schema_of
 from pagekin.operators.matching import Search
-from pagekin.operators.skew import lookup, ranked
+from pagekin.operators.skew import broadcast_if_few, lookup, ranked
 from pagekin.sources.scratch import materialize
 from pagekin.sources.tables import SnapshotTable
 
@@ -150,7 +150,7 @@ def _split_cells(members: DataFrame, by: Sequence[str], n_children: str, fanout:
     sizes = members.groupBy(*key).count().selectExpr("*", f"{n_children} AS n_children")
     drawn = members.select(*key, "vector", random_share(*members.columns).alias("draw"))
     is_drawn = f"draw * count <= n_children * {_TRAINING_ROWS_PER_CELL}"
-    sample = lookup(drawn, sizes, key).where(is_drawn)
+    sample = lookup(drawn, broadcast_if_few(sizes), key).where(is_drawn)
     return map_groups(sample, key, fit, schema_of(members, key, "child bigint", VECTOR))
 
 

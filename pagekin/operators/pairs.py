@@ -18,7 +18,7 @@ from pagekin.kernels.arrays import Columns, column, group_key, norms, to_matrix
 from pagekin.kernels.forest import best_first, forest_of_edges, forest_of_matrix
 from pagekin.kernels.ranking import NO_SCORE, cosines, score_keys
 from pagekin.operators.arrow import map_groups, schema_of
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.tiles import pair_tiles
 
 _PATCH_SIDE = 1024
@@ -153,7 +153,7 @@ def estimate_score_profile(vectors: DataFrame, block_rows: int = 400) -> DataFra
         F.expr("count(*) * (count(*) - 1) AS n_pairs"),
         F.expr(f"ceil(count(*) / {int(block_rows)}) AS n_blocks"),
     )
-    blocks = lookup(usable, sizes, ["workspace"]).selectExpr(
+    blocks = lookup(usable, broadcast_if_few(sizes), ["workspace"]).selectExpr(
         "*",
         "pmod(xxhash64(doc_id), n_blocks) AS block",
         f"greatest(n_pairs DIV (n_blocks * n_blocks * {2 * reported_per_block}), 1) AS stride",

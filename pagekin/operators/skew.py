@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagekin.limits import Limit
 from pagekin.sources.scratch import materialize
 
 # How an aggregate over earlier slices combines with the same aggregate within a slice.
@@ -52,6 +53,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.selectExpr("*", wrapped).join(keyed_table, "lookup_key", how).drop("lookup_key")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows once, and mark it for broadcast if it proves short.
+
+    Adaptive execution would find that out only after shuffling the other side of the join.
+    """
+    limit = Limit.BROADCAST_ROWS.of(table)
+    head = table.limit(limit + 1).toArrow()
+    if head.num_rows == 0:
+        return table.limit(0)
+    if head.num_rows > limit:
+        return materialize(table)
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], limit: int, row_weight: str = "1"
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -61,10 +76,9 @@ def split_by_size(
     """
     by = list(by)
     sizes = rows.groupBy(*by).agg(F.expr(f"sum({row_weight}) AS weight"))
-    large = sizes.where(f"weight > {int(limit)}").select(*by)
+    large = broadcast_if_few(sizes.where(f"weight > {int(limit)}").select(*by))
     if large.isEmpty():
         return rows, None
-    large = materialize(large)
     return lookup(rows, large, by, "left_anti"), materialize(lookup(rows, large, by, "left_semi"))
 
 

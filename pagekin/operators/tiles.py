@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagekin.kernels.arrays import Columns
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_groups
-from pagekin.operators.skew import core_count, deal_out, lookup
+from pagekin.operators.skew import broadcast_if_few, core_count, deal_out, lookup
 
 
 @dataclass(frozen=True)
@@ -113,11 +113,11 @@ def _with_grid(
     rows: DataFrame, grid: DataFrame, by: Sequence[str]
 ) -> tuple[DataFrame, tuple[bool, bool]]:
     """Give each row its group's block counts, and tell whether any group or right side is split."""
-    counts = ["right_blocks", "left_blocks"]
-    right, left = grid.select(counts).sort(counts, ascending=False).first() or (1, 1)
-    if not by or left * right == 1:
-        rows = rows.selectExpr("*", f"{left} AS left_blocks", f"{right} AS right_blocks")
-    else:
-        split_groups = grid.where("left_blocks > 1 OR right_blocks > 1")
-        rows = lookup(rows, split_groups, by, "left").fillna(1, counts)
+    split = broadcast_if_few(grid.where("left_blocks > 1 OR right_blocks > 1"))
+    example = split.select("left_blocks", "right_blocks").first()
+    if by and example:
+        rows = lookup(rows, split, by, "left").fillna(1, ["left_blocks", "right_blocks"])
+        return rows, (True, not split.where("right_blocks > 1").isEmpty())
+    left, right = example or (1, 1)
+    rows = rows.selectExpr("*", f"{left} AS left_blocks", f"{right} AS right_blocks")
     return rows, (left * right > 1, right > 1)

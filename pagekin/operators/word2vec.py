@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekin.functions.vectors import VECTOR
+from pagekin.functions.vectors import VECTOR, has_direction, norm
 from pagekin.kernels import skip_gram
 from pagekin.kernels.arrays import (
     Columns,
@@ -32,8 +32,8 @@ from pagekin.kernels.lexicon import Lexicon, split_words
 from pagekin.operators.arrow import map_batches, map_parts, other_columns, schema_of
 from pagekin.operators.corpus import split_sentences, word_occurrences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
-from pagekin.operators.skew import lookup
-from pagekin.operators.vector_algebra import average_vectors
+from pagekin.operators.skew import broadcast_if_few, lookup
+from pagekin.operators.vector_algebra import average_vectors, in_doubles
 from pagekin.sources.scratch import materialize, stage
 
 DEFAULT_SEED = 42
@@ -146,6 +146,31 @@ def train_word_vectors(
     return materialize(model.where("n > 0").selectExpr(*key, "n AS n_tokens", vector))
 
 
+def update_word_vectors(
+    model: DataFrame, documents: DataFrame, settings: SkipGram, max_drift: float
+) -> DataFrame:
+    """Continue training a model on further documents: ``word, n_tokens, origin, vector``.
+
+    A word that the documents lack is ``kept`` as it is, one that the model lacks is ``new``, and
+    the others are ``tuned``. To stay comparable with the kept words, a tuned word moves by at most
+    ``max_drift`` times its vector's length. One whose vector is zero or holds a NaN starts afresh.
+    """
+    start = model.where(has_direction("vector"))
+    trained = in_doubles(train_word_vectors(documents, settings, start=start))
+    both = trained.join(model.withColumnRenamed("vector", "old"), "word", "full")
+
+    share = F.least(F.lit(1.0), F.try_divide(max_drift * norm("old"), norm("step")))
+    short_step = F.zip_with("step", F.array_repeat(share, settings.width), lambda x, y: x * y)
+    is_continued = F.isnotnull("step") & has_direction("old")
+    vector = F.when(is_continued, F.zip_with("old", short_step, lambda x, y: x + y))
+    return both.withColumn("step", F.zip_with("vector", "old", lambda x, y: x - y)).select(
+        "word",
+        F.expr("nvl(n_tokens, 0) AS n_tokens"),
+        F.expr("if(vector IS NULL, 'kept', if(old IS NULL, 'new', 'tuned')) AS origin"),
+        F.coalesce(vector, "vector", "old").alias("vector"),
+    )
+
+
 def _shard_sentences(
     documents: DataFrame, settings: SkipGram, by: Sequence[str]
 ) -> tuple[DataFrame, int]:
@@ -160,7 +185,7 @@ def _shard_sentences(
     )
     n_shards, n_waves = plan.selectExpr("nvl(max(n_shards), 0)", "nvl(max(n_waves), 0)").first()
     if by:
-        planned = lookup(documents, plan, by)
+        planned = lookup(documents, broadcast_if_few(plan), by)
     else:
         planned = documents.selectExpr("*", f"{n_shards} AS n_shards", f"{n_waves} AS n_waves")
     sentences = split_sentences(planned, settings.sentence_length).selectExpr(

@@ -26,7 +26,7 @@ from pagekin.limits import Limit
 from pagekin.operators.arrow import map_parts, other_columns, schema_of
 from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.embedding import WordModel
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import average_vectors
 from pagekin.sources.scratch import materialize
 
@@ -137,7 +137,7 @@ def idf_weighted_vectors(documents: DataFrame, model: WordModel) -> DataFrame:
     documents = materialize(documents.select(kept))
     n_blocks = f"1 + sum(octet_length(text)) DIV {Limit.TEXT_BLOCK_BYTES.of(documents)} AS n_blocks"
     sizes = documents.groupBy("workspace").agg(F.expr("count(*) AS n_docs"), F.expr(n_blocks))
-    blocks = lookup(documents, sizes, ["workspace"])
+    blocks = lookup(documents, broadcast_if_few(sizes), ["workspace"])
     blocks = blocks.withColumn("block", F.expr("pmod(xxhash64(doc_id), n_blocks)"))
     totals = (
         blocks.where("n_blocks > 1")

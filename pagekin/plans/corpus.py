@@ -9,7 +9,7 @@ from pagekin.operators.skew import lookup, spread
 from pagekin.plans.inputs import exported_documents, exported_pages
 from pagekin.sources.scratch import output_folder
 from pagekin.sources.wiki import Wiki
-from pagekin.sources.workspace_folders import write_by_workspace
+from pagekin.sources.workspace_folders import read_by_workspace, write_by_workspace
 
 
 def attachment_summaries(
@@ -40,7 +40,9 @@ def corpus_build(
     """
     wiki = Wiki(spark, data_dir, workspace)
     path = f"{output_folder(spark, output_dir)}/corpus"
-    return write_by_workspace(exported_documents(wiki, "seq"), path, wiki.table("wiki_listing"))
+    documents = exported_documents(wiki, "seq")
+    write_by_workspace(documents, path, wiki.table("wiki_listing"))
+    return read_by_workspace(spark, path, documents.schema)
 
 
 def clean_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ SETTINGS = {
     # Lookups leave it to adaptive execution to broadcast small tables and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Texts and vectors take much work per byte, so even small shuffles are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job compiles more than the default 100 classes, and a stream needs them all in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A stream checkpoints in every batch. This has Spark remove the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the call site of every column expression takes longer than building it.

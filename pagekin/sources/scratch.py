@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss."""
 
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     local folder would be shared, so the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.split("[")[0] != "local":
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and urlparse(shared).path not in (current or ""):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="pagekin-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pagekin-"))
     return context.getCheckpointDir()
 
 

@@ -110,12 +110,14 @@ class KeyedTable(_NumberedFolders):
     def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Upsert ``rows``, one per key; a row whose ``removed`` column is true deletes its key.
 
-        A stream passes its batch id as ``version``, and a version that is already stored is not
+        A stream passes its batch id as ``version``. If it replays the last one, that is not
         written again. Either way, the merged rows are returned as stored.
         """
-        version = self.next_version() if version is None else version
-        merges = (write for write in self._complete_writes(version + 1) if not write.is_snapshot)
-        last = next(merges, None)
+        last = next((write for write in self._complete_writes() if not write.is_snapshot), None)
+        if version is None:
+            version = last.version + 1 if last else 0
+        if last and last.version > version:
+            raise ValueError(f"{self.path} already has version {last.version}, after {version}")
         if last and last.version == version:
             folder = last.folder
         else:

@@ -12,7 +12,8 @@ from tests.awkward_wiki import write_awkward_wiki
 @pytest.fixture(scope="session")
 def spark():
     local = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -124,6 +125,19 @@ def test_a_failed_publication_changes_nothing_and_can_be_repeated(spark, tmp_pat
     assert published(folder) == {"a.json": renewed, "b.json": {"d": "old"}}
 
 
+def test_a_task_that_dies_midway_publishes_each_document_once(spark, tmp_path):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    lists = spark.range(0, 4000, numPartitions=2).selectExpr("'w'", "string(id)", "''")
+    lists = lists.toDF("workspace", "doc_id", "neighbors")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        publish_index(lists.mapInArrow(lose_the_first_attempt, LISTS), lists, tmp_path)
+    assert len(published(tmp_path)["w.json"]) == read_index(spark, tmp_path).count() == 4000
+
+
 def test_a_workspace_cannot_write_outside_the_folder(spark, tmp_path):
     lists = spark.createDataFrame([("../escaped", "d", "")], LISTS)
     with pytest.raises(PySparkException, match="cannot be a file name"):

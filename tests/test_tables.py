@@ -15,7 +15,7 @@ from pagekin.plans.ingest import entity_ingest
 from pagekin.plans.inputs import supplied_model
 from pagekin.sources.tables import KeyedTable, SnapshotTable
 from pagekin.sources.wiki import Wiki
-from pagekin.sources.workspace_folders import write_by_workspace
+from pagekin.sources.workspace_folders import read_by_workspace, write_by_workspace
 from tests.support import assert_same_rows, minute, rows_of, run_sql
 
 PAIRS = "key int, value string"
@@ -49,6 +49,13 @@ def test_a_replayed_or_failed_merge_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(replayed, "key", "value") == [(1, "first")]
 
 
+def test_a_batch_id_from_another_stream_is_refused(spark, tmp_path):
+    table, row = KeyedTable(spark, tmp_path, PAIRS, ["key"]), spark.sql("SELECT 1 AS key")
+    table.merge(row, version=5)
+    with pytest.raises(ValueError, match="already has version 5"):
+        table.merge(row, version=0)
+
+
 def test_a_replaced_snapshot_stays_readable(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -63,7 +70,8 @@ def test_rebuilding_replaces_or_empties_only_its_own_workspaces(spark, tmp_path,
     def write(rows, rebuilt):
         frame = spark.createDataFrame(rows, "workspace string, doc_id string")
         names = spark.createDataFrame([(name,) for name in rebuilt], "workspace string")
-        return rows_of(write_by_workspace(frame, str(tmp_path / "table"), names, file_format))
+        write_by_workspace(frame, f"{tmp_path}/table", names, file_format)
+        return rows_of(read_by_workspace(spark, f"{tmp_path}/table", frame.schema, file_format))
 
     write([("007", "old"), ("b", "old"), ("c", "old")], ["007", "b", "c"])
     assert write([("b", "")], ["b", "c"]) == [("007", "old"), ("b", "")]
