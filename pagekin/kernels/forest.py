@@ -42,20 +42,22 @@ def best_first(keys: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) ->
 
 
 def forest_of_matrix(
-    keys: np.ndarray, row_vertices: np.ndarray, column_vertices: np.ndarray
+    strengths: np.ndarray, row_vertices: np.ndarray, column_vertices: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the forest's edges in a matrix of score keys, which is overwritten.
+    """The rows and columns of the forest's edges in a matrix of whole-number strengths.
 
-    A key of minus infinity is no edge. Both lists of vertices must ascend.
+    Only positive cells are edges. Both lists of vertices must ascend.
     """
+    # Searching along rows is several times faster than along columns, so both layouts are kept.
+    by_row, by_column = strengths.astype(np.int32), strengths.T.astype(np.int32, order="C")
     component = np.arange(max(row_vertices[-1], column_vertices[-1]) + 1)
     chosen = [np.empty((2, 0), dtype=np.int64)]
     while True:
-        rows = np.concatenate([np.arange(keys.shape[0]), keys.argmax(axis=0)])
-        columns = np.concatenate([keys.argmax(axis=1), np.arange(keys.shape[1])])
-        offered = keys[rows, columns]
+        rows = np.concatenate([np.arange(len(by_row)), by_column.argmax(axis=1)])
+        columns = np.concatenate([by_row.argmax(axis=1), np.arange(len(by_column))])
+        offered = by_row[rows, columns].astype(np.int64)
         order = best_first(offered, row_vertices[rows], column_vertices[columns])
-        order = order[: np.isfinite(offered).sum()]
+        order = order[: np.count_nonzero(offered > 0)]
         if len(order) == 0:
             return tuple(np.concatenate(chosen, axis=1))
         rows, columns = rows[order], columns[order]
@@ -63,4 +65,6 @@ def forest_of_matrix(
             component, row_vertices[rows], column_vertices[columns]
         )
         chosen.append(np.stack([rows[best], columns[best]]))
-        keys[component[row_vertices][:, None] == component[column_vertices]] = -np.inf
+        of_rows, of_columns = component[row_vertices], component[column_vertices]
+        by_row *= of_rows[:, None] != of_columns
+        by_column *= of_columns[:, None] != of_rows

@@ -21,7 +21,7 @@ from pagekin.operators.skew import broadcast_if_few, lookup, ranked
 from pagekin.sources.scratch import materialize
 from pagekin.sources.tables import SnapshotTable
 
-MIN_CELL_ROWS = 128
+_MIN_CELL_ROWS = 128
 _MAX_CELL_ROWS = 4096
 _TRAINING_ROWS_PER_CELL = 32
 _TRIAL_QUERIES = 400
@@ -35,7 +35,7 @@ class CellIndex:
 
     The tree gains a level whenever the cells would otherwise outgrow their size, so a query's cost
     grows with the logarithm of its group. The centers are a table like the vectors, and descending
-    a level is an exact search among a cell's children, so nothing is collected or broadcast.
+    a level is an exact search among a cell's children, so no center is broadcast.
 
     Attributes:
         centers: the group columns, ``level``, the parent ``cell``, its ``child`` and a ``vector``.
@@ -52,7 +52,7 @@ class CellIndex:
         """Index the rows that have a direction, splitting a cell into at most ``fanout``."""
         members = materialize(vectors.where(has_direction("vector")).selectExpr("*", "0L AS cell"))
         largest = members.groupBy(*by).count().selectExpr("nvl(max(count), 0)").first()[0]
-        cell_rows = min(max(4 * math.sqrt(largest), MIN_CELL_ROWS), _MAX_CELL_ROWS)
+        cell_rows = min(max(4 * math.sqrt(largest), _MIN_CELL_ROWS), _MAX_CELL_ROWS)
         depth = math.ceil(math.log(max(largest / cell_rows, 2), fanout))
 
         levels = []

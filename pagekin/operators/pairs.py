@@ -90,9 +90,8 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
     """
 
     def forest_of_patch(patch: _Patch) -> tuple[np.ndarray, ...]:
-        keys = score_keys(patch.scores)
-        keys[keys < score_keys(min_score)] = -np.inf
-        return patch.pairs(*forest_of_matrix(keys, patch.rows, patch.columns))
+        strengths = np.maximum(score_keys(patch.scores) - (score_keys(min_score) - 1), 0)
+        return patch.pairs(*forest_of_matrix(strengths, patch.rows, patch.columns))
 
     def select(patches: Iterator[_Patch]) -> Iterator[tuple[np.ndarray, ...]]:
         if forests := list(map(forest_of_patch, patches)):

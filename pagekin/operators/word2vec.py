@@ -36,8 +36,6 @@ from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import average_vectors, in_doubles
 from pagekin.sources.scratch import materialize, stage
 
-DEFAULT_SEED = 42
-
 # Shards report their vectors in multiples of this step. Sums of such numbers are exact, so the
 # average does not depend on the order in which a shuffle delivers them.
 _GRID = 2.0**-20
@@ -62,10 +60,10 @@ class SkipGram:
     window: int = 5
     min_count: int = 0
     rate: float = 0.025
-    seed: int = DEFAULT_SEED
+    seed: int = 42
     sentence_length: int = 1000
     min_shard_bytes: int = 1 << 20
-    max_shard_bytes: int = 32 << 20
+    max_shard_bytes: int = 16 << 20
     max_waves: int = 32
 
     def __post_init__(self):
