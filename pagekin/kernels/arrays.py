@@ -78,3 +78,21 @@ def rank_in_runs(keys: np.ndarray) -> np.ndarray:
     """The position of each element within its run of equal keys, from 0."""
     starts = run_starts(keys)
     return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+
+
+class Postings:
+    """The places at which each of some numbered values occurs in an array."""
+
+    def __init__(self, codes: np.ndarray, n_values: int):
+        self._places = np.argsort(codes, kind="stable")
+        self._starts = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=n_values))])
+
+    def join(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a place in ``codes`` and a place in the array that hold the same value.
+
+        A code of -1 matches nothing.
+        """
+        first = self._starts[codes]
+        lengths = np.where(codes < 0, 0, self._starts[codes + 1] - first)
+        at = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        return np.repeat(np.arange(len(codes)), lengths), self._places[at]

@@ -19,6 +19,10 @@ class Terms(NamedTuple):
     word: np.ndarray
     weight: np.ndarray
 
+    def select(self, which: np.ndarray | slice) -> "Terms":
+        """Some of the entries."""
+        return Terms(self.row[which], self.word[which], self.weight[which])
+
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All tokens of cleaned texts in order, with the row that each comes from."""

@@ -1,21 +1,75 @@
-"""Scoring a strip of queries against a block of candidates, and picking each query's best."""
+"""Comparing the scores of a tile and picking each query's best candidates."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from pagekin.functions.scores import SCORE_SCALE
-from pagekin.functions.vectors import LENGTH_MISMATCH
-from pagekin.kernels.arrays import column, norms, positions_in, to_matrix
+from pagekin.kernels.arrays import Postings, positions_in
 
 # Stands for a pair that has no score or must not be matched. It is below every cosine.
 NO_SCORE = -2.0
 
 _STRIP_CELLS = 1 << 20
 _MIN_STRIP_ROWS = 64
-_SPAN_COLUMNS = 64
+
+
+class Exclusion:
+    """Keeps each query from the candidates whose value it bans. A query bans one or a list."""
+
+    def __init__(self, banned: pa.Array, of_candidates: pa.Array):
+        n_queries, owners = len(banned), np.arange(len(banned))
+        if pa.types.is_list(banned.type):
+            banned, owners = banned.flatten(), pc.list_parent_indices(banned).to_numpy()
+        values = of_candidates.dictionary_encode()
+        self._bans = Postings(owners, n_queries)
+        self._banned = positions_in(banned, values.dictionary)
+        self._holders = Postings(values.indices.to_numpy(), len(values.dictionary))
+
+    def strike(self, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Blank the ruled-out cells in the scores of some queries and ascending candidates."""
+        row, ban = self._bans.join(rows)
+        hit, candidate = self._holders.join(self._banned[ban])
+        place = np.minimum(columns.searchsorted(candidate), len(columns) - 1)
+        present = columns[place] == candidate
+        scores[row[hit[present]], place[present]] = NO_SCORE
+
+
+class Goal(NamedTuple):
+    """Which candidates of a tile each query is after."""
+
+    min_score: float
+    limit: int | None = None
+    exclusions: Sequence[Exclusion] = ()
+
+    def best_cells(
+        self, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted cells of a matrix of scores: by row, then by falling score, then by column."""
+        for exclusion in self.exclusions:
+            exclusion.strike(scores, rows, columns)
+        width = len(columns)
+        # One exact number holds both the score and the column, so ties need no second pass.
+        order = score_keys(scores)
+        order *= -width
+        order += np.arange(width)
+        if self.limit is not None and self.limit < width:
+            order.partition(self.limit - 1, axis=1)
+            order = order[:, : self.limit]
+        order.sort(axis=1)
+        kept = order < (1 - score_keys(self.min_score)) * width
+        return np.nonzero(kept)[0], order[kept].astype(np.int64) % width
+
+
+class Patch(NamedTuple):
+    """Some queries of a tile, some of its candidates in order, and a matrix for each measure."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: Mapping[str, np.ndarray]
 
 
 def score_keys(scores: np.ndarray | float) -> np.ndarray:
@@ -23,93 +77,8 @@ def score_keys(scores: np.ndarray | float) -> np.ndarray:
     return np.floor(scores * SCORE_SCALE + 0.5)
 
 
-def strips(queries: pa.Table, n_candidates: int) -> Iterator[pa.Table]:
-    """Cut queries into strips whose score matrices take a few megabytes each."""
-    height = max(_MIN_STRIP_ROWS, _STRIP_CELLS // max(n_candidates, 1))
-    for start in range(0, queries.num_rows, height):
-        yield queries.slice(start, height)
-
-
-def best_cells(
-    scores: np.ndarray, limit: int | None, min_score: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's best cells, by falling score and then by column."""
-    height, width = scores.shape
-    if limit is None or width < 4 * limit * _SPAN_COLUMNS:
-        return _sort_cells(scores, limit, min_score)
-    # A row's best cells lie in the spans of columns with the best maxima, so only those are sorted.
-    maxima = np.maximum.reduceat(scores, np.arange(0, width, _SPAN_COLUMNS), axis=1)
-    spans = np.sort(_sort_cells(maxima, limit, NO_SCORE)[1].reshape(height, limit, 1), axis=1)
-    columns = (spans * _SPAN_COLUMNS + np.arange(_SPAN_COLUMNS)).reshape(height, -1)
-    shortlist = np.take_along_axis(scores, np.minimum(columns, width - 1), axis=1)
-    rows, best = _sort_cells(np.where(columns < width, shortlist, NO_SCORE), limit, min_score)
-    return rows, columns[rows, best]
-
-
-def _sort_cells(
-    scores: np.ndarray, limit: int | None, min_score: float
-) -> tuple[np.ndarray, np.ndarray]:
-    width = scores.shape[1]
-    # One exact number holds both the score and the column, so ties need no second pass.
-    order = score_keys(scores)
-    order *= -width
-    order += np.arange(width)
-    if limit is not None and limit < width:
-        order.partition(limit - 1, axis=1)
-        order = order[:, :limit]
-    order.sort(axis=1)
-    kept = order < (1 - score_keys(min_score)) * width
-    return np.nonzero(kept)[0], order[kept].astype(np.int64) % width
-
-
-class Exclusion:
-    """Rules out the candidates whose column equals a query's value or is in its list of values."""
-
-    def __init__(self, candidates: pa.Table, query_column: str, candidate_column: str):
-        encoded = column(candidates, candidate_column).dictionary_encode()
-        self.query_column = query_column
-        self.values = encoded.dictionary
-        self.codes = encoded.indices.to_numpy()
-
-    def mask(self, queries: pa.Table) -> np.ndarray:
-        """A matrix that is true for each pair of a query and a candidate that it rules out."""
-        banned = column(queries, self.query_column)
-        if not pa.types.is_list(banned.type):
-            return positions_in(banned, self.values)[:, None] == self.codes
-        # The extra last column takes the values that no candidate has, whose position is -1.
-        by_value = np.zeros((len(banned), len(self.values) + 1), dtype=bool)
-        rows = pc.list_parent_indices(banned).to_numpy()
-        by_value[rows, positions_in(banned.flatten(), self.values)] = True
-        return by_value[:, self.codes]
-
-
-class VectorCosine:
-    """Scores rows by the cosine of their ``vector`` columns."""
-
-    inputs = ("vector",)
-    outputs = "score double"
-    # The room that a row takes in a tile, as an SQL expression.
-    row_weight = "1"
-
-    def __init__(self, candidates: pa.Table):
-        self.matrix = to_matrix(candidates)
-        self.norms = norms(self.matrix)
-
-    def measure(self, queries: pa.Table) -> dict[str, np.ndarray]:
-        """The matrix of scores, with a row per query and a column per candidate."""
-        matrix = to_matrix(queries)
-        return {"score": cosines(matrix, norms(matrix), self.matrix, self.norms)}
-
-
-def cosines(
-    left: np.ndarray, left_norms: np.ndarray, right: np.ndarray, right_norms: np.ndarray
-) -> np.ndarray:
-    """The cosine of each left row with each right row, or ``NO_SCORE`` where there is none."""
-    if left.shape[1] != right.shape[1]:
-        raise ValueError(f"{LENGTH_MISMATCH}: {left.shape[1]} and {right.shape[1]}")
-    with np.errstate(invalid="ignore"):
-        scores = left @ right.T
-        scores /= np.outer(left_norms, right_norms)
-    scores[np.isnan(left_norms)] = NO_SCORE
-    scores[:, np.isnan(right_norms)] = NO_SCORE
-    return scores
+def strips(n_queries: int, n_candidates: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs, as strips of queries with all candidates whose scores take a few megabytes."""
+    height = max(_MIN_STRIP_ROWS, _STRIP_CELLS // n_candidates)
+    for start in range(0, n_queries, height):
+        yield np.arange(start, min(start + height, n_queries)), np.arange(n_candidates)

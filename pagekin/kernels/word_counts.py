@@ -1,74 +1,61 @@
-"""The cosine of word counts between two blocks of documents."""
+"""The cosines of word counts between two blocks of documents."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from pagekin.kernels.arrays import column, positions_in
+from pagekin.kernels.arrays import Postings, column, positions_in
 from pagekin.kernels.lexicon import Terms, count_words, split_words
+from pagekin.kernels.ranking import Goal, Patch, strips
 
 # A word held by at least this share of a block's documents goes into the dense product.
 _COMMON_SHARE = 1 / 24
 
 
-def _bags(documents: pa.Table) -> tuple[pa.Array, Terms, np.ndarray]:
-    """The vocabulary of some documents, their word counts and the length of each count vector."""
-    vocabulary, terms = count_words(*split_words(column(documents, "text")))
-    terms = terms._replace(weight=terms.weight.astype(float))
-    squares = np.bincount(terms.row, terms.weight**2, minlength=documents.num_rows)
-    return vocabulary, terms, np.sqrt(np.maximum(squares, 1))
-
-
-def _select(terms: Terms, which: np.ndarray) -> Terms:
-    return Terms(terms.row[which], terms.word[which], terms.weight[which])
-
-
-class WordCountCosine:
-    """Scores rows by the word counts of their cleaned ``text``, and counts the words they share.
+def word_count_cosines(queries: pa.Table, candidates: pa.Table, _: Goal) -> Iterator[Patch]:
+    """The ``score`` and the number of ``shared_words`` of each pair of cleaned texts.
 
     Common words would make an inverted index visit nearly every pair many times over, so they are
     multiplied as a dense matrix. Only the rare words go through posting lists.
     """
+    vocabulary, offered, offered_norms = _bags(candidates)
+    own_vocabulary, asked, asked_norms = _bags(queries)
+    asked = asked._replace(word=positions_in(own_vocabulary, vocabulary)[asked.word])
+    asked = asked.select(asked.word >= 0)
+
+    is_common = np.bincount(offered.word) >= max(2, _COMMON_SHARE * candidates.num_rows)
+    offered_counts = _dense(offered, is_common, candidates.num_rows)
+    offered_presence = (offered_counts > 0).astype(np.float32)
+    postings = Postings(offered.word, len(vocabulary))
+
+    for rows, columns in strips(queries.num_rows, candidates.num_rows):
+        terms = asked.select(slice(*asked.row.searchsorted([rows[0], rows[-1] + 1])))
+        terms = terms._replace(row=terms.row - rows[0])
+        counts = _dense(terms, is_common, len(rows))
+        dots = counts @ offered_counts.T
+        shared = ((counts > 0).astype(np.float32) @ offered_presence.T).astype(np.int64)
+
+        rare = terms.select(~is_common[terms.word])
+        own, other = postings.join(rare.word)
+        cells = rare.row[own] * len(columns) + offered.row[other]
+        np.add.at(dots.reshape(-1), cells, rare.weight[own] * offered.weight[other])
+        np.add.at(shared.reshape(-1), cells, 1)
+        dots /= np.outer(asked_norms[rows], offered_norms)
+        yield Patch(rows, columns, {"score": dots, "shared_words": shared})
 
-    inputs = ("text",)
-    outputs = "score double, shared_words bigint"
-    # The room that a row takes in a tile, as an SQL expression.
-    row_weight = "4 + octet_length(text) / 200"
-
-    def __init__(self, candidates: pa.Table):
-        self.vocabulary, terms, self.norms = _bags(candidates)
-        holders = np.bincount(terms.word, minlength=len(self.vocabulary))
-        self.is_common = holders >= max(2, _COMMON_SHARE * candidates.num_rows)
-        self.counts = self._dense(terms, candidates.num_rows)
-        self.presence = (self.counts > 0).astype(np.float32)
-        self.postings = _select(terms, np.argsort(terms.word, kind="stable"))
-        self.posting_starts = np.concatenate([[0], np.cumsum(holders)])
-
-    def measure(self, queries: pa.Table) -> dict[str, np.ndarray]:
-        """Matrices of scores and shared words, with a row per query and a column per candidate."""
-        vocabulary, terms, norms = _bags(queries)
-        terms = terms._replace(word=positions_in(vocabulary, self.vocabulary)[terms.word])
-        terms = _select(terms, terms.word >= 0)
-
-        counts = self._dense(terms, queries.num_rows)
-        dots = counts @ self.counts.T
-        shared = ((counts > 0).astype(np.float32) @ self.presence.T).astype(np.int64)
 
-        cells, products = self._rare_products(_select(terms, ~self.is_common[terms.word]))
-        np.add.at(dots.reshape(-1), cells, products)
-        np.add.at(shared.reshape(-1), cells, 1)
-        return {"score": dots / np.outer(norms, self.norms), "shared_words": shared}
+def _bags(documents: pa.Table) -> tuple[pa.Array, Terms, np.ndarray]:
+    """The vocabulary of some documents, their word counts and the length of each count vector."""
+    vocabulary, terms = count_words(*split_words(column(documents, "text")))
+    terms = terms._replace(weight=terms.weight.astype(float))
+    squares = np.bincount(terms.row, terms.weight**2, minlength=documents.num_rows)
+    return vocabulary, terms, np.sqrt(np.maximum(squares, 1))
 
-    def _dense(self, terms: Terms, n_rows: int) -> np.ndarray:
-        """The counts of the common words, with a column for each."""
-        common = _select(terms, self.is_common[terms.word])
-        counts = np.zeros((n_rows, self.is_common.sum()))
-        counts[common.row, np.cumsum(self.is_common)[common.word] - 1] = common.weight
-        return counts
 
-    def _rare_products(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """The matrix cell and the product of counts of every meeting of a term and a posting."""
-        first = self.posting_starts[terms.word]
-        lengths = self.posting_starts[terms.word + 1] - first
-        at = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-        cells = np.repeat(terms.row * len(self.norms), lengths) + self.postings.row[at]
-        return cells, np.repeat(terms.weight, lengths) * self.postings.weight[at]
+def _dense(terms: Terms, is_common: np.ndarray, n_rows: int) -> np.ndarray:
+    """The counts of the common words, with a column for each."""
+    common = terms.select(is_common[terms.word])
+    counts = np.zeros((n_rows, is_common.sum()))
+    counts[common.row, np.cumsum(is_common)[common.word] - 1] = common.weight
+    return counts

@@ -156,5 +156,5 @@ def _split_cells(members: DataFrame, by: Sequence[str], n_children: str, fanout:
 
 def _descend(rows: DataFrame, centers: DataFrame, by: Sequence[str], probes: int) -> DataFrame:
     """Move each row from its ``cell`` to that cell's nearest children."""
-    nearest = Search(by=[*by, "cell"], limit=probes, min_score=ANY_SCORE, carry=["vector"])
+    nearest = Search(by=[*by, "cell"], limit=probes, min_score=ANY_SCORE, keep_vector=True)
     return nearest.matches(rows, centers).drop("cell").withColumnRenamed("child", "cell")

@@ -70,9 +70,8 @@ class WordModel:
 
         def add_up(batch: pa.Table, lexicon: Lexicon) -> Columns:
             rows, words = split_words(column(batch, "text"))
-            places, weights = lexicon.find(words), column(batch, "weights").flatten().to_numpy()
-            known = places >= 0
-            sums = lexicon.sums(Terms(rows[known], places[known], weights[known]), batch.num_rows)
+            terms = Terms(rows, lexicon.find(words), column(batch, "weights").flatten().to_numpy())
+            sums = lexicon.sums(terms.select(terms.word >= 0), batch.num_rows)
             return {**take(batch, kept), "vector": to_vectors(sums)}
 
         return self.apply(texts, add_up, schema_of(texts, kept, VECTOR))

@@ -76,7 +76,7 @@ class NeighborTable:
         return materialize(marked.withColumnRenamed("matches", "stored"))
 
     def _search(self, documents: DataFrame, among: DataFrame) -> DataFrame:
-        search = neighbor_search(self._limit, carry=["vector"])
+        search = neighbor_search(self._limit, keep_vector=True)
         return search.lists(documents, as_neighbors(among.drop("seq")))
 
     def _best(self, *lists: str) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from pagekin.functions.scores import POSITIVE, score_key
 from pagekin.kernels.arrays import Columns, column, take, to_lists
+from pagekin.kernels.cosines import vector_cosines
 from pagekin.kernels.neighbor_text import format_neighbors
-from pagekin.kernels.ranking import NO_SCORE, Exclusion, VectorCosine, best_cells, strips
+from pagekin.kernels.ranking import Exclusion, Goal, Patch
+from pagekin.kernels.word_counts import word_count_cosines
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
 from pagekin.operators.skew import ranked
 from pagekin.operators.tiles import Tiles, search_tiles
@@ -20,11 +22,34 @@ from pagekin.operators.tiles import Tiles, search_tiles
 ListFormat = Callable[[pa.ListArray], pa.Array]
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A way of scoring a query against a candidate.
+
+    Attributes:
+        column: the column that is compared.
+        kernel: scores the queries and candidates of one tile.
+        outputs: the schema of what the kernel measures, which starts with ``score``.
+        row_weight: an SQL expression for the room that a row takes in a tile.
+    """
+
+    column: str
+    kernel: Callable[[pa.Table, pa.Table, Goal], Iterator[Patch]]
+    outputs: str = "score double"
+    row_weight: str = "1"
+
+
+VECTOR_COSINE = Measure("vector", vector_cosines)
+WORD_COUNT_COSINE = Measure(
+    "text", word_count_cosines, "score double, shared_words bigint", "2 + octet_length(text) / 400"
+)
+
+
 @dataclass(frozen=True)
 class Search:
     """What to look for. Scores are compared to nine decimals, and ties go to the lower candidate.
 
-    Both sides hold the ``by`` columns and the measure's input, usually ``vector``. Their other
+    Both sides hold the ``by`` columns and the measure's column, usually ``vector``. Their other
     columns, which need different names, identify the rows and pass through to the result; those
     of the candidates also break ties, in order. Both sides are read more than once, so pass
     tables or materialized frames.
@@ -35,16 +60,16 @@ class Search:
         min_score: the lowest score to keep.
         differ: maps a query column to a candidate column that must not equal it. If the query
             column is an array, the candidate column must not be among its elements.
-        measure: the kernel class that scores a tile.
-        carry: input columns of the measure that the queries should keep in the result.
+        measure: how a pair is scored.
+        keep_vector: whether the queries keep the compared column in the result.
     """
 
     by: Sequence[str] = ()
     limit: int | None = None
     min_score: float = POSITIVE
     differ: Mapping[str, str] = field(default_factory=dict)
-    measure: type = VectorCosine
-    carry: Sequence[str] = ()
+    measure: Measure = VECTOR_COSINE
+    keep_vector: bool = False
 
     def __post_init__(self):
         if self.limit is not None and self.limit < 1:
@@ -98,7 +123,7 @@ class Search:
     def _ids(self, side: DataFrame) -> list[str]:
         """The columns that tell the rows of a group apart."""
         arrays = [name for name, kind in side.dtypes if kind.startswith("array")]
-        return other_columns(side, *self.by, *self.measure.inputs, *arrays)
+        return other_columns(side, *self.by, self.measure.column, *arrays)
 
     def _tiles(self, queries: DataFrame, candidates: DataFrame) -> Tiles:
         ids = [*self._ids(queries), *self._ids(candidates)]
@@ -112,7 +137,7 @@ class Search:
         to_text: ListFormat | None = None,
     ) -> DataFrame:
         """One row per query and tile, with the query's best ``matches`` in that tile."""
-        kept = [*other_columns(queries, *self.measure.inputs), *self.carry]
+        kept = queries.columns if self.keep_vector else other_columns(queries, self.measure.column)
         candidate_ids = self._ids(candidates)
 
         def search_tile(tile: pa.Table) -> Iterator[Columns]:
@@ -121,8 +146,9 @@ class Search:
             if right.num_rows == 0:
                 yield {**take(left, kept), "matches": ["" if to_text else []] * left.num_rows}
             elif left.num_rows:
-                for strip, matches in self._best_in_tile(left, right, candidate_ids):
-                    yield {**take(strip, kept), "matches": to_text(matches) if to_text else matches}
+                for rows, matches in self._best_in_tile(left, right, candidate_ids):
+                    matches = to_text(matches) if to_text else matches
+                    yield {**take(left, kept, rows), "matches": matches}
 
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
         matches = "matches string" if to_text else f"matches array<struct<{match}>>"
@@ -130,19 +156,20 @@ class Search:
 
     def _best_in_tile(
         self, queries: pa.Table, candidates: pa.Table, candidate_ids: Sequence[str]
-    ) -> Iterator[tuple[pa.Table, pa.ListArray]]:
+    ) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+        """The numbers of some queries at a time, with the list of matches of each."""
         candidates = candidates.sort_by([(name, "ascending") for name in candidate_ids])
-        scorer = self.measure(candidates)
-        exclusions = [Exclusion(candidates, *columns) for columns in self.differ.items()]
-        for strip in strips(queries, candidates.num_rows):
-            measured = scorer.measure(strip)
-            for exclusion in exclusions:
-                measured["score"][exclusion.mask(strip)] = NO_SCORE
-            rows, best = best_cells(measured["score"], self.limit, self.min_score)
-            fields = take(candidates, candidate_ids, best)
-            fields.update({name: matrix[rows, best] for name, matrix in measured.items()})
+        exclusions = [
+            Exclusion(column(queries, own), column(candidates, other))
+            for own, other in self.differ.items()
+        ]
+        goal = Goal(self.min_score, self.limit, exclusions)
+        for rows, columns, values in self.measure.kernel(queries, candidates, goal):
+            row, best = goal.best_cells(values["score"], rows, columns)
+            fields = take(candidates, candidate_ids, columns[best])
+            fields.update({name: matrix[row, best] for name, matrix in values.items()})
             matches = pa.StructArray.from_arrays(fields.values(), names=list(fields))
-            yield strip, to_lists(matches, np.bincount(rows, minlength=strip.num_rows))
+            yield rows, to_lists(matches, np.bincount(row, minlength=len(rows)))
 
 
 def neighbor_search(limit: int | None = None, **options) -> Search:

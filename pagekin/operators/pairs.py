@@ -5,6 +5,7 @@ input, ``workspace, doc_id, vector``, is read more than once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagekin.functions.scores import SCORE_SCALE
+from pagekin.functions.scores import ANY_SCORE, SCORE_SCALE
 from pagekin.functions.vectors import has_direction
-from pagekin.kernels.arrays import Columns, column, group_key, norms, to_matrix
+from pagekin.kernels.arrays import Columns, column, group_key, to_matrix, unit_rows
+from pagekin.kernels.cosines import cosine_patches
 from pagekin.kernels.forest import best_first, forest_of_edges, forest_of_matrix
-from pagekin.kernels.ranking import NO_SCORE, cosines, score_keys
+from pagekin.kernels.ranking import NO_SCORE, Goal, Patch, score_keys
+from pagekin.kernels.screening import Screen, is_worth_screening
 from pagekin.operators.arrow import map_groups, schema_of
 from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.tiles import pair_tiles
@@ -24,45 +27,52 @@ from pagekin.operators.tiles import pair_tiles
 _PATCH_SIDE = 1024
 
 
-class _Patch(NamedTuple):
-    """Scores between two ascending lists of a tile's documents, which are numbered in id order."""
+class _Pairs(NamedTuple):
+    """Pairs of a tile's documents, which are numbered in id order, and their scores."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    scores: np.ndarray
+    lower: np.ndarray
+    higher: np.ndarray
+    score: np.ndarray
 
-    def pairs(self, row: np.ndarray, col: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The lower document, the higher document and the score of the given cells."""
-        one, other = self.rows[row], self.columns[col]
-        return np.minimum(one, other), np.maximum(one, other), self.scores[row, col]
+    @classmethod
+    def at(cls, patch: Patch, row: np.ndarray, col: np.ndarray) -> "_Pairs":
+        one, other = patch.rows[row], patch.columns[col]
+        return cls(np.minimum(one, other), np.maximum(one, other), patch.values["score"][row, col])
 
 
-def _patches(tile: pa.Table) -> Iterator[_Patch]:
-    """Score a tile piece by piece. Each pair has one cell, and all others hold ``NO_SCORE``."""
-    matrix = to_matrix(tile)
-    lengths = norms(matrix)
+def _patches(tile: pa.Table, min_score: float) -> Iterator[Patch]:
+    """Score a tile piece by piece. Each pair that reaches ``min_score`` has exactly one cell."""
     is_left = column(tile, "is_left").to_numpy(zero_copy_only=False)
     is_diagonal = tile["is_diagonal"][0].as_py()
     left = np.flatnonzero(is_left)
     right = left if is_diagonal else np.flatnonzero(~is_left)
-    for top in range(0, len(left), _PATCH_SIDE):
-        for start in range(top if is_diagonal else 0, len(right), _PATCH_SIDE):
-            rows, columns = left[top : top + _PATCH_SIDE], right[start : start + _PATCH_SIDE]
-            scores = cosines(matrix[rows], lengths[rows], matrix[columns], lengths[columns])
-            if is_diagonal and top == start:
-                scores[rows[:, None] >= columns] = NO_SCORE
-            yield _Patch(rows, columns, scores)
+    sides = to_matrix(tile)[left], to_matrix(tile)[right]
+
+    if is_worth_screening(len(left), len(right), Goal(min_score)):
+        parts = Screen(*sides, Goal(min_score)).contenders()
+    else:
+        parts = product(_runs(len(left)), _runs(len(right)))
+    if is_diagonal:
+        parts = ((rows, columns) for rows, columns in parts if rows[0] < columns[-1])
+    for rows, columns, values in cosine_patches(*sides, parts):
+        if is_diagonal:
+            values["score"][rows[:, None] >= columns] = NO_SCORE
+        yield Patch(left[rows], right[columns], values)
+
+
+def _runs(size: int) -> list[np.ndarray]:
+    return [np.arange(at, min(at + _PATCH_SIDE, size)) for at in range(0, size, _PATCH_SIDE)]
 
 
 def _edges(
-    vectors: DataFrame, select: Callable[[Iterator[_Patch]], Iterable[tuple[np.ndarray, ...]]]
+    vectors: DataFrame, min_score: float, select: Callable[[Iterator[Patch]], Iterable[_Pairs]]
 ) -> DataFrame:
     """The pairs that ``select`` picks from each tile, with the lower id first."""
 
     def to_rows(tile: pa.Table) -> Iterator[Columns]:
         tile = tile.sort_by("doc_id")
         ids = column(tile, "doc_id")
-        for lower, higher, scores in select(_patches(tile)):
+        for lower, higher, scores in select(_patches(tile, min_score)):
             pairs = {"doc_id": ids.take(lower), "neighbor_id": ids.take(higher), "score": scores}
             yield {**group_key(tile, ["workspace"], len(scores)), **pairs}
 
@@ -74,11 +84,12 @@ def _edges(
 def pairs_reaching(vectors: DataFrame, min_score: float) -> DataFrame:
     """Every pair that scores at least ``min_score``: ``workspace, doc_id, neighbor_id, score``."""
 
-    def select(patches: Iterator[_Patch]) -> Iterator[tuple[np.ndarray, ...]]:
+    def select(patches: Iterator[Patch]) -> Iterator[_Pairs]:
         for patch in patches:
-            yield patch.pairs(*np.nonzero(score_keys(patch.scores) >= score_keys(min_score)))
+            is_close = score_keys(patch.values["score"]) >= score_keys(min_score)
+            yield _Pairs.at(patch, *np.nonzero(is_close))
 
-    return _edges(vectors, select)
+    return _edges(vectors, min_score, select)
 
 
 def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
@@ -89,18 +100,18 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
     clique is only a star.
     """
 
-    def forest_of_patch(patch: _Patch) -> tuple[np.ndarray, ...]:
-        strengths = np.maximum(score_keys(patch.scores) - (score_keys(min_score) - 1), 0)
-        return patch.pairs(*forest_of_matrix(strengths, patch.rows, patch.columns))
+    def forest_of_patch(patch: Patch) -> _Pairs:
+        strengths = np.maximum(score_keys(patch.values["score"]) - (score_keys(min_score) - 1), 0)
+        return _Pairs.at(patch, *forest_of_matrix(strengths, patch.rows, patch.columns))
 
-    def select(patches: Iterator[_Patch]) -> Iterator[tuple[np.ndarray, ...]]:
+    def select(patches: Iterator[Patch]) -> Iterator[_Pairs]:
         if forests := list(map(forest_of_patch, patches)):
             lower, higher, scores = map(np.concatenate, zip(*forests, strict=True))
             order = best_first(score_keys(scores), lower, higher)
             _, kept = forest_of_edges(higher.max(initial=0) + 1, lower[order], higher[order])
             yield lower[order[kept]], higher[order[kept]], scores[order[kept]]
 
-    return _edges(vectors, select)
+    return _edges(vectors, min_score, select)
 
 
 def count_pairs_by_score(vectors: DataFrame, steps: int) -> DataFrame:
@@ -111,8 +122,9 @@ def count_pairs_by_score(vectors: DataFrame, steps: int) -> DataFrame:
 
     def count(tile: pa.Table) -> Iterator[Columns]:
         counts = np.zeros(2 * steps, dtype=np.int64)
-        for patch in _patches(tile):
-            keys = score_keys(patch.scores[patch.scores != NO_SCORE]).astype(np.int64)
+        for patch in _patches(tile, ANY_SCORE):
+            scores = patch.values["score"]
+            keys = score_keys(scores[scores != NO_SCORE]).astype(np.int64)
             buckets = np.minimum(keys * steps // int(SCORE_SCALE), steps - 1)
             counts += np.bincount(buckets + steps, minlength=len(counts))
         filled = np.flatnonzero(counts)
@@ -139,9 +151,9 @@ def estimate_score_profile(vectors: DataFrame, block_rows: int = 400) -> DataFra
     reported_per_block = 1000
 
     def profile(block: pa.Table) -> Iterator[Columns]:
-        matrix = to_matrix(block)
-        scores = cosines(matrix, norms(matrix), matrix, norms(matrix))
-        scores = np.sort(score_keys(scores[np.triu_indices(len(matrix), 1)])) / SCORE_SCALE
+        units = unit_rows(to_matrix(block))
+        scores = (units @ units.T)[np.triu_indices(len(units), 1)]
+        scores = np.sort(score_keys(scores)) / SCORE_SCALE
         # Evenly spaced order statistics describe a block's scores as well as all of them would.
         stride = block["stride"][0].as_py()
         scores = scores[stride // 2 :: stride]

@@ -1,15 +1,17 @@
 """Fetching, parsing and looking up the API's records. No test opens a connection."""
 
+import io
 import json
 import uuid
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
 from pagekin.plans import ingest
 from pagekin.plans.index import crawled_index_build
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.transport import HttpTransport
+from pagekin.sources.transport import HttpTransport, http_get
 from tests.support import add_rows, minute, rows_of
 
 # The site, its answers and the token are made up for the tests.
@@ -78,6 +80,15 @@ def test_each_wanted_link_is_requested_once(spark, tmp_path, transport, requests
     ]
 
 
+def test_a_refusal_is_an_answer_and_redirects_get_no_token(monkeypatch):
+    def refuse(request, timeout):
+        assert request.unredirected_hdrs == {"Authorization": TOKEN} and not request.headers
+        raise HTTPError(request.full_url, 403, "Forbidden", {}, io.BytesIO("né".encode()))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get(f"{API}/entities/a", {"Authorization": TOKEN}, timeout=1) == (403, "né")
+
+
 def test_a_live_crawl_ends_in_a_published_index(spark, tmp_path, transport):
     data_dir = add_rows(tmp_path / "wiki", word_vectors=[("cat", [1, 0]), ("dog", [0, 1])])
     live = {"base_url": API, "workspaces": ("w",), "transport": transport, "token": TOKEN}
