@@ -14,6 +14,8 @@ class Limit(Enum):
 
     # The most rows of a narrow table, such as counts per workspace, that are broadcast.
     BROADCAST_ROWS = ("spark.pagekin.lookup.broadcastRows", 100_000)
+    # The most rows of one key that a join leaves in one task to save a shuffle.
+    HOT_KEY_ROWS = ("spark.pagekin.lookup.hotKeyRows", 5_000)
     # The largest word model that is broadcast. A larger one is joined to the texts.
     MODEL_BROADCAST_BYTES = ("spark.pagekin.model.broadcastBytes", 128 << 20)
     # The amount of text that is joined as one block to a table of words too large to broadcast.

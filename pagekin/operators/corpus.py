@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagekin.functions.text import clean_text, has_visible_text, has_words, tokens
 from pagekin.operators.arrow import other_columns
-from pagekin.operators.skew import latest, lookup
+from pagekin.operators.skew import latest, lookup, lookup_in_place
 
 DOCUMENT_KEY = ["workspace", "doc_id"]
 
@@ -72,7 +72,7 @@ def assemble_pages(entities: DataFrame, files: DataFrame, suffix: str = PDF_SUFF
 
 def assemble_entries(listing: DataFrame, pages: DataFrame) -> DataFrame:
     """Every listing entry with its assembled page. A link that leads nowhere gives empty text."""
-    entries = lookup(listing.withColumnRenamed("id", "doc_id"), pages, ["href"], "left")
+    entries = lookup_in_place(listing.withColumnRenamed("id", "doc_id"), pages, ["href"], "left")
     return entries.fillna({"text": "", "n_summaries": 0})
 
 
@@ -81,7 +81,7 @@ def listed_documents(listing: DataFrame, pages: DataFrame) -> DataFrame:
 
     A later blank entry therefore never hides an earlier one.
     """
-    entries = lookup(
+    entries = lookup_in_place(
         listing.withColumnRenamed("id", "doc_id"), pages.where(has_words("text")), ["href"]
     )
     return latest(entries, DOCUMENT_KEY, "seq").withColumn("text", clean_text("text"))

@@ -53,6 +53,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.selectExpr("*", wrapped).join(keyed_table, "lookup_key", how).drop("lookup_key")
 
 
+def lookup_in_place(
+    scan: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, for narrow rows and a bulky table that was just aggregated by the key.
+
+    The rows' keys are counted first, and unless one is hot the table is not shuffled again.
+    """
+    if scan.rdd.getNumPartitions() > 1:
+        hot_keys = scan.groupBy(*key).count().where(f"count > {Limit.HOT_KEY_ROWS.of(scan)}")
+        if not hot_keys.isEmpty():
+            return lookup(scan, table, key, how)
+    return scan.join(table, list(key), how)
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Compute a table of narrow rows once, and mark it for broadcast if it proves short.
 

@@ -8,7 +8,7 @@ Each table expects one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,25 +150,35 @@ class KeyedTable(_NumberedFolders):
                 If they are few, the table is filtered as it is scanned and never shuffled.
             with_removed: also return the last row of each deleted key, marked ``removed``.
         """
-
-        def scan(writes: list[_Write]) -> DataFrame:
-            rows = self._reader.parquet(*[write.folder for write in writes])
-            if not writes:
-                return rows.limit(0)
-            if matching is None:
-                return rows
-            shared = [name for name in self.key if name in matching.columns]
-            return lookup(rows, matching.select(*shared).distinct(), shared, "left_semi")
-
         writes = self._writes_in_effect(before)
-        rows = scan(writes[-1:])
+        wanted = self._filter_for(matching if writes else None)
+        rows = wanted(self._scan(writes[-1:]))
         if len(writes) > 1:
-            changed = scan(writes[:-1])
+            changed = wanted(self._scan(writes[:-1]))
             unchanged = rows.join(changed, self.key, "left_anti").select(*rows.columns)
             rows = unchanged.unionByName(latest(changed, self.key, "version"))
         rows = rows.drop("version")
         return rows if with_removed else rows.where("NOT removed").drop("removed")
 
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        rows = self._reader.parquet(*[write.folder for write in writes])
+        return rows if writes else rows.limit(0)
+
+    def _filter_for(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the stored rows that agree with ``matching``.
+
+        Numbers and times mostly rise from batch to batch, so their range lets the scan skip all
+        older row groups.
+        """
+        if matching is None:
+            return lambda rows: rows
+        keys = matching.select([name for name in self.key if name in matching.columns])
+        in_range = F.lit(True)
+        for name in (name for name, kind in keys.dtypes if kind != "string"):
+            lowest, highest = keys.agg(F.min(name), F.max(name)).toArrow().to_pylist()[0].values()
+            in_range &= F.col(name).between(lowest, highest)
+        return lambda rows: lookup(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))

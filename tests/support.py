@@ -24,6 +24,7 @@ from pagekin.sources.wiki import SCHEMAS
 # Limits so low that small tables take every route that is meant for very large ones.
 TINY_LIMITS = {
     Limit.BROADCAST_ROWS.setting: 1,
+    Limit.HOT_KEY_ROWS.setting: 10,
     Limit.MODEL_BROADCAST_BYTES.setting: 0,
     Limit.TEXT_BLOCK_BYTES.setting: 700,
     Limit.SEARCH_BLOCK_ROWS.setting: 24,

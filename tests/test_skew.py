@@ -10,7 +10,7 @@ from pagekin.limits import Limit
 from pagekin.operators.corpus import file_summaries
 from pagekin.operators.embedding import WordModel
 from pagekin.operators.matching import neighbors
-from pagekin.operators.skew import lookup, over_earlier_rows, ranked
+from pagekin.operators.skew import lookup, lookup_in_place, over_earlier_rows, ranked
 from pagekin.operators.tiles import pair_tiles, search_tiles
 from pagekin.operators.vector_algebra import average_vectors
 from tests.brute_force import unit
@@ -49,6 +49,15 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark):
         assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("link, shuffles", [("id", 2), ("if(id % 3 = 0, 0, id)", 3)])
+def test_a_bulky_table_is_shuffled_again_only_for_a_hot_key(spark, link, shuffles):
+    links = spark.range(30_000).selectExpr(f"string({link}) AS file_href")
+    files = spark.range(30_000).selectExpr("string(id) AS href", "md5(string(id)) AS summary")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookup_in_place(links, file_summaries(files), ["file_href"])
+        assert final_plan(joined).count("Exchange") == shuffles and joined.count() == 30_000
+
+
 @pytest.mark.parametrize("kind", ["search", "pairs"])
 def test_no_tile_grows_with_its_workspace(spark, skewed, kind):
     def measure(tile):
