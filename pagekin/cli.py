@@ -1,7 +1,7 @@
 """The command line: ``python -m pagekin JOB --data-dir DIR [--output-dir DIR] [settings]``.
 
-Every public function of the job modules that starts with ``spark, data_dir`` is a command, and its
-keyword arguments are the command's options. A command with a missing or invalid setting stops
+Every function in ``plans`` and ``streaming`` that starts with ``spark, data_dir`` is a command, and
+its keyword arguments are the command's options. A command with a missing or invalid setting stops
 before Spark is started.
 """
 
@@ -9,37 +9,22 @@ import argparse
 import dataclasses
 import inspect
 import os
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
 
 import pandas as pd
 
-from pagekin.plans import (
-    approximate,
-    changes,
-    corpus,
-    evaluation,
-    index,
-    ingest,
-    models,
-    neighbors,
-    structure,
-    suggestions,
-    vectors,
-    vocabulary,
-)
+from pagekin import plans, streaming
 from pagekin.session import create_session
 from pagekin.sources.tables import SnapshotTable
-from pagekin.streaming import edits, responses, serving, timers
 
 # A token given as an option would show in process listings, so it is read from the environment.
 TOKEN_VARIABLE = "PAGEKIN_TOKEN"
 
-_JOB_MODULES = (
-    *(index, ingest, corpus, vocabulary, vectors, neighbors, suggestions, evaluation, structure),
-    *(approximate, models, changes, timers, edits, responses, serving),
-)
+_JOB_PACKAGES = (plans, streaming)
 
 
 def duration(text: str) -> timedelta:
@@ -67,9 +52,14 @@ _READERS = {int: int, float: float, str: str, timedelta: duration, datetime: ins
 
 def jobs() -> dict[str, Callable]:
     """All jobs by name."""
+    modules = [
+        import_module(f"{package.__name__}.{found.name}")
+        for package in _JOB_PACKAGES
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -86,16 +76,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     flag = f"--{name.replace('_', '-')}"
     plain_kind = next(iter(typing.get_args(kind)), kind)
     if dataclasses.is_dataclass(kind):
+        group = parser.add_argument_group(name, inspect.getdoc(kind))
         for field in dataclasses.fields(kind):
-            _add_option(parser, field.name, field.type, getattr(default, field.name))
+            _add_option(group, field.name, field.type, getattr(default, field.name))
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif name == "token":
         parser.set_defaults(token=os.environ.get(TOKEN_VARIABLE))
     elif plain_kind in _READERS:
         count = "+" if typing.get_origin(kind) is tuple else None
+        hint = None if default is None else f"by default {default}"
         reader = _READERS[plain_kind]
-        parser.add_argument(flag, type=reader, nargs=count, default=default, help=f"({default})")
+        parser.add_argument(flag, type=reader, nargs=count, default=default, help=hint)
     else:
         parser.set_defaults(**{name: default})
 
@@ -105,8 +97,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagekin", description="Find related documents.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        summary = inspect.getdoc(job).replace("%", "%%").splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
+        command = commands.add_parser(
+            name,
+            help=inspect.getdoc(job).splitlines()[0],
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--data-dir", type=folder, required=True, help="the input tables")
         if "output_dir" in inspect.signature(job).parameters:

@@ -18,7 +18,7 @@ from pagekin.kernels.kmeans import fit_centers
 from pagekin.operators.arrow import map_groups, other_columns, schema_of
 from pagekin.operators.matching import Search
 from pagekin.operators.skew import broadcast_if_few, lookup, ranked
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 from pagekin.sources.tables import SnapshotTable
 
 _MIN_CELL_ROWS = 128

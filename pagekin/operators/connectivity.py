@@ -19,7 +19,7 @@ from pagekin.kernels.forest import forest_of_edges
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_groups, schema_of
 from pagekin.operators.skew import lookup, split_by_size
-from pagekin.sources.scratch import materialize, stage
+from pagekin.scratch import materialize, stage
 
 _EDGE = ["workspace", "doc_id", "neighbor_id", "score"]
 _BEST_EDGE = "min(struct(weakness, doc_id, neighbor_id, score, target)) AS best"

@@ -15,7 +15,7 @@ from pagekin.kernels.lexicon import Lexicon, Terms, split_words
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_partitions, map_parts, other_columns, schema_of
 from pagekin.operators.skew import core_count, lookup
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 
 DEFAULT_WIDTH = 100
 

@@ -8,7 +8,7 @@ from pagekin.operators.corpus import DOCUMENT_KEY, newer_versions
 from pagekin.operators.embedding import WordModel
 from pagekin.operators.matching import as_neighbors, neighbor_search
 from pagekin.operators.skew import lookup
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 from pagekin.sources.tables import KeyedTable
 
 _SCHEMA = (

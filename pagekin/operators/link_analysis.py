@@ -21,7 +21,7 @@ from pagekin.limits import Limit
 from pagekin.operators.arrow import map_groups, other_columns, schema_of
 from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.skew import lookup, split_by_size
-from pagekin.sources.scratch import materialize, stage
+from pagekin.scratch import materialize, stage
 
 
 class _SmallGraph(NamedTuple):

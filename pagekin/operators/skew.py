@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekin.limits import Limit
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 
 # How an aggregate over earlier slices combines with the same aggregate within a slice.
 _COMBINE = {

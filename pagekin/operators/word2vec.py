@@ -34,7 +34,7 @@ from pagekin.operators.corpus import split_sentences, word_occurrences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
 from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import average_vectors, in_doubles
-from pagekin.sources.scratch import materialize, stage
+from pagekin.scratch import materialize, stage
 
 # Shards report their vectors in multiples of this step. Sums of such numbers are exact, so the
 # average does not depend on the order in which a shuffle delivers them.

@@ -28,7 +28,7 @@ from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.embedding import WordModel
 from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import average_vectors
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 
 
 def closest_own_words(documents: DataFrame, model: WordModel, limit: int) -> DataFrame:

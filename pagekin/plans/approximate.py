@@ -19,7 +19,7 @@ from pagekin.plans.inputs import (
     search_phrases,
     supplied_model,
 )
-from pagekin.sources.scratch import materialize, output_folder
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.wiki import Wiki
 
 # Workspaces with up to this many documents are searched exactly, which is cheaper than indexing.

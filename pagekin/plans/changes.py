@@ -18,7 +18,7 @@ from pagekin.operators.incremental import NeighborTable
 from pagekin.operators.matching import Search, as_neighbors
 from pagekin.operators.skew import over_earlier_rows
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, supplied_model
-from pagekin.sources.scratch import materialize, output_folder
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.tables import KeyedTable
 from pagekin.sources.wiki import BUILD_MESSAGE, Wiki
 

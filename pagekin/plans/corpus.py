@@ -7,7 +7,7 @@ from pagekin.functions.text import clean_text, has_words, strip_markup, tokens
 from pagekin.operators.corpus import PDF_SUFFIX, assemble_entries, attachment_outcomes, attachments
 from pagekin.operators.skew import lookup, spread
 from pagekin.plans.inputs import exported_documents, exported_pages
-from pagekin.sources.scratch import output_folder
+from pagekin.scratch import output_folder
 from pagekin.sources.wiki import Wiki
 from pagekin.sources.workspace_folders import read_by_workspace, write_by_workspace
 

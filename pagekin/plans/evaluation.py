@@ -18,7 +18,7 @@ from pagekin.plans.inputs import (
     rated_pairs,
     supplied_model,
 )
-from pagekin.sources.scratch import materialize, output_folder
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.wiki import Wiki
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.operators.skew import latest
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.crawl import fetch_linked_records
 from pagekin.sources.responses import (
     check_responses,
@@ -12,7 +13,6 @@ from pagekin.sources.responses import (
     look_up_content,
     parse_responses,
 )
-from pagekin.sources.scratch import materialize, output_folder
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.transport import RecordedTransport, Transport
 from pagekin.sources.wiki import Wiki

@@ -8,7 +8,7 @@ from pagekin.functions.vectors import has_direction
 from pagekin.operators.corpus import DOCUMENT_KEY, assemble_pages, listed_documents
 from pagekin.operators.embedding import Embedder, WordModel
 from pagekin.operators.skew import lookup, spread
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 from pagekin.sources.wiki import Wiki
 
 # How many neighbors a page shows unless a job is told otherwise.

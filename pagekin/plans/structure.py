@@ -14,7 +14,7 @@ from pagekin.operators.skew import lookup, ranked
 from pagekin.operators.topics import cluster_by_direction
 from pagekin.operators.vector_algebra import average_vectors, principal_components, unit_vectors
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, exported_vectors, supplied_model
-from pagekin.sources.scratch import materialize, output_folder
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.wiki import Wiki
 

@@ -9,8 +9,8 @@ from pagekin.operators.matching import Search, as_neighbors, neighbors
 from pagekin.operators.skew import lookup
 from pagekin.operators.word_analysis import contributing_words
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, search_phrases, supplied_model
+from pagekin.scratch import materialize
 from pagekin.sources.responses import ENTITY_PATH
-from pagekin.sources.scratch import materialize
 from pagekin.sources.wiki import Wiki
 
 

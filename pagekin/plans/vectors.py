@@ -8,7 +8,7 @@ from pagekin.operators.compact_vectors import compact_cosines, compact_vectors
 from pagekin.operators.vector_algebra import vector_elements
 from pagekin.operators.word_analysis import closest_own_words, context_vectors
 from pagekin.plans.inputs import exported_documents, exported_vectors, rated_pairs, supplied_model
-from pagekin.sources.scratch import output_folder
+from pagekin.scratch import output_folder
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.wiki import Wiki
 

@@ -7,7 +7,7 @@ from pagekin.operators.corpus import split_sentences, term_counts, word_occurren
 from pagekin.operators.skew import lookup, over_earlier_rows
 from pagekin.operators.word2vec import SkipGram
 from pagekin.plans.inputs import exported_documents, plain_documents, supplied_model
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 from pagekin.sources.wiki import Wiki
 
 

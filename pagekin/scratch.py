@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekin.sources.filesystem import make_temporary_folder
+from pagekin.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

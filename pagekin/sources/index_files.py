@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagekin.filesystem import make_folder, open_in_task, work_folder
 from pagekin.functions.json_values import parse_complete, string_value
 from pagekin.kernels.arrays import Columns, column, run_starts, take
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches
 from pagekin.operators.skew import lookup
-from pagekin.sources.filesystem import make_folder, open_in_task, work_folder
-from pagekin.sources.scratch import materialize
+from pagekin.scratch import materialize
 
 _WORKSPACE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 _ENTRY = r"(?s)^(.*):(\d\.\d{4})\z"

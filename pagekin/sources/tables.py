@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagekin.filesystem import exists, list_names
 from pagekin.operators.skew import latest, lookup
-from pagekin.sources.filesystem import exists, list_names
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
 

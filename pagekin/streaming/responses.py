@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.responses import check_responses
-from pagekin.sources.scratch import materialize, output_folder
 from pagekin.sources.tables import KeyedTable
 from pagekin.sources.wiki import SCHEMAS, Wiki
 from pagekin.streaming.schedule import Schedule

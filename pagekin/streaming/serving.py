@@ -6,7 +6,7 @@ from pagekin.operators.corpus import is_live, page_versions
 from pagekin.operators.matching import Search, neighbor_lists
 from pagekin.operators.skew import lookup
 from pagekin.plans.inputs import CLOSE_SCORE, exported_documents, exported_vectors, supplied_model
-from pagekin.sources.scratch import materialize, output_folder
+from pagekin.scratch import materialize, output_folder
 from pagekin.sources.tables import KeyedTable
 from pagekin.sources.wiki import Wiki
 from pagekin.streaming.schedule import Schedule

@@ -111,6 +111,13 @@ def test_a_workspace_model_ignores_the_other_workspaces(two_subjects):
     assert all(np.array_equal(alone[word], among_others[word]) for word in alone)
 
 
+@pytest.mark.parametrize("text", ["cat ", "cat dog ", "the the the the the the cat "])
+def test_a_corpus_of_very_few_words_trains_to_finite_vectors(spark, text):
+    documents = spark.range(200).selectExpr("id", f"repeat('{text}', {5000 // len(text)}) AS text")
+    lengths = list(map(np.linalg.norm, vectors_by_word(train_word_vectors(documents)).values()))
+    assert 0 < min(lengths) and max(lengths) < 50
+
+
 def test_invalid_settings_are_refused():
     with pytest.raises(ValueError, match="window"):
         SkipGram(window=0)

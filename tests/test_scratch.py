@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pagekin.sources.scratch import checkpoint_folder
+from pagekin.scratch import checkpoint_folder
 
 
 class FakeContext:
