@@ -25,6 +25,7 @@ from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.tiles import pair_tiles
 
 _PATCH_SIDE = 1024
+_SCORES_PER_BLOCK = 1000
 
 
 class _Pairs(NamedTuple):
@@ -109,7 +110,7 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
             lower, higher, scores = map(np.concatenate, zip(*forests, strict=True))
             order = best_first(score_keys(scores), lower, higher)
             _, kept = forest_of_edges(higher.max(initial=0) + 1, lower[order], higher[order])
-            yield lower[order[kept]], higher[order[kept]], scores[order[kept]]
+            yield _Pairs(lower[order[kept]], higher[order[kept]], scores[order[kept]])
 
     return _edges(vectors, min_score, select)
 
@@ -148,7 +149,6 @@ def estimate_score_profile(vectors: DataFrame, block_rows: int = 400) -> DataFra
     block are scored, so the cost is linear. A workspace that fills just one block is scored whole.
     Returns ``workspace, n_pairs, est_edges, p50, p90``, counting ordered pairs.
     """
-    reported_per_block = 1000
 
     def profile(block: pa.Table) -> Iterator[Columns]:
         units = unit_rows(to_matrix(block))
@@ -167,7 +167,7 @@ def estimate_score_profile(vectors: DataFrame, block_rows: int = 400) -> DataFra
     blocks = lookup(usable, broadcast_if_few(sizes), ["workspace"]).selectExpr(
         "*",
         "pmod(xxhash64(doc_id), n_blocks) AS block",
-        f"greatest(n_pairs DIV (n_blocks * n_blocks * {2 * reported_per_block}), 1) AS stride",
+        f"greatest(n_pairs DIV (n_blocks * n_blocks * {2 * _SCORES_PER_BLOCK}), 1) AS stride",
     )
     schema = schema_of(blocks, ["workspace", "n_pairs"], "score double")
     return (

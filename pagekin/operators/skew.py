@@ -21,6 +21,12 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks to ask for where little data means much work, so that none are merged."""
+    shuffle_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, core_count(frame))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small table among all cores before costly per-row work. A large one is left alone."""
     cores = core_count(scan)
@@ -33,8 +39,7 @@ def deal_out(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     Hashing a handful of parts would give some tasks several and others none. A grouping that
     includes the added column ``task`` needs no further shuffle.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(shuffle_partitions, core_count(rows))
+    n_tasks = task_count(rows)
     first_task = f"bigint(hash({', '.join(by)}))" if by else "0"
     dealt = rows.selectExpr("*", f"int(pmod({first_task} + {number}, {n_tasks})) AS task")
     return dealt.repartitionById(n_tasks, "task")

@@ -114,7 +114,8 @@ def edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = versions.selectExpr("seq AS prev_seq", "bag AS prev_bag", "vector AS prev_vector")
     steps = history.join(versions.drop(*DOCUMENT_KEY), "seq")
     # First versions stay out of the join, where their null keys would all meet in one task.
-    steps = steps.join(previous, "prev_seq").unionByName(steps.where("prev_seq IS NULL"), True)
+    firsts = steps.where("prev_seq IS NULL")
+    steps = steps.join(previous, "prev_seq").unionByName(firsts, allowMissingColumns=True)
     effect = """CASE
         WHEN bag IS NULL AND prev_bag IS NULL THEN 'none'
         WHEN prev_bag IS NULL THEN 'created'

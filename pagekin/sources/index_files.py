@@ -23,7 +23,7 @@ from pagekin.functions.json_values import parse_complete, string_value
 from pagekin.kernels.arrays import Columns, column, run_starts, take
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import lookup, task_count
 from pagekin.scratch import materialize
 
 _WORKSPACE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -56,6 +56,7 @@ def publish_index(lists: DataFrame, workspaces: DataFrame, folder: str) -> None:
         pieces = map_batches(members, write, "workspace string, piece string")
         files = (
             pieces.unionByName(workspaces.select("workspace").distinct(), allowMissingColumns=True)
+            .repartition(task_count(lists), "workspace")
             .groupBy("workspace")
             .agg(F.expr("collect_list(piece) AS pieces"))
         )
@@ -96,22 +97,26 @@ def _join_pieces(batch: pa.Table, staging: str, target: str) -> Columns:
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files that ``publish_index`` wrote as ``workspace, doc_id, neighbors``."""
-    members = "explode(from_json(value, 'map<string, string>', map('mode', 'FAILFAST')))"
-    lines = _as_objects(_read_text(spark, folder, whole=False))
-    return lines.selectExpr("workspace", f"{members} AS (doc_id, neighbors)")
+    as_object = """CASE
+        WHEN NOT startswith(value, '"') THEN value
+        WHEN endswith(value, ',') THEN concat('{', left(value, length(value) - 1), '}')
+        ELSE concat('{', value, '}')
+    END"""
+    members = f"from_json({as_object}, 'map<string, string>', map('mode', 'FAILFAST'))"
+    lines = _read_text(spark, folder).where("value NOT IN ('{', '}')")
+    return lines.selectExpr("workspace", f"explode({members}) AS (doc_id, neighbors)")
 
 
 def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
-    """Read index files of any origin as ``workspace, doc_id, neighbors``.
+    """Read index files of any origin and JSON layout as ``workspace, doc_id, neighbors``.
 
-    A file within ``Limit.INDEX_FILE_BYTES`` may have any JSON layout. A larger one is split
-    among tasks at its line ends, so none of its members may span lines.
+    A file beyond ``Limit.INDEX_FILE_BYTES`` is split among tasks at the quote and comma that end
+    each member, even if it is one line. Like the lists, this relies on ids without commas.
     """
-    files, lines = _read_text(spark, folder, whole=True), _read_text(spark, folder, whole=False)
+    files = _read_text(spark, folder, wholetext=True)
     is_small = f"file_size <= {Limit.INDEX_FILE_BYTES.of(files)}"
-    texts = _as_objects(lines.where(f"NOT {is_small}")).unionByName(
-        files.where(is_small), allowMissingColumns=True
-    )
+    fragments = _read_text(spark, folder, lineSep='",').where(f"NOT {is_small}")
+    texts = _as_objects(fragments).unionByName(files.where(is_small), allowMissingColumns=True)
     members = F.try_variant_get(parse_complete("value"), "$", "map<string, variant>")
     parts = materialize(texts.select("workspace", "nesting", members.alias("members")))
 
@@ -131,23 +136,20 @@ def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
     )
 
 
-def _read_text(spark: SparkSession, folder: str, whole: bool) -> DataFrame:
-    texts = spark.read.option("pathGlobFilter", "*.json").text(str(folder), wholetext=whole)
+def _read_text(spark: SparkSession, folder: str, **options) -> DataFrame:
+    texts = spark.read.text(str(folder), pathGlobFilter="*.json", **options)
     workspace = "left(_metadata.file_name, length(_metadata.file_name) - length('.json'))"
     return texts.selectExpr(f"{workspace} AS workspace", "_metadata.file_size", "value")
 
 
-def _as_objects(lines: DataFrame) -> DataFrame:
-    """Make each line a JSON object of its own. ``nesting`` is 1 or -1 for a line's lone brace."""
-    return lines.withColumn("line", F.regexp_replace("value", r"^\s+", "")).selectExpr(
+def _as_objects(fragments: DataFrame) -> DataFrame:
+    """Complete each fragment to an object. Over a whole file, ``nesting`` sums to 0."""
+    return fragments.selectExpr(
         "workspace",
-        "CASE line WHEN '{' THEN 1 WHEN '}' THEN -1 END AS nesting",
-        """CASE
-            WHEN line IN ('{', '}', '') THEN '{}'
-            WHEN NOT startswith(line, '"') THEN line
-            WHEN endswith(line, ',') THEN concat('{', left(line, length(line) - 1), '}')
-            ELSE concat('{', line, '}')
-        END AS value""",
+        r"value RLIKE r'^\s*\{' AS opens",
+        r"value RLIKE r'\}\s*\z' AS closes",
+        "int(opens) - int(closes) AS nesting",
+        """concat(if(opens, '', '{'), value, if(closes, '', '"}')) AS value""",
     )
 
 

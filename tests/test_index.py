@@ -145,7 +145,7 @@ def test_a_workspace_cannot_write_outside_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["index"]
 
 
-@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["by line", "whole"])
+@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["split", "whole"])
 def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, file_bytes):
     ids = ["", 'a"b', "back\\", "line\nfeed", "}", "ü😀", "a,b", " "]
     lists = spark.createDataFrame([("007", name, f"{name}:1.0000") for name in ids], LISTS)
@@ -155,7 +155,7 @@ def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, file_bytes)
     assert rows_of(read_index(spark, tmp_path)) == rows_of(lists)
 
 
-@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["by line", "whole"])
+@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["split", "whole"])
 def test_importing_sets_malformed_parts_aside(spark, tmp_path, file_bytes):
     # The damaged files are made up for the test.
     files = {
