@@ -22,8 +22,8 @@ from pagekin.plans.inputs import (
 from pagekin.scratch import materialize, output_folder
 from pagekin.sources.wiki import Wiki
 
-# Workspaces with up to this many documents are searched exactly, which is cheaper than indexing.
-EXACT_UP_TO = 10_000
+# Workspaces with up to this many documents would fill too few cells, and are searched exactly.
+EXACT_UP_TO = 2_000
 
 
 def approx_top_neighbors(

@@ -111,6 +111,8 @@ def edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = over_earlier_rows(
         versions.select("seq", *DOCUMENT_KEY), DOCUMENT_KEY, ["seq"], prev_seq=("max", "seq")
     )
+    # Spark would size the vectors by the compressed texts behind them and might broadcast them.
+    versions = versions.hint("merge")
     previous = versions.selectExpr("seq AS prev_seq", "bag AS prev_bag", "vector AS prev_vector")
     steps = history.join(versions.drop(*DOCUMENT_KEY), "seq")
     # First versions stay out of the join, where their null keys would all meet in one task.

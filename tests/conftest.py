@@ -32,3 +32,9 @@ def sample_dir() -> str:
 def awkward_dir(spark, tmp_path_factory) -> str:
     """A small wiki full of copies, ties, nulls and hot keys."""
     return write_awkward_wiki(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Each of the two wikis in turn."""
+    return request.getfixturevalue(request.param)

@@ -37,11 +37,6 @@ scored AS (
 """
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def recall_of(found, truth, n_query_columns: int, limit: int) -> float:
     """Check that the rows are true and in order, and return the share that make the true top."""
     true_rows = {tuple(row.values())[:-2]: tuple(row.values())[-2:] for row in truth.to_pylist()}

@@ -81,9 +81,9 @@ def test_word_vectors_of_different_lengths_stop_the_job(spark, tmp_path):
         index.similarity_index_supplied(spark, data_dir)
 
 
-def test_trained_vectors_put_similar_texts_first(spark, sample_dir):
-    tokens = tokens_by_document(sample_dir, f"WITH {CRAWLED_DOCS} FROM docs")
-    lists = parse_index(index.similarity_index_build(spark, sample_dir).collect())
+def test_trained_vectors_put_similar_texts_first(spark, data_dir):
+    tokens = tokens_by_document(data_dir, f"WITH {CRAWLED_DOCS} FROM docs")
+    lists = parse_index(index.similarity_index_build(spark, data_dir).collect())
     assert_consistent_index(lists, tokens)
 
     firsts = [(key, (key[0], next(iter(scores)))) for key, scores in lists.items() if scores]
@@ -95,11 +95,11 @@ def test_trained_vectors_put_similar_texts_first(spark, sample_dir):
     assert first_overlap > 1.3 * any_overlap
 
 
-def test_untrained_vectors_estimate_the_cosine_of_word_counts(spark, sample_dir):
-    tokens = tokens_by_document(sample_dir, f"WITH {CRAWLED_DOCS} FROM docs")
-    lists = parse_index(index.similarity_index_untrained(spark, sample_dir).collect())
+def test_untrained_vectors_estimate_the_cosine_of_word_counts(spark, data_dir):
+    tokens = tokens_by_document(data_dir, f"WITH {CRAWLED_DOCS} FROM docs")
+    lists = parse_index(index.similarity_index_untrained(spark, data_dir).collect())
     assert_consistent_index(lists, tokens)
-    assert lists == parse_index(index.similarity_index_untrained(spark, sample_dir).collect())
+    assert lists == parse_index(index.similarity_index_untrained(spark, data_dir).collect())
 
     errors = [
         abs(lists[one].get(other[1], 0) - word_count_cosine(tokens[one], tokens[other]))
