@@ -45,11 +45,11 @@ _MAX_PASSES = 40
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace names, e-mail and IP addresses, and phone, card, account and national id numbers.
 
-    A surrogate keeps its original's script, length, layout and case. Cards and accounts get valid
-    check digits, and names keep their gender. Given names are permuted within their script and
-    gender. Every other surrogate differs from all others and from every entity of the corpus, and
-    grows longer only where a format has no room left. The result depends on the secret ``key`` and
-    on the set of entities, not on the order or partitioning of the rows.
+    A surrogate keeps its original's script, layout and case. Cards and accounts get valid check
+    digits, and surnames keep an ending that shows gender. Known given names are permuted within
+    their script and gender. Every other surrogate differs from all others and from every entity of
+    the corpus, and keeps its length unless the format has no room left. The result depends on the
+    secret ``key`` and on the set of entities, not on the order or partitioning of the rows.
 
     Texts without a mention, null and empty ones included, are unchanged. Every row is returned, a
     repeated one as often as it came. ``n_replaced`` is added, in place of any column of that name.

@@ -19,6 +19,7 @@ MENTIONS = {
     "foreign phone": "+49 30 5550 1234",
     "card": "4111111111111111",
     "spaced card": "4111 1111 1111 1111",
+    "mistyped card": "0111-1111-1111-1112",
     "iban": "DE89 3704 0044 0532 0130 00",
     "national id": "078-05-1120",
     "ip": "192.0.2.44",
@@ -38,7 +39,10 @@ def replaced(spark, texts, key="test key"):
 
 
 def shape(text):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text)
+    """The kind of each character. Capitalized words count alike, as given names vary in length."""
+    kinds = {"9": str.isdigit, "A": str.isupper, "a": str.isalpha}
+    spelled = [next((kind for kind, holds in kinds.items() if holds(c)), c) for c in text]
+    return re.sub("Aa+", "Name", "".join(spelled))
 
 
 def digits(text):
