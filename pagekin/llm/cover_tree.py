@@ -139,13 +139,14 @@ class DualTreeSearch:
         pending = [(0, np.array([0]), float(_NO_SCORE))]
         while pending:
             node, rivals, floor = pending.pop()
-            lowest, highest = self._bounds(node, rivals)
+            center, radius = queries["points"][queries["centers"][node]], queries["radii"][node]
+            lowest, highest = self._bounds(center, radius, queries["longest"][node], rivals)
             floor = max(floor, self._assured_score(rivals, lowest))
-            rivals, highest = rivals[highest >= floor], highest[highest >= floor]
+            rivals = rivals[highest >= floor]
 
             # The side with the larger radius is opened first.
             first, n_children = queries["first_child"][node], queries["n_children"][node]
-            is_wider = stored["radii"][rivals] >= (queries["radii"][node] if n_children else 0)
+            is_wider = stored["radii"][rivals] >= (radius if n_children else 0)
             opens = is_wider & (stored["n_children"][rivals] > 0)
             if opens.any():
                 opened = rivals[opens]
@@ -154,15 +155,16 @@ class DualTreeSearch:
             elif n_children:
                 pending.extend((first + child, rivals, floor) for child in range(n_children))
             else:
-                yield self._score_leaves(node, rivals, highest)
-
-    def _bounds(self, node: int, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the most that a query below ``node`` can score below each rival."""
-        queries, stored = self._queries, self._stored
-        center = queries["points"][queries["centers"][node]].astype(np.float64)
-        norm, radius, longest = np.linalg.norm(center), queries["radii"][node], queries["longest"][node]
+                yield self._score_leaves(node, rivals)
+
+    def _bounds(
+        self, centers: np.ndarray, radius: float, longest: np.ndarray, rivals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the most that a query near a center can score below each rival."""
+        stored, centers = self._stored, centers.astype(np.float64)
+        norm = np.linalg.norm(centers, axis=-1, keepdims=True)
         norms, radii = self._center_norms[rivals], stored["radii"][rivals]
-        products = self._stored_centers[rivals] @ center
+        products = centers @ self._stored_centers[rivals].T
         spread = radius * norms + radii * norm + radius * radii
         # Points that are far apart and no longer than the longest cannot score much either.
         squares = longest**2 + stored["longest"][rivals] ** 2
@@ -177,24 +179,31 @@ class DualTreeSearch:
         enough = np.searchsorted(np.cumsum(self._stored["sizes"][rivals[order]]), self._depth)
         return lowest[order[enough]] if enough < len(order) else _NO_SCORE
 
-    def _score_leaves(self, node: int, leaves: np.ndarray, highest: np.ndarray) -> Matches:
-        """Score the leaves in growing batches, most promising first, until none can matter."""
+    def _score_leaves(self, node: int, leaves: np.ndarray) -> Matches:
+        """Score the leaves in growing batches, most promising first, until none can matter.
+
+        Here the group of queries is opened too: each query is a node without radius.
+        """
         stored, first = self._stored, self._queries["starts"][node]
         points = self._query_points[first : first + self._queries["sizes"][node]]
-        order = np.argsort(-highest)
-        leaves, highest = leaves[order], highest[order]
+        norms = np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
+        _, highest = self._bounds(points, 0, norms, leaves)
+        order = np.argsort((highest.max(axis=1, keepdims=True) - highest).min(axis=0))
+        leaves, highest = leaves[order], highest[:, order]
         best = np.full((len(points), self._depth), _NO_SCORE, dtype=points.dtype)
-        found, n_leaves = [], 4
+        found, n_leaves = [], 2
         while len(leaves):
+            asking = np.flatnonzero(highest[:, :n_leaves].max(axis=1) >= best[:, 0])
             places = spans(stored["starts"][leaves[:n_leaves]], stored["sizes"][leaves[:n_leaves]])
-            scores = points @ self._stored_points[places].T
+            scores = points[asking] @ self._stored_points[places].T
             self.n_scored += scores.size
-            best = np.partition(np.hstack([best, scores]), -self._depth)[:, -self._depth :]
-            rows, columns = np.nonzero(scores >= best[:, :1])
-            found.append((rows, places[columns], scores[rows, columns]))
-            may_matter = highest[n_leaves:] >= best[:, 0].min()
-            leaves, highest = leaves[n_leaves:][may_matter], highest[n_leaves:][may_matter]
-            n_leaves = min(8 * n_leaves, 256)
+            merged = np.partition(np.hstack([best[asking], scores]), -self._depth)
+            best[asking] = merged[:, -self._depth :]
+            rows, columns = np.nonzero(scores >= best[asking, :1])
+            found.append((asking[rows], places[columns], scores[rows, columns]))
+            may_matter = n_leaves + np.flatnonzero((highest[:, n_leaves:] >= best[:, :1]).any(axis=0))
+            leaves, highest = leaves[may_matter], highest[:, may_matter]
+            n_leaves = min(4 * n_leaves, 128)
         rows, places, scores = map(np.concatenate, zip(*found, strict=True))
         kept = scores >= best[rows, 0]
         query_ids = self._queries["ids"][first + rows[kept]]
