@@ -51,12 +51,13 @@ class NoisyOrTraining:
 
     Weights cannot be negative, so added text never excuses a bag. They pay a ``sparsity`` penalty
     that flattens as they grow: few features explain the labels, and those that do count in full.
+    The penalty rises slowly with the number of positive bags, as chance coincidences do.
     """
 
     n_steps: int = 300
     step_size: float = 0.3
     bias: float = -10.0
-    sparsity: float = 2.0
+    sparsity: float = 0.035
 
     def fit(self, bags: Bags, labels: np.ndarray, n_features: int) -> NoisyOr:
         """Fit the weights and the leak."""
@@ -77,4 +78,5 @@ class NoisyOrTraining:
         by_weight = np.bincount(bags.features, by_logit[bags.instances], len(model.weights))
         # Half an imagined label of each kind keeps the leak finite.
         by_leak = (by_hazard.sum() + 1) * sigmoid(model.leak) - 0.5
-        return np.append(by_weight + self.sparsity / (1 + model.weights), by_leak)
+        penalty = self.sparsity * np.log1p(labels.sum()) ** 2
+        return np.append(by_weight + penalty / (1 + model.weights), by_leak)

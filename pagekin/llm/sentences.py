@@ -27,7 +27,6 @@ class Sentences:
     Attributes:
         texts: the sentences, which add up to the texts that they came from.
         owners: for each sentence, the number of its text.
-        has_words: for each sentence, whether it holds any word.
     """
 
     def __init__(self, texts: pa.StringArray):
@@ -41,7 +40,6 @@ class Sentences:
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self._bounds))
 
         self._words = Words(cut_texts(_FOLDED[data], bounds, is_cut)[0])
-        self.has_words = self._words.counts > 0
         terms = self._words.vocabulary
         is_odd = pc.invert(pc.utf8_is_alnum(terms))
         stripped = pc.replace_substring_regex(terms.filter(is_odd), _NOT_WORD, "")

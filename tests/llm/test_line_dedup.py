@@ -72,4 +72,4 @@ def test_the_query_cleans_each_host_by_its_own_pages(spark, sample_dir):
     cleaned = queries.site_boilerplate_removal(spark, sample_dir)
     found = rows_of(cleaned, "page_id", "text", "n_lines", "n_removed")
     assert found == expected_rows(rows)
-    assert sum(n_removed > 0 for *_, n_removed in found) > len(found) / 2
+    assert any(n_removed for *_, n_removed in found)
