@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TAG = "<[^>]*>"
 NO_BREAK_SPACE = "&nbsp;"
 LINE_FEED = "\n"
-# Java matches this class over ten times faster with the letters listed than as "[^a-zA-Z ]".
+# Java matches this class somewhat faster with the letters listed than as "[^a-zA-Z ]".
 NOT_INDEXED = f"[^{ascii_letters} ]"
 
 
@@ -34,7 +34,10 @@ def has_words(html: Column | str) -> Column:
     """Whether ``clean_text`` would leave a letter, found without reading past the first one."""
     # Tags go first in cleaning, so an "&nbsp;" with tags between its characters is a space too.
     no_break_space = f"(?:{TAG})*+".join(NO_BREAK_SPACE)
-    return F.rlike(html, F.lit(f"^(?:{TAG}|{no_break_space}|{NOT_INDEXED}| )*+[a-zA-Z]"))
+    among_tags = f"(?:{TAG}|{no_break_space}|[^a-zA-Z<])*+"
+    # No tag can follow an unclosed "<". Trying each later one would scan to the end again.
+    after_tags = f"(?:{NO_BREAK_SPACE}|[^a-zA-Z])*+"
+    return F.rlike(html, F.lit(f"^{among_tags}{after_tags}[a-zA-Z]"))
 
 
 def tokens(cleaned: Column | str) -> Column:
