@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss."""
 
+import atexit
+import shutil
 import tempfile
 from urllib.parse import urlparse
 
@@ -23,7 +25,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pagekin-"))
+        own_folder = tempfile.mkdtemp(prefix="pagekin-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
