@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pagekin.functions.scores import SCORE_SCALE
-from pagekin.kernels.arrays import Postings, positions_in
+from pagekin.kernels.arrays import Postings, positions_in, rank_in_runs, to_lists
 
 # Stands for a pair that has no score or must not be matched. It is below every cosine.
 NO_SCORE = -2.0
@@ -77,6 +77,25 @@ def score_keys(scores: np.ndarray | float) -> np.ndarray:
     return np.floor(scores * SCORE_SCALE + 0.5)
 
 
+def merge_ranked_lists(parts: pa.ListArray, ids: Sequence[str], limit: int | None) -> pa.ListArray:
+    """Turn each row's several lists of matches into one, best first and then by their ``ids``."""
+    lists = parts.flatten()
+    matches = lists.flatten()
+    rows = pc.list_parent_indices(parts).take(pc.list_parent_indices(lists)).to_numpy()
+    places = rows * 2**32 - score_keys(matches.field("score").to_numpy()).astype(np.int64)
+    # A stable sort finds the runs that are in order already and only merges them.
+    order = np.argsort(places, kind="stable")
+    ties = np.flatnonzero(np.diff(places[order]) == 0)
+    if len(ties):
+        tied = np.union1d(ties, ties + 1)
+        keys = {"": places[order[tied]], **{n: matches.field(n).take(order[tied]) for n in ids}}
+        by_id = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
+        order[tied] = order[tied][by_id.to_numpy()]
+    if limit is not None:
+        order = order[rank_in_runs(rows) < limit]
+    return to_lists(matches.take(order), np.bincount(rows[order], minlength=len(parts)))
+
+
 def strips(n_queries: int, n_candidates: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs, as strips of queries with all candidates whose scores take a few megabytes."""
     height = max(_MIN_STRIP_ROWS, _STRIP_CELLS // n_candidates)

@@ -13,7 +13,7 @@ from pagekin.functions.scores import POSITIVE, score_key
 from pagekin.kernels.arrays import Columns, column, take, to_lists
 from pagekin.kernels.cosines import vector_cosines
 from pagekin.kernels.neighbor_text import format_neighbors
-from pagekin.kernels.ranking import Exclusion, Goal, Patch
+from pagekin.kernels.ranking import Exclusion, Goal, Patch, merge_ranked_lists
 from pagekin.kernels.word_counts import word_count_cosines
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
 from pagekin.operators.skew import ranked
@@ -79,11 +79,8 @@ class Search:
 
     def matches(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """One row per query and match, with its ``score`` and its ``rank`` from 1."""
-        tiles = self._tiles(queries, candidates)
-        lists = self._search(tiles, queries, candidates)
+        lists = self.lists(queries, candidates)
         key = other_columns(lists, "matches")
-        if tiles.is_right_split:
-            return self.rank(lists.selectExpr(*key, "inline(matches)"), queries, candidates)
         rows = lists.selectExpr(*key, "posexplode(matches) AS (place, match)")
         return rows.selectExpr(*key, "match.*", "place + 1 AS rank")
 
@@ -92,28 +89,25 @@ class Search:
     ) -> DataFrame:
         """One row per query, even one without matches, with the array ``matches``, best first.
 
-        ``to_text`` turns each array into a string, where possible before it leaves its tile.
+        ``to_text`` turns each array into a string, where possible before it leaves its tile. Where
+        candidates fill several tiles, each tile's array is shuffled as one value and then merged.
         """
         tiles = self._tiles(queries, candidates)
         if not tiles.is_right_split:
             return self._search(tiles, queries, candidates, to_text)
         lists = self._search(tiles, queries, candidates)
         key = other_columns(lists, "matches")
-        rows = lists.selectExpr(*key, "inline_outer(matches)")
-        match = f"struct({', '.join(other_columns(rows, *key))}) AS match"
-        found = f"collect_list(struct(rank, {match})) FILTER (WHERE score IS NOT NULL)"
-        merged = (
-            self.rank(rows, queries, candidates)
-            .groupBy(*key)
-            .agg(F.expr(f"sort_array({found}).match AS matches"))
-        )
-        if to_text is None:
-            return merged
-        return map_batches(
-            merged,
-            lambda batch: {**take(batch, key), "matches": to_text(column(batch, "matches"))},
-            schema_of(merged, key, "matches string"),
-        )
+        limit, candidate_ids = self.limit, self._ids(candidates)
+
+        def merge(batch: pa.Table) -> Columns:
+            matches = merge_ranked_lists(column(batch, "matches"), candidate_ids, limit)
+            return {**take(batch, key), "matches": to_text(matches) if to_text else matches}
+
+        # A tile holds each query once, so there would be nothing to gather before the shuffle.
+        by_query = lists.repartition(*self._ids(queries), *self.by).groupBy(*key)
+        gathered = by_query.agg(F.expr("collect_list(matches) AS matches"))
+        kind = "string" if to_text else dict(lists.dtypes)["matches"]
+        return map_batches(gathered, merge, schema_of(lists, key, f"matches {kind}"))
 
     def rank(self, rows: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Rank and limit scored rows that were found for the same queries in several places."""
