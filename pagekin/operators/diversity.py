@@ -13,7 +13,7 @@ from pagekin.kernels.ranking import score_keys
 from pagekin.operators.arrow import map_partitions, schema_of
 from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.matching import as_neighbors
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import lookup, never_broadcast
 
 
 def diversify(shortlists: DataFrame, vectors: DataFrame, limit: int) -> DataFrame:
@@ -45,7 +45,8 @@ def diversify(shortlists: DataFrame, vectors: DataFrame, limit: int) -> DataFram
         for batch in batches:
             yield from pick(batch)
 
-    with_vectors = lookup(shortlists, as_neighbors(vectors), ["workspace", "neighbor_id"])
+    candidates = never_broadcast(as_neighbors(vectors))
+    with_vectors = lookup(shortlists, candidates, ["workspace", "neighbor_id"])
     grouped = with_vectors.groupBy(*DOCUMENT_KEY).agg(
         F.expr("sort_array(collect_list(struct(neighbor_id, score, vector))) AS options")
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pagekin.limits import Limit
 from pagekin.scratch import materialize
 
+# The most values that are spelled out in a filter.
+_FILTER_VALUES = 64
+
 # How an aggregate over earlier slices combines with the same aggregate within a slice.
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
@@ -86,6 +89,27 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def never_broadcast(vectors: DataFrame) -> DataFrame:
+    """Have checkpointed vectors joined by a shuffle.
+
+    Spark would size them by the compressed texts behind them, and might broadcast far too much.
+    """
+    return vectors.hint("merge")
+
+
+def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have one of the values of a one-column table, if few before any shuffle.
+
+    A handful of values becomes a filter that reaches the scan, and a short list is broadcast.
+    """
+    (name,) = wanted.columns
+    values = broadcast_if_few(wanted.dropna().distinct())
+    head = values.limit(_FILTER_VALUES + 1).toArrow()[name].to_pylist()
+    if len(head) <= _FILTER_VALUES:
+        return rows.where(F.col(name).isin(head))
+    return lookup(rows, values, [name], "left_semi")
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], limit: int, row_weight: str = "1"
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -20,8 +20,9 @@ def cluster_by_direction(
     """Spherical k-means over a materialized table of unit vectors.
 
     The first centers come from a bounded sample of distinct vectors. Each iteration is then one
-    pass over all rows that shuffles only per-topic sums. It ends when no topic is empty and at most
-    the share ``tolerance`` of the rows lies closer to another topic's center than to its own.
+    pass over all rows that shuffles only per-topic sums, and a missing or emptied topic is refilled
+    from the whole table. It ends when no topic is empty and at most the share ``tolerance`` of the
+    rows lies closer to another topic's center than to its own.
 
     Returns:
         The rows with ``topic`` and ``score``, the cosine with the topic's center, in place of
@@ -36,10 +37,10 @@ def cluster_by_direction(
         return no_rows.drop("vector"), no_rows.select("topic", "vector")
 
     random = np.random.default_rng(seed)
-    centers = fit_centers(sample, n_topics, random)
+    centers = _refilled(units, fit_centers(sample, n_topics, random), n_topics, random)
     means, _ = _iterate(units, centers, centers)
     for _ in range(max_iterations):
-        refilled = add_centers(sample, means, len(centers), random)
+        refilled = _refilled(units, means, len(centers), random)
         next_means, moved = _iterate(units, refilled, centers)
         if moved <= tolerance and len(means) == len(centers):
             break
@@ -64,6 +65,23 @@ def _distinct_sample(units: DataFrame, size: int, seed: int) -> np.ndarray:
     return to_matrix(keyed.dropDuplicates(["draw"]).orderBy("draw").limit(size).toArrow())
 
 
+def _refilled(
+    units: DataFrame, centers: np.ndarray, wanted: int, random: np.random.Generator
+) -> np.ndarray:
+    """Add centers from the rows that lie farthest from all, while any direction has none."""
+    if len(centers) == wanted:
+        return centers
+
+    def measure(batch: pa.Table) -> Columns:
+        scores = to_matrix(batch) @ np.nan_to_num(unit_rows(centers)).T
+        return {**take(batch, ["vector"]), "score": scores.max(axis=1)}
+
+    measured = map_batches(units.select("vector"), measure, f"{VECTOR}, score double")
+    farthest = measured.orderBy("score", "vector").limit(wanted * _SEED_ROWS_PER_TOPIC)
+    more = add_centers(to_matrix(farthest.toArrow()), centers, wanted, random)
+    return _refilled(units, more, wanted, random) if len(more) > len(centers) else centers
+
+
 def _iterate(
     units: DataFrame, centers: np.ndarray, earlier: np.ndarray
 ) -> tuple[np.ndarray, float]:

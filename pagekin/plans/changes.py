@@ -16,7 +16,7 @@ from pagekin.operators.corpus import (
 )
 from pagekin.operators.incremental import NeighborTable
 from pagekin.operators.matching import Search, as_neighbors
-from pagekin.operators.skew import over_earlier_rows
+from pagekin.operators.skew import never_broadcast, over_earlier_rows
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, supplied_model
 from pagekin.scratch import materialize, output_folder
 from pagekin.sources.tables import KeyedTable
@@ -111,8 +111,7 @@ def edit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = over_earlier_rows(
         versions.select("seq", *DOCUMENT_KEY), DOCUMENT_KEY, ["seq"], prev_seq=("max", "seq")
     )
-    # Spark would size the vectors by the compressed texts behind them and might broadcast them.
-    versions = versions.hint("merge")
+    versions = never_broadcast(versions)
     previous = versions.selectExpr("seq AS prev_seq", "bag AS prev_bag", "vector AS prev_vector")
     steps = history.join(versions.drop(*DOCUMENT_KEY), "seq")
     # First versions stay out of the join, where their null keys would all meet in one task.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagekin.functions.text import clean_text
 from pagekin.operators.corpus import DOCUMENT_KEY, PDF_SUFFIX, file_summaries, word_occurrences
 from pagekin.operators.matching import Search, as_neighbors, neighbors
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import lookup, never_broadcast
 from pagekin.operators.word_analysis import contributing_words
 from pagekin.plans.inputs import TOP_NEIGHBORS, exported_documents, search_phrases, supplied_model
 from pagekin.scratch import materialize
@@ -60,13 +60,18 @@ def link_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 3) -> D
 def _linked_ids(content: str, most_quotes: int) -> Column:
     """The distinct texts that follow the entity path and end at a double quote.
 
-    An id may itself hold quotes, so texts with up to ``most_quotes`` of them are taken too.
+    An id may itself hold quotes. So one pass takes what follows each path through as many quotes as
+    any id could need, and each such stretch is then cut at every one of them.
     """
-    found = [
-        F.regexp_extract_all(content, F.lit(f'(?={ENTITY_PATH}((?:[^"]*"){{{n}}}[^"]*)")'))
-        for n in range(most_quotes + 1)
-    ]
-    return F.array_distinct(F.coalesce(F.concat(*found), F.array()))
+    pattern = f'{ENTITY_PATH[:-1]}(?=/((?:[^"]*+"){{1,{most_quotes + 1}}}+))'
+
+    def cut(stretch: Column) -> Column:
+        quote = F.lit('"')
+        ends = F.sequence(F.lit(1), F.regexp_count(stretch, quote))
+        return F.transform(ends, lambda n: F.call_function("substring_index", stretch, quote, n))
+
+    found = F.flatten(F.transform(F.regexp_extract_all(content, F.lit(pattern)), cut))
+    return F.array_distinct(F.coalesce(found, F.array()))
 
 
 def attachment_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
@@ -93,6 +98,6 @@ def match_explanations(spark: SparkSession, data_dir: str, *, limit: int = 5) ->
     documents = materialize(exported_documents(wiki))
     vectors = materialize(model.embed(documents))
     best = neighbors(vectors, limit=1).drop("score", "rank")
-    matched = lookup(best, as_neighbors(vectors), ["workspace", "neighbor_id"])
+    matched = lookup(best, never_broadcast(as_neighbors(vectors)), ["workspace", "neighbor_id"])
     words = contributing_words(documents.join(matched, DOCUMENT_KEY), model, limit)
     return words.selectExpr(*DOCUMENT_KEY, "neighbor_id", "word", "score AS contribution", "rank")
