@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagekin.functions.hashing import random_share
@@ -21,10 +21,11 @@ from pagekin.operators.skew import broadcast_if_few, lookup, ranked
 from pagekin.scratch import materialize
 from pagekin.sources.tables import SnapshotTable
 
-_MIN_CELL_ROWS = 128
-_MAX_CELL_ROWS = 4096
+# The size of a cell in a group that has ``total`` rows.
+_CELL_ROWS = "least(greatest(4 * sqrt(total), 128), 4096)"
 _TRAINING_ROWS_PER_CELL = 32
-_TRIAL_QUERIES = 400
+# How many standard errors the recall of a trial must lie above the wanted one.
+_CONFIDENCE = 2
 _MIN_PROBES = 2
 _FIRST_TRIAL_PROBES = 32
 
@@ -39,7 +40,7 @@ class CellIndex:
 
     Attributes:
         centers: the group columns, ``level``, the parent ``cell``, its ``child`` and a ``vector``.
-        members: the indexed rows, each with its ``cell`` on the last level.
+        members: all indexed rows, copies included, each with its ``cell`` on the last level.
     """
 
     by: Sequence[str]
@@ -51,14 +52,17 @@ class CellIndex:
     def build(cls, vectors: DataFrame, by: Sequence[str] = (), fanout: int = 1024) -> "CellIndex":
         """Index the rows that have a direction, splitting a cell into at most ``fanout``."""
         members = materialize(vectors.where(has_direction("vector")).selectExpr("*", "0L AS cell"))
-        largest = members.groupBy(*by).count().selectExpr("nvl(max(count), 0)").first()[0]
-        cell_rows = min(max(4 * math.sqrt(largest), _MIN_CELL_ROWS), _MAX_CELL_ROWS)
-        depth = math.ceil(math.log(max(largest / cell_rows, 2), fanout))
+        sizes = members.groupBy(*by).agg(F.expr("count(*) AS total"))
+        largest, most_cells = sizes.selectExpr("max(total)", f"max(total / {_CELL_ROWS})").first()
+        depth = math.ceil(math.log(max(most_cells or 0, 2), fanout))
+        total = F.sum("count").over(Window.partitionBy(*by)) if by else F.lit(largest)
 
         levels = []
         for level in range(depth):
-            n_children = f"least(ceil(pow(count / {cell_rows}, 1 / {depth - level})), {fanout})"
-            centers = materialize(_split_cells(members, by, n_children, fanout))
+            n_children = f"least(ceil(pow(count / {_CELL_ROWS}, 1 / {depth - level})), {fanout})"
+            cells = members.groupBy(*by, "cell").count().withColumn("total", total)
+            cells = cells.selectExpr(*by, "cell", "count", f"{n_children} AS n_children")
+            centers = materialize(_split_cells(members, by, cells, fanout))
             members = materialize(_descend(members, centers, by, probes=1).drop("score", "rank"))
             levels.append(centers.withColumn("level", F.lit(level)))
         return cls(by, depth, reduce(DataFrame.unionByName, levels), members)
@@ -83,28 +87,54 @@ class CellIndex:
     def matches(self, search: Search, queries: DataFrame, recall: float) -> DataFrame:
         """Like ``search.matches`` with true scores, but finding about the share ``recall``."""
         queries = queries.where(has_direction("vector"))
-        routed = self._route(queries, self.probes_for(search, queries, recall)).drop("probe")
+        index = replace(self, members=materialize(without_surplus_copies(search, self.members)))
+        routed = self._route(queries, index.probes_for(search, queries, recall)).drop("probe")
         in_cells = replace(search, by=[*self.by, "cell"])
-        found = in_cells.matches(materialize(routed), self.members).drop("cell", "rank")
+        found = in_cells.matches(materialize(routed), index.members).drop("cell", "rank")
         return search.rank(found, queries, self.members.drop("cell"))
 
     def probes_for(self, search: Search, queries: DataFrame, recall: float) -> int:
-        """How many cells a query must visit, measured on a few queries that are answered exactly.
+        """How many cells a query must visit, measured on some queries that are answered exactly.
 
         This makes the recall hold for any data. Poorly clustered data gets slower, not worse.
         """
-        ids = other_columns(queries, "vector")
-        trial = materialize(queries.orderBy(random_share(*ids)).limit(_TRIAL_QUERIES))
-        exact = search.matches(trial, self.members).groupBy(*ids, "cell").count()
-        probes = _FIRST_TRIAL_PROBES
+        cells = self.centers.where(f"level = {self.depth - 1}").groupBy(*self.by).count()
+        # Groups that are searched whole anyway would only flatter the trial.
+        crowded = broadcast_if_few(cells.where(f"count > {_MIN_PROBES}"))
+        if crowded.isEmpty():
+            return _MIN_PROBES
+        queries = lookup(queries, crowded, self.by, "left_semi") if self.by else queries
+        trial, exact, margin = self._trial(search, queries, recall)
+
+        key, probes = [*other_columns(queries, "vector"), "cell"], _FIRST_TRIAL_PROBES
         while True:
-            found_at = exact.join(self._route(trial, probes), [*ids, "cell"], "left")
-            needed = F.percentile(F.nvl("probe", F.lit(probes + 1)), recall, F.col("count"))
-            needed = math.ceil(found_at.agg(needed).first()[0] or 0)
-            if needed <= probes:
-                return max(needed, _MIN_PROBES)
+            found_at = exact.join(self._route(trial, probes), key, "left")
+            gains = dict(found_at.groupBy("probe").sum("count").collect())
+            found = np.cumsum([gains.get(probe, 0) for probe in range(probes + 1)])
+            if (needed := found.searchsorted((recall + margin) * sum(gains.values()))) <= probes:
+                return max(int(needed), _MIN_PROBES)
             probes *= 4
 
+    def _trial(
+        self, search: Search, queries: DataFrame, recall: float
+    ) -> tuple[DataFrame, DataFrame, float]:
+        """Some queries, their exact matches counted by cell, and how far their recall may be off.
+
+        The trial grows until that margin, Wilson's for the queries that have any match, is at most
+        half of what may be missed. A trial of all queries has none.
+        """
+        ids, n_queries = other_columns(queries, "vector"), queries.count()
+        enough = 4 * _CONFIDENCE**2 * recall / (1 - recall) if recall < 1 else n_queries
+        size = 1.25 * enough + 1
+        while True:
+            trial = materialize(queries.where(random_share(*ids) * n_queries <= size))
+            exact = materialize(search.matches(trial, self.members).groupBy(*ids, "cell").count())
+            if size >= n_queries:
+                return trial, exact, 0.0
+            if (n_matched := exact.select(*ids).distinct().count()) > enough:
+                return trial, exact, _CONFIDENCE * math.sqrt(recall * (1 - recall) / n_matched)
+            size *= 4
+
     def _route(self, queries: DataFrame, probes: int) -> DataFrame:
         """Each query once for each of its nearest cells, which ``probe`` numbers from 1."""
         ids = other_columns(queries, "vector")
@@ -123,11 +153,14 @@ def without_surplus_copies(search: Search, candidates: DataFrame) -> DataFrame:
     Ties go to the lower ids, so only the first few of any number of copies can be a match. Without
     this, all the copies would fill one cell and each would be compared with all the others.
     """
-    ids = other_columns(candidates, *search.by, "vector")
+    if search.limit is None:
+        return candidates
+    ids = other_columns(candidates, *search.by, "vector", "cell")
 
     def first_copies(rows: DataFrame, within: list[str], limit: int) -> DataFrame:
-        return ranked(rows, ["fingerprint", *search.by, *within], ids, limit).drop("rank")
+        return ranked(rows, ["fingerprint", "vector", *search.by, *within], ids, limit).drop("rank")
 
+    # The hash only speeds up the sort. Copies are told by their whole vectors.
     rows = candidates.withColumn("fingerprint", F.xxhash64("vector"))
     # A query may rule out every copy with some value, so none may take up all the places.
     for name in search.differ.values():
@@ -136,7 +169,7 @@ def without_surplus_copies(search: Search, candidates: DataFrame) -> DataFrame:
     return first_copies(rows, [], (len(search.differ) + 1) * (search.limit + 1)).drop("fingerprint")
 
 
-def _split_cells(members: DataFrame, by: Sequence[str], n_children: str, fanout: int) -> DataFrame:
+def _split_cells(members: DataFrame, by: Sequence[str], cells: DataFrame, fanout: int) -> DataFrame:
     """The centers of each cell's children, fitted to a sample whose size the fanout bounds."""
     key = [*by, "cell"]
 
@@ -147,10 +180,9 @@ def _split_cells(members: DataFrame, by: Sequence[str], n_children: str, fanout:
         found = {"child": children, "vector": to_vectors(centers)}
         yield {**group_key(sample, key, len(centers)), **found}
 
-    sizes = members.groupBy(*key).count().selectExpr("*", f"{n_children} AS n_children")
     drawn = members.select(*key, "vector", random_share(*members.columns).alias("draw"))
     is_drawn = f"draw * count <= n_children * {_TRAINING_ROWS_PER_CELL}"
-    sample = lookup(drawn, broadcast_if_few(sizes), key).where(is_drawn)
+    sample = lookup(drawn, broadcast_if_few(cells), key).where(is_drawn)
     return map_groups(sample, key, fit, schema_of(members, key, "child bigint", VECTOR))
 
 

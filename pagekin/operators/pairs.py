@@ -4,7 +4,7 @@ Each tile of pairs is scored and reduced inside its task, so only the answer bec
 input, ``workspace, doc_id, vector``, is read more than once.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from pagekin.kernels.forest import best_first, forest_of_edges, forest_of_matrix
 from pagekin.kernels.ranking import NO_SCORE, Goal, Patch, score_keys
 from pagekin.kernels.screening import Screen, is_worth_screening
 from pagekin.operators.arrow import map_groups, schema_of
+from pagekin.operators.hyperplanes import hyperplane_buckets
 from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.tiles import pair_tiles
 
@@ -66,31 +67,55 @@ def _runs(size: int) -> list[np.ndarray]:
 
 
 def _edges(
-    vectors: DataFrame, min_score: float, select: Callable[[Iterator[Patch]], Iterable[_Pairs]]
+    vectors: DataFrame,
+    min_score: float,
+    select: Callable[[pa.Table, Iterator[Patch]], Iterable[_Pairs]],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The pairs that ``select`` picks from each tile, with the lower id first."""
 
     def to_rows(tile: pa.Table) -> Iterator[Columns]:
         tile = tile.sort_by("doc_id")
         ids = column(tile, "doc_id")
-        for lower, higher, scores in select(_patches(tile, min_score)):
+        for lower, higher, scores in select(tile, _patches(tile, min_score)):
             pairs = {"doc_id": ids.take(lower), "neighbor_id": ids.take(higher), "score": scores}
             yield {**group_key(tile, ["workspace"], len(scores)), **pairs}
 
     neighbor_id = f"neighbor_id {dict(vectors.dtypes)['doc_id']}"
     schema = schema_of(vectors, ["workspace", "doc_id"], neighbor_id, "score double")
-    return pair_tiles(vectors, ["workspace"], "doc_id").apply(to_rows, schema)
+    return pair_tiles(vectors, ["workspace", *within], "doc_id").apply(to_rows, schema)
 
 
 def pairs_reaching(vectors: DataFrame, min_score: float) -> DataFrame:
     """Every pair that scores at least ``min_score``: ``workspace, doc_id, neighbor_id, score``."""
+    return _edges(vectors, min_score, lambda _, patches: _close(patches, min_score))
 
-    def select(patches: Iterator[Patch]) -> Iterator[_Pairs]:
-        for patch in patches:
-            is_close = score_keys(patch.values["score"]) >= score_keys(min_score)
-            yield _Pairs.at(patch, *np.nonzero(is_close))
 
-    return _edges(vectors, min_score, select)
+def likely_pairs_reaching(
+    vectors: DataFrame, min_score: float, recall: float, seed: int = 0
+) -> DataFrame:
+    """Like ``pairs_reaching``, but each pair is found with at least the chance ``recall``.
+
+    Only pairs that share a bucket are scored, and a pair is reported by the first band in which it
+    does. Equal vectors share all their buckets.
+    """
+
+    def select(tile: pa.Table, patches: Iterator[Patch]) -> Iterator[_Pairs]:
+        earlier_bands = to_matrix(tile, "buckets").T[: tile["band"][0].as_py()]
+        for pairs in _close(patches, min_score):
+            for buckets in earlier_bands:
+                is_new = buckets[pairs.lower] != buckets[pairs.higher]
+                pairs = _Pairs(*(values[is_new] for values in pairs))
+            yield pairs
+
+    bucketed = hyperplane_buckets(vectors, min_score, recall, seed)
+    return _edges(bucketed, min_score, select, within=["band", "bucket"])
+
+
+def _close(patches: Iterator[Patch], min_score: float) -> Iterator[_Pairs]:
+    for patch in patches:
+        is_close = score_keys(patch.values["score"]) >= score_keys(min_score)
+        yield _Pairs.at(patch, *np.nonzero(is_close))
 
 
 def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
@@ -105,7 +130,7 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
         strengths = np.maximum(score_keys(patch.values["score"]) - (score_keys(min_score) - 1), 0)
         return _Pairs.at(patch, *forest_of_matrix(strengths, patch.rows, patch.columns))
 
-    def select(patches: Iterator[Patch]) -> Iterator[_Pairs]:
+    def select(_: pa.Table, patches: Iterator[Patch]) -> Iterator[_Pairs]:
         if forests := list(map(forest_of_patch, patches)):
             lower, higher, scores = map(np.concatenate, zip(*forests, strict=True))
             order = best_first(score_keys(scores), lower, higher)

@@ -1,16 +1,14 @@
 """Jobs for collections too large to score pair by pair. The scores that they return are true.
 
-``recall`` is the share of the exact answer to aim for. Each job measures on a few exactly answered
-queries how widely it has to search to reach it.
+``recall`` is the share of the exact answer to reach. For close pairs it follows from a bound. The
+other jobs answer enough queries exactly to be confident of how widely they have to search.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagekin.operators.cell_index import CellIndex, without_surplus_copies
-from pagekin.operators.matching import Search, as_neighbors, neighbor_search, neighbors
-from pagekin.operators.pairs import estimate_score_profile, pairs_reaching
-from pagekin.operators.skew import split_by_size
+from pagekin.operators.cell_index import CellIndex
+from pagekin.operators.matching import Search, as_neighbors, neighbor_search
+from pagekin.operators.pairs import estimate_score_profile, likely_pairs_reaching
 from pagekin.plans.inputs import (
     CLOSE_SCORE,
     TOP_NEIGHBORS,
@@ -22,26 +20,13 @@ from pagekin.plans.inputs import (
 from pagekin.scratch import materialize, output_folder
 from pagekin.sources.wiki import Wiki
 
-# Workspaces with up to this many documents would fill too few cells, and are searched exactly.
-EXACT_UP_TO = 2_000
-
 
 def approx_top_neighbors(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    limit: int = TOP_NEIGHBORS,
-    recall: float = 0.96,
-    exact_up_to: int = EXACT_UP_TO,
+    spark: SparkSession, data_dir: str, *, limit: int = TOP_NEIGHBORS, recall: float = 0.96
 ) -> DataFrame:
     """Find nearly all of each document's best neighbors in its workspace."""
-    vectors = exported_vectors(Wiki(spark, data_dir))
-    small, large = split_by_size(vectors, ["workspace"], exact_up_to)
-    if large is None:
-        return neighbors(small, limit)
-    search = neighbor_search(limit)
-    index = CellIndex.build(without_surplus_copies(search, as_neighbors(large)), search.by)
-    return neighbors(small, limit).unionByName(index.matches(search, large, recall))
+    vectors, search = exported_vectors(Wiki(spark, data_dir)), neighbor_search(limit)
+    return CellIndex.build(as_neighbors(vectors), search.by).matches(search, vectors, recall)
 
 
 def approx_close_pairs(
@@ -49,19 +34,11 @@ def approx_close_pairs(
     data_dir: str,
     *,
     min_score: float = CLOSE_SCORE,
-    recall: float = 0.98,
-    exact_up_to: int = EXACT_UP_TO,
+    recall: float = 0.999,
+    seed: int = 0,
 ) -> DataFrame:
     """Find nearly all pairs of a workspace that reach a score, and all whose vectors are equal."""
-    vectors = exported_vectors(Wiki(spark, data_dir))
-    small, large = split_by_size(vectors, ["workspace"], exact_up_to)
-    if large is None:
-        return pairs_reaching(small, min_score)
-    search = neighbor_search(min_score=min_score)
-    found = CellIndex.build(as_neighbors(large), search.by).matches(search, large, recall)
-    lower, higher = F.least("doc_id", "neighbor_id"), F.greatest("doc_id", "neighbor_id")
-    pairs = found.groupBy("workspace", lower.alias("doc_id"), higher.alias("neighbor_id"))
-    return pairs_reaching(small, min_score).unionByName(pairs.agg(F.expr("max(score) AS score")))
+    return likely_pairs_reaching(exported_vectors(Wiki(spark, data_dir)), min_score, recall, seed)
 
 
 def approx_cross_workspace_neighbors(
@@ -71,8 +48,7 @@ def approx_cross_workspace_neighbors(
     vectors = exported_vectors(Wiki(spark, data_dir))
     names = {"workspace": "neighbor_workspace", "doc_id": "neighbor_id"}
     search = Search(limit=limit, differ=names)
-    index = CellIndex.build(without_surplus_copies(search, vectors.withColumnsRenamed(names)))
-    return index.matches(search, vectors, recall)
+    return CellIndex.build(vectors.withColumnsRenamed(names)).matches(search, vectors, recall)
 
 
 def approx_phrase_search(
@@ -86,13 +62,11 @@ def approx_phrase_search(
     """Index the whole wiki under ``search_index``, and answer the free-text requests from it."""
     wiki = Wiki(spark, data_dir)
     model = supplied_model(wiki)
-    search = Search(limit=limit)
     path = f"{output_folder(spark, output_dir)}/search_index"
-    vectors = model.embed(exported_documents(wiki))
-    CellIndex.build(without_surplus_copies(search, vectors)).save(path)
+    CellIndex.build(model.embed(exported_documents(wiki))).save(path)
 
     phrases = materialize(model.embed(search_phrases(wiki).drop("workspace")))
-    return CellIndex.load(spark, path).matches(search, phrases, recall)
+    return CellIndex.load(spark, path).matches(Search(limit=limit), phrases, recall)
 
 
 def approx_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:

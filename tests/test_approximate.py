@@ -5,17 +5,20 @@ import pytest
 
 from pagekin.operators.cell_index import CellIndex, without_surplus_copies
 from pagekin.operators.compact_vectors import compact_cosines, compact_vectors
+from pagekin.operators.hyperplanes import hyperplane_buckets
 from pagekin.operators.matching import Search, as_neighbors
 from pagekin.operators.pairs import estimate_score_profile
 from pagekin.plans import approximate
+from pagekin.plans.inputs import exported_vectors
 from pagekin.plans.inputs_sql import EXPORTED_VECTORS, PHRASES, best_of, cosine_of, vectors_of
 from pagekin.plans.neighbors_sql import CLOSE_PAIRS_SQL, SIMILARITY_EDGES_SQL
 from pagekin.plans.vectors import compact_vector_scores
 from pagekin.plans.vectors_sql import PAIR_SCORES_SQL
 from pagekin.plans.vocabulary import approx_vocabulary_size
 from pagekin.sources.tables import SnapshotTable
+from pagekin.sources.wiki import Wiki
 from tests.brute_force import exported_directions, tokens_by_document, unit
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import add_rows, assert_same_rows, rows_of, run_sql
 
 ACROSS_WORKSPACES = f"""
 WITH {EXPORTED_VECTORS},
@@ -55,7 +58,7 @@ def recall_of(found, truth, n_query_columns: int, limit: int) -> float:
 
 
 def test_top_neighbors(spark, data_dir):
-    found = approximate.approx_top_neighbors(spark, data_dir, exact_up_to=30)
+    found = approximate.approx_top_neighbors(spark, data_dir)
     assert recall_of(found, run_sql(data_dir, SIMILARITY_EDGES_SQL), 2, 10) >= 0.9
 
 
@@ -72,13 +75,71 @@ def test_phrase_search(spark, data_dir):
 def test_close_pairs(spark, data_dir):
     exact = run_sql(data_dir, CLOSE_PAIRS_SQL).to_pylist()
     truth = {tuple(row.values())[:3]: row["score"] for row in exact}
-    rows = approximate.approx_close_pairs(spark, data_dir, exact_up_to=30).collect()
+    rows = approximate.approx_close_pairs(spark, data_dir).collect()
     found = {row[:3]: row.score for row in rows}
     assert len(rows) == len(found) >= 0.95 * len(truth)
     assert found == pytest.approx({pair: truth[pair] for pair in found})
     assert all(pair in found for pair, score in truth.items() if score > 1 - 1e-12)
 
 
+def wiki_of_points(folder, points: np.ndarray) -> str:
+    """One workspace in which each page is one word, whose vector is a row of ``points``."""
+    ids = [f"{number:05}" for number in range(len(points))]
+    words = [name.translate(str.maketrans("0123456789", "abcdefghij")) for name in ids]
+    return add_rows(
+        folder,
+        wiki_listing=[(number, "w", name, name) for number, name in enumerate(ids)],
+        wiki_entities=[(name, word, []) for name, word in zip(ids, words, strict=True)],
+        wiki_files=[],
+        reader_requests=[],
+        word_vectors=list(zip(words, points.tolist(), strict=True)),
+    )
+
+
+def test_rare_close_pairs_are_found_without_scoring_most_pairs(spark, tmp_path):
+    random = np.random.default_rng(1)
+    points = unit(random.normal(size=(20_000, 100)))
+    originals, others = points[:30], points[30:60]
+    sideways = unit(others - originals * (originals * others).sum(axis=1, keepdims=True))
+    points[30:60] = 0.901 * originals + np.sqrt(1 - 0.901**2) * sideways
+    data_dir = wiki_of_points(tmp_path, points)
+
+    planted = {(f"{number:05}", f"{number + 30:05}") for number in range(30)}
+    for seed in range(3):
+        pairs = approximate.approx_close_pairs(spark, data_dir, seed=seed)
+        found = rows_of(pairs, "doc_id", "neighbor_id")
+        assert set(found) <= planted and len(set(found)) == len(found) >= 0.95 * len(planted)
+    bucketed = hyperplane_buckets(exported_vectors(Wiki(spark, data_dir)), 0.9, 0.999)
+    sizes = bucketed.groupBy("band", "bucket").count()
+    assert sizes.selectExpr("sum(count * count)").first()[0] < 0.2 * len(points) ** 2
+
+
+def test_top_neighbors_in_a_workspace_of_many_cells(spark, tmp_path):
+    random = np.random.default_rng(2)
+    points = unit(random.normal(size=(300, 30)).repeat(10, axis=0) + random.normal(size=(3000, 30)))
+    scores = points @ points.T - 2 * np.eye(len(points))
+    tenth = np.sort(scores)[:, -10]
+    found = approximate.approx_top_neighbors(spark, wiki_of_points(tmp_path, points)).collect()
+    assert sum(row.score >= tenth[int(row.doc_id)] - 1e-9 for row in found) >= 0.96 * 30_000
+
+
+def test_the_trial_grows_where_few_queries_have_a_match(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(5000, 40))
+    points[:20] = points[20:40] + 0.7 * points[:20]
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "doc_id int, vector array<double>")
+    search = Search(limit=3, min_score=0.72, differ={"doc_id": "neighbor_id"})
+    found = CellIndex.build(as_neighbors(vectors)).matches(search, vectors, recall=0.96)
+    assert found.count() >= 0.95 * search.matches(vectors, as_neighbors(vectors)).count() > 30
+
+
+def test_the_stored_index_holds_every_copy(spark, tmp_path):
+    points = np.random.default_rng(4).normal(size=(100, 8))
+    points[:50] = points[0]
+    approximate.approx_phrase_search(spark, wiki_of_points(tmp_path / "wiki", points), tmp_path)
+    assert CellIndex.load(spark, f"{tmp_path}/search_index").members.count() == 100
+
+
 @pytest.mark.parametrize("spread, most_probes", [(0.3, 6), (30.0, 64)], ids=["clustered", "noise"])
 def test_a_deep_index_searches_as_widely_as_the_data_needs(spark, spread, most_probes):
     random = np.random.default_rng(5)
