@@ -80,6 +80,15 @@ def rank_in_runs(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
 
 
+def sum_runs(matrix: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sums of the runs of rows that ``order`` lists. Runs of one row are only copied."""
+    sums, lengths = matrix[order[starts]], np.diff(starts, append=len(order))
+    if (is_long := lengths > 1).any():
+        rows, lengths = order[np.repeat(is_long, lengths)], lengths[is_long]
+        sums[is_long] = np.add.reduceat(matrix[rows], np.cumsum(lengths) - lengths)
+    return sums
+
+
 class Postings:
     """The places at which each of some numbered values occurs in an array."""
 

@@ -12,6 +12,8 @@ from pagekin.operators.arrow import other_columns
 from pagekin.operators.skew import latest, lookup, lookup_in_place
 
 DOCUMENT_KEY = ["workspace", "doc_id"]
+# The columns that name one version of a document.
+VERSION = "workspace string, doc_id string, seq bigint"
 
 # Only attachments whose name ends like this add their summary. Case counts and no dot is needed.
 PDF_SUFFIX = "pdf"
@@ -118,6 +120,11 @@ def edited_documents(changes: DataFrame) -> DataFrame:
     return page_versions(newest.where(is_live()))
 
 
+def with_token_count(documents: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, repeats included."""
+    return documents.withColumn("n_tokens", F.size(tokens("text")).cast("bigint"))
+
+
 def word_occurrences(documents: DataFrame) -> DataFrame:
     """One row per token: the document's other columns, ``pos`` from 0 and ``word``."""
     return documents.select(

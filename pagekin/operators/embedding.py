@@ -1,7 +1,6 @@
 """Bringing texts and word vectors together."""
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pagekin.kernels.arrays import Columns, column, take, to_matrix, to_vectors
 from pagekin.kernels.lexicon import Lexicon, Terms, split_words
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_partitions, map_parts, other_columns, schema_of
-from pagekin.operators.skew import core_count, lookup
+from pagekin.operators.skew import broadcast_if_few, core_count, lookup, never_broadcast
 from pagekin.scratch import materialize
 
 DEFAULT_WIDTH = 100
@@ -30,10 +29,13 @@ class WordModel:
     A model within ``Limit.MODEL_BROADCAST_BYTES`` is broadcast, and texts are not shuffled at all.
     A larger one stays distributed: texts are put in blocks, and each block is joined to the
     vectors of just its own words. Either way no vector is shuffled once per token.
+
+    With ``by``, the table holds a model for each value of those columns, and a text meets only its
+    own. Such a table grows with the texts, so it is always joined.
     """
 
-    def __init__(self, vectors: DataFrame):
-        self.vectors = vectors.select("word", "vector")
+    def __init__(self, vectors: DataFrame, by: Sequence[str] = ()):
+        self.vectors, self._by = vectors.select(*by, "word", "vector"), list(by)
         element_bytes = 4 if dict(vectors.dtypes)["vector"] == "array<float>" else 8
         narrowest, widest, size = self.vectors.selectExpr(
             "min(size(vector))",
@@ -43,7 +45,7 @@ class WordModel:
         if narrowest != widest:
             raise ValueError(f"{LENGTH_MISMATCH}: the model has {narrowest} to {widest} elements")
         self.width = widest or DEFAULT_WIDTH
-        self._is_small = size <= Limit.MODEL_BROADCAST_BYTES.of(vectors)
+        self._is_small = not by and size <= Limit.MODEL_BROADCAST_BYTES.of(vectors)
         self._broadcast = None
 
     def embed(self, texts: DataFrame, count_known: bool = False) -> DataFrame:
@@ -91,26 +93,33 @@ class WordModel:
 
         return map_partitions(texts, with_whole_model, schema)
 
-    def release(self) -> None:
-        """Free the broadcast. Frames made with this model must be materialized by then."""
+    def embed_once(self, texts: DataFrame) -> DataFrame:
+        """Embed and materialize the texts, and free the broadcast as the model's last use."""
+        vectors = materialize(self.embed(texts))
         if self._broadcast is not None:
             self._broadcast.destroy()
             self._broadcast = None
+        return vectors
 
     def _apply_by_join(self, texts: DataFrame, kernel: TextKernel, schema: str) -> DataFrame:
-        width = self.width
+        width, by = self.width, self._by
 
         def with_model_slice(block: pa.Table, model_slice: pa.Table) -> Columns:
             return kernel(block, _to_lexicon(model_slice, width))
 
         # Row numbers are fixed by the checkpoint, and they spread copies of a text like any others.
         numbered = materialize(texts.withColumn("block", F.monotonically_increasing_id()))
-        size = numbered.selectExpr(f"sum(coalesce(octet_length(text), 0) + {8 * width})").first()[0]
-        n_blocks = max(math.ceil((size or 0) / Limit.TEXT_BLOCK_BYTES.of(texts)), core_count(texts))
-        blocks = numbered.withColumn("block", F.expr(f"pmod(xxhash64(block), {n_blocks})"))
-        needed = blocks.select("block", F.explode(tokens("text")).alias("word")).distinct()
-        model_slices = lookup(needed, self.vectors, ["word"])
-        return map_parts(blocks, model_slices, [], "block", with_model_slice, schema)
+        size = f"coalesce(sum(coalesce(octet_length(text), 0) + {8 * width}), 0)"
+        n_blocks = f"ceil({size} / {Limit.TEXT_BLOCK_BYTES.of(texts)}) AS n_blocks"
+        counts = numbered.groupBy(*by).agg(F.expr(n_blocks))
+        if by:
+            counted = lookup(numbered, broadcast_if_few(counts), by)
+        else:
+            counted = numbered.withColumn("n_blocks", F.lit(max(*counts.first(), core_count(texts))))
+        blocks = counted.withColumn("block", F.expr("pmod(xxhash64(block), n_blocks)"))
+        needed = blocks.select(*by, "block", F.explode(tokens("text")).alias("word")).distinct()
+        model_slices = lookup(needed, never_broadcast(self.vectors), [*by, "word"])
+        return map_parts(blocks, model_slices, by, "block", with_model_slice, schema)
 
 
 def _to_lexicon(model: pa.Table, width: int) -> Lexicon:

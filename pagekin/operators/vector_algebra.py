@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagekin.functions.vectors import VECTOR
-from pagekin.kernels.arrays import Columns, column, norms, take, to_matrix, to_vectors
+from pagekin.kernels.arrays import Columns, column, norms, sum_runs, take, to_matrix, to_vectors
 from pagekin.operators.arrow import map_batches, map_partitions, other_columns, schema_of
 
 
@@ -55,16 +55,9 @@ def average_vectors(rows: DataFrame, key: Sequence[str], combined: bool = False)
     """
 
     def average(batches: Iterator[pa.Table]) -> Iterator[Columns]:
-        # The last key of a sorted batch may go on in the next one, so it is held back until then.
-        held = []
-        for batch in batches:
-            sums = _sum_equal_keys(pa.concat_tables([*held, _scaled(batch, np.multiply)]), key)
-            held = [sums.slice(sums.num_rows - 1)]
-            yield take(_scaled(sums.slice(0, sums.num_rows - 1), np.divide), sums.column_names)
-        for sums in held:
+        for sums in sums_by_key((_scaled(batch, np.multiply) for batch in batches), key):
             yield take(_scaled(sums, np.divide), sums.column_names)
 
-    key = list(key)
     rows = rows.selectExpr(*key, "bigint(n) AS n", "vector")
     schema = schema_of(rows, rows.columns)
     if not combined:
@@ -72,6 +65,20 @@ def average_vectors(rows: DataFrame, key: Sequence[str], combined: bool = False)
     return map_partitions(rows.repartition(*key).sortWithinPartitions(*key), average, schema)
 
 
+def sums_by_key(batches: Iterator[pa.Table], key: Sequence[str]) -> Iterator[pa.Table]:
+    """The sums of ``n`` and of ``vector``, in one row per key if the batches are sorted by it."""
+    # The last key of a sorted batch may go on in the next one, so it is held back until then.
+    held = []
+    for batch in batches:
+        doubles = to_vectors(to_matrix(batch).astype(np.float64, copy=False))
+        batch = batch.drop_columns("vector").append_column("vector", doubles)
+        sums = _sum_equal_keys(pa.concat_tables([*held, batch]), list(key))
+        held = [sums.slice(sums.num_rows - 1)]
+        if sums.num_rows > 1:
+            yield sums.slice(0, sums.num_rows - 1)
+    yield from held
+
+
 def _scaled(table: pa.Table, operation: np.ufunc) -> pa.Table:
     """Multiply or divide each vector by its count."""
     scaled = operation(to_matrix(table), column(table, "n").to_numpy()[:, None])
@@ -85,7 +92,7 @@ def _sum_equal_keys(table: pa.Table, key: list[str]) -> pa.Table:
     groups = numbered.group_by(key, use_threads=False).aggregate(wanted).sort_by("row_max")
     members = column(groups, "row_list")
     order, starts = members.flatten().to_numpy(), members.offsets.to_numpy()[:-1]
-    sums = to_vectors(np.add.reduceat(to_matrix(table)[order], starts))
+    sums = to_vectors(sum_runs(to_matrix(table), order, starts))
     return pa.table({**take(groups, key), "n": groups["n_sum"], "vector": sums}, table.schema)
 
 

@@ -2,12 +2,16 @@
 
 MLlib's Word2Vec gathers the whole vocabulary on one machine and broadcasts all weights, which caps
 the vocabulary and allows one model per run. Here sentences are hashed into shards of bounded size.
-A shard is joined to the vectors of its own words only and trains them, and the shards' results are
-averaged per word, weighted by its count. A large corpus is trained in several such waves, each on
-its share of the shards and starting from the average before it. Every token is trained on once.
+A shard is joined to the vectors of its own words only, trains them and reports how they moved. A
+large corpus is trained in several such waves, each on its share of the shards and starting from the
+model that the one before left. Every token is trained on once.
+
+A word's moves are combined as if one shard had seen all of its tokens. The first tokens each move a
+word about equally far, and later ones less and less. So the moves of a rare word add up, and those
+of a word that every shard has seen often are averaged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,16 +33,18 @@ from pagekin.kernels.arrays import (
     to_vectors,
 )
 from pagekin.kernels.lexicon import Lexicon, split_words
-from pagekin.operators.arrow import map_batches, map_parts, other_columns, schema_of
+from pagekin.operators.arrow import map_batches, map_partitions, map_parts, other_columns, schema_of
 from pagekin.operators.corpus import split_sentences, word_occurrences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
 from pagekin.operators.skew import broadcast_if_few, lookup
-from pagekin.operators.vector_algebra import average_vectors, in_doubles
+from pagekin.operators.vector_algebra import in_doubles, sums_by_key
 from pagekin.scratch import materialize, stage
 
-# Shards report their vectors in multiples of this step. Sums of such numbers are exact, so the
-# average does not depend on the order in which a shuffle delivers them.
+# Shards report their moves in multiples of this step. Sums of such numbers are exact, so the
+# result does not depend on the order in which a shuffle delivers them.
 _GRID = 2.0**-20
+# A word has made about half of its move when its pairs times the learning rate reach this.
+_HALF_WAY = 15.0
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,8 @@ class SkipGram:
         sentence_length: texts are cut into sentences of this many tokens.
         min_shard_bytes, max_shard_bytes: a shard's text grows between these with the square root
             of the corpus, trading parallel work against how much each shard can learn.
-        max_waves: the most times that shards are averaged.
+        shards_per_wave: with up to this many shards, there is one wave. Beyond it, the number of
+            waves and their width both grow with the square root of the number of shards.
     """
 
     width: int = DEFAULT_WIDTH
@@ -64,23 +71,26 @@ class SkipGram:
     sentence_length: int = 1000
     min_shard_bytes: int = 1 << 20
     max_shard_bytes: int = 16 << 20
-    max_waves: int = 32
+    shards_per_wave: int = 8
 
     def __post_init__(self):
-        for name in ("width", "window", "rate", "sentence_length", "min_shard_bytes", "max_waves"):
+        sizes = ("width", "window", "sentence_length", "min_shard_bytes", "shards_per_wave")
+        for name in ("rate", *sizes):
             if getattr(self, name) <= 0:
                 raise ValueError(f"The {name} must be positive, not {getattr(self, name)}")
 
+    def progress(self, n_tokens: np.ndarray) -> np.ndarray:
+        """The share of its full move that a word makes on this many tokens."""
+        pull = n_tokens * (self.window + 1) * self.rate
+        return pull / (pull + _HALF_WAY)
+
 
-def trained_embedder(settings: SkipGram) -> Embedder:
-    """Embeds documents with word vectors trained on those same documents."""
+def trained_embedder(settings: SkipGram, by: Sequence[str] = ()) -> Embedder:
+    """Embeds documents with word vectors trained on them, apart for each value of ``by``."""
 
     def embed(documents: DataFrame) -> DataFrame:
         documents = materialize(documents)
-        model = WordModel(train_word_vectors(documents, settings))
-        vectors = materialize(model.embed(documents))
-        model.release()
-        return vectors
+        return WordModel(train_word_vectors(documents, settings, by), by).embed_once(documents)
 
     return embed
 
@@ -137,7 +147,10 @@ def train_word_vectors(
             return materialize(trained.selectExpr(*key, "n AS n_tokens", "vector"))
         earlier = model.withColumnsRenamed({"vector": "earlier_vector", "n": "earlier_n"})
         model = trained.join(earlier, key, "full").selectExpr(
-            *key, "nvl(vector, earlier_vector) AS vector", "nvl(n, 0) + nvl(earlier_n, 0) AS n"
+            *key,
+            "coalesce(zip_with(vector, earlier_vector, (x, y) -> x + y), vector, earlier_vector)"
+            " AS vector",
+            "nvl(n, 0) + nvl(earlier_n, 0) AS n",
         )
         model = model if is_last else stage(model)
     vector = f"slice(vector, 1, {settings.width}) AS vector"
@@ -173,13 +186,14 @@ def _shard_sentences(
     documents: DataFrame, settings: SkipGram, by: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """Sentences with their ``shard``, ``wave`` and model's ``n_waves``, and the most waves."""
+    documents = documents.drop("n_tokens")
     least, most = settings.min_shard_bytes, settings.max_shard_bytes
     shard_bytes = f"least(greatest(sqrt(size / 8 * {least}), {least}), {most})"
     plan = documents.groupBy(*by).agg(F.expr("nvl(sum(octet_length(text)), 0) AS size"))
     plan = plan.selectExpr(
         *by,
         f"ceil(size / {shard_bytes}) AS n_shards",
-        f"least(ceil(sqrt(n_shards) / 5), {settings.max_waves}) AS n_waves",
+        f"ceil(sqrt(n_shards / {settings.shards_per_wave})) AS n_waves",
     )
     n_shards, n_waves = plan.selectExpr("nvl(max(n_shards), 0)", "nvl(max(n_waves), 0)").first()
     if by:
@@ -220,19 +234,34 @@ def _initial_model(
 def _train_wave(
     sentences: DataFrame, model: DataFrame, settings: SkipGram, by: Sequence[str], is_last: bool
 ) -> DataFrame:
+    """For each word of the wave its tokens ``n`` and its move; for a new word, its whole vector."""
     key = [*by, "word"]
     needed = sentences.selectExpr(*by, "shard", "explode(split(sentence, ' ')) AS word").distinct()
     model_slices = lookup(needed, model.drop("n"), key)
     train = partial(_train_shard, settings=settings, by=list(by), with_contexts=not is_last)
     schema = schema_of(model, model.columns)
     per_shard = map_parts(sentences, model_slices, by, "shard", train, schema)
-    return average_vectors(per_shard, key, combined=True)
+    by_word = per_shard.repartition(*key).sortWithinPartitions(*key)
+    return map_partitions(by_word, partial(_combine_moves, settings=settings, key=key), schema)
+
+
+def _combine_moves(
+    batches: Iterator[pa.Table], settings: SkipGram, key: list[str]
+) -> Iterator[Columns]:
+    for sums in sums_by_key(batches, key):
+        moves, progress, is_new = np.hsplit(to_matrix(sums), [-2, -1])
+        shares = settings.progress(sums["n"].to_numpy())[:, None] / np.maximum(progress, _GRID)
+        vectors, new = (moves * shares).astype(np.float32), np.flatnonzero(is_new)
+        words = column(sums, "word").take(new)
+        drawn = skip_gram.starting_weights(words, settings.width, settings.seed)
+        vectors[new] += np.hstack(drawn[: vectors.shape[1] // settings.width])
+        yield {**take(sums, [*key, "n"]), "vector": to_vectors(vectors)}
 
 
 def _train_shard(
     shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], with_contexts: bool
 ) -> Columns:
-    """Train on one shard, and return its words with their vectors and counts."""
+    """Train on one shard. A word's ``vector`` holds its move, its progress and whether it is new."""
     shard = shard.sort_by([("draw", "ascending"), ("sentence", "ascending")])
     sentences, tokens = split_words(column(shard, "sentence"))
     rare = column(model.filter(pc.is_null(model["vector"])), "word")
@@ -241,9 +270,12 @@ def _train_shard(
     words, tokens = encoded.dictionary, encoded.indices.to_numpy()
 
     vectors, contexts = skip_gram.starting_weights(words, settings.width, settings.seed)
+    is_new = np.ones(len(words), dtype=np.float32)
     if (learned := model.drop_null()).num_rows:
         rows = positions_in(column(learned, "word"), words)
-        vectors[rows], contexts[rows] = np.hsplit(to_matrix(learned), 2)
+        (vectors[rows], contexts[rows]), is_new[rows] = np.hsplit(to_matrix(learned), 2), 0
+    reported = [vectors, contexts] if with_contexts else [vectors]
+    before = np.hstack(reported)
 
     if len(tokens):
         number, wave, n_waves = (shard[name][0].as_py() for name in ("shard", "wave", "n_waves"))
@@ -251,7 +283,8 @@ def _train_shard(
         random = np.random.default_rng([settings.seed, wave, number])
         skip_gram.train(vectors, contexts, tokens, sentences, settings.window, rates, random)
 
-    trained = np.hstack([vectors, contexts]) if with_contexts else vectors
     counts = np.bincount(tokens, minlength=len(words))
-    on_grid = to_vectors(np.rint(trained / _GRID) * _GRID)
+    report = np.column_stack([*reported, settings.progress(counts).astype(np.float32), is_new])
+    report[:, :-2] -= before
+    on_grid = to_vectors(np.rint(report / _GRID) * _GRID)
     return {**group_key(shard, by, len(words)), "word": words, "vector": on_grid, "n": counts}

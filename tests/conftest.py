@@ -15,6 +15,7 @@ def spark():
         # A failed task gets a second attempt, as it would on a cluster.
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
@@ -28,6 +29,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Ten times as much, for judging what a model has learned."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     """A small wiki full of copies, ties, nulls and hot keys."""

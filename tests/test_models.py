@@ -14,9 +14,10 @@ from pagekin.operators.word2vec import (
     untrained_embedder,
 )
 from pagekin.plans import models
-from pagekin.plans.inputs import plain_documents
+from pagekin.plans.inputs import exported_documents, plain_documents
 from pagekin.plans.inputs_sql import edited, tokens_of
 from pagekin.plans.neighbors import source_related_documents
+from pagekin.scratch import materialize
 from pagekin.sources.model_store import load_model
 from pagekin.sources.tables import SnapshotTable
 from pagekin.sources.wiki import Wiki
@@ -91,6 +92,19 @@ def test_training_repeats_exactly_however_the_rows_are_partitioned(spark, two_su
     assert not np.array_equal(first["rare"], other_seed["rare"])
 
 
+def test_many_shards_learn_as_much_as_one(spark, large_sample_dir):
+    documents = materialize(exported_documents(Wiki(spark, large_sample_dir)))
+    size = documents.selectExpr("sum(octet_length(text))").first()[0]
+
+    def agreement(n_shards: int) -> float:
+        shard_bytes = size // n_shards + 1
+        training = SkipGram(min_shard_bytes=shard_bytes, max_shard_bytes=shard_bytes)
+        vectors = vectors_by_word(train_word_vectors(documents, training))
+        return agreement_with_ratings(large_sample_dir, vectors)
+
+    assert agreement(24) > agreement(1) - 0.02
+
+
 def test_one_word_sentences_leave_the_random_start(two_subjects):
     trained, untrained = (
         [row.vector for row in embed(two_subjects).orderBy("doc_id").collect()]
@@ -146,6 +160,16 @@ def test_the_corpus_model_covers_every_word_and_is_saved(spark, data_dir, tmp_pa
     assert training == SkipGram()
 
 
+def test_a_workspace_model_draws_adjacent_words_together(spark, large_sample_dir, tmp_path):
+    tokens = tokens_by_document(large_sample_dir)
+    largest = Counter(workspace for workspace, _ in tokens).most_common(1)[0][0]
+    models.workspace_word_models(spark, large_sample_dir, tmp_path, workspace=largest)
+    stored = spark.read.parquet(f"{tmp_path}/workspace_models/workspace={largest}")
+    documents = [words for (workspace, _), words in tokens.items() if workspace == largest]
+    assert dict(stored.dtypes)["vector"] == "array<double>"
+    assert mean_adjacent_cosine(vectors_by_word(stored), documents) >= 0.1
+
+
 def test_workspace_models_cover_each_workspace_vocabulary(spark, awkward_dir, tmp_path):
     tokens = tokens_by_document(awkward_dir)
     trained = models.workspace_word_models(spark, awkward_dir, tmp_path).collect()
@@ -170,6 +194,9 @@ def test_edited_pages_are_matched_with_the_saved_model(spark, data_dir, tmp_path
         rivals = [v for (w, i), v in indexed.items() if w == row.workspace and i != row.id]
         best = max(np.array(rivals) @ unit(sum(known))) if rivals and known else 0
         assert row.score == (pytest.approx(best, abs=1e-8) if best > 0 else None)
+        assert row.match_id != row.id and (row.match_id is None) == (row.score is None)
+        if row.match_id is not None:
+            assert indexed[row.workspace, row.match_id] @ unit(sum(known)) == pytest.approx(best)
 
     models.saved_model_matching(spark, data_dir, tmp_path)
     assert SnapshotTable(spark, tmp_path / "model").next_version() == 1
