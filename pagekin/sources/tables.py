@@ -18,6 +18,8 @@ from pagekin.filesystem import exists, list_names
 from pagekin.operators.skew import latest, lookup
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
+# The subfolder that holds a workspace's rows. Stored tables depend on this staying as it is.
+_BUCKET = "pmod(hash(workspace), 16) AS bucket"
 
 
 class _Write(NamedTuple):
@@ -32,6 +34,7 @@ class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._known_complete = set()
 
     def next_version(self) -> int:
         """One more than the newest complete version, or 0 for a table never written."""
@@ -52,9 +55,14 @@ class _NumberedFolders:
         """The finished writes, newest first."""
         for write in self._all_writes():
             in_range = before is None or write.version < before
-            if in_range and exists(self.spark, f"{write.folder}/_SUCCESS"):
+            if in_range and self._is_complete(write):
                 yield write
 
+    def _is_complete(self, write: _Write) -> bool:
+        if write not in self._known_complete and exists(self.spark, f"{write.folder}/_SUCCESS"):
+            self._known_complete.add(write)
+        return write in self._known_complete
+
     def _writes_in_effect(self, before: int | None = None) -> list[_Write]:
         """The finished writes back to the last snapshot, newest first."""
         writes = []
@@ -64,9 +72,10 @@ class _NumberedFolders:
                 break
         return writes
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _write(self, rows: DataFrame, version: int, kind: str, *partition_by: str) -> str:
         folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(folder)
         return folder
 
 
@@ -91,7 +100,9 @@ class KeyedTable(_NumberedFolders):
     """A table with one row per key that takes inserts, updates and deletes.
 
     A merge writes only the rows that change. Reading lays those over the last snapshot, and a
-    new snapshot is taken once ``snapshot_every`` merges have piled up.
+    new snapshot is taken once ``snapshot_every`` merges have piled up. An ``append_only`` table is
+    never given a key twice, so it is never rewritten. A table with many rows per ``workspace`` is
+    stored in buckets, and a read for some workspaces opens only theirs.
     """
 
     def __init__(
@@ -101,11 +112,15 @@ class KeyedTable(_NumberedFolders):
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 16,
+        append_only: bool = False,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.append_only = append_only
+        self._is_bucketed = "workspace" in self.key and len(self.key) > 1
         self._reader = spark.read.schema(f"{schema}, removed boolean, version bigint")
+        self._reader.option("recursiveFileLookup", True)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Upsert ``rows``, one per key; a row whose ``removed`` column is true deletes its key.
@@ -121,10 +136,9 @@ class KeyedTable(_NumberedFolders):
         if last and last.version == version:
             folder = last.folder
         else:
-            folder = self._write(self._stamped(rows, version), version, "changes")
-            if len(self._writes_in_effect()) > self.snapshot_every:
-                everything = self._stamped(self.read(with_removed=True), version)
-                self._write(everything, version, "snapshot")
+            folder = self._store(rows, version, "changes")
+            if not self.append_only and len(self._writes_in_effect()) > self.snapshot_every:
+                self._store(self.read(with_removed=True), version, "snapshot")
         return self._reader.parquet(folder).drop("version")
 
     def append_new(self, rows: DataFrame, version: int) -> DataFrame:
@@ -151,18 +165,30 @@ class KeyedTable(_NumberedFolders):
             with_removed: also return the last row of each deleted key, marked ``removed``.
         """
         writes = self._writes_in_effect(before)
-        wanted = self._filter_for(matching if writes else None)
-        rows = wanted(self._scan(writes[-1:]))
-        if len(writes) > 1:
-            changed = wanted(self._scan(writes[:-1]))
+        matching = matching if writes else None
+        wanted, buckets = self._filter_for(matching), self._buckets_of(matching)
+        rows = wanted(self._scan(writes if self.append_only else writes[-1:], buckets))
+        if len(writes) > 1 and not self.append_only:
+            changed = wanted(self._scan(writes[:-1], buckets))
             unchanged = rows.join(changed, self.key, "left_anti").select(*rows.columns)
             rows = unchanged.unionByName(latest(changed, self.key, "version"))
         rows = rows.drop("version")
         return rows if with_removed else rows.where("NOT removed").drop("removed")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        rows = self._reader.parquet(*[write.folder for write in writes])
-        return rows if writes else rows.limit(0)
+    def _buckets_of(self, matching: DataFrame | None) -> set[str] | None:
+        """The subfolders that can hold rows for ``matching``, or None if all can."""
+        if not self._is_bucketed or matching is None or "workspace" not in matching.columns:
+            return None
+        return {f"bucket={row.bucket}" for row in matching.selectExpr(_BUCKET).distinct().collect()}
+
+    def _scan(self, writes: list[_Write], buckets: set[str] | None) -> DataFrame:
+        paths = [write.folder for write in writes]
+        if buckets is not None:
+            listed = [(path, name) for path in paths for name in list_names(self.spark, path)]
+            # Files beside the buckets come from a release that had none.
+            paths = [f"{p}/{name}" for p, name in listed if name in buckets or name[:5] == "part-"]
+        rows = self._reader.parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def _filter_for(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """A filter for the stored rows that agree with ``matching``.
@@ -179,7 +205,12 @@ class KeyedTable(_NumberedFolders):
             in_range &= F.col(name).between(lowest, highest)
         return lambda rows: lookup(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+    def _store(self, rows: DataFrame, version: int, kind: str) -> str:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        return rows.withColumn("version", F.lit(version)).to(self._reader.parquet().schema)
+        rows = rows.withColumn("version", F.lit(version)).to(self._reader.parquet().schema)
+        if not self._is_bucketed:
+            return self._write(rows, version, kind)
+        # Unlike a repartition, a rebalance lets adaptive execution split a large bucket.
+        bucketed = rows.selectExpr("*", _BUCKET).hint("rebalance", "bucket")
+        return self._write(bucketed, version, kind, "bucket")
