@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(located)]
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files that hold no bytes."""
+    filesystem, located = _locate(spark, folder)
+    found = filesystem.listStatus(located)
+    return [entry.getPath().getName() for entry in found if entry.getLen() == 0 and entry.isFile()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing, and return its full name, with the file system's scheme."""
     filesystem, located = _locate(spark, folder)

@@ -28,8 +28,6 @@ class Limit(Enum):
     MIN_BLOCK_ROWS = ("spark.pagekin.tile.minRows", 1_024)
     # The largest workspace graph that one task finishes alone. Larger ones iterate with joins.
     GRAPH_TASK_EDGES = ("spark.pagekin.graph.taskEdges", 1_000_000)
-    # The largest index file that is parsed as one value. Larger ones are split among tasks.
-    INDEX_FILE_BYTES = ("spark.pagekin.index.fileBytes", 32 << 20)
 
     def __init__(self, setting: str, default: int):
         self.setting = setting

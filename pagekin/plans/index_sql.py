@@ -30,11 +30,6 @@ SIMILARITY_INDEX_SUPPLIED_SQL = f"""
 WITH {CRAWLED_DOCS}, vectors AS ({vectors_of("docs")}) {lists_of("vectors")}
 """
 
-CRAWLED_INDEX_BUILD_SQL = f"""
-WITH api_responses AS (
-    SELECT * FROM main.api_responses QUALIFY response_id = max(response_id) OVER (PARTITION BY href)
-)
-SELECT * FROM ({SIMILARITY_INDEX_SUPPLIED_SQL})
-"""
+CRAWLED_INDEX_BUILD_SQL = SIMILARITY_INDEX_SUPPLIED_SQL
 
 NEIGHBOR_LIST_EXPORT_SQL = f"WITH {EXPORTED_VECTORS} {lists_of('vectors', 10)}"

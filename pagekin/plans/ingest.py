@@ -7,15 +7,18 @@ from pagekin.operators.skew import latest
 from pagekin.scratch import materialize, output_folder
 from pagekin.sources.crawl import fetch_linked_records
 from pagekin.sources.responses import (
+    ENTITY_PATH,
+    as_id_table,
     check_responses,
     failed_responses,
     listing_entries,
     look_up_content,
     parse_responses,
+    with_content_json,
 )
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.transport import RecordedTransport, Transport
-from pagekin.sources.wiki import Wiki
+from pagekin.sources.transport import Fetching, RecordedTransport, Transport
+from pagekin.sources.wiki import RECORDED_API, Wiki
 
 
 def workspace_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +47,8 @@ def linked_record_fetch(
     """
     responses = Wiki(spark, data_dir).table("api_responses")
     listings = responses.where("kind = 'listing'").dropDuplicates(["response_id"])
-    records = fetch_linked_records(listings, transport or RecordedTransport(responses), token)
+    transport = transport or RecordedTransport(responses)
+    records = fetch_linked_records(parse_responses(listings), transport, token)
     return records.select("kind", "href", "status", "body", "error")
 
 
@@ -82,6 +86,35 @@ def entity_content_lookup(
     return look_up_content(wiki.table("api_responses"), requests.distinct())
 
 
+def entity_content_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entity_id: str | DataFrame | None = None,
+    base_url: str | None = None,
+    transport: Transport | None = None,
+    token: str | None = None,
+    fetching: Fetching = Fetching(attempts=1),
+) -> DataFrame:
+    """Request each wanted entity from the API, and return its raw ``content`` or why that failed.
+
+    ``entity_id`` is one id or a table with the column ``id``; by default, all ids that readers asked
+    for. Each distinct id is requested once: through ``transport``, else over HTTP from
+    ``base_url``, and else from the recorded responses. The ``token`` goes into no output.
+    """
+    wiki = Wiki(spark, data_dir)
+    wanted = wiki.table("reader_requests") if entity_id is None else as_id_table(spark, entity_id)
+    start = F.lit((base_url or RECORDED_API).rstrip("/") + ENTITY_PATH)
+    links = wanted.select("id").dropna().distinct().withColumn("href", F.concat(start, "id"))
+    if transport or base_url:
+        transport = fetching.with_retries(transport or fetching.over_http(base_url))
+    else:
+        transport = RecordedTransport(wiki.table("api_responses"))
+    answers = links.join(transport(links.select("href"), token), "href", "left")
+    fetched = with_content_json(answers.withColumn("kind", F.lit("entity")))
+    return materialize(fetched.select("id", "href", "status", "error", "content_json"))
+
+
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete a crawl was, per workspace and kind of request.
 

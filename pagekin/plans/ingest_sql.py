@@ -1,6 +1,7 @@
 """What the jobs on raw responses must return, as DuckDB statements."""
 
 from pagekin.plans.inputs_sql import RESPONSES, text_at
+from pagekin.sources.wiki import RECORDED_API
 
 WORKSPACE_SCAN_SQL = f"WITH {RESPONSES} SELECT workspace, response_id, pos, id, href FROM listed"
 
@@ -58,6 +59,25 @@ FROM (SELECT DISTINCT request_id, id FROM reader_requests WHERE id IS NOT NULL)
 LEFT JOIN answers USING (id)
 """
 
+ENTITY_CONTENT_FETCH_SQL = f"""
+WITH {RESPONSES},
+answers AS (
+    FROM responses QUALIFY row_number() OVER (PARTITION BY href ORDER BY response_id DESC) = 1
+),
+fetched AS (
+    SELECT id, href, status, parsed,
+        CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
+             WHEN json_type(parsed) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+        END AS error
+    FROM (SELECT DISTINCT id, '{RECORDED_API}/entities/' || id AS href FROM reader_requests)
+    LEFT JOIN answers USING (href)
+    WHERE id IS NOT NULL
+)
+SELECT id, href, status, error,
+    if(error IS NULL, coalesce((parsed -> '$.content')::VARCHAR, ''), NULL) AS content_json
+FROM fetched
+"""
+
 FETCH_FAILURE_REPORT_SQL = f"""
 WITH {RESPONSES}
 SELECT workspace, kind, count(*) AS n_requests, count(error) AS n_failed,

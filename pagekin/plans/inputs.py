@@ -7,8 +7,9 @@ from pagekin.functions.text import clean_text, has_words
 from pagekin.functions.vectors import has_direction
 from pagekin.operators.corpus import DOCUMENT_KEY, assemble_pages, listed_documents
 from pagekin.operators.embedding import Embedder, WordModel
-from pagekin.operators.skew import lookup, spread
+from pagekin.operators.skew import lookup, never_broadcast, restricted_to, spread
 from pagekin.scratch import materialize
+from pagekin.sources.responses import crawled_export
 from pagekin.sources.wiki import Wiki
 
 # How many neighbors a page shows unless a job is told otherwise.
@@ -20,8 +21,15 @@ EMBEDDING_WIDTH = 64
 
 
 def exported_pages(wiki: Wiki) -> DataFrame:
-    """Each exported entity with its content and PDF summaries joined into ``text``."""
-    return assemble_pages(wiki.table("wiki_entities"), wiki.table("wiki_files"))
+    """Each exported entity with its content and PDF summaries joined into ``text``.
+
+    For one workspace, only the entities that it lists and their files leave the scans.
+    """
+    entities, files = wiki.table("wiki_entities"), wiki.table("wiki_files")
+    if wiki.workspace is not None:
+        entities = restricted_to(entities, wiki.table("wiki_listing").select("href"))
+        files = restricted_to(files, entities.selectExpr("explode(files.href) AS href"))
+    return assemble_pages(entities, files)
 
 
 def exported_documents(wiki: Wiki, *also: str) -> DataFrame:
@@ -33,6 +41,12 @@ def exported_documents(wiki: Wiki, *also: str) -> DataFrame:
     return documents.select(*DOCUMENT_KEY, *also, "text")
 
 
+def crawled_documents(parsed: DataFrame) -> DataFrame:
+    """The documents that a crawl's parsed responses amount to: ``workspace, doc_id, text``."""
+    listing, entities, files = crawled_export(parsed)
+    return listed_documents(listing, assemble_pages(entities, files)).select(*DOCUMENT_KEY, "text")
+
+
 def supplied_model(wiki: Wiki, table: str = "word_vectors") -> WordModel:
     """A word model that was trained elsewhere; by default the one in use."""
     return WordModel(wiki.table(table))
@@ -61,6 +75,7 @@ def rated_pairs(wiki: Wiki, documents: DataFrame, value: str = "vector") -> Data
 
     The second document's column is named ``other_<value>``.
     """
+    documents = never_broadcast(documents)
     shown = documents.selectExpr("workspace", "doc_id AS id", value)
     suggested = documents.selectExpr("workspace", "doc_id AS other_id", f"{value} AS other_{value}")
     pairs = lookup(wiki.table("pair_ratings"), shown, ["workspace", "id"], "left")

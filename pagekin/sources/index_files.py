@@ -15,18 +15,27 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagekin.filesystem import make_folder, open_in_task, work_folder
+from pagekin.filesystem import empty_files, make_folder, open_in_task, work_folder
 from pagekin.functions.json_values import parse_complete, string_value
 from pagekin.kernels.arrays import Columns, column, run_starts, take
-from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches
-from pagekin.operators.skew import lookup, task_count
+from pagekin.operators.corpus import DOCUMENT_KEY
+from pagekin.operators.skew import (
+    broadcast_if_few,
+    lookup,
+    never_broadcast,
+    over_earlier_rows,
+    restricted_to,
+    task_count,
+)
 from pagekin.scratch import materialize
 
 _WORKSPACE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+# What ends a member whose value is a string, unless it is the last.
+_CUT = '",'
 _ENTRY = r"(?s)^(.*):(\d\.\d{4})\z"
 
 
@@ -40,8 +49,8 @@ class Imported(NamedTuple):
 def publish_index(lists: DataFrame, workspaces: DataFrame, folder: str) -> None:
     """Write or replace the file of each workspace, leaving all other files as they are.
 
-    The tasks that compute the lists write them straight into pieces, so the lists are never
-    shuffled. One task per workspace then only streams the pieces' bytes into a hidden file and
+    The tasks that finish the lists write them straight into pieces, so publishing shuffles only
+    file names. One task per workspace then streams the pieces' bytes into a hidden file and
     renames it, so a reader sees the earlier file or the new one and never part of either.
 
     Args:
@@ -107,23 +116,32 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr("workspace", f"explode({members}) AS (doc_id, neighbors)")
 
 
+def with_published_neighbors(vectors: DataFrame, folder: str) -> DataFrame:
+    """Add to each document its ``neighbors``, as read back from the published files."""
+    return never_broadcast(vectors).join(read_index(vectors.sparkSession, folder), DOCUMENT_KEY)
+
+
 def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
-    """Read index files of any origin and JSON layout as ``workspace, doc_id, neighbors``.
+    """Read index files of any origin, size and JSON layout as ``workspace, doc_id, neighbors``.
 
-    A file beyond ``Limit.INDEX_FILE_BYTES`` is split among tasks at the quote and comma that end
-    each member, even if it is one line. Like the lists, this relies on ids without commas.
+    Every file is shared among tasks by cutting it at each quote and comma, even if it is one line.
+    If all parts then parse as members, every cut lay between two members. In any other file the cuts
+    inside a member are undone, and only a file that still does not parse is malformed.
     """
-    files = _read_text(spark, folder, wholetext=True)
-    is_small = f"file_size <= {Limit.INDEX_FILE_BYTES.of(files)}"
-    fragments = _read_text(spark, folder, lineSep='",').where(f"NOT {is_small}")
-    texts = _as_objects(fragments).unionByName(files.where(is_small), allowMissingColumns=True)
-    members = F.try_variant_get(parse_complete("value"), "$", "map<string, variant>")
-    parts = materialize(texts.select("workspace", "nesting", members.alias("members")))
-
-    is_broken = F.expr("any(members IS NULL) OR sum(nesting) != 0 AS is_broken")
-    broken = materialize(parts.groupBy("workspace").agg(is_broken).where("is_broken"))
-    intact = parts if broken.isEmpty() else lookup(parts, broken, ["workspace"], "left_anti")
-    values = intact.selectExpr("workspace", "explode(members) AS (doc_id, value)")
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    parts = materialize(_read_text(spark, folder, place, lineSep=_CUT))
+    parsed, suspect = _parse_parts(parts)
+    broken = suspect
+    if not suspect.isEmpty():
+        mended, broken = _parse_parts(_undo_inner_cuts(restricted_to(parts, suspect)))
+        sound = lookup(parsed, suspect, ["workspace"], "left_anti")
+        parsed = sound.unionByName(lookup(mended, broken, ["workspace"], "left_anti"))
+    # Spark's readers pass over files without a single byte.
+    empty = [(name[:-5],) for name in empty_files(spark, folder) if name.endswith(".json")]
+    if empty:
+        broken = broken.union(spark.createDataFrame(empty, "workspace string"))
+
+    values = parsed.selectExpr("workspace", "explode(members) AS (doc_id, value)")
     values = values.withColumn("neighbors", string_value("value"))
 
     bad_files = broken.selectExpr("workspace", "'malformed_file' AS problem")
@@ -136,20 +154,52 @@ def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
     )
 
 
-def _read_text(spark: SparkSession, folder: str, **options) -> DataFrame:
+def _read_text(spark: SparkSession, folder: str, *also: str, **options) -> DataFrame:
     texts = spark.read.text(str(folder), pathGlobFilter="*.json", **options)
     workspace = "left(_metadata.file_name, length(_metadata.file_name) - length('.json'))"
-    return texts.selectExpr(f"{workspace} AS workspace", "_metadata.file_size", "value")
+    return texts.selectExpr(f"{workspace} AS workspace", "_metadata.file_size", "value", *also)
 
 
-def _as_objects(fragments: DataFrame) -> DataFrame:
-    """Complete each fragment to an object. Over a whole file, ``nesting`` sums to 0."""
-    return fragments.selectExpr(
-        "workspace",
-        r"value RLIKE r'^\s*\{' AS opens",
-        r"value RLIKE r'\}\s*\z' AS closes",
-        "int(opens) - int(closes) AS nesting",
-        """concat(if(opens, '', '{'), value, if(closes, '', '"}')) AS value""",
+def _parse_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each part's ``members``, and the workspaces in which some part is not a run of members."""
+    ends = parts.groupBy("workspace").agg(
+        F.expr("min(place) AS first"),
+        F.expr("max(place) AS last"),
+        # A cut at the very end of a file leaves no part behind it, and shows only in the size.
+        F.expr(f"sum(octet_length(value) + {len(_CUT)}) = max(file_size) AS ends_in_cut"),
+    )
+    as_object = F.expr("""concat(if(place = first, '', '{'), value, if(place = last, '', '"}'))""")
+    members = F.try_variant_get(parse_complete(as_object), "$", "map<string, variant>")
+    parsed = materialize(
+        lookup(parts, broadcast_if_few(ends), ["workspace"]).select(
+            "workspace", "ends_in_cut", F.expr("first = last AS is_whole"), members.alias("members")
+        )
+    )
+    is_broken = "members IS NULL OR ends_in_cut OR (size(members) = 0 AND NOT is_whole)"
+    return parsed, materialize(parsed.where(is_broken).select("workspace").distinct())
+
+
+def _undo_inner_cuts(parts: DataFrame) -> DataFrame:
+    """Join parts again unless the quotes before their cut pair up and just one bracket is open."""
+
+    def count(text: Column, characters: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, characters, ""))
+
+    def running(rows: DataFrame, **totals: tuple[str, str]) -> DataFrame:
+        return over_earlier_rows(rows, ["workspace"], ["place"], **totals)
+
+    unescaped = F.regexp_replace(F.concat("value", F.lit(_CUT)), r"(?s)\\.", "")
+    parts = running(parts.withColumn("quotes", count(unescaped, '"')), opened=("sum", "quotes"))
+    resumed = F.concat(F.expr("""if(opened % 2 = 1, '"', '')"""), unescaped)
+    outside = F.regexp_replace(resumed, '"[^"]*+"?', "")
+    parts = parts.withColumn("nesting", count(outside, "{[") - count(outside, "]}"))
+    ends_member = "int((opened + quotes) % 2 = 0 AND depth + nesting = 1)"
+    parts = running(running(parts, depth=("sum", "nesting")), member=("sum", ends_member))
+    return parts.groupBy("workspace", "file_size", "member").agg(
+        F.expr("min(place) AS place"),
+        F.array_join(F.expr("sort_array(collect_list(struct(place, value))).value"), _CUT).alias(
+            "value"
+        ),
     )
 
 

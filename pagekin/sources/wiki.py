@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The one text in refresh_messages that asks for a rebuild.
 BUILD_MESSAGE = "RunVectorBuildJob"
+# The address of the API whose answers api_responses holds.
+RECORDED_API = "https://wiki.example/api/v1"
 
 WORD_VECTORS_SCHEMA = "word string, vector array<double>"
 

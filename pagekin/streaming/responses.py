@@ -29,13 +29,15 @@ def stream_response_ingest(
     table ``seen`` holds the ids that tell a repeated response from a new one.
     """
     wiki, output = Wiki(spark, data_dir), output_folder(spark, output_dir)
-    seen = KeyedTable(spark, f"{output}/seen", "response_id bigint", ["response_id"])
-    quarantine = KeyedTable(spark, f"{output}/quarantine", _QUARANTINE, ["response_id"])
+    seen, quarantine = (
+        KeyedTable(spark, f"{output}/{name}", schema, ["response_id"], append_only=True)
+        for name, schema in (("seen", "response_id bigint"), ("quarantine", _QUARANTINE))
+    )
     records = KeyedTable(spark, f"{output}/records", _RECORDS, ["href"])
 
     def handle(responses: DataFrame, batch_id: int) -> None:
         new = seen.unseen(responses.where("kind != 'listing'"), before=batch_id)
-        new = materialize(check_responses(new).drop("json"))
+        new = materialize(check_responses(new))
         as_records = new.selectExpr(
             "href",
             "1 AS n_responses",

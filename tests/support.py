@@ -31,7 +31,6 @@ TINY_LIMITS = {
     Limit.PAIR_BLOCK_ROWS.setting: 16,
     Limit.MIN_BLOCK_ROWS.setting: 8,
     Limit.GRAPH_TASK_EDGES.setting: 40,
-    Limit.INDEX_FILE_BYTES.setting: 500,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

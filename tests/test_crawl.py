@@ -3,15 +3,18 @@
 import io
 import json
 import uuid
+import zlib
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 
 from pagekin.plans import ingest
-from pagekin.plans.index import crawled_index_build
+from pagekin.plans.index import crawl_train_publish, crawled_index_build
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.transport import HttpTransport, http_get
+from pagekin.sources.transport import Fetching, HttpTransport, http_get
 from tests.support import add_rows, minute, rows_of
 
 # The site, its answers and the token are made up for the tests.
@@ -97,6 +100,62 @@ def test_a_live_crawl_ends_in_a_published_index(spark, tmp_path, transport):
     assert SnapshotTable(spark, tmp_path / "output" / "quarantine").read().count() == 3
 
 
+def test_a_link_that_fails_once_loses_no_page(spark, tmp_path, transport, requests):
+    def flaky(url, headers, timeout):
+        if (asked := tmp_path / f"asked-{zlib.crc32(url.encode())}").exists():
+            return transport.get(url, headers, timeout)
+        asked.touch()
+        return (429 if "files" in url else 503), "{}"
+
+    live = {"base_url": API, "workspaces": ("w",), "token": TOKEN}
+    live |= {"transport": replace(transport, get=flaky), "fetching": Fetching(backoff=timedelta(0))}
+    index = crawl_train_publish(spark, "no tables", tmp_path / "output", **live)
+    assert rows_of(index, "doc_id", "n_tokens") == [("a", 3), ("b", 3)]
+    failed = SnapshotTable(spark, tmp_path / "output" / "quarantine").read()
+    assert rows_of(failed, "error") == [("http_error",), ("no_response",), ("no_response",)]
+    answered = [path.read_text() for path in requests.iterdir()]
+    assert (answered.count("/entities/gone"), answered.count("/entities/slow")) == (1, 2)
+
+
+def test_entities_are_fetched_by_id_through_a_transport(spark, transport, requests):
+    wanted = spark.createDataFrame([("a",), ("a",), ("gone",), ("slow",), (None,)], "id string")
+    live = {"base_url": API, "transport": transport, "token": TOKEN}
+    fetched = ingest.entity_content_fetch(spark, "no tables", entity_id=wanted, **live)
+    assert rows_of(fetched.drop("href")) == [
+        ("a", 200, None, '"cat"'),
+        ("gone", 404, "http_error", None),
+        ("slow", None, "no_response", None),
+    ]
+    assert TOKEN not in str(fetched.collect()) and len(list(requests.iterdir())) == 3
+
+
+def test_valid_bodies_count_however_long_or_deep(spark, tmp_path):
+    long, deep = "x" * 21_000_000, "[" * 1200 + "]" * 1200
+    # The last two bodies are damaged for the test.
+    bodies = [
+        f'{{"content": "{long}", "files": [{{"name": 1.50, "href": "f"}}, null]}}',
+        f'{{"content": {{"b": [1e400, -0.10], "a": "é\\n"}}, "unused": {deep}}}',
+        '{"content":"x"},"end of the document"] junk',
+        f'{{"content": NaN, "unused": {deep}}}',
+    ]
+    answers = [response(n, "entity", f"{API}/entities/{n}", text) for n, text in enumerate(bodies)]
+    answers.append(response(9, "listing", "l", f'[{{"id": 1.0, "href": "h", "x": {deep}}}, 2]'))
+    asked = [(n, minute(0), "w", str(n), None) for n in range(4)]
+    data_dir = add_rows(tmp_path, api_responses=answers, reader_requests=asked)
+
+    entities = ingest.entity_ingest(spark, data_dir)
+    summary = entities.selectExpr("response_id", "length(content)", "content_type", "n_files")
+    assert rows_of(summary) == [(0, len(long), "string", 2), (1, 0, "object", 0)]
+    found = ingest.entity_content_lookup(spark, data_dir)
+    assert rows_of(found.selectExpr("id", "outcome", "right(content_json, 30)")) == [
+        ("0", "found", "x" * 29 + '"'),
+        ("1", "found", '{"a":"é\\n","b":[1e400,-0.10]}'),
+        *((name, "failed", None) for name in "23"),
+    ]
+    entries = ingest.workspace_scan(spark, data_dir)
+    assert rows_of(entries, "pos", "id", "href") == [(0, "1.0", "h"), (1, "", "")]
+
+
 def test_fields_read_as_they_were_written(spark, tmp_path):
     expected = {
         '{"content": 1.50}': ("1.50", "number", 0),

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from pagekin.functions.json_values import field_as_json, parse_complete, quote_n
 from pagekin.functions.text import clean_text, has_visible_text, has_words, tokens
 from pagekin.functions.vectors import cosine, dot, has_direction, norm
 from pagekin.kernels.neighbor_text import format_scores
+from pagekin.plans.corpus import clean_web_pages, corpus_build
+from tests.support import add_rows
 
 CLEANED = {
     "<p>a</p><p>b</p>": "ab",
@@ -63,6 +66,15 @@ def test_very_long_texts_are_read_to_their_end(evaluate):
     assert evaluate(clean_text, ["a" + "<" * 500_000 + "b"]) == ["ab"]
 
 
+def test_a_text_of_unclosed_brackets_takes_seconds(spark, tmp_path):
+    text, start = "< " * 500_000 + "a", time.monotonic()
+    export = {"wiki_listing": [(0, "w", "p", "h")], "wiki_entities": [("h", text, [])]}
+    data_dir = add_rows(tmp_path, pages=[(0, "url", text)], wiki_files=[], **export)
+    for job in (clean_web_pages, corpus_build):
+        assert len(job(spark, data_dir).collect()) == 1
+    assert time.monotonic() - start < 60
+
+
 def test_only_spaces_and_control_codes_are_invisible(evaluate):
     texts = ["", " \t\r\n\x00", "1", " ", None]
     assert evaluate(has_visible_text, texts) == [False, False, True, True, None]
@@ -80,9 +92,11 @@ def test_a_field_as_json_is_compact_and_sorted(evaluate):
         r'{"content": "hé \/ \"\n"}': r'"hé / \"\n"',
         '{"content": {"b": [1, true], "a": null}}': '{"a":null,"b":[1,true]}',
         '{"content": null}': "null",
+        '{"content": 1e400}': "1e400",
+        '{"content": [1.50, "2", {"n": ' + "7" * 41 + "}]}": '[1.50,"2",{"n":' + "7" * 41 + "}]",
         '{"inner": {"content": 1}}': "",
     }
-    found = evaluate(lambda text: field_as_json(parse_complete(text), "content"), expected)
+    found = evaluate(lambda text: field_as_json(text, "content"), expected)
     assert found == list(expected.values())
 
 

@@ -9,7 +9,6 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagekin.limits import Limit
 from pagekin.plans import index
 from pagekin.plans.index_sql import CRAWLED_DOCS
 from pagekin.sources.index_files import publish_index, read_and_check_index, read_index
@@ -145,40 +144,54 @@ def test_a_workspace_cannot_write_outside_the_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["index"]
 
 
-@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["split", "whole"])
-def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, file_bytes):
+@pytest.mark.parametrize("task_bytes", [16, 10**6], ids=["split", "whole"])
+def test_awkward_ids_survive_publishing_and_reading(spark, tmp_path, task_bytes):
     ids = ["", 'a"b', "back\\", "line\nfeed", "}", "ü😀", "a,b", " "]
+    ids += [",", '",', '\\",[']
     lists = spark.createDataFrame([("007", name, f"{name}:1.0000") for name in ids], LISTS)
     publish_index(lists, lists, tmp_path)
-    with settings(spark, {Limit.INDEX_FILE_BYTES.setting: file_bytes}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         assert rows_of(read_and_check_index(spark, tmp_path).rows) == rows_of(lists)
     assert rows_of(read_index(spark, tmp_path)) == rows_of(lists)
 
 
-@pytest.mark.parametrize("file_bytes", [1, 10**6], ids=["split", "whole"])
-def test_importing_sets_malformed_parts_aside(spark, tmp_path, file_bytes):
+@pytest.mark.parametrize("task_bytes", [16, 10**6], ids=["split", "whole"])
+def test_importing_sets_malformed_parts_aside(spark, tmp_path, task_bytes):
     # The damaged files are made up for the test.
     files = {
         "compact.json": '{"a":"b:0.5000,oops,x:y:0.0000","b":"","c":7}',
         "indented.json": json.dumps({"a": "b:1.0000", "b": "a:1.0000"}, indent=2),
         "cut.json": '{\n"a":"b:0.5000",\n"b":"a:0.5000"',
         "array.json": "[]",
+        "comma.json": '{"a":",b:0.5000","b":"a:0.5000"}',
+        "nested.json": '{"a":"b:0.5000","b":"a:0.5000","c":["x","y"]}',
+        "dangling.json": '{"a":"b:0.5000",}',
+        "empty.json": "",
+        "trailing.json": '{"a":"b:0.5000"}",',
+        "twice.json": '{"a":"b:0.5000",{"b":"a:0.5000"}","c":""}',
         "notes.txt": "not an index",
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    with settings(spark, {Limit.INDEX_FILE_BYTES.setting: file_bytes}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         edges = index.import_index(spark, str(tmp_path), tmp_path / "_import")
 
     assert rows_of(edges) == [
+        ("comma", "a", "b", 0.5, 2),
+        ("comma", "b", "a", 0.5, 1),
         ("compact", "a", "b", 0.5, 1),
         ("compact", "a", "x:y", 0.0, 3),
         ("indented", "a", "b", 1.0, 1),
         ("indented", "b", "a", 1.0, 1),
+        ("nested", "a", "b", 0.5, 1),
+        ("nested", "b", "a", 0.5, 1),
     ]
     assert rows_of(SnapshotTable(spark, tmp_path / "_import" / "rejected").read()) == [
         ("array", None, "malformed_file", None),
+        ("comma", "a", "malformed_entry", ""),
         ("compact", "a", "malformed_entry", "oops"),
         ("compact", "c", "malformed_list", "7"),
-        ("cut", None, "malformed_file", None),
+        *((name, None, "malformed_file", None) for name in ("cut", "dangling", "empty")),
+        ("nested", "c", "malformed_list", '["x","y"]'),
+        *((name, None, "malformed_file", None) for name in ("trailing", "twice")),
     ]

@@ -1,6 +1,7 @@
 """Streams reach the same result whatever the order, the batching and the stops on the way."""
 
 import json
+import random
 import threading
 import time
 from datetime import timedelta
@@ -22,6 +23,8 @@ from tests.support import add_rows, assert_same_rows, minute, rows_of, run_sql,
 
 STREAMED_TABLES = {
     timers.scheduled_index_refresh: "refresh_messages",
+    timers.scheduled_index_retrain: "refresh_messages",
+    timers.scheduled_crawl_rebuild: "refresh_messages",
     edits.index_refresh_stream: "wiki_changes",
     edits.stream_document_vectors: "wiki_changes",
     edits.stream_vocabulary: "wiki_changes",
@@ -68,7 +71,10 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path
         stop_after_one_merge(patch)
         with pytest.raises(StreamingQueryException, match="stopped in the middle"):
             run()
-    assert_same_rows(run(), run_sql(awkward_dir, statement_for(job)))
+    if statement_for(job):
+        assert_same_rows(run(), run_sql(awkward_dir, statement_for(job)))
+    else:
+        assert rows_of(run()) == rows_of(job(spark, awkward_dir)) != []
 
 
 def test_each_bad_response_is_quarantined_once(spark, awkward_dir, tmp_path):
@@ -114,12 +120,27 @@ def test_only_a_newer_build_message_republishes_its_workspace(spark, tmp_path):
     recorded = spark.read.parquet(f"{tmp_path}/other_messages/*")
     assert rows_of(recorded, "message_id", "message") == [(4, "rebuild"), (5, None)]
 
+    send(("v", 5, BUILD_MESSAGE), ("idle", 5, BUILD_MESSAGE))
+    assert (tmp_path / "index" / "v.json").stat().st_mtime_ns == written
+    assert index_file(tmp_path, "idle") == {}
+
 
 def test_retraining_publishes_a_consistent_index(spark, awkward_dir):
     lists = parse_index(timers.scheduled_index_retrain(spark, awkward_dir).collect())
     assert_consistent_index(lists, tokens_by_document(awkward_dir, edited(CHANGES_AT_LAST_BUILD)))
 
 
+def test_retraining_relates_pages_that_share_no_word(spark, tmp_path):
+    draw, subjects = random.Random(1), (["cat", "dog", "cow", "hen"], ["oak", "elm", "fir", "yew"])
+    texts = {f"p{n}": " ".join(draw.choices(subjects[n % 2], k=60)) for n in range(300)}
+    texts |= {word: word for word in ("cat", "dog", "oak")}
+    changes = [change(n, "w", *page) for n, page in enumerate(texts.items())]
+    messages = [(0, "w", minute(999), BUILD_MESSAGE)]
+    data_dir = add_rows(tmp_path, wiki_changes=changes, refresh_messages=messages)
+    scores = parse_index(timers.scheduled_index_retrain(spark, data_dir).collect())["w", "cat"]
+    assert scores["dog"] > 0.8 and scores["dog"] > scores.get("oak", 0) + 0.2
+
+
 def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
     def wait_for_batches(number: int) -> None:
         deadline = time.monotonic() + 120

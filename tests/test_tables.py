@@ -12,7 +12,7 @@ from pagekin.plans.changes import corpus_merge_changes
 from pagekin.plans.changes_sql import INCREMENTAL_NEIGHBOR_UPDATE_SQL
 from pagekin.plans.corpus import corpus_build
 from pagekin.plans.ingest import entity_ingest
-from pagekin.plans.inputs import supplied_model
+from pagekin.plans.inputs import exported_pages, supplied_model
 from pagekin.sources.tables import KeyedTable, SnapshotTable
 from pagekin.sources.wiki import Wiki
 from pagekin.sources.workspace_folders import read_by_workspace, write_by_workspace
@@ -39,6 +39,23 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     }
 
 
+def test_a_read_for_one_workspace_opens_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, f"workspace string, {PAIRS}", ["workspace", "key"], 2)
+    for value in "abcd":
+        table.merge(spark.range(99).selectExpr("string(id) workspace", "1 key", f"'{value}' value"))
+    rows = table.read(matching=spark.sql("SELECT '7' AS workspace"))
+    assert rows_of(rows) == [("7", 1, "d")] and table.read().count() == 99
+    assert len({name.split("/")[-2] for name in rows.inputFiles()}) == 1
+
+
+def test_an_append_only_table_is_never_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], snapshot_every=2, append_only=True)
+    for version in range(4):
+        table.append_new(spark.range(version + 1).selectExpr("int(id) AS key"), version)
+    assert rows_of(table.read(), "key") == [(key,) for key in range(4)]
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 4 and not table.superseded()
+
+
 def test_a_replayed_or_failed_merge_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
     table.merge(spark.sql("SELECT 1 AS key, 'first' AS value"), version=0)
@@ -86,6 +103,16 @@ def test_rebuilding_one_workspace_of_the_corpus_touches_no_other(spark, awkward_
     }
 
 
+def test_one_workspace_assembles_only_its_own_pages(spark, sample_dir, capsys):
+    (name,) = Wiki(spark, sample_dir).table("wiki_listing").selectExpr("min(workspace)").first()
+    wiki = Wiki(spark, sample_dir, name)
+    pages = exported_pages(wiki)
+    assert set() < set(rows_of(pages, "href")) <= set(rows_of(wiki.table("wiki_listing"), "href"))
+    pages.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(filters) == 3 and all("In(href" in line for line in filters)
+
+
 def test_ingesting_again_replaces_the_typed_tables(spark, awkward_dir, tmp_path):
     entity_ingest(spark, awkward_dir, tmp_path)
     entities = entity_ingest(spark, awkward_dir, tmp_path)
