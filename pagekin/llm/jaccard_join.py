@@ -29,7 +29,7 @@ from pagekin.llm.components import smallest_reachable
 from pagekin.llm.shingles import shingle_profiles
 from pagekin.llm.words import spans
 from pagekin.operators.arrow import map_groups
-from pagekin.operators.skew import lookup, ranked
+from pagekin.operators.skew import broadcast_if_few, lookup, ranked, restricted_to
 from pagekin.scratch import stage
 
 TILE_SHINGLES = 200_000
@@ -85,11 +85,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of several rows with that id the one with the least text stays. Rows without an id all stay.
     """
-    components = near_duplicate_components(docs, width, threshold)
+    components = near_duplicate_components(docs, width, threshold).where("doc_id IS NOT NULL")
+    ids = components.groupBy("doc_id").agg(
+        F.expr("min(component_id) = doc_id AS is_first"), F.expr("count(*) AS n_rows")
+    )
+    affected = broadcast_if_few(stage(ids.where("NOT is_first OR n_rows > 1")))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    once = ranked(rows.where("doc_id IS NOT NULL"), ["doc_id"], ["row.text"], limit=1)
-    firsts = once.join(components.where("component_id < doc_id"), "doc_id", "left_anti")
-    return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
+    repeated = restricted_to(rows, affected.where("is_first").select("doc_id"))
+    once = ranked(repeated, ["doc_id"], ["row.text"], limit=1)
+    untouched = lookup(rows, affected, ["doc_id"], "left_anti")
+    return untouched.select("row.*").union(once.select("row.*"))
 
 
 def _as_ratio(width: int, threshold: float) -> Fraction:
