@@ -50,33 +50,45 @@ class NoisyOrTraining:
     """Projected gradient descent, with Adam's step sizes, on the log loss of the bags' labels.
 
     Weights cannot be negative, so added text never excuses a bag. They pay a ``sparsity`` penalty
-    that flattens as they grow: few features explain the labels, and those that do count in full.
-    The penalty rises slowly with the number of positive bags, as chance coincidences do.
+    that flattens as they grow, and that rises slowly with the number of positive bags, as chance
+    coincidences do. Each step hides the share ``dropout`` of the instances, so that a feature
+    learns to explain a bag alone even if others usually come with it. The surviving features and
+    the leak are then fitted for ``n_free_steps`` with neither penalty nor dropout.
     """
 
     n_steps: int = 300
     step_size: float = 0.3
     bias: float = -10.0
     sparsity: float = 0.035
+    dropout: float = 0.3
+    n_free_steps: int = 30
+    seed: int = 0
 
     def fit(self, bags: Bags, labels: np.ndarray, n_features: int) -> NoisyOr:
         """Fit the weights and the leak."""
-        values = np.append(np.full(n_features, -self.bias / 4), -4.0)
+        random = np.random.default_rng(self.seed)
+        # Unequal starts let one of several features that always come together take their place.
+        values = np.append(-self.bias * random.uniform(0.15, 0.35, n_features), -4.0)
         mean, square = np.zeros_like(values), np.zeros_like(values)
-        for step in range(1, self.n_steps + 1):
-            slope = self._gradient(NoisyOr(values[:-1], self.bias, values[-1]), bags, labels)
+        for step in range(self.n_steps + self.n_free_steps):
+            is_free = step >= self.n_steps
+            is_seen = is_free | (random.random(len(bags.owners)) >= self.dropout)
+            slope = _gradient(NoisyOr(values[:-1], self.bias, values[-1]), bags, labels, is_seen)
+            if is_free:
+                slope[:-1] *= values[:-1] > 0
+            else:
+                slope[:-1] += self.sparsity * np.log1p(labels.sum()) ** 2 / (1 + values[:-1])
             mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-            pace = self.step_size * min(1, 4 * (1 - step / self.n_steps))
-            values -= pace * mean / (np.sqrt(square) + 1e-3)
+            values -= self.step_size * mean / (np.sqrt(square) + 1e-3)
             np.maximum(values[:-1], 0, out=values[:-1])
         return NoisyOr(values[:-1], self.bias, float(values[-1]))
 
-    def _gradient(self, model: NoisyOr, bags: Bags, labels: np.ndarray) -> np.ndarray:
-        logits = model.logits(bags)
-        by_hazard = np.where(labels, -1 / np.expm1(np.minimum(model.hazards(bags, logits), 50)), 1)
-        by_logit = by_hazard[bags.owners] * sigmoid(logits)
-        by_weight = np.bincount(bags.features, by_logit[bags.instances], len(model.weights))
-        # Half an imagined label of each kind keeps the leak finite.
-        by_leak = (by_hazard.sum() + 1) * sigmoid(model.leak) - 0.5
-        penalty = self.sparsity * np.log1p(labels.sum()) ** 2
-        return np.append(by_weight + penalty / (1 + model.weights), by_leak)
+
+def _gradient(model: NoisyOr, bags: Bags, labels: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
+    """The slope of the log loss by each weight and by the leak, with some instances hidden."""
+    logits = np.where(is_seen, model.logits(bags), -np.inf)
+    by_hazard = np.where(labels, -1 / np.expm1(np.minimum(model.hazards(bags, logits), 50)), 1)
+    by_logit = by_hazard[bags.owners] * sigmoid(logits)
+    by_weight = np.bincount(bags.features, by_logit[bags.instances], len(model.weights))
+    # Half an imagined label of each kind keeps the leak finite.
+    return np.append(by_weight, (by_hazard.sum() + 1) * sigmoid(model.leak) - 0.5)
