@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from pagekin.kernels.arrays import Columns, column, take, to_lists
 from pagekin.operators.arrow import map_groups
 from pagekin.operators.skew import task_count
+from pagekin.scratch import stage
 
 BLOCK_BYTES = 6 << 20
 # What a row weighs besides its text, so that blocks of empty texts are bounded too.
@@ -51,11 +52,15 @@ class TextBlocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-        size = F.coalesce(F.octet_length("text"), F.lit(0))
-        total = rows.agg(F.sum(size.cast("bigint") + _ROW_BYTES)).first()[0] or 0
-        self.count = max(task_count(docs), math.ceil(total / block_bytes))
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", size), F.lit(self.count)))
+        rows = docs.selectExpr("bigint(doc_id) doc_id", "text", "xxhash64(doc_id, text) AS block")
+        size = f"nvl(octet_length(text), 0) + {_ROW_BYTES}"
+        copies = rows.groupBy("block").agg(F.expr(f"max({size}) AS size"), F.expr("count(*) AS n"))
+        total, most_repeated = copies.selectExpr("sum(size * n)", "max(size * (n - 1))").first()
+        if (most_repeated or 0) > block_bytes:
+            # Only a row number can spread equal rows, and only a stored one survives a retry.
+            rows = stage(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+        self.count = max(task_count(docs), math.ceil((total or 0) / block_bytes))
+        self._rows = rows.withColumn("block", F.pmod("block", F.lit(self.count)))
 
     def map(
         self, kernel: Callable[..., Columns], schema: str, replies: DataFrame | None = None

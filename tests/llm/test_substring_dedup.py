@@ -8,6 +8,7 @@ import pytest
 
 from pagekin.llm import queries
 from pagekin.llm.substring_dedup import remove_repeated_passages
+from pagekin.llm.text_blocks import TextBlocks
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import rows_of
 
@@ -54,6 +55,12 @@ def test_repeats_are_maximal_and_name_the_earlier_document(spark):
     assert rows_of(found, "doc_id", "text", "repeats") == [(3, "x y", [(1, 5, 1), (7, 4, 2)])]
 
 
+def test_one_row_repeated_throughout_the_table_still_fills_small_blocks(spark):
+    blocks = TextBlocks(documents(spark, [(1, "same " * 20)] * 3_000), block_bytes=10_000)
+    sizes = [row.n for row in blocks.map(lambda block: {"n": [len(block)]}, "n int").collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 150
+
+
 def test_all_three_passes_read_one_shuffle_of_the_texts(spark, sample_dir, capsys):
     cleaned = queries.repeated_passage_removal(spark, sample_dir)
     cleaned.collect()
