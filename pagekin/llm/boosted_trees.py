@@ -67,9 +67,9 @@ class Boosting:
             offered = random.permutation(n_features)[: max(int(n_features * self.feature_share), 1)]
             likely = sigmoid(logits)
             slopes, curves = likely - labels, likely * (1 - likely)
-            nodes = np.zeros(len(rows), dtype=np.intp)
+            shown, nodes = bins[offered], np.zeros(len(rows), dtype=np.intp)
             for level in range(self.depth):
-                chosen, last_left = self._best_splits(bins[offered], nodes, 2**level, slopes, curves)
+                chosen, last_left = self._best_splits(shown, nodes, 2**level, slopes, curves)
                 features, placed = offered[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
                 model.features[tree, placed] = features
                 model.thresholds[tree, placed] = edges[features, last_left]
@@ -89,7 +89,7 @@ class Boosting:
     def _best_splits(
         self, bins: np.ndarray, nodes: np.ndarray, n_nodes: int, *derivatives: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node the feature and the last bin on the left; the very last if nothing gains."""
+        """For each node the feature and the last bin on the left; the very last without gain."""
         cells = bins + nodes * self.n_bins
         histograms = [
             [np.bincount(of_feature, weights, n_nodes * self.n_bins) for of_feature in cells]

@@ -103,7 +103,8 @@ def _cover(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndar
     if squares.max() == 0:
         # Equal points have no radius left to shrink. They are dealt out to keep leaves small.
         return list(range(_MAX_CHILDREN)), np.arange(len(squares)) % _MAX_CHILDREN
-    picked, nearest, gaps = [int(squares.argmin())], np.zeros(len(squares), np.int64), squares.copy()
+    picked, gaps = [int(squares.argmin())], squares.copy()
+    nearest = np.zeros(len(squares), dtype=np.int64)
     while len(picked) < _MAX_CHILDREN and gaps.max() > squares.max() / _BASE**2:
         farthest = int(gaps.argmax())
         to_farthest = squares + squares[farthest] - 2 * (offsets @ offsets[farthest])
@@ -201,7 +202,8 @@ class DualTreeSearch:
             best[asking] = merged[:, -self._depth :]
             rows, columns = np.nonzero(scores >= best[asking, :1])
             found.append((asking[rows], places[columns], scores[rows, columns]))
-            may_matter = n_leaves + np.flatnonzero((highest[:, n_leaves:] >= best[:, :1]).any(axis=0))
+            may_matter = (highest >= best[:, :1]).any(axis=0)
+            may_matter[:n_leaves] = False
             leaves, highest = leaves[may_matter], highest[:, may_matter]
             n_leaves = min(4 * n_leaves, 128)
         rows, places, scores = map(np.concatenate, zip(*found, strict=True))

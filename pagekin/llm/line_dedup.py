@@ -75,15 +75,13 @@ def _boilerplate(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame
     counts = rows.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").count()
     frequent = stage(counts.where(F.col("count") >= min_pages))
     totals = frequent.where(F.col("line") == blank).selectExpr("site", "count AS n_pages")
+    bits = "sequence(int(log2(size(boilerplate))), 0)"
     return (
         lookup(frequent.where(F.col("line") != blank), totals, ["site"])
         .where(F.expr("count / n_pages") > max_ratio)
         .groupBy("site")
         .agg(F.expr("sort_array(collect_list(line)) AS boilerplate"))
-        .selectExpr(
-            "*",
-            "transform(sequence(int(log2(size(boilerplate))), 0), bit -> shiftleft(1, bit)) strides",
-        )
+        .selectExpr("*", f"transform({bits}, bit -> shiftleft(1, bit)) AS strides")
     )
 
 

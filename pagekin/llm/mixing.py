@@ -118,9 +118,8 @@ def _targets(sources: DataFrame, budget_ratio: float, max_copies: int) -> DataFr
     sources = sources.withColumn("cap", F.col("source_size") * float(max_copies))
     weighted = sources.where("weight IS NOT NULL").withColumn("cap_level", F.expr("cap / weight"))
     all_caps = weighted.agg(F.sum("cap")).first()[0] or 0.0
-    running = over_earlier_rows(
-        weighted, [], [F.desc("cap_level"), "origin"], caps=("sum", "cap"), weights=("sum", "weight")
-    )
+    order = [F.desc("cap_level"), "origin"]
+    running = over_earlier_rows(weighted, [], order, caps=("sum", "cap"), weights=("sum", "weight"))
     proposal = (budget - all_caps + F.expr("caps + cap")) / F.expr("weights + weight")
     level = running.agg(F.max(proposal)).first()[0] or 0.0
     return sources.withColumn("target", F.least("cap", F.coalesce("weight", F.lit(0.0)) * level))

@@ -37,7 +37,8 @@ class NoisyOr:
 
     def logits(self, bags: Bags) -> np.ndarray:
         """The log odds of each instance."""
-        return self.bias + np.bincount(bags.instances, self.weights[bags.features], len(bags.owners))
+        evidence = self.weights[bags.features]
+        return self.bias + np.bincount(bags.instances, evidence, len(bags.owners))
 
     def hazards(self, bags: Bags, logits: np.ndarray) -> np.ndarray:
         """For each bag, minus the logarithm of the probability that it is negative."""

@@ -60,7 +60,7 @@ def quantized_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 50-word passages, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, with a third of the labels held out."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
     model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", is_held_out))
-    return _verdicts(score_toxicity(docs.select("doc_id", "text"), model), is_held_out, MIN_TOXICITY)
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return _verdicts(scored, is_held_out, MIN_TOXICITY)
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> BoostedTrees:

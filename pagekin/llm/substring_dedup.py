@@ -4,7 +4,7 @@
    window of a document contains one of them whole.
 2. Probe. The run of that length at every word position is looked up among the anchors.
 3. Extend. Each hit, and the anchor that it hit, is grown to the left and right into the windows
-   that contain it. Windows that are equal to an earlier document's are chained into maximal repeats.
+   that contain it. Windows that an earlier document also has are chained into maximal repeats.
 
 A hit is extended against all of its anchors at once, by comparing window fingerprints. Extending
 it against each anchor in turn would be quadratic for a passage that many documents share. A

@@ -126,8 +126,9 @@ class Encoder:
         new = np.concatenate([spaced, bare])
         places[new] = len(self._known_ids) + np.arange(len(new))
         self._places.update(zip(spelled[new], places[new].tolist(), strict=True))
-        added = self._encode_spaced(words.take(spaced)), self._encode_each(words.take(bare).tolist())
-        self._known_ids = pa.concat_arrays([self._known_ids, *added])
+        of_spaced = self._encode_spaced(words.take(spaced))
+        of_bare = self._encode_each(words.take(bare).tolist())
+        self._known_ids = pa.concat_arrays([self._known_ids, of_spaced, of_bare])
         return places
 
     def _encode_spaced(self, words: pa.StringArray) -> pa.ListArray:

@@ -1,4 +1,4 @@
-"""Toxicity by multiple-instance learning: labels are known for documents, and learned for sentences.
+"""Toxicity by multiple-instance learning: sentences are scored, from labels of documents.
 
 A document is a bag of sentences and is toxic if any of them is, so sentence scores combine by
 noisy-or. Training has to explain each toxic document by some sentence in it, which is what lets the

@@ -32,6 +32,7 @@ BLOCK_VALUES = 2 << 20
 # Blocks are not made smaller than this just to keep more cores busy.
 _MIN_BLOCK_ROWS = 512
 _FAN_IN = 256
+_LIST_KEY = ("query_id", "part")
 
 
 def all_finite(vector: Column) -> Column:
@@ -93,7 +94,7 @@ class BlockSearch:
         n_parts = n_stored.agg(F.max("n_blocks")).first()[0] or 0
         while n_parts > 1:
             lists = lists.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
-            together = lists.repartition("query_id", "part").sortWithinPartitions("query_id", "part")
+            together = lists.repartition(*_LIST_KEY).sortWithinPartitions(*_LIST_KEY)
             lists = map_partitions(together, partial(_merge_lists, limit), schema)
             n_parts = -(-n_parts // _FAN_IN)
         return lists.selectExpr("query_id", "posexplode(arrays_zip(ids, scores))").selectExpr(
@@ -108,7 +109,8 @@ class BlockSearch:
         vectors = stage(vectors.toDF("vec_id", "vector").withColumn("width", F.size("vector")))
         needed = f"ceil(count(*) * greatest(width, 16) / {int(block_values)})"
         useful = f"least({wanted_blocks}, ceil(count(*) / {_MIN_BLOCK_ROWS}))"
-        counts = stage(vectors.groupBy("width").agg(F.expr(f"greatest({needed}, {useful}) n_blocks")))
+        n_blocks = F.expr(f"greatest({needed}, {useful}) AS n_blocks")
+        counts = stage(vectors.groupBy("width").agg(n_blocks))
         blocks = lookup(vectors, counts, ["width"]).selectExpr(
             "width", "pmod(xxhash64(vec_id), n_blocks) AS block", "vec_id", "vector"
         )
@@ -151,7 +153,7 @@ def _merge_lists(limit: int, batches: Iterator[pa.Table]) -> Iterator[Columns]:
 
     def merged() -> Iterator[tuple]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for key, lists in groupby(rows, itemgetter("query_id", "part")):
+        for key, lists in groupby(rows, itemgetter(*_LIST_KEY)):
             runs = [zip(row["ids"], row["scores"], strict=True) for row in lists]
             best = islice(heapq.merge(*runs, key=lambda match: (-match[1], match[0])), limit)
             yield *key, *zip(*best, strict=True)

@@ -84,7 +84,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "rank") == [(2, "rank"), (7, "rank"), (8, "rank"), (None, "rank")]
+    assert rows_of(kept, "doc_id", "rank") == [(doc_id, "rank") for doc_id in (2, 7, 8, None)]
 
 
 def test_a_long_chain_becomes_one_component(spark):

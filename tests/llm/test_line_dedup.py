@@ -25,7 +25,8 @@ def expected_rows(rows, max_ratio=0.05, min_pages=3):
     result = []
     for page, lines, site in pages:
         kept = [line for line in lines if (site, bare(line)) not in boilerplate]
-        result.append((page, "\n".join(kept) if lines else None, len(lines), len(lines) - len(kept)))
+        text = "\n".join(kept) if lines else None
+        result.append((page, text, len(lines), len(lines) - len(kept)))
     return sorted(result, key=repr)
 
 

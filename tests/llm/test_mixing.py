@@ -43,7 +43,8 @@ def rows():
     sources = ["hot"] * 5 + ["B", "a", "a", "a", "é", "😀", "￿", "", None, None]
     made = [(n, "word " * rng.randint(1, 300), rng.choice(sources)) for n in range(1_500)]
     made += [(2_000 + n, text, "hot") for n, text in enumerate(ODD_TEXTS)]
-    return [*made, *made[:20], (None, "no id", "a"), (3_000, None, "void"), (3_001, "w " * 90_000, "hot")]
+    made += [(None, "no id", "a"), (3_000, None, "void"), (3_001, "w " * 90_000, "hot")]
+    return made + made[:20]
 
 
 def test_each_source_meets_its_target(spark, rows):
@@ -56,7 +57,8 @@ def test_each_source_meets_its_target(spark, rows):
         assert (row.size, row.source_size) == (len(words_of(row.text)), sizes[row.source])
         assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 2 and row.rank == "rank"
-    assert totals((row.source, row.size * row.copies) for row in plan) == pytest.approx(targets, abs=1)
+    taken = totals((row.source, row.size * row.copies) for row in plan)
+    assert taken == pytest.approx(targets, abs=1)
 
 
 def test_the_seed_alone_decides_the_mix(spark, rows):

@@ -66,7 +66,8 @@ def bins_of(patterns):
 def fewest_bins(items, rooms=(), capacity=30):
     if not items:
         return len(rooms)
-    options = {(*rooms[:n], room - items[0], *rooms[n + 1 :]) for n, room in enumerate((*rooms, capacity))}
+    choices = enumerate((*rooms, capacity))
+    options = {(*rooms[:n], room - items[0], *rooms[n + 1 :]) for n, room in choices}
     return min(fewest_bins(items[1:], option) for option in options if min(option) >= 0)
 
 
