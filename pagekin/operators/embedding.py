@@ -115,7 +115,8 @@ class WordModel:
         if by:
             counted = lookup(numbered, broadcast_if_few(counts), by)
         else:
-            counted = numbered.withColumn("n_blocks", F.lit(max(*counts.first(), core_count(texts))))
+            enough = max(counts.first()[0], core_count(texts))
+            counted = numbered.withColumn("n_blocks", F.lit(enough))
         blocks = counted.withColumn("block", F.expr("pmod(xxhash64(block), n_blocks)"))
         needed = blocks.select(*by, "block", F.explode(tokens("text")).alias("word")).distinct()
         model_slices = lookup(needed, never_broadcast(self.vectors), [*by, "word"])

@@ -1,9 +1,9 @@
 """Buckets in which close vectors almost surely meet, by random hyperplanes (Charikar, 2002).
 
 Two vectors at an angle t lie on the same side of a random hyperplane with the chance 1 - t / pi. A
-band of hyperplanes cuts a workspace into buckets, and there are as many bands as it takes for a pair
-at the lowest wanted score to meet in one with the wanted chance. That holds for every pair on its
-own, so it does not matter how rare close pairs are.
+band of hyperplanes cuts a workspace into buckets, and there are as many bands as it takes for a
+pair at the lowest wanted score to meet in one with the wanted chance. That holds for every pair on
+its own, so it does not matter how rare close pairs are.
 """
 
 import math
@@ -29,7 +29,7 @@ def hyperplane_buckets(
     """Each row that has a direction once per ``band``, with its ``bucket`` and all its ``buckets``.
 
     An average bucket holds about the square root of its workspace, and a tiny workspace
-    has one band with one bucket. Larger buckets cost arithmetic, smaller ones more bands to shuffle.
+    has one band with one bucket. Larger buckets cost arithmetic, and smaller ones more bands.
     """
     if not (0 < min_score <= 1 and 0 < recall < 1):
         raise ValueError("The minimum score must lie in (0, 1] and the recall in (0, 1)")

@@ -261,7 +261,7 @@ def _combine_moves(
 def _train_shard(
     shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], with_contexts: bool
 ) -> Columns:
-    """Train on one shard. A word's ``vector`` holds its move, its progress and whether it is new."""
+    """Train on one shard. A word's ``vector`` holds its move, progress and whether it is new."""
     shard = shard.sort_by([("draw", "ascending"), ("sentence", "ascending")])
     sentences, tokens = split_words(column(shard, "sentence"))
     rare = column(model.filter(pc.is_null(model["vector"])), "word")

@@ -98,8 +98,8 @@ def entity_content_fetch(
 ) -> DataFrame:
     """Request each wanted entity from the API, and return its raw ``content`` or why that failed.
 
-    ``entity_id`` is one id or a table with the column ``id``; by default, all ids that readers asked
-    for. Each distinct id is requested once: through ``transport``, else over HTTP from
+    ``entity_id`` is one id or a table with the column ``id``; by default, all ids that readers
+    asked for. Each distinct id is requested once: through ``transport``, else over HTTP from
     ``base_url``, and else from the recorded responses. The ``token`` goes into no output.
     """
     wiki = Wiki(spark, data_dir)

@@ -125,8 +125,8 @@ def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
     """Read index files of any origin, size and JSON layout as ``workspace, doc_id, neighbors``.
 
     Every file is shared among tasks by cutting it at each quote and comma, even if it is one line.
-    If all parts then parse as members, every cut lay between two members. In any other file the cuts
-    inside a member are undone, and only a file that still does not parse is malformed.
+    If all parts then parse as members, every cut lay between two members. In any other file the
+    cuts inside a member are undone, and only a file that still does not parse is malformed.
     """
     place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
     parts = materialize(_read_text(spark, folder, place, lineSep=_CUT))
