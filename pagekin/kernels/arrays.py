@@ -51,6 +51,21 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as binary values, which Spark copies whole and not number by number."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_bytes(rows: pa.BinaryArray, dtype: type) -> np.ndarray:
+    """The matrix whose rows ``to_bytes`` packed."""
+    if len(rows) == 0:
+        return np.empty((0, 0), dtype)
+    whole = pc.binary_join(to_lists(rows, np.array([len(rows)])), b"")[0]
+    return np.frombuffer(whole.as_buffer(), dtype).reshape(len(rows), -1)
+
+
 def norms(matrix: np.ndarray) -> np.ndarray:
     """The length of each row, or NaN where the row is zero or not finite and so has no cosine."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -31,21 +31,24 @@ class WordModel:
     vectors of just its own words. Either way no vector is shuffled once per token.
 
     With ``by``, the table holds a model for each value of those columns, and a text meets only its
-    own. Such a table grows with the texts, so it is always joined.
+    own. Such a table grows with the texts and is never broadcast. If each model is within the
+    limit, a block is given its whole model.
     """
 
     def __init__(self, vectors: DataFrame, by: Sequence[str] = ()):
         self.vectors, self._by = vectors.select(*by, "word", "vector"), list(by)
         element_bytes = 4 if dict(vectors.dtypes)["vector"] == "array<float>" else 8
-        narrowest, widest, size = self.vectors.selectExpr(
-            "min(size(vector))",
-            "max(size(vector))",
-            f"coalesce(sum(octet_length(word) + {element_bytes} * size(vector)), 0)",
-        ).first()
+        models = self.vectors.groupBy(*by).agg(
+            F.expr("min(size(vector)) AS least"),
+            F.expr("max(size(vector)) AS most"),
+            F.expr(f"sum(octet_length(word) + {element_bytes} * size(vector)) AS size"),
+        )
+        extremes = models.selectExpr("min(least)", "max(most)", "nvl(max(size), 0)")
+        narrowest, widest, size = extremes.first()
         if narrowest != widest:
             raise ValueError(f"{LENGTH_MISMATCH}: the model has {narrowest} to {widest} elements")
         self.width = widest or DEFAULT_WIDTH
-        self._is_small = not by and size <= Limit.MODEL_BROADCAST_BYTES.of(vectors)
+        self._is_small = size <= Limit.MODEL_BROADCAST_BYTES.of(vectors)
         self._broadcast = None
 
     def embed(self, texts: DataFrame, count_known: bool = False) -> DataFrame:
@@ -80,7 +83,7 @@ class WordModel:
 
     def apply(self, texts: DataFrame, kernel: TextKernel, schema: str) -> DataFrame:
         """Call ``kernel`` on batches of rows, with a lexicon that covers their cleaned ``text``."""
-        if not self._is_small:
+        if self._by or not self._is_small:
             return self._apply_by_join(texts, kernel, schema)
         if self._broadcast is None:
             lexicon = _to_lexicon(self.vectors.toArrow(), self.width)
@@ -113,13 +116,18 @@ class WordModel:
         n_blocks = f"ceil({size} / {Limit.TEXT_BLOCK_BYTES.of(texts)}) AS n_blocks"
         counts = numbered.groupBy(*by).agg(F.expr(n_blocks))
         if by:
-            counted = lookup(numbered, broadcast_if_few(counts), by)
+            counts = broadcast_if_few(counts)
+            counted = lookup(numbered, counts, by)
         else:
             enough = max(counts.first()[0], core_count(texts))
             counted = numbered.withColumn("n_blocks", F.lit(enough))
         blocks = counted.withColumn("block", F.expr("pmod(xxhash64(block), n_blocks)"))
-        needed = blocks.select(*by, "block", F.explode(tokens("text")).alias("word")).distinct()
-        model_slices = lookup(needed, never_broadcast(self.vectors), [*by, "word"])
+        if self._is_small:
+            each_block = "explode(sequence(0, n_blocks - 1)) AS block"
+            model_slices = lookup(self.vectors, counts, by).selectExpr("*", each_block)
+        else:
+            needed = blocks.select(*by, "block", F.explode(tokens("text")).alias("word")).distinct()
+            model_slices = lookup(needed, never_broadcast(self.vectors), [*by, "word"])
         return map_parts(blocks, model_slices, by, "block", with_model_slice, schema)
 
 

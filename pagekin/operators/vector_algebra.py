@@ -70,8 +70,6 @@ def sums_by_key(batches: Iterator[pa.Table], key: Sequence[str]) -> Iterator[pa.
     # The last key of a sorted batch may go on in the next one, so it is held back until then.
     held = []
     for batch in batches:
-        doubles = to_vectors(to_matrix(batch).astype(np.float64, copy=False))
-        batch = batch.drop_columns("vector").append_column("vector", doubles)
         sums = _sum_equal_keys(pa.concat_tables([*held, batch]), list(key))
         held = [sums.slice(sums.num_rows - 1)]
         if sums.num_rows > 1:

@@ -26,9 +26,11 @@ from pagekin.kernels import skip_gram
 from pagekin.kernels.arrays import (
     Columns,
     column,
+    from_bytes,
     group_key,
     positions_in,
     take,
+    to_bytes,
     to_matrix,
     to_vectors,
 )
@@ -40,9 +42,9 @@ from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import in_doubles, sums_by_key
 from pagekin.scratch import materialize, stage
 
-# Shards report their moves in multiples of this step. Sums of such numbers are exact, so the
-# result does not depend on the order in which a shuffle delivers them.
-_GRID = 2.0**-20
+# Shards report their moves in half precision. Double-precision sums of such numbers are exact, so
+# the result does not depend on the order in which a shuffle delivers them.
+_REPORTED = np.float16
 # A word has made about half of its move when its pairs times the learning rate reach this.
 _HALF_WAY = 15.0
 
@@ -71,7 +73,7 @@ class SkipGram:
     sentence_length: int = 1000
     min_shard_bytes: int = 1 << 20
     max_shard_bytes: int = 16 << 20
-    shards_per_wave: int = 8
+    shards_per_wave: int = 16
 
     def __post_init__(self):
         sizes = ("width", "window", "sentence_length", "min_shard_bytes", "shards_per_wave")
@@ -136,13 +138,14 @@ def train_word_vectors(
         documents' words, materialized. Without documents nothing is trained.
     """
     key = [*by, "word"]
-    sentences, n_waves = _shard_sentences(documents, settings, by)
+    sentences, n_shards, n_waves = _shard_sentences(documents, settings, by)
     model = _initial_model(documents, settings, by, start)
     if n_waves > 1:
         sentences = stage(sentences, "wave")
     for wave in range(n_waves):
         is_first, is_last = wave == 0, wave == n_waves - 1
-        trained = _train_wave(sentences.where(f"wave = {wave}"), model, settings, by, is_last)
+        in_wave = sentences.where(f"wave = {wave}")
+        trained = _train_wave(in_wave, model, settings, by, is_last, is_split=n_shards > 1)
         if is_first and is_last:
             return materialize(trained.selectExpr(*key, "n AS n_tokens", "vector"))
         earlier = model.withColumnsRenamed({"vector": "earlier_vector", "n": "earlier_n"})
@@ -184,8 +187,8 @@ def update_word_vectors(
 
 def _shard_sentences(
     documents: DataFrame, settings: SkipGram, by: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """Sentences with their ``shard``, ``wave`` and model's ``n_waves``, and the most waves."""
+) -> tuple[DataFrame, int, int]:
+    """Sentences with ``shard``, ``wave`` and ``n_waves``, and any model's most shards and waves."""
     documents = documents.drop("n_tokens")
     least, most = settings.min_shard_bytes, settings.max_shard_bytes
     shard_bytes = f"least(greatest(sqrt(size / 8 * {least}), {least}), {most})"
@@ -208,7 +211,7 @@ def _shard_sentences(
         "pmod(draw, n_shards) DIV n_waves AS shard",
         "pmod(draw, n_shards) % n_waves AS wave",
     )
-    return sentences, n_waves
+    return sentences, n_shards, n_waves
 
 
 def _initial_model(
@@ -232,7 +235,12 @@ def _initial_model(
 
 
 def _train_wave(
-    sentences: DataFrame, model: DataFrame, settings: SkipGram, by: Sequence[str], is_last: bool
+    sentences: DataFrame,
+    model: DataFrame,
+    settings: SkipGram,
+    by: Sequence[str],
+    is_last: bool,
+    is_split: bool,
 ) -> DataFrame:
     """For each word of the wave its tokens ``n`` and its move; for a new word, its whole vector."""
     key = [*by, "word"]
@@ -240,28 +248,44 @@ def _train_wave(
     model_slices = lookup(needed, model.drop("n"), key)
     train = partial(_train_shard, settings=settings, by=list(by), with_contexts=not is_last)
     schema = schema_of(model, model.columns)
-    per_shard = map_parts(sentences, model_slices, by, "shard", train, schema)
-    by_word = per_shard.repartition(*key).sortWithinPartitions(*key)
-    return map_partitions(by_word, partial(_combine_moves, settings=settings, key=key), schema)
 
+    def train_alone(shard: pa.Table, model_slice: pa.Table) -> Columns:
+        return _combined(_unpacked(pa.table(train(shard, model_slice))), settings, key)
 
-def _combine_moves(
-    batches: Iterator[pa.Table], settings: SkipGram, key: list[str]
-) -> Iterator[Columns]:
-    for sums in sums_by_key(batches, key):
-        moves, progress, is_new = np.hsplit(to_matrix(sums), [-2, -1])
-        shares = settings.progress(sums["n"].to_numpy())[:, None] / np.maximum(progress, _GRID)
-        vectors, new = (moves * shares).astype(np.float32), np.flatnonzero(is_new)
-        words = column(sums, "word").take(new)
-        drawn = skip_gram.starting_weights(words, settings.width, settings.seed)
-        vectors[new] += np.hstack(drawn[: vectors.shape[1] // settings.width])
-        yield {**take(sums, [*key, "n"]), "vector": to_vectors(vectors)}
+    def combine(batches: Iterator[pa.Table]) -> Iterator[Columns]:
+        for sums in sums_by_key(map(_unpacked, batches), key):
+            yield _combined(sums, settings, key)
+
+    if not is_split:
+        return map_parts(sentences, model_slices, by, "shard", train_alone, schema)
+    report = schema_of(model, [*key, "n"], "report binary")
+    per_shard = map_parts(sentences, model_slices, by, "shard", train, report)
+    return map_partitions(per_shard.repartition(*key).sortWithinPartitions(*key), combine, schema)
+
+
+def _unpacked(reports: pa.Table) -> pa.Table:
+    matrix = from_bytes(column(reports, "report"), _REPORTED).astype(np.float64)
+    return reports.drop_columns("report").append_column("vector", to_vectors(matrix))
+
+
+def _combined(sums: pa.Table, settings: SkipGram, key: list[str]) -> Columns:
+    """Each word's move, or its vector if it is new, from the sum of its shards' reports."""
+    if sums.num_rows == 0:
+        return {**take(sums, [*key, "n"]), "vector": []}
+    moves, progress, is_new = np.hsplit(to_matrix(sums), [-2, -1])
+    progress = np.maximum(progress, np.finfo(_REPORTED).smallest_subnormal)
+    shares = settings.progress(sums["n"].to_numpy())[:, None] / progress
+    vectors, new = (moves * shares).astype(np.float32), np.flatnonzero(is_new)
+    new_words = column(sums, "word").take(new)
+    drawn = skip_gram.starting_weights(new_words, settings.width, settings.seed)
+    vectors[new] += np.hstack(drawn[: vectors.shape[1] // settings.width])
+    return {**take(sums, [*key, "n"]), "vector": to_vectors(vectors)}
 
 
 def _train_shard(
     shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], with_contexts: bool
 ) -> Columns:
-    """Train on one shard. A word's ``vector`` holds its move, progress and whether it is new."""
+    """Train on one shard. A word's ``report`` holds its move, progress and whether it is new."""
     shard = shard.sort_by([("draw", "ascending"), ("sentence", "ascending")])
     sentences, tokens = split_words(column(shard, "sentence"))
     rare = column(model.filter(pc.is_null(model["vector"])), "word")
@@ -286,5 +310,5 @@ def _train_shard(
     counts = np.bincount(tokens, minlength=len(words))
     report = np.column_stack([*reported, settings.progress(counts).astype(np.float32), is_new])
     report[:, :-2] -= before
-    on_grid = to_vectors(np.rint(report / _GRID) * _GRID)
-    return {**group_key(shard, by, len(words)), "word": words, "vector": on_grid, "n": counts}
+    packed = to_bytes(report.astype(_REPORTED))
+    return {**group_key(shard, by, len(words)), "word": words, "n": counts, "report": packed}
