@@ -118,7 +118,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_published_neighbors(vectors: DataFrame, folder: str) -> DataFrame:
     """Add to each document its ``neighbors``, as read back from the published files."""
-    return never_broadcast(vectors).join(read_index(vectors.sparkSession, folder), DOCUMENT_KEY)
+    published = restricted_to(read_index(vectors.sparkSession, folder), vectors.select("workspace"))
+    return never_broadcast(vectors).join(published, DOCUMENT_KEY)
 
 
 def read_and_check_index(spark: SparkSession, folder: str) -> Imported:
