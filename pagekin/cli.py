@@ -11,9 +11,10 @@ import inspect
 import os
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from types import ModuleType
 
 import pandas as pd
 
@@ -57,11 +58,17 @@ def jobs() -> dict[str, Callable]:
         for package in _JOB_PACKAGES
         for found in pkgutil.iter_modules(package.__path__)
     ]
+    return jobs_in(modules)
+
+
+def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable]:
+    """The public functions of some modules that start with ``spark, data_dir``, by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -92,14 +99,14 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         parser.set_defaults(**{name: default})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="pagekin", description="Find related documents.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         command = commands.add_parser(
             name,
-            help=inspect.getdoc(job).splitlines()[0],
+            help=inspect.getdoc(job).splitlines()[0].replace("%", "%%"),
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
@@ -126,9 +133,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job, and store its result or show the first rows."""
-    parser = build_parser()
+    parser = build_parser(offered)
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options)
