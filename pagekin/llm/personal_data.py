@@ -40,8 +40,10 @@ ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华文平",
     r"\p{L}": "bcdfghklmnprstvz",
 }
+HEX_ALPHABETS = {"[0-9]": "123456789", "[a-f]": "abcdef"}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
 
 # The kinds of data that their format gives away. Of two that match, the earlier wins.
 FORMATS = {
@@ -51,6 +53,7 @@ FORMATS = {
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"

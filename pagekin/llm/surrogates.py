@@ -17,6 +17,7 @@ from pagekin.llm.personal_data import (
     FORMATTED,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    HEX_ALPHABETS,
     NAME_PART,
     PERSON,
     TITLE,
@@ -166,10 +167,11 @@ def _draw(tries: DataFrame, key: str) -> DataFrame:
             "body": F.concat(F.repeat(F.substring(body, 1, 1), growth), body),
         }
     )
-    parts = parts.withColumn("drawn", F.concat(head, _scrambled(F.col("body")), tail))
+    parts = parts.withColumn("drawn", F.concat(head, _scrambled(F.col("body"), ALPHABETS), tail))
     kind, drawn = F.col("kind"), F.col("drawn")
     surrogate = (
         F.when(kind == "ip", _address_like(F.col("value"), is_strict=growth == 0))
+        .when(kind == "ipv6", _scrambled(F.col("value"), HEX_ALPHABETS))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
         .otherwise(drawn)
@@ -185,13 +187,13 @@ def _characters(text: Column, pattern: str = "(?s).") -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _scrambled(body: Column) -> Column:
+def _scrambled(body: Column, alphabets: dict[str, str]) -> Column:
     """Each digit, vowel and consonant replaced by a drawn one of the same script."""
 
     def redraw(character: Column, place: Column) -> Column:
         choices = [
             F.when(character.rlike(kind), F.lit(list(letters))[_pick(place, F.lit(len(letters)))])
-            for kind, letters in ALPHABETS.items()
+            for kind, letters in alphabets.items()
         ]
         return F.coalesce(*choices, character)
 
