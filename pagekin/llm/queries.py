@@ -1,13 +1,12 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.llm.boosted_trees import BoostedTrees
 from pagekin.llm.cover_tree import on_grid, top_inner_products
 from pagekin.llm.examples import in_fold
+from pagekin.llm.inputs import read_table, tokenizer_file
 from pagekin.llm.jaccard_join import near_duplicate_components
 from pagekin.llm.line_dedup import remove_site_boilerplate
 from pagekin.llm.mixing import cycled_weights, plan_mix
@@ -35,16 +34,6 @@ KEY_SETTING = "spark.pagekin.surrogates.secret"
 _EXAMPLE_KEY = "example key"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder, with all of its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of documents that are chained by 90% of their 3-word shingles."""
     docs = read_table(spark, data_dir, "documents")

@@ -9,6 +9,7 @@ import pytest
 
 from pagekin.llm import queries
 from pagekin.llm.components import smallest_reachable
+from pagekin.llm.inputs import read_table
 from pagekin.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import rows_of
@@ -94,6 +95,6 @@ def test_a_long_chain_becomes_one_component(spark):
 
 
 def test_the_query_matches_all_pairs_on_the_sample(spark, sample_dir):
-    rows = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = queries.near_duplicate_groups(spark, sample_dir)
     assert rows_of(found) == expected_components(rows, 3, 0.9)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table
 from pagekin.llm.line_dedup import remove_site_boilerplate, without_site_boilerplate
 from pagekin.llm.web_text import host_of, visible_text
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -68,7 +69,7 @@ def test_hosts_and_visible_lines(spark):
 
 
 def test_the_query_cleans_each_host_by_its_own_pages(spark, sample_dir):
-    pages = queries.read_table(spark, sample_dir, "pages")
+    pages = read_table(spark, sample_dir, "pages")
     rows = rows_of(pages.select("page_id", visible_text("html"), host_of("url")))
     cleaned = queries.site_boilerplate_removal(spark, sample_dir)
     found = rows_of(cleaned, "page_id", "text", "n_lines", "n_removed")

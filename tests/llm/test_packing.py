@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from pagekin.llm import queries, tokenizing
 from pagekin.llm.bin_patterns import best_fit_decreasing, pack_histogram, reduce_by_dominance
+from pagekin.llm.inputs import read_table, tokenizer_file
 from pagekin.llm.packing import pack_documents, pack_pieces, packed_sequences
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -29,7 +30,7 @@ def load(path):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return load(queries.tokenizer_file())
+    return load(tokenizer_file())
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -126,7 +127,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(" a" * n for n in range(130)), " ".join(prose(rng, 30_000))]
     rows = [*enumerate(texts), (20, texts[20]), (None, "no id")]
-    placed = pack_documents(documents(spark, rows), queries.tokenizer_file(), capacity=64)
+    placed = pack_documents(documents(spark, rows), tokenizer_file(), capacity=64)
     expected = sorted(expected_pieces(tokenizer, rows, 64), key=repr)
     assert rows_of(placed.drop("sequence_id", "offset")) == expected
     assert max(sequence_lengths(placed)) == 64
@@ -144,7 +145,7 @@ def test_other_columns_of_pieces_are_kept_and_unfit_lengths_refused(spark):
 
 
 def test_the_query_wastes_almost_no_room(spark, sample_dir, tokenizer):
-    rows = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     placed = queries.sequence_packing(spark, sample_dir)
     expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(tokenizer, rows, 1024)]
     assert rows_of(placed.drop("sequence_id", "offset")) == sorted(expected, key=repr)

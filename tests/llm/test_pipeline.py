@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table
 from pagekin.scratch import stage
 from tests.llm.corpora import CLASHING_NAMES, words_of
 from tests.support import add_rows, rows_of
@@ -30,8 +31,8 @@ QUERIES = [
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents")
-    labels = queries.read_table(spark, sample_dir, "labels")
+    docs = read_table(spark, sample_dir, "documents")
+    labels = read_table(spark, sample_dir, "labels")
     good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
     words = words_of(good.where("n_chars BETWEEN 2000 AND 3000").orderBy("doc_id").first().text)
     # Made-up additions: a text, its exact and its near copy, junk, and five pages with one footer.

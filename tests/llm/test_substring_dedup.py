@@ -7,6 +7,7 @@ import random
 import pytest
 
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table
 from pagekin.llm.substring_dedup import remove_repeated_passages
 from pagekin.llm.text_blocks import TextBlocks
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
@@ -69,7 +70,7 @@ def test_all_three_passes_read_one_shuffle_of_the_texts(spark, sample_dir, capsy
 
 
 def test_the_query_digests_the_kept_words(spark, sample_dir):
-    rows = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [
         (doc_id, n_words, n_removed, hashlib.sha256(text.encode()).hexdigest())
         for doc_id, text, n_words, n_removed in expected_rows(rows, 50)

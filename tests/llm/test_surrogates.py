@@ -6,6 +6,7 @@ import re
 import pytest
 
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table
 from pagekin.llm.personal_data import GIVEN_NAMES
 from pagekin.llm.surrogates import replace_personal_data
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -23,6 +24,7 @@ MENTIONS = {
     "iban": "DE89 3704 0044 0532 0130 00",
     "national id": "078-05-1120",
     "ip": "192.0.2.44",
+    "ipv6": "2001:db8::8A2E:370:7334",
     "people": "Anna Keller met John Keller. Ms. Keller thanked John. Then Anna left.",
     "same person": "Anna Keller",
     "cyrillic": "Ольга Петрова и Иван Петров",
@@ -73,7 +75,7 @@ def test_surrogates_are_valid_values_of_their_kind(new):
     assert sum(value // 10 + value % 10 for value in doubled) % 10 == 0
     iban = new["iban"].replace(" ", "")
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
-    assert ipaddress.ip_address(new["ip"]).version == 4
+    assert [ipaddress.ip_address(new[case]).version for case in ("ip", "ipv6")] == [4, 6]
     assert (new["card"][0], iban[:2], new["foreign phone"][:3]) == ("4", "DE", "+49")
 
 
@@ -113,7 +115,7 @@ def test_odd_rows_and_clean_texts_pass_through(spark):
 
 def test_the_query_changes_the_personal_data_and_nothing_else(spark, sample_dir, capsys):
     personal = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b|\b\d{16}\b")
-    before = dict(rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    before = dict(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     result = queries.personal_data_surrogates(spark, sample_dir)
     after = dict(rows_of(result, "doc_id", "text"))
     assert {n: personal.sub("", text) for n, text in after.items()} == {

@@ -7,6 +7,7 @@ import pytest
 
 from pagekin.llm import queries, vector_blocks
 from pagekin.llm.cover_tree import DualTreeSearch, build_tree, on_grid, top_inner_products
+from pagekin.llm.inputs import read_table
 from pagekin.llm.quantized_search import nearest_by_inner_product, quantize, surviving_pairs
 from tests.llm.corpora import clustered_points, embeddings
 from tests.support import rows_of
@@ -108,7 +109,7 @@ def test_every_node_covers_its_points():
 
 
 def test_both_queries_have_full_recall_on_the_sample(spark, sample_dir):
-    rows = rows_of(queries.read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
+    rows = rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
     found = rows_of(queries.quantized_neighbors(spark, sample_dir))
     assert_same_matches(found, best_of_all_pairs(rows))
     assert rows_of(queries.exact_neighbors(spark, sample_dir)) == best_of_all_pairs(snapped(rows))
