@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table, tokenizer_file
 from pagekin.llm.jaccard_join import drop_near_duplicates
 from pagekin.llm.line_dedup import without_site_boilerplate
 from pagekin.llm.mixing import cycled_weights, mix_sources
@@ -44,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces, with their ids, in sequences."""
-    return pack_documents(docs, queries.tokenizer_file(), queries.SEQUENCE_TOKENS, queries.END_ID)
+    return pack_documents(docs, tokenizer_file(), queries.SEQUENCE_TOKENS, queries.END_ID)
 
 
 STAGES = [
@@ -58,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
