@@ -8,6 +8,7 @@ from pagekin.llm.words import Words, cut_texts, hash_strings, utf8_bytes, window
 
 # The lengths of the word beginnings that are cues, so that inflected forms share their evidence.
 _STEM_LENGTHS = (4, 5, 6)
+CUES_PER_WORD = len(_STEM_LENGTHS) + 2
 # What joins words or surrounds them beyond ASCII: anything but letters, marks and digits.
 _NOT_WORD = r"[^\pL\pM\pN]+"
 

@@ -19,7 +19,7 @@ from pagekin.kernels.arrays import Columns, column, run_starts, take, to_lists
 from pagekin.llm.boosted_trees import sigmoid
 from pagekin.llm.examples import labelled_texts
 from pagekin.llm.noisy_or import Bags, NoisyOr, NoisyOrTraining
-from pagekin.llm.sentences import Sentences
+from pagekin.llm.sentences import CUES_PER_WORD, Sentences
 from pagekin.llm.words import text_slices
 from pagekin.operators.arrow import map_partitions, schema_of
 from pagekin.operators.skew import spread
@@ -99,7 +99,7 @@ def _proposed_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
 def _count_cues(batches: Iterator[pa.Table]) -> Iterator[Columns]:
     """In how many documents, and how many toxic ones, each cue of a slice of texts occurs."""
     for batch in batches:
-        for rows, texts in text_slices(column(batch, "text")):
+        for rows, texts in text_slices(column(batch, "text"), CUES_PER_WORD):
             sentences, labels = Sentences(texts), batch["label"].to_numpy()[rows]
             owners, hashes = sentences.all_cues()
             cues, codes = np.unique(hashes, return_inverse=True)
@@ -121,7 +121,7 @@ def _bags(sentences: Sentences, n_texts: int, cues: np.ndarray) -> tuple[Bags, n
 
 def _encode(cues: np.ndarray, batches: Iterator[pa.Table]) -> Iterator[Columns]:
     for batch in batches:
-        for rows, texts in text_slices(column(batch, "text")):
+        for rows, texts in text_slices(column(batch, "text"), CUES_PER_WORD):
             bags, _ = _bags(Sentences(texts), len(texts), cues)
             features = bags.features[np.argsort(bags.instances, kind="stable")]
             sentences = to_lists(features, np.bincount(bags.instances))

@@ -26,10 +26,13 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of a few megabytes, with the rows that they span. Null becomes empty."""
+def text_slices(texts: pa.Array, per_word: int = 1) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of a few megabytes, with the rows that they span. Null becomes empty.
+
+    A kernel that makes several items ``per_word`` gets as many times less text.
+    """
     texts = texts.fill_null("").cast(pa.string())
-    sizes = pc.binary_length(texts).to_numpy()
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) * per_word
     bounds = [*run_starts((np.cumsum(sizes) - sizes) // _SLICE_BYTES), len(texts)]
     for rows in map(slice, bounds, bounds[1:]):
         yield rows, texts[rows]
