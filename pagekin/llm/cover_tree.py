@@ -63,6 +63,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
 
     Children are picked farthest first, starting from the node's own point. So levels nest, the
     children cover the node within their radius, and they are at least that far from each other.
+    Points that no such level divides are dealt out evenly, which keeps only the covering.
     """
     points, order = vectors.astype(np.float64), np.arange(len(ids))
     norms = np.linalg.norm(points, axis=1)
@@ -100,9 +101,6 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
 
 def _cover(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndarray]:
     """The children of a node among its points, and the child nearest to each point."""
-    if squares.max() == 0:
-        # Equal points have no radius left to shrink. They are dealt out to keep leaves small.
-        return list(range(_MAX_CHILDREN)), np.arange(len(squares)) % _MAX_CHILDREN
     picked, gaps = [int(squares.argmin())], squares.copy()
     nearest = np.zeros(len(squares), dtype=np.int64)
     while len(picked) < _MAX_CHILDREN and gaps.max() > squares.max() / _BASE**2:
@@ -111,6 +109,9 @@ def _cover(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndar
         nearest[to_farthest < gaps] = len(picked)
         np.minimum(gaps, to_farthest, out=gaps)
         picked.append(farthest)
+    if gaps.max() >= squares.max() / _BASE**2 and np.bincount(nearest).max() > 0.9 * len(nearest):
+        # Equal or equidistant points neither part nor come closer, and would make the tree a chain.
+        return list(range(_MAX_CHILDREN)), np.arange(len(squares)) % _MAX_CHILDREN
     return picked, nearest
 
 

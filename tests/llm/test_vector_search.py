@@ -108,6 +108,11 @@ def test_every_node_covers_its_points():
         assert np.linalg.norm(offsets, axis=1).max() == pytest.approx(radius)
 
 
+def test_equidistant_points_do_not_make_the_tree_a_chain():
+    tree = build_tree(np.arange(2_000), np.eye(2_000, dtype=np.int32))
+    assert tree["sizes"].sum() == 2 * 2_000
+
+
 def test_both_queries_have_full_recall_on_the_sample(spark, sample_dir):
     rows = rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
     found = rows_of(queries.quantized_neighbors(spark, sample_dir))
