@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagekin.limits import Limit
 from pagekin.operators.corpus import file_summaries
 from pagekin.operators.embedding import WordModel
-from pagekin.operators.matching import neighbors
+from pagekin.operators.matching import neighbor_lists, neighbors
 from pagekin.operators.skew import lookup, lookup_in_place, over_earlier_rows, ranked
 from pagekin.operators.tiles import pair_tiles, search_tiles
 from pagekin.operators.vector_algebra import average_vectors
@@ -85,6 +85,15 @@ def test_tiles_of_many_strips_find_the_exact_neighbors(spark, skewed):
         assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
+def test_whole_lists_from_several_tiles_are_merged_without_a_row_per_pair(spark, skewed):
+    with_ties = skewed.withColumn("vector", F.expr("array(sin(doc_id % 700), 0.5D)"))
+    whole = neighbor_lists(with_ties).toArrow()
+    with settings(spark, SMALL_BLOCKS):
+        merged = neighbor_lists(with_ties)
+    assert_same_rows(merged, whole)
+    assert "Window" not in final_plan(merged.selectExpr("length(neighbors)"))
+
+
 def test_a_limited_ranking_trims_groups_before_the_shuffle(skewed):
     plan = final_plan(ranked(skewed, ["workspace"], ["doc_id"], limit=2))
     assert plan.index("Exchange") < plan.index("2, Partial")

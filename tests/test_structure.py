@@ -101,6 +101,12 @@ def test_there_are_no_more_topics_than_directions(spark):
     assert len(rows_of(members.selectExpr("doc_id % 3", "topic").distinct())) == 3
 
 
+def test_a_direction_that_the_sample_misses_still_gets_a_topic(spark):
+    rows = [("w", n, [1.0, n * 1e-12]) for n in range(20_000)] + [("w", -1, [0.0, 1.0])]
+    members, _ = cluster_by_direction(spark.createDataFrame(rows, VECTORS), 2, seed=1)
+    assert rows_of(members.groupBy("topic").count(), "count") == [(1,), (20_000,)]
+
+
 def test_the_map_follows_the_principal_axes(spark, data_dir):
     directions = exported_directions(data_dir)
     centered = directions.units - directions.units.mean(axis=0)
