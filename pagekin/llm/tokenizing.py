@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain, repeat
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ _CACHED_WORDS = 700_000
 # Bytes that cannot start a white space character: all other white space starts with C2 or E1 to E3.
 _IS_SOLID = np.arange(256) > 0x20
 _IS_SOLID[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -76,8 +78,8 @@ class Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids.
 
     The usual byte-level tokenizer always starts a new token at a space that precedes anything but
-    white space. Texts are cut there into words, and words are looked up. Any other kind of
-    tokenizer is given whole texts.
+    white space, and at punctuation that follows a letter. Texts are cut there into words, and words
+    are looked up. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -104,7 +106,7 @@ class Encoder:
             encoded = self._encode_each(texts.to_pylist())
             return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64)
         data, bounds = utf8_bytes(texts)
-        words, word_bounds = cut_texts(data, bounds, _opens_word(data, bounds))
+        words, word_bounds = cut_texts(data, bounds, _opens_word(data, bounds) | _ends_word(data))
         words = words.dictionary_encode()
         places = self._places_of(words.dictionary)
         encoded = self._known_ids.take(places[words.indices.to_numpy()])
@@ -154,3 +156,11 @@ def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     opens[spaces] = _IS_SOLID[data[spaces + 1]]
     opens[bounds[bounds > 0] - 1] = False
     return opens
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a comma, a full stop or a line feed that follows an ASCII letter."""
+    ends = (data == ord(",")) | (data == ord(".")) | (data == ord("\n"))
+    marks = np.flatnonzero(ends)
+    ends[marks] = _IS_LETTER[data[marks - 1]]
+    return ends
