@@ -65,11 +65,11 @@ class NoisyOrTraining:
     n_free_steps: int = 30
     seed: int = 0
 
-    def fit(self, bags: Bags, labels: np.ndarray, n_features: int) -> NoisyOr:
-        """Fit the weights and the leak."""
+    def fit(self, bags: Bags, labels: np.ndarray, costs: np.ndarray) -> NoisyOr:
+        """Fit the leak and a weight for each feature, whose penalty its cost multiplies."""
         random = np.random.default_rng(self.seed)
-        # Unequal starts let one of several features that always come together take their place.
-        values = np.append(-self.bias * random.uniform(0.15, 0.35, n_features), -4.0)
+        penalties = costs * self.sparsity * np.log1p(labels.sum()) ** 2
+        values = np.append(-self.bias / 4 / costs, -4.0)
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(self.n_steps + self.n_free_steps):
             is_free = step >= self.n_steps
@@ -78,7 +78,7 @@ class NoisyOrTraining:
             if is_free:
                 slope[:-1] *= values[:-1] > 0
             else:
-                slope[:-1] += self.sparsity * np.log1p(labels.sum()) ** 2 / (1 + values[:-1])
+                slope[:-1] += penalties / (1 + values[:-1])
             mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
             values -= self.step_size * mean / (np.sqrt(square) + 1e-3)
             np.maximum(values[:-1], 0, out=values[:-1])

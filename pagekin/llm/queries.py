@@ -1,5 +1,7 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, is_held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
     model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", is_held_out))
     scored = score_toxicity(docs.select("doc_id", "text"), model)
-    return _verdicts(scored, is_held_out, MIN_TOXICITY)
+    return _predictions(scored, is_held_out, MIN_TOXICITY)
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> BoostedTrees:
@@ -89,7 +91,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, with a fifth of the labels held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_quality(docs, quality_model(spark, docs, data_dir))
-    return _verdicts(scored, in_fold("doc_id", 5, 0), MIN_QUALITY)
+    return _predictions(scored, in_fold("doc_id", 5, 0), MIN_QUALITY)
 
 
 def exact_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,10 @@ def exact_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with surrogates for their personal data, keyed by ``KEY_SETTING``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, spark.conf.get(KEY_SETTING, _EXAMPLE_KEY))
+    key = spark.conf.get(KEY_SETTING, _EXAMPLE_KEY)
+    if key == _EXAMPLE_KEY:
+        warnings.warn(f"Set {KEY_SETTING}, or anyone can work out the surrogates", stacklevel=2)
+    return replace_personal_data(docs, key)
 
 
 def site_boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,7 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
     return labels.select("doc_id", F.col(name).alias("label"))
 
 
-def _verdicts(scored: DataFrame, is_held_out: Column, min_score: float) -> DataFrame:
+def _predictions(scored: DataFrame, is_held_out: Column, min_score: float) -> DataFrame:
     details = [name for name in scored.columns if name not in ("doc_id", "text", "score")]
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted, *details)

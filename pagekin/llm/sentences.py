@@ -7,8 +7,10 @@ import pyarrow.compute as pc
 from pagekin.llm.words import Words, cut_texts, hash_strings, utf8_bytes, window_hashes
 
 # The lengths of the word beginnings that are cues, so that inflected forms share their evidence.
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (6, 5, 4)
 CUES_PER_WORD = len(_STEM_LENGTHS) + 2
+# The lowest bits of a cue's hash tell its kind: a word, ever shorter beginnings, and last a pair.
+_KIND_BITS = np.uint64(7)
 # What joins words or surrounds them beyond ASCII: anything but letters, marks and digits.
 _NOT_WORD = r"[^\pL\pM\pN]+"
 
@@ -45,10 +47,11 @@ class Sentences:
         is_odd = pc.invert(pc.utf8_is_alnum(terms))
         stripped = pc.replace_substring_regex(terms.filter(is_odd), _NOT_WORD, "")
         terms = pc.utf8_lower(pc.replace_with_mask(terms, is_odd, stripped))
-        self._term_cues = [hash_strings(terms)]
-        for length in _STEM_LENGTHS:
+        self._term_cues = [_of_kind(hash_strings(terms), 0)]
+        for kind, length in enumerate(_STEM_LENGTHS, start=1):
             stems = pc.utf8_slice_codeunits(terms, 0, length).dictionary_encode()
-            self._term_cues.append(hash_strings(stems.dictionary, length)[stems.indices.to_numpy()])
+            cues = _of_kind(hash_strings(stems.dictionary), kind)
+            self._term_cues.append(cues[stems.indices.to_numpy()])
 
     def starts(self) -> np.ndarray:
         """How many characters precede each sentence in its text."""
@@ -74,7 +77,16 @@ class Sentences:
     def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
         firsts = self._words.window_starts(2)
         hashes = window_hashes(self._term_cues[0][self._words.codes], 2)
-        return self._words.owners[firsts], hashes[firsts]
+        return self._words.owners[firsts], _of_kind(hashes[firsts], CUES_PER_WORD - 1)
+
+
+def cue_costs(cues: np.ndarray) -> np.ndarray:
+    """Slightly different prices, so that "pathetic" is learned and not "path" if both would do."""
+    return 1 + (cues & _KIND_BITS) / 20
+
+
+def _of_kind(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return hashes & ~_KIND_BITS | np.uint64(kind)
 
 
 def _places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -19,13 +19,13 @@ from pagekin.kernels.arrays import Columns, column, run_starts, take, to_lists
 from pagekin.llm.boosted_trees import sigmoid
 from pagekin.llm.examples import labelled_texts
 from pagekin.llm.noisy_or import Bags, NoisyOr, NoisyOrTraining
-from pagekin.llm.sentences import CUES_PER_WORD, Sentences
+from pagekin.llm.sentences import CUES_PER_WORD, Sentences, cue_costs
 from pagekin.llm.words import text_slices
 from pagekin.operators.arrow import map_partitions, schema_of
 from pagekin.operators.skew import spread
 from pagekin.scratch import stage
 
-_VERDICT = "score double, offending array<struct<start bigint, sentence string, score double>>"
+_FINDINGS = "score double, offending array<struct<start bigint, sentence string, score double>>"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def fit_toxicity_model(
     by_sentence = by_document.flatten()
     owners, instances = (np.asarray(pc.list_parent_indices(x)) for x in (by_document, by_sentence))
     bags = Bags(encoded.num_rows, owners, instances, np.asarray(by_sentence.flatten()))
-    scorer = (training or NoisyOrTraining()).fit(bags, encoded["label"].to_numpy(), len(cues))
+    scorer = (training or NoisyOrTraining()).fit(bags, encoded["label"].to_numpy(), cue_costs(cues))
     counts = scorer.weights > 0
     return ToxicityModel(cues[counts], replace(scorer, weights=scorer.weights[counts]))
 
@@ -73,15 +73,15 @@ def score_toxicity(
     from 0. A null or empty text has no sentences and gets the model's lowest score.
     """
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_FINDINGS)
     def toxicity(texts: pa.Array) -> pa.Array:
-        judge = partial(_judge, model, min_sentence_score)
-        return pa.concat_arrays([judge(some) for _, some in text_slices(texts)])
+        assess = partial(_assess, model, min_sentence_score)
+        return pa.concat_arrays([assess(some) for _, some in text_slices(texts)])
 
-    # The mark keeps the optimizer from judging a text again for each use of the verdict.
-    verdict = toxicity.asNondeterministic()("text").alias("verdict")
+    # The mark keeps the optimizer from scoring a text again for each use of the findings.
+    findings = toxicity.asNondeterministic()("text").alias("findings")
     rows = spread(docs.drop("score", "offending"))
-    return rows.select(F.struct("*").alias("row"), verdict).select("row.*", "verdict.*")
+    return rows.select(F.struct("*").alias("row"), findings).select("row.*", "findings.*")
 
 
 def _proposed_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
@@ -131,7 +131,7 @@ def _encode(cues: np.ndarray, batches: Iterator[pa.Table]) -> Iterator[Columns]:
             }
 
 
-def _judge(model: ToxicityModel, min_sentence_score: float, texts: pa.Array) -> pa.StructArray:
+def _assess(model: ToxicityModel, min_sentence_score: float, texts: pa.Array) -> pa.StructArray:
     sentences = Sentences(texts)
     bags, numbers = _bags(sentences, len(texts), model.cues)
     logits = model.scorer.logits(bags)

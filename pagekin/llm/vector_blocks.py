@@ -2,7 +2,7 @@
 
 Queries and candidates are hashed into blocks of bounded size, and each block is indexed once. Every
 pair of blocks is a tile that yields one sorted list per query, so no pair of vectors ever becomes a
-row. The lists of a query are merged by heaps, in rounds of bounded fan-in.
+row. The lists of a query are merged by heaps, in steps of bounded fan-in.
 """
 
 import heapq

@@ -66,11 +66,10 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
 
 
-def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
+def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    digest = xxhash.xxh3_64_intdigest
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.array([digest(string, seed) for string in encoded], dtype=np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
