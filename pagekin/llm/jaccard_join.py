@@ -80,6 +80,15 @@ def similar_pairs(
     return pairs.distinct(), _membership(profiles, sets).distinct()
 
 
+def link_counts(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+    """``doc_id, n_links`` from the two results of ``similar_pairs``, counting every copy."""
+    sizes = membership.groupBy("representative_id").count().toDF("other_id", "n_copies")
+    both_ways = pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) (own, other_id)")
+    reached = lookup(both_ways.union(sizes.select("other_id", "other_id")), sizes, ["other_id"])
+    totals = reached.groupBy("own").agg(F.sum("n_copies") - 1).toDF("representative_id", "n_links")
+    return lookup(membership, totals, ["representative_id"]).select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component, that of its smallest id, with all of its columns.
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,12 @@ import pytest
 from pagekin.llm import queries
 from pagekin.llm.components import smallest_reachable
 from pagekin.llm.inputs import read_table
-from pagekin.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
+from pagekin.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_components,
+    similar_pairs,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import rows_of
 
@@ -70,6 +76,9 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert rows_of(pairs) == sorted(((a, b, float(score)) for a, b, score in expected), key=repr)
     copies = {(doc_id, first_ids[shingles_of(text, 4)]) for doc_id, text in rows if words_of(text)}
     assert {(a, b) for a, b in copies if a != b} <= set(rows_of(membership)) <= copies
+    links = all_links([(doc_id, shingles_of(text, 4)) for doc_id, text in rows], 0.7)
+    degrees = Counter(doc_id for link in links for doc_id in link[:2])
+    assert dict(rows_of(link_counts(pairs, membership).where("n_links > 0"))) == degrees
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
