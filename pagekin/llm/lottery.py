@@ -22,8 +22,12 @@ class Lottery:
     def __init__(self, rows: DataFrame, by: Column, identity: Sequence[Column | str], seed: int):
         ticket = F.xxhash64(F.lit(seed), *identity)
         bucket = F.shiftright(F.shiftrightunsigned(ticket, 32) * 2 * task_count(rows), 32)
-        self._rows = rows.withColumns({"class": by, "ticket": ticket, "bucket": bucket})
-        self.buckets = stage(self._rows.groupBy("class", "bucket").agg(F.expr("count(*) n_rows")))
+        rows = rows.withColumns({"class": by, "ticket": ticket, "bucket": bucket})
+        self.buckets = stage(rows.groupBy("class", "bucket").agg(F.expr("count(*) AS n_rows")))
+        # Storing makes a struct's fields nullable. If the join had to cast its key to match, the
+        # window after it would shuffle the rows a second time.
+        stored_type = self.buckets.schema["class"].dataType
+        self._rows = rows.withColumn("class", F.col("class").cast(stored_type))
 
     def class_sizes(self) -> DataFrame:
         """Each ``class`` and its ``n_rows``."""

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pagekin.llm import queries
+from pagekin.llm.inputs import read_table
 from pagekin.llm.mixing import cycled_weights, fit_budget, mix_sources, plan_mix
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 from tests.support import rows_of, settings
@@ -72,6 +73,12 @@ def test_the_seed_alone_decides_the_mix(spark, rows):
     assert rows_of(mix_sources(docs, weights, 0.4, seed=1), "doc_id", "source") != first
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        mix_sources(read_table(spark, sample_dir, "documents"), {"src0": 1}).explain()
+    assert capsys.readouterr().out.split("FileScan")[0].count("Exchange") == 1
+
+
 def test_a_budget_beyond_all_caps_takes_every_copy(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c", "y")])
     plan = plan_mix(docs, {"x": 1, "y": 7}, budget_ratio=9, max_copies=3)
