@@ -55,5 +55,5 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
