@@ -41,8 +41,9 @@ class Lottery:
         if per_class is not None:
             offsets = offsets.join(per_class, "class")
         in_bucket = F.row_number().over(Window.partitionBy("class", "bucket").orderBy("ticket"))
+        # The window needs this shuffle anyway, so broadcasting the offsets would gain nothing.
         return (
-            self._rows.join(offsets, ["class", "bucket"])
+            self._rows.join(offsets.hint("merge"), ["class", "bucket"])
             .withColumn("rank", F.col("before") + in_bucket - 1)
             .drop("class", "ticket", "bucket", "before")
         )
