@@ -56,7 +56,7 @@ def _cut_into_pieces(
     encoder = None
     for batch in batches:
         encoder = encoder or Encoder(Tokenizer.from_buffer(definition.value))
-        for rows, texts in text_slices(column(batch, "text")):
+        for rows, texts in text_slices(column(batch, "text"), per_word=2):
             ids, counts = encoder.encode(texts)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
             owners = np.repeat(np.arange(len(counts)), -(-counts // capacity))

@@ -36,6 +36,8 @@ def text_slices(texts: pa.Array, per_word: int = 1) -> Iterator[tuple[slice, pa.
     bounds = [*run_starts((np.cumsum(sizes) - sizes) // _SLICE_BYTES), len(texts)]
     for rows in map(slice, bounds, bounds[1:]):
         yield rows, texts[rows]
+        # Arrow's allocator would keep what the slice took, out of reach of NumPy and Python.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
