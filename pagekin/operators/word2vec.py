@@ -47,6 +47,8 @@ from pagekin.scratch import materialize, stage
 _REPORTED = np.float16
 # A word has made about half of its move when its pairs times the learning rate reach this.
 _HALF_WAY = 15.0
+# More shards than this learn less than one would, unless some start from what the others learned.
+_MOST_SHARDS_IN_ONLY_WAVE = 3
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ class SkipGram:
         sentence_length: texts are cut into sentences of this many tokens.
         min_shard_bytes, max_shard_bytes: a shard's text grows between these with the square root
             of the corpus, trading parallel work against how much each shard can learn.
-        shards_per_wave: with up to this many shards, there is one wave. Beyond it, the number of
-            waves and their width both grow with the square root of the number of shards.
+        shards_per_wave: the number of waves is the square root of the number of shards divided by
+            this. More than three shards always make at least two waves.
     """
 
     width: int = DEFAULT_WIDTH
@@ -192,11 +194,12 @@ def _shard_sentences(
     documents = documents.drop("n_tokens")
     least, most = settings.min_shard_bytes, settings.max_shard_bytes
     shard_bytes = f"least(greatest(sqrt(size / 8 * {least}), {least}), {most})"
+    fewest_waves = f"if(n_shards > {_MOST_SHARDS_IN_ONLY_WAVE}, 2, 0)"
     plan = documents.groupBy(*by).agg(F.expr("nvl(sum(octet_length(text)), 0) AS size"))
     plan = plan.selectExpr(
         *by,
         f"ceil(size / {shard_bytes}) AS n_shards",
-        f"ceil(sqrt(n_shards / {settings.shards_per_wave})) AS n_waves",
+        f"greatest(ceil(sqrt(n_shards / {settings.shards_per_wave})), {fewest_waves}) AS n_waves",
     )
     n_shards, n_waves = plan.selectExpr("nvl(max(n_shards), 0)", "nvl(max(n_waves), 0)").first()
     if by:

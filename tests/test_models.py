@@ -102,7 +102,7 @@ def test_many_shards_learn_as_much_as_one(spark, large_sample_dir):
         vectors = vectors_by_word(train_word_vectors(documents, training))
         return agreement_with_ratings(large_sample_dir, vectors)
 
-    assert agreement(24) > agreement(1) - 0.02
+    assert min(agreement(7), agreement(24)) > agreement(1) - 0.01
 
 
 def test_one_word_sentences_leave_the_random_start(two_subjects):
