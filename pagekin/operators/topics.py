@@ -1,5 +1,7 @@
 """Clustering documents by the direction of their vectors."""
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,8 @@ def cluster_by_direction(
     The first centers come from a bounded sample of distinct vectors. Each iteration is then one
     pass over all rows that shuffles only per-topic sums, and a missing or emptied topic is refilled
     from the whole table. It ends when no topic is empty and at most the share ``tolerance`` of the
-    rows lies closer to another topic's center than to its own.
+    rows lies closer to another topic's center than to its own. If that takes more than
+    ``max_iterations``, it warns and returns the non-empty topics as they then stand.
 
     Returns:
         The rows with ``topic`` and ``score``, the cosine with the topic's center, in place of
@@ -38,15 +41,16 @@ def cluster_by_direction(
 
     random = np.random.default_rng(seed)
     centers = _refilled(units, fit_centers(sample, n_topics, random), n_topics, random)
-    means, _ = _iterate(units, centers, centers)
+    filled, means, _ = _iterate(units, centers, centers)
     for _ in range(max_iterations):
         refilled = _refilled(units, means, len(centers), random)
-        next_means, moved = _iterate(units, refilled, centers)
+        next_filled, next_means, moved = _iterate(units, refilled, centers)
         if moved <= tolerance and len(means) == len(centers):
             break
-        centers, means = refilled, next_means
+        centers, filled, means = refilled, next_filled, next_means
     else:
-        raise RuntimeError(f"The topics did not settle within {max_iterations} iterations")
+        warnings.warn(f"The topics did not settle within {max_iterations} iterations", stacklevel=2)
+    centers = centers[filled]
 
     def assign(batch: pa.Table) -> Columns:
         matrix = to_matrix(batch)
@@ -84,8 +88,8 @@ def _refilled(
 
 def _iterate(
     units: DataFrame, centers: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means of the non-empty topics, and the share of rows whose topic was another before."""
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The non-empty topics, their means, and the share of rows whose topic was another before."""
 
     def average(batch: pa.Table) -> Columns:
         matrix = to_matrix(batch)
@@ -99,4 +103,5 @@ def _iterate(
     partial = map_batches(units.select("vector"), average, f"topic int, {VECTOR}, n bigint")
     topics = average_vectors(partial, ["topic"], combined=True).toArrow().sort_by("topic")
     means = to_matrix(topics)
-    return means[:, :-1], np.average(means[:, -1], weights=topics["n"].to_numpy())
+    moved = np.average(means[:, -1], weights=topics["n"].to_numpy())
+    return topics["topic"].to_numpy(), means[:, :-1], moved
