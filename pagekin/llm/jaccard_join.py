@@ -210,7 +210,7 @@ def _tile_links(
     )
 
     carried = ["host", "vertex", "size", "shared", "n_prefix", "group_id"]
-    hosts = members.join(grids.withColumn("circle", F.col("host")), "circle").selectExpr(
+    hosts = lookup(members, grids.withColumn("circle", F.col("host")), ["circle"]).selectExpr(
         *carried,
         "true AS is_host",
         "pmod(xxhash64(set_id), n_rows) AS tile_row",
