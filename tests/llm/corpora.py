@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = (
     "block bucket circle class copies count kind length line lines lookup_key n_lines n_removed"
     " n_replaced offending offset origin rank row row_id score shared site size target text_length"
-    " ticket value vector findings weight width"
+    " ticket value vector findings weight width counts cut digest entries fails given_id kept"
+    " limits marks part spans text_hash"
 ).split()
 
 # Texts with no words, with few, and with separators that are or only look like white space.
