@@ -1,5 +1,6 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
+import hashlib
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pagekin.llm.boosted_trees import BoostedTrees
 from pagekin.llm.cover_tree import on_grid, top_inner_products
 from pagekin.llm.examples import in_fold
+from pagekin.llm.filter_audit import audit_filters, text_signals
 from pagekin.llm.inputs import read_table, tokenizer_file
 from pagekin.llm.jaccard_join import near_duplicate_components
 from pagekin.llm.line_dedup import remove_site_boilerplate
@@ -16,11 +18,14 @@ from pagekin.llm.packing import pack_pieces
 from pagekin.llm.quality import fit_quality_model, score_quality
 from pagekin.llm.quantized_search import nearest_by_inner_product
 from pagekin.llm.substring_dedup import remove_repeated_passages
+from pagekin.llm.suffix_dedup import remove_repeated_strings
 from pagekin.llm.surrogates import replace_personal_data
 from pagekin.llm.tokenizing import token_pieces
 from pagekin.llm.toxicity import fit_toxicity_model, score_toxicity
+from pagekin.llm.vector_codes import compress_vectors
 from pagekin.llm.web_text import host_of, visible_text
 from pagekin.llm.words import word_count
+from pagekin.operators.skew import lookup
 from pagekin.scratch import stage
 
 MIN_QUALITY = 0.3
@@ -117,6 +122,41 @@ def site_boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_site_boilerplate(stage(pages.select("page_id", "url", host, text)))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of five filters removes in each of their 120 orders."""
+    signals = text_signals(read_table(spark, data_dir, "documents"), part="source")
+    return audit_filters(signals, read_table(spark, data_dir, "labels"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, its label's and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codes, codebooks, _ = compress_vectors(vectors, 16, 64, n_rounds=2, scale=256, keep=("label",))
+    # In a struct, a null label is a value like any other.
+    codes = stage(codes.withColumn("label", F.struct("label")))
+    total = "if(count(error) = count(*), try_sum(error), NULL) AS label_error"
+    spelled = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(codes, codes.groupBy("label").agg(F.expr(total)), ["label"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{hashlib.sha256(spelled.encode()).hexdigest()}' AS codebooks_sha256",
+    )
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to 200-byte repeats, and a digest of the rest."""
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"), length=200)
+    return cleaned.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return labels.select("doc_id", F.col(name).alias("label"))

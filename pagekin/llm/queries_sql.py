@@ -79,3 +79,43 @@ EXACT_NEIGHBORS_SQL = _best_twenty(
     f" WHERE {_FINITE}",
     "BIGINT",
 )
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+        {_WORDS.format("text")} AS words
+    FROM documents
+),
+judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(min(doc_id) OVER (PARTITION BY text) < doc_id, 'E', '')
+    ) AS fails
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, letters WHERE letter NOT IN filter_order
+),
+steps AS (
+    SELECT part, filter_order, step::INT AS step, filter_order[step] AS own, fails, quality, toxic,
+        coalesce([n FOR n IN range(1, 6) IF filter_order[n] IN fails][1], 6) AS removed_at
+    FROM judged LEFT JOIN labels USING (doc_id), orders, range(1, 6) AS numbers(step)
+    WHERE length(filter_order) = 5
+),
+counts AS (
+    SELECT part, filter_order, step, own,
+        count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND own IN fails) AS redundant,
+        count(*) FILTER (fails = own) AS unique_fails,
+        count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (own), (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley FROM counts
+"""

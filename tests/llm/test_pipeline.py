@@ -24,9 +24,12 @@ QUERIES = [
     queries.quality_scores,
     queries.personal_data_surrogates,
     queries.site_boilerplate_removal,
+    queries.repeated_string_removal,
     queries.quantized_neighbors,
     queries.exact_neighbors,
+    queries.vector_codes,
     corpus_pipeline.run,
+    queries.filter_interactions,
 ]
 
 
@@ -67,4 +70,4 @@ def test_every_query_takes_empty_tables_and_rows_of_nulls(spark, sample_dir, tmp
         add_rows(tmp_path, **{name: nulls})
     with ThreadPoolExecutor(4) as pool:
         counts = pool.map(lambda query: len(query(spark, str(tmp_path)).collect()), QUERIES)
-    assert list(counts) == [n_rows] * 8 + [0] * 3
+    assert list(counts) == [n_rows] * 9 + [0] * 4 + [600 * bool(n_rows)]

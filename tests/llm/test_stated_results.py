@@ -10,6 +10,7 @@ STATED = [
     queries.quantized_neighbors,
     queries.repeated_passage_removal,
     queries.exact_neighbors,
+    queries.filter_interactions,
 ]
 
 
