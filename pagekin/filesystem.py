@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(located)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    filesystem, located = _locate(spark, folder)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's files that hold no bytes."""
     filesystem, located = _locate(spark, folder)
@@ -53,15 +59,20 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has itself created under a name that it made up."""
+    filesystem, located = _locate(spark, folder)
+    filesystem.delete(located, True)
+
+
 @contextmanager
-def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new folder in ``parent``, hidden from Spark's readers, and remove it afterwards."""
-    folder = make_folder(spark, f"{parent}/_work-{uuid.uuid4().hex}")
+def work_folder(spark: SparkSession, parent: str, prefix: str = "_work") -> Iterator[str]:
+    """Create a new folder in ``parent``, by default hidden from Spark, and remove it afterwards."""
+    folder = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     try:
         yield folder
     finally:
-        filesystem, located = _locate(spark, folder)
-        filesystem.delete(located, True)
+        remove_own_folder(spark, folder)
 
 
 def open_in_task(full_name: str) -> tuple[arrow_fs.FileSystem, str]:

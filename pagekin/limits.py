@@ -24,8 +24,12 @@ class Limit(Enum):
     SEARCH_BLOCK_ROWS = ("spark.pagekin.tile.searchRows", 32_768)
     # The number of vectors on either side of a tile of unordered pairs.
     PAIR_BLOCK_ROWS = ("spark.pagekin.tile.pairRows", 8_192)
+    # The largest group whose rows are hashed into blocks. A larger one is blocked by direction.
+    HASHED_GROUP_ROWS = ("spark.pagekin.tile.hashedRows", 100_000)
     # Blocks are not made smaller than this just to keep more cores busy.
     MIN_BLOCK_ROWS = ("spark.pagekin.tile.minRows", 1_024)
+    # The size beyond which a stored table's buckets of workspaces are doubled in number.
+    BUCKET_BYTES = ("spark.pagekin.table.bucketBytes", 64 << 20)
     # The largest workspace graph that one task finishes alone. Larger ones iterate with joins.
     GRAPH_TASK_EDGES = ("spark.pagekin.graph.taskEdges", 1_000_000)
 

@@ -1,16 +1,37 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss.
+
+They last until the application ends or, if they are made within a ``scratch_scope``, until that does.
+"""
 
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekin.filesystem import make_temporary_folder
+from pagekin.filesystem import make_temporary_folder, work_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all scratch data that this thread makes within the block when it ends or fails.
+
+    Yields a function that materializes a frame for use after the block, in the scope around it.
+    """
+    keep = partial(copy_context().run, materialize)
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield keep
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -32,7 +53,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder."""
+    if scope := _scope.get():
+        return scope.enter_context(work_folder(spark, checkpoint_folder(spark), purpose))
     return make_temporary_folder(spark, checkpoint_folder(spark), purpose)
 
 
@@ -43,6 +66,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for a plan that reads it several times."""
+    if _scope.get():
+        # Spark names a checkpoint's folder itself, so a scope could not remove an unfinished one.
+        return stage(frame)
     checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagekin.limits import Limit
+from pagekin.scratch import checkpoint_folder
 from pagekin.sources.wiki import SCHEMAS
 
 # Limits so low that small tables take every route that is meant for very large ones.
@@ -29,7 +30,9 @@ TINY_LIMITS = {
     Limit.TEXT_BLOCK_BYTES.setting: 700,
     Limit.SEARCH_BLOCK_ROWS.setting: 24,
     Limit.PAIR_BLOCK_ROWS.setting: 16,
+    Limit.HASHED_GROUP_ROWS.setting: 40,
     Limit.MIN_BLOCK_ROWS.setting: 8,
+    Limit.BUCKET_BYTES.setting: 2_000,
     Limit.GRAPH_TASK_EDGES.setting: 40,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -113,6 +116,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=repr)
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    """All files in the session's shared scratch folder."""
+    folder = Path(checkpoint_folder(spark).removeprefix("file:"))
+    return {parent / name for parent, _, names in folder.walk() for name in names}
+
+
 def minute(number: float) -> datetime:
     """A time that many minutes into 6 March 2024."""
     return datetime(2024, 3, 6, tzinfo=UTC) + timedelta(minutes=number)

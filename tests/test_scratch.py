@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from pagekin.scratch import checkpoint_folder
+from pagekin.scratch import checkpoint_folder, materialize, scratch_scope, stage
+from tests.support import scratch_files
 
 
 class FakeContext:
@@ -37,3 +38,22 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_one_machine_may_use_a_temporary_folder():
     assert "pagekin-" in checkpoint_folder(session("local[4]", None))
+
+
+def test_a_scope_removes_its_own_data_and_nothing_else(spark):
+    older = [materialize(spark.range(2)), stage(spark.range(3))]
+    before = scratch_files(spark)
+    with scratch_scope():
+        with scratch_scope() as keep:
+            kept = keep(stage(materialize(spark.range(5))))
+        assert kept.count() == 5 and len({it.parent for it in scratch_files(spark) - before}) == 1
+    assert scratch_files(spark) <= before and [frame.count() for frame in older] == [2, 3]
+
+
+def test_a_scope_that_fails_leaves_nothing(spark):
+    before = scratch_files(spark)
+    failing = spark.range(0, 64, 1, 64).selectExpr("if(id = 63, raise_error('stop'), id) AS id")
+    for store in (stage, materialize):
+        with pytest.raises(Exception, match="stop"), scratch_scope():
+            store(materialize(spark.range(4)).union(failing))
+    assert scratch_files(spark) <= before
