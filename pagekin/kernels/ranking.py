@@ -38,12 +38,30 @@ class Exclusion:
         scores[row[hit[present]], place[present]] = NO_SCORE
 
 
+class Lifetimes(NamedTuple):
+    """Keeps each query from the candidates that did not exist at its time. NaT is no end."""
+
+    times: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
+
+    def strike(self, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Blank the ruled-out cells in the scores of some queries and candidates."""
+        times = self.times[rows, None]
+        scores[(times < self.since[columns]) | (times >= self.until[columns])] = NO_SCORE
+
+
 class Goal(NamedTuple):
-    """Which candidates of a tile each query is after."""
+    """Which candidates of a tile each query is after. ``floors`` raise ``min_score`` per query."""
 
     min_score: float
     limit: int | None = None
-    exclusions: Sequence[Exclusion] = ()
+    exclusions: Sequence[Exclusion | Lifetimes] = ()
+    floors: np.ndarray | None = None
+
+    def lowest(self, rows: np.ndarray) -> np.ndarray:
+        """The lowest score that each of some queries wants."""
+        return np.full(len(rows), self.min_score) if self.floors is None else self.floors[rows]
 
     def best_cells(
         self, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray
@@ -60,7 +78,7 @@ class Goal(NamedTuple):
             order.partition(self.limit - 1, axis=1)
             order = order[:, : self.limit]
         order.sort(axis=1)
-        kept = order < (1 - score_keys(self.min_score)) * width
+        kept = order < (1 - score_keys(self.lowest(rows)[:, None])) * width
         return np.nonzero(kept)[0], order[kept].astype(np.int64) % width
 
 

@@ -63,7 +63,7 @@ class Screen:
         for exclusion in self._goal.exclusions:
             exclusion.strike(rough, rows, columns)
 
-        floor = np.full(len(rows), self._goal.min_score)
+        floor = self._goal.lowest(rows)
         if limit is not None and len(columns) >= (n_groups := 8 * limit):
             whole_groups = rough[:, : len(columns) // n_groups * n_groups]
             maxima = whole_groups.reshape(len(rows), -1, n_groups).max(axis=1)

@@ -16,7 +16,7 @@ from pagekin.functions.vectors import VECTOR, has_direction
 from pagekin.kernels.arrays import Columns, group_key, to_matrix, to_vectors, unit_rows
 from pagekin.kernels.kmeans import fit_centers
 from pagekin.operators.arrow import map_groups, other_columns, schema_of
-from pagekin.operators.matching import Search
+from pagekin.operators.matching import Search, without_surplus_copies
 from pagekin.operators.skew import broadcast_if_few, lookup, ranked
 from pagekin.scratch import materialize
 from pagekin.sources.tables import SnapshotTable
@@ -147,28 +147,6 @@ class CellIndex:
         return routed.drop("score").withColumnRenamed("rank", "probe")
 
 
-def without_surplus_copies(search: Search, candidates: DataFrame) -> DataFrame:
-    """Leave out the copies of a vector that no query of a limited search could ever be given.
-
-    Ties go to the lower ids, so only the first few of any number of copies can be a match. Without
-    this, all the copies would fill one cell and each would be compared with all the others.
-    """
-    if search.limit is None:
-        return candidates
-    ids = other_columns(candidates, *search.by, "vector", "cell")
-
-    def first_copies(rows: DataFrame, within: list[str], limit: int) -> DataFrame:
-        return ranked(rows, ["fingerprint", "vector", *search.by, *within], ids, limit).drop("rank")
-
-    # The hash only speeds up the sort. Copies are told by their whole vectors.
-    rows = candidates.withColumn("fingerprint", F.xxhash64("vector"))
-    # A query may rule out every copy with some value, so none may take up all the places.
-    for name in search.differ.values():
-        if [name] != ids:
-            rows = first_copies(rows, [name], search.limit + 1)
-    return first_copies(rows, [], (len(search.differ) + 1) * (search.limit + 1)).drop("fingerprint")
-
-
 def _split_cells(members: DataFrame, by: Sequence[str], cells: DataFrame, fanout: int) -> DataFrame:
     """The centers of each cell's children, fitted to a sample whose size the fanout bounds."""
     key = [*by, "cell"]

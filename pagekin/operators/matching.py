@@ -1,7 +1,8 @@
 """Exact search: for each query, the candidates of its group that score highest against it."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,20 @@ from pagekin.functions.scores import POSITIVE, score_key
 from pagekin.kernels.arrays import Columns, column, take, to_lists
 from pagekin.kernels.cosines import vector_cosines
 from pagekin.kernels.neighbor_text import format_neighbors
-from pagekin.kernels.ranking import Exclusion, Goal, Patch, merge_ranked_lists
+from pagekin.kernels.ranking import Exclusion, Goal, Lifetimes, Patch, merge_ranked_lists
 from pagekin.kernels.word_counts import word_count_cosines
+from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
-from pagekin.operators.skew import ranked
+from pagekin.operators.cones import Cones
+from pagekin.operators.skew import LargeGroups, ranked
 from pagekin.operators.tiles import Tiles, search_tiles
+from pagekin.scratch import materialize
 
 ListFormat = Callable[[pa.ListArray], pa.Array]
 
+# Blocks by direction are filled to this share of a tile's side, as their sizes vary by chance.
+_BLOCK_FILL = 0.9
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -62,6 +69,8 @@ class Search:
             column is an array, the candidate column must not be among its elements.
         measure: how a pair is scored.
         keep_vector: whether the queries keep the compared column in the result.
+        at_query_time: whether a query meets only the candidates whose life, ``since`` one time and
+            ``until`` just before another, holds its ``time``.
     """
 
     by: Sequence[str] = ()
@@ -70,6 +79,7 @@ class Search:
     differ: Mapping[str, str] = field(default_factory=dict)
     measure: Measure = VECTOR_COSINE
     keep_vector: bool = False
+    at_query_time: bool = False
 
     def __post_init__(self):
         if self.limit is not None and self.limit < 1:
@@ -93,9 +103,65 @@ class Search:
         candidates fill several tiles, each tile's array is shuffled as one value and then merged.
         """
         tiles = self._tiles(queries, candidates)
+        is_selective = self.limit is not None or self.min_score > POSITIVE
+        if tiles.is_right_split and is_selective and self.measure == VECTOR_COSINE:
+            if large := LargeGroups.of(candidates, self.by, Limit.HASHED_GROUP_ROWS.of(queries)):
+                steered = self._by_direction(large.inside(queries), large.inside(candidates))
+                others = large.outside(queries), large.outside(candidates)
+                lists = self._in_tiles(self._tiles(*others), *others, to_text)
+                return lists.unionByName(self._merged(steered, queries, candidates, to_text))
+        return self._in_tiles(tiles, queries, candidates, to_text)
+
+    def rank(self, rows: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Rank and limit scored rows that were found for the same queries in several places."""
+        order = [score_key("score").desc(), *self._ids(candidates)]
+        return ranked(rows, [*self._ids(queries), *self.by], order, self.limit)
+
+    def _in_tiles(
+        self, tiles: Tiles, queries: DataFrame, candidates: DataFrame, to_text: ListFormat | None
+    ) -> DataFrame:
+        """Each query's list from all of its tiles."""
         if not tiles.is_right_split:
             return self._search(tiles, queries, candidates, to_text)
-        lists = self._search(tiles, queries, candidates)
+        return self._merged(self._search(tiles, queries, candidates), queries, candidates, to_text)
+
+    def _by_direction(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """One or more lists for each query, from only the blocks that can hold a match.
+
+        A query first meets the block of its own direction. Its last match there is a floor for its
+        final list, and it is sent on to just those other blocks that may reach that floor.
+        """
+        bans_lists = any(dict(queries.dtypes)[name].startswith("array") for name in self.differ)
+        if not bans_lists and not self.at_query_time:
+            candidates = without_surplus_copies(self, candidates)
+        block_rows = math.ceil(_BLOCK_FILL * Limit.SEARCH_BLOCK_ROWS.of(queries))
+        cones = Cones.of(candidates, self.by, block_rows)
+        in_blocks = replace(self, by=[*self.by, "block"])
+
+        sides = materialize(cones.at_home(queries)), cones.members
+        first = replace(in_blocks, keep_vector=True)
+        home = materialize(first._in_tiles(first._tiles(*sides), *sides, None))
+        last_score = f"get(matches, {self.limit - 1}).score" if self.limit else "NULL"
+        floor = F.coalesce(F.expr(last_score), F.lit(float(self.min_score)))
+        visits = cones.away(home.withColumn("floor", floor).drop("matches"))
+        visits = materialize(visits.withColumn("block", F.col("other")).drop("other"))
+
+        visited = LargeGroups.of(visits, in_blocks.by, 0)
+        lists = home.select(*self._kept(queries), "matches")
+        if visited is None:
+            return lists
+        sides = visits, visited.inside(cones.members)
+        found = in_blocks._search(in_blocks._tiles(*sides), *sides, floor="floor")
+        return lists.unionByName(found.where("size(matches) > 0").select(*lists.columns))
+
+    def _merged(
+        self,
+        lists: DataFrame,
+        queries: DataFrame,
+        candidates: DataFrame,
+        to_text: ListFormat | None,
+    ) -> DataFrame:
+        """Turn each query's several lists into one."""
         key = other_columns(lists, "matches")
         limit, candidate_ids = self.limit, self._ids(candidates)
 
@@ -109,10 +175,9 @@ class Search:
         kind = "string" if to_text else dict(lists.dtypes)["matches"]
         return map_batches(gathered, merge, schema_of(lists, key, f"matches {kind}"))
 
-    def rank(self, rows: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Rank and limit scored rows that were found for the same queries in several places."""
-        order = [score_key("score").desc(), *self._ids(candidates)]
-        return ranked(rows, [*self._ids(queries), *self.by], order, self.limit)
+    def _kept(self, queries: DataFrame) -> list[str]:
+        """The columns of the queries that pass through to the result."""
+        return queries.columns if self.keep_vector else other_columns(queries, self.measure.column)
 
     def _ids(self, side: DataFrame) -> list[str]:
         """The columns that tell the rows of a group apart."""
@@ -129,41 +194,85 @@ class Search:
         queries: DataFrame,
         candidates: DataFrame,
         to_text: ListFormat | None = None,
+        floor: str | None = None,
     ) -> DataFrame:
-        """One row per query and tile, with the query's best ``matches`` in that tile."""
-        kept = queries.columns if self.keep_vector else other_columns(queries, self.measure.column)
-        candidate_ids = self._ids(candidates)
-
-        def search_tile(tile: pa.Table) -> Iterator[Columns]:
-            left = tile.filter(tile["is_left"])
-            right = tile.filter(pc.invert(tile["is_left"]))
-            if right.num_rows == 0:
-                yield {**take(left, kept), "matches": ["" if to_text else []] * left.num_rows}
-            elif left.num_rows:
-                for rows, matches in self._best_in_tile(left, right, candidate_ids):
-                    matches = to_text(matches) if to_text else matches
-                    yield {**take(left, kept, rows), "matches": matches}
+        """One row per query and tile, with the query's best ``matches`` in that tile.
 
+        ``floor`` names a column of the queries with the lowest score that each still wants.
+        """
+        kept, candidate_ids = self._kept(queries), self._ids(candidates)
+        goal = Goal(self.min_score, self.limit)
+        search = _TileSearch(
+            self.measure, goal, self.differ, self.at_query_time, kept, candidate_ids, to_text, floor
+        )
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
         matches = "matches string" if to_text else f"matches array<struct<{match}>>"
-        return tiles.apply(search_tile, schema_of(queries, kept, matches))
+        return tiles.apply(search.lists, schema_of(queries, kept, matches))
 
-    def _best_in_tile(
-        self, queries: pa.Table, candidates: pa.Table, candidate_ids: Sequence[str]
-    ) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
-        """The numbers of some queries at a time, with the list of matches of each."""
-        candidates = candidates.sort_by([(name, "ascending") for name in candidate_ids])
-        exclusions = [
-            Exclusion(column(queries, own), column(candidates, other))
-            for own, other in self.differ.items()
-        ]
-        goal = Goal(self.min_score, self.limit, exclusions)
+
+@dataclass(frozen=True)
+class _TileSearch:
+    """The part of a search that is sent to the tasks."""
+
+    measure: Measure
+    goal: Goal
+    differ: Mapping[str, str]
+    at_query_time: bool
+    kept: Sequence[str]
+    candidate_ids: Sequence[str]
+    to_text: ListFormat | None
+    floor: str | None
+
+    def lists(self, tile: pa.Table) -> Iterator[Columns]:
+        """Some of the tile's queries at a time, with the ``matches`` of each."""
+        queries, candidates = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
+        if queries.num_rows == 0 or candidates.num_rows == 0:
+            none_found = ["" if self.to_text else []] * queries.num_rows
+            yield {**take(queries, self.kept), "matches": none_found}
+            return
+        candidates = candidates.sort_by([(name, "ascending") for name in self.candidate_ids])
+        goal = self._goal_of(queries, candidates)
         for rows, columns, values in self.measure.kernel(queries, candidates, goal):
             row, best = goal.best_cells(values["score"], rows, columns)
-            fields = take(candidates, candidate_ids, columns[best])
+            fields = take(candidates, self.candidate_ids, columns[best])
             fields.update({name: matrix[row, best] for name, matrix in values.items()})
             matches = pa.StructArray.from_arrays(fields.values(), names=list(fields))
-            yield rows, to_lists(matches, np.bincount(row, minlength=len(rows)))
+            matches = to_lists(matches, np.bincount(row, minlength=len(rows)))
+            matches = self.to_text(matches) if self.to_text else matches
+            yield {**take(queries, self.kept, rows), "matches": matches}
+
+    def _goal_of(self, queries: pa.Table, candidates: pa.Table) -> Goal:
+        exclusions = [
+            Exclusion(column(queries, own), column(candidates, other))
+            for own, other in self.differ.items()
+        ]
+        if self.at_query_time:
+            times = queries["time"], candidates["since"], candidates["until"]
+            exclusions.append(Lifetimes(*(instants.to_numpy() for instants in times)))
+        floors = queries[self.floor].to_numpy() if self.floor else None
+        return self.goal._replace(exclusions=exclusions, floors=floors)
+
+
+def without_surplus_copies(search: Search, candidates: DataFrame) -> DataFrame:
+    """Leave out the copies of a vector that no query of a limited search could ever be given.
+
+    Ties go to the lower ids, so only the first few of any number of copies can be a match. Without
+    this, all the copies would lie together and each would be compared with all the others.
+    """
+    if search.limit is None:
+        return candidates
+    ids = other_columns(candidates, *search.by, "vector", "cell")
+
+    def first_copies(rows: DataFrame, within: list[str], limit: int) -> DataFrame:
+        return ranked(rows, ["fingerprint", "vector", *search.by, *within], ids, limit).drop("rank")
+
+    # The hash only speeds up the sort. Copies are told by their whole vectors.
+    rows = candidates.withColumn("fingerprint", F.xxhash64("vector"))
+    # A query may rule out every copy with some value, so none may take up all the places.
+    for name in search.differ.values():
+        if [name] != ids:
+            rows = first_copies(rows, [name], search.limit + 1)
+    return first_copies(rows, [], (len(search.differ) + 1) * (search.limit + 1)).drop("fingerprint")
 
 
 def neighbor_search(limit: int | None = None, **options) -> Search:

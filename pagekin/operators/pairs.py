@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagekin.functions.scores import ANY_SCORE, SCORE_SCALE
+from pagekin.functions.scores import ANY_SCORE, SCORE_SCALE, score_key
 from pagekin.functions.vectors import has_direction
 from pagekin.kernels.arrays import Columns, column, group_key, to_matrix, unit_rows
 from pagekin.kernels.cosines import cosine_patches
@@ -21,9 +21,12 @@ from pagekin.kernels.forest import best_first, forest_of_edges, forest_of_matrix
 from pagekin.kernels.ranking import NO_SCORE, Goal, Patch, score_keys
 from pagekin.kernels.screening import Screen, is_worth_screening
 from pagekin.operators.arrow import map_groups, schema_of
+from pagekin.operators.cones import close_pair_tiles
+from pagekin.operators.copies import collapse_copies
 from pagekin.operators.hyperplanes import hyperplane_buckets
 from pagekin.operators.skew import broadcast_if_few, lookup
 from pagekin.operators.tiles import pair_tiles
+from pagekin.scratch import materialize
 
 _PATCH_SIDE = 1024
 _SCORES_PER_BLOCK = 1000
@@ -72,7 +75,10 @@ def _edges(
     select: Callable[[pa.Table, Iterator[Patch]], Iterable[_Pairs]],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The pairs that ``select`` picks from each tile, with the lower id first."""
+    """The pairs that ``select`` picks from each tile, with the lower id first.
+
+    ``within`` names buckets of similar vectors, which need not be blocked by direction again.
+    """
 
     def to_rows(tile: pa.Table) -> Iterator[Columns]:
         tile = tile.sort_by("doc_id")
@@ -83,7 +89,9 @@ def _edges(
 
     neighbor_id = f"neighbor_id {dict(vectors.dtypes)['doc_id']}"
     schema = schema_of(vectors, ["workspace", "doc_id"], neighbor_id, "score double")
-    return pair_tiles(vectors, ["workspace", *within], "doc_id").apply(to_rows, schema)
+    if within:
+        return pair_tiles(vectors, ["workspace", *within], "doc_id").apply(to_rows, schema)
+    return close_pair_tiles(vectors, ["workspace"], "doc_id", min_score).apply(to_rows, schema)
 
 
 def pairs_reaching(vectors: DataFrame, min_score: float) -> DataFrame:
@@ -123,7 +131,7 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
 
     Each tile returns its own maximum spanning forest. Together these have the same components
     and the same maximum spanning forest as all such pairs, but a group of copies that would be a
-    clique is only a star.
+    clique is only a star. Of many equal vectors, only one is scored at all.
     """
 
     def forest_of_patch(patch: Patch) -> _Pairs:
@@ -137,28 +145,42 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
             _, kept = forest_of_edges(higher.max(initial=0) + 1, lower[order], higher[order])
             yield _Pairs(lower[order[kept]], higher[order[kept]], scores[order[kept]])
 
-    return _edges(vectors, min_score, select)
+    originals, copies = collapse_copies(vectors)
+    edges = _edges(originals.drop("n_copies"), min_score, select)
+    if copies is None:
+        return edges
+    # A copy hangs on the lowest id of its direction, which may be that of a longer or shorter vector.
+    edges = materialize(edges)
+    parallel = edges.where(score_key("score") >= SCORE_SCALE)
+    hubs = parallel.groupBy("workspace", F.expr("neighbor_id AS original_id"))
+    hubs = hubs.agg(F.expr("min(doc_id) AS hub_id"))
+    stars = lookup(copies, hubs, ["workspace", "original_id"], "left")
+    return edges.union(stars.selectExpr("workspace", "nvl(hub_id, original_id)", "doc_id", "1D"))
 
 
 def count_pairs_by_score(vectors: DataFrame, steps: int) -> DataFrame:
     """Count each workspace's pairs in buckets of width ``1 / steps``, from ``-steps`` upwards.
 
     Returns ``workspace, bucket, n_pairs, pairs_at_or_above``. A score of 1 joins the top bucket.
+    Many equal vectors are scored once, and their pairs are counted by multiplying.
     """
 
     def count(tile: pa.Table) -> Iterator[Columns]:
-        counts = np.zeros(2 * steps, dtype=np.int64)
-        for patch in _patches(tile, ANY_SCORE):
-            scores = patch.values["score"]
-            keys = score_keys(scores[scores != NO_SCORE]).astype(np.int64)
+        counts, weights = np.zeros(2 * steps, dtype=np.int64), tile["n_copies"].to_numpy()
+        for rows, columns, values in _patches(tile, ANY_SCORE):
+            is_scored = values["score"] != NO_SCORE
+            keys = score_keys(values["score"][is_scored]).astype(np.int64)
             buckets = np.minimum(keys * steps // int(SCORE_SCALE), steps - 1)
-            counts += np.bincount(buckets + steps, minlength=len(counts))
+            np.add.at(counts, buckets + steps, np.outer(weights[rows], weights[columns])[is_scored])
+        if tile["is_diagonal"][0].as_py():
+            counts[-1] += (weights * (weights - 1) // 2).sum()
         filled = np.flatnonzero(counts)
         found = {"bucket": filled - steps, "n_pairs": counts[filled]}
         yield {**group_key(tile, ["workspace"], len(filled)), **found}
 
     schema = schema_of(vectors, ["workspace"], "bucket int", "n_pairs bigint")
-    per_tile = pair_tiles(vectors, ["workspace"], "doc_id").apply(count, schema)
+    originals = collapse_copies(vectors).originals
+    per_tile = pair_tiles(originals, ["workspace"], "doc_id").apply(count, schema)
     from_the_top = Window.partitionBy("workspace").orderBy(F.desc("bucket"))
     return (
         per_tile.groupBy("workspace", "bucket")

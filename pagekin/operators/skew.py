@@ -1,6 +1,7 @@
 """Joins, rankings and running totals that stay spread out when one key holds most of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,13 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def with_group_columns(rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a narrow table with one row per group, or with one in all without ``by``."""
+    if by:
+        return lookup(rows, broadcast_if_few(table), by)
+    return rows.withColumns({name: F.lit(value) for name, value in table.first().asDict().items()})
+
+
 def never_broadcast(vectors: DataFrame) -> DataFrame:
     """Have checkpointed vectors joined by a shuffle.
 
@@ -97,19 +105,43 @@ def never_broadcast(vectors: DataFrame) -> DataFrame:
     return vectors.hint("merge")
 
 
-def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def restricted_to(rows: DataFrame, wanted: DataFrame, few: int = _FILTER_VALUES) -> DataFrame:
     """The rows that have one of the values of a one-column table, if few before any shuffle.
 
-    A handful of values becomes a filter that reaches the scan, and a short list is broadcast.
+    Up to ``few`` values become a filter that reaches the scan, and a short list is broadcast.
     """
     (name,) = wanted.columns
     values = broadcast_if_few(wanted.dropna().distinct())
-    head = values.limit(_FILTER_VALUES + 1).toArrow()[name].to_pylist()
-    if len(head) <= _FILTER_VALUES:
+    head = values.limit(few + 1).toArrow()[name].to_pylist()
+    if len(head) <= few:
         return rows.where(F.col(name).isin(head))
     return lookup(rows, values, [name], "left_semi")
 
 
+class LargeGroups(NamedTuple):
+    """Some groups, by which to divide any table that has their columns."""
+
+    by: list[str]
+    keys: DataFrame
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], limit: int, row_weight: str = "1"
+    ) -> "LargeGroups | None":
+        """The groups that weigh more than ``limit``, if any. ``row_weight`` is an SQL expression."""
+        sizes = rows.groupBy(*by).agg(F.expr(f"sum({row_weight}) AS weight"))
+        large = broadcast_if_few(sizes.where(f"weight > {int(limit)}"))
+        return None if large.isEmpty() else cls(list(by), large.select(*by))
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows of these groups."""
+        return lookup(rows, self.keys, self.by, "left_semi") if self.by else rows
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return lookup(rows, self.keys, self.by, "left_anti") if self.by else rows.limit(0)
+
+
 def split_by_size(
     rows: DataFrame, by: Sequence[str], limit: int, row_weight: str = "1"
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -117,12 +149,8 @@ def split_by_size(
 
     ``row_weight`` is an SQL expression. The rows are read several times.
     """
-    by = list(by)
-    sizes = rows.groupBy(*by).agg(F.expr(f"sum({row_weight}) AS weight"))
-    large = broadcast_if_few(sizes.where(f"weight > {int(limit)}").select(*by))
-    if large.isEmpty():
-        return rows, None
-    return lookup(rows, large, by, "left_anti"), materialize(lookup(rows, large, by, "left_semi"))
+    large = LargeGroups.of(rows, by, limit, row_weight)
+    return (large.outside(rows), materialize(large.inside(rows))) if large else (rows, None)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The rows of a group are hashed into blocks of bounded size, and each pair of blocks is a tile that
 one task scores as a matrix product. A small group is one tile. A group that holds a third of all
-rows is simply many tiles, so no task's input grows with the data.
+rows is simply many tiles, so no task's input grows with the data. For a very large group,
+``cones`` forms the blocks by direction instead, which leaves most tiles empty.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -100,13 +101,18 @@ def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:
         *vectors.columns,
         f"pmod(xxhash64({id_column}), left_blocks) AS own",
         "explode(sequence(0, right_blocks - 1)) AS other",
-    ).selectExpr(
-        *vectors.columns,
+    )
+    return Tiles(paired_blocks(placed, vectors.columns), by, *splits)
+
+
+def paired_blocks(visits: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Place each row in the tile that pairs its ``own`` block with the ``other``."""
+    return visits.selectExpr(
+        *kept,
         "own <= other AS is_left",
         "own = other AS is_diagonal",
         "greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) AS tile_no",
     )
-    return Tiles(placed, by, *splits)
 
 
 def _with_grid(

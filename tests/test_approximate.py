@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from pagekin.operators.cell_index import CellIndex, without_surplus_copies
+from pagekin.operators.cell_index import CellIndex
 from pagekin.operators.compact_vectors import compact_cosines, compact_vectors
 from pagekin.operators.hyperplanes import hyperplane_buckets
-from pagekin.operators.matching import Search, as_neighbors
+from pagekin.operators.matching import Search, as_neighbors, without_surplus_copies
 from pagekin.operators.pairs import estimate_score_profile
 from pagekin.plans import approximate
 from pagekin.plans.inputs import exported_vectors
