@@ -1,6 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, and helpers for runs of equal keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +95,28 @@ def rank_in_runs(keys: np.ndarray) -> np.ndarray:
     return np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
 
 
+def key_numbers(table: pa.Table, key: Sequence[str]) -> np.ndarray:
+    """For each row a number below the count of rows, which is the same exactly for equal keys."""
+    numbers = np.zeros(table.num_rows, dtype=np.int64)
+    for name in key:
+        codes = column(table, name).dictionary_encode("encode").indices.to_numpy()
+        combined = pa.array(numbers * table.num_rows + codes).dictionary_encode()
+        numbers = combined.indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def whole_runs(batches: Iterable[pa.Table], key: Sequence[str]) -> Iterator[pa.Table]:
+    """Batches that are sorted by a key, cut anew so that no run of equal keys is divided."""
+    held = []
+    for batch in batches:
+        table = pa.concat_tables([*held, batch])
+        last_run = run_starts(key_numbers(table, key))[-1]
+        held = [table.slice(last_run)]
+        if last_run:
+            yield table.slice(0, last_run)
+    yield from held
+
+
 def sum_runs(matrix: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sums of the runs of rows that ``order`` lists. Runs of one row are only copied."""
     sums, lengths = matrix[order[starts]], np.diff(starts, append=len(order))

@@ -6,6 +6,10 @@ A shard is joined to the vectors of its own words only, trains them and reports
 large corpus is trained in several such waves, each on its share of the shards and starting from the
 model that the one before left. Every token is trained on once.
 
+The model is never rewritten or joined. Which shards will need a word is known from the texts, so a
+wave writes only the words that it has moved, each filed under the next wave that needs it, or as
+finished. A wave reads just what was filed for it.
+
 A word's moves are combined as if one shard had seen all of its tokens. The first tokens each move a
 word about equally far, and later ones less and less. So the moves of a rare word add up, and those
 of a word that every shard has seen often are averaged.
@@ -18,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekin.functions.vectors import VECTOR, has_direction, norm
@@ -28,19 +32,24 @@ from pagekin.kernels.arrays import (
     column,
     from_bytes,
     group_key,
+    key_numbers,
     positions_in,
+    run_starts,
+    sum_runs,
     take,
     to_bytes,
     to_matrix,
     to_vectors,
+    whole_runs,
 )
 from pagekin.kernels.lexicon import Lexicon, split_words
 from pagekin.operators.arrow import map_batches, map_partitions, map_parts, other_columns, schema_of
 from pagekin.operators.corpus import split_sentences, word_occurrences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
+from pagekin.operators.handover import Handover
 from pagekin.operators.skew import broadcast_if_few, lookup
-from pagekin.operators.vector_algebra import in_doubles, sums_by_key
-from pagekin.scratch import materialize, stage
+from pagekin.operators.vector_algebra import in_doubles
+from pagekin.scratch import materialize, scratch_scope, stage
 
 # Shards report their moves in half precision. Double-precision sums of such numbers are exact, so
 # the result does not depend on the order in which a shuffle delivers them.
@@ -49,6 +58,11 @@ _REPORTED = np.float16
 _HALF_WAY = 15.0
 # More shards than this learn less than one would, unless some start from what the others learned.
 _MOST_SHARDS_IN_ONLY_WAVE = 3
+# The wave under which a word is filed once no further one needs it.
+_FINISHED = -1
+# A word in training: its tokens so far, its own and its context vector as single-precision bytes,
+# and the shards that need it next. Without weights it is too rare to train.
+_WORD_STATE = ("n bigint", "weights binary", "shards array<bigint>")
 
 
 @dataclass(frozen=True)
@@ -141,25 +155,28 @@ def train_word_vectors(
     """
     key = [*by, "word"]
     sentences, n_shards, n_waves = _shard_sentences(documents, settings, by)
-    model = _initial_model(documents, settings, by, start)
-    if n_waves > 1:
-        sentences = stage(sentences, "wave")
-    for wave in range(n_waves):
-        is_first, is_last = wave == 0, wave == n_waves - 1
-        in_wave = sentences.where(f"wave = {wave}")
-        trained = _train_wave(in_wave, model, settings, by, is_last, is_split=n_shards > 1)
-        if is_first and is_last:
-            return materialize(trained.selectExpr(*key, "n AS n_tokens", "vector"))
-        earlier = model.withColumnsRenamed({"vector": "earlier_vector", "n": "earlier_n"})
-        model = trained.join(earlier, key, "full").selectExpr(
-            *key,
-            "coalesce(zip_with(vector, earlier_vector, (x, y) -> x + y), vector, earlier_vector)"
-            " AS vector",
-            "nvl(n, 0) + nvl(earlier_n, 0) AS n",
-        )
-        model = model if is_last else stage(model)
-    vector = f"slice(vector, 1, {settings.width}) AS vector"
-    return materialize(model.where("n > 0").selectExpr(*key, "n AS n_tokens", vector))
+
+    def as_vectors(batch: pa.Table) -> Columns:
+        vectors = from_bytes(column(batch, "weights"), np.float32)[:, : settings.width]
+        return {**take(batch, key), "n_tokens": column(batch, "n"), "vector": to_vectors(vectors)}
+
+    with scratch_scope() as keep:
+        sentences = stage(sentences, "wave") if n_waves > 1 else sentences
+        schema = schema_of(sentences, by, "word string", *_WORD_STATE)
+        model = Handover(documents.sparkSession, schema, "wave")
+        onward = _plan_visits(sentences, n_waves, settings, by, start, model)
+
+        def train(wave: int, next_visits: DataFrame | None) -> DataFrame:
+            in_wave = sentences.where(f"wave = {wave}")
+            return _train_wave(in_wave, model.get(wave), next_visits, settings, by, n_shards > 1)
+
+        for wave in range(last_wave := max(n_waves - 1, 0)):
+            model.put(train(wave, onward.where(f"previous_wave = {wave}").drop("previous_wave")))
+            model.release(wave)
+        finished = [train(last_wave, None), model.get(_FINISHED)]
+        words = DataFrame.union(*(rows.select(*key, "n", "weights") for rows in finished))
+        schema = schema_of(words, key, "n_tokens bigint", "vector array<float>")
+        return keep(map_batches(words, as_vectors, schema))
 
 
 def update_word_vectors(
@@ -217,91 +234,135 @@ def _shard_sentences(
     return sentences, n_shards, n_waves
 
 
-def _initial_model(
-    documents: DataFrame, settings: SkipGram, by: Sequence[str], start: DataFrame | None
+def _plan_visits(
+    sentences: DataFrame,
+    n_waves: int,
+    settings: SkipGram,
+    by: Sequence[str],
+    start: DataFrame | None,
+    model: Handover,
 ) -> DataFrame:
-    """The model before the first wave.
+    """Work out where each word goes, and file the rare words and the starting vectors.
 
-    During training a ``vector`` is the word's own followed by its context vector, and ``n`` counts
-    the tokens trained so far. A word without a row starts at random, and one whose vector is null
-    is too rare to train.
+    Returns each word's later visits: the ``wave``, its ``shards`` and the ``previous_wave`` from
+    which the word comes. A word that nothing was filed for starts at random.
     """
-    key = [*by, "word"]
-    counts = word_occurrences(documents).groupBy(*key).count()
-    rare = counts.where(f"count < {settings.min_count}" if settings.min_count > 1 else "false")
-    model = rare.selectExpr(*key, "CAST(NULL AS array<float>) AS vector")
-    if start is not None:
+    key, is_seeded = [*by, "word"], start is not None or settings.min_count > 1
+    # Unless something is to be filed for the first wave, its words need not be known beforehand.
+    first_wave = 0 if is_seeded else 1
+    words = sentences.where(f"wave >= {first_wave}").selectExpr(
+        *by, "wave", "shard", "explode(split(sentence, ' ')) AS word"
+    )
+    by_shard = words.groupBy(*key, "wave", "shard").count().repartition(*key)
+    in_turn = Window.partitionBy(*key).orderBy("wave")
+    visits = by_shard.groupBy(*key, "wave").agg(
+        F.expr("collect_list(shard) AS shards"),
+        F.lag("wave", 1, first_wave - 1).over(in_turn).alias("previous_wave"),
+        (F.sum(F.sum("count")).over(Window.partitionBy(*key)) < settings.min_count).alias("is_rare"),
+    )
+    if is_seeded or n_waves > 2:
+        visits = stage(visits, "previous_wave")
+    trainable, state = visits.where("NOT is_rare").drop("is_rare"), [*key, "wave", "shards", "0L n"]
+
+    def as_weights(batch: pa.Table) -> Columns:
         # Context vectors are not published with a model, and a word's own is the closest guess.
-        extended = "concat(vector, vector)::array<float> AS vector"
-        model = model.unionByName(start.join(rare, key, "left_anti").selectExpr(*key, extended))
-    return model.selectExpr("*", "0L AS n")
+        weights = np.tile(to_matrix(batch), 2).astype(np.float32)
+        return {**take(batch, batch.column_names[:-1]), "weights": to_bytes(weights)}
+
+    if settings.min_count > 1:
+        model.put(visits.where("is_rare").selectExpr(*state))
+    if start is not None:
+        known = trainable.where("previous_wave < 0").join(start, key).selectExpr(*state, "vector")
+        schema = schema_of(known, other_columns(known, "vector"), "weights binary")
+        model.put(map_batches(known, as_weights, schema))
+    return trainable
 
 
 def _train_wave(
     sentences: DataFrame,
-    model: DataFrame,
+    filed: DataFrame,
+    next_visits: DataFrame | None,
     settings: SkipGram,
     by: Sequence[str],
-    is_last: bool,
     is_split: bool,
 ) -> DataFrame:
-    """For each word of the wave its tokens ``n`` and its move; for a new word, its whole vector."""
-    key = [*by, "word"]
-    needed = sentences.selectExpr(*by, "shard", "explode(split(sentence, ' ')) AS word").distinct()
-    model_slices = lookup(needed, model.drop("n"), key)
-    train = partial(_train_shard, settings=settings, by=list(by), with_contexts=not is_last)
-    schema = schema_of(model, model.columns)
+    """The new state of the wave's words, with the next ``wave`` of each. The last has no visits."""
+    key, schema = [*by, "word"], schema_of(filed, filed.columns, "wave bigint")
+    slices = filed.selectExpr(*key, "weights", "explode(shards) AS shard")
+    train = partial(_train_shard, settings=settings, by=list(by), is_last=next_visits is None)
+    move = partial(_moved, settings=settings, key=key)
 
     def train_alone(shard: pa.Table, model_slice: pa.Table) -> Columns:
-        return _combined(_unpacked(pa.table(train(shard, model_slice))), settings, key)
-
-    def combine(batches: Iterator[pa.Table]) -> Iterator[Columns]:
-        for sums in sums_by_key(map(_unpacked, batches), key):
-            yield _combined(sums, settings, key)
+        rows = [pa.table(train(shard, model_slice)), model_slice]
+        return move(pa.concat_tables(rows, promote_options="default"))
 
     if not is_split:
-        return map_parts(sentences, model_slices, by, "shard", train_alone, schema)
-    report = schema_of(model, [*key, "n"], "report binary")
-    per_shard = map_parts(sentences, model_slices, by, "shard", train, report)
-    return map_partitions(per_shard.repartition(*key).sortWithinPartitions(*key), combine, schema)
+        return map_parts(sentences, slices, by, "shard", train_alone, schema)
+    report = schema_of(filed, [*key, "n"], "report binary")
+    rows = map_parts(sentences, slices, by, "shard", train, report)
+    for others in filter(None, [filed.drop("shards"), next_visits]):
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    by_word = rows.repartition(*key).sortWithinPartitions(*key)
+    return map_partitions(by_word, lambda batches: map(move, whole_runs(batches, key)), schema)
 
 
-def _unpacked(reports: pa.Table) -> pa.Table:
-    matrix = from_bytes(column(reports, "report"), _REPORTED).astype(np.float64)
-    return reports.drop_columns("report").append_column("vector", to_vectors(matrix))
+def _moved(rows: pa.Table, settings: SkipGram, key: list[str]) -> Columns:
+    """The new state of each word that has a ``report`` among the rows.
 
-
-def _combined(sums: pa.Table, settings: SkipGram, key: list[str]) -> Columns:
-    """Each word's move, or its vector if it is new, from the sum of its shards' reports."""
-    if sums.num_rows == 0:
-        return {**take(sums, [*key, "n"]), "vector": []}
-    moves, progress, is_new = np.hsplit(to_matrix(sums), [-2, -1])
+    A word may have one further row with its earlier ``weights``, and one with its next ``wave``.
+    """
+    numbers = key_numbers(rows, key)
+    reports = np.flatnonzero(pc.is_valid(rows["report"]))
+    if len(reports) == 0:
+        return dict.fromkeys([*key, "n", "weights", "shards", "wave"], [])
+    order = np.argsort(numbers[reports], kind="stable")
+    starts = run_starts(numbers[reports[order]])
+    firsts = reports[order[starts]]
+
+    def row_with(name: str) -> np.ma.MaskedArray:
+        found, having = np.full(len(numbers), -1), np.flatnonzero(pc.is_valid(rows[name]))
+        found[numbers[having]] = having
+        return np.ma.masked_less(found[numbers[firsts]], 0)
+
+    reported = from_bytes(column(rows, "report").take(reports), _REPORTED).astype(np.float64)
+    moves, progress = np.hsplit(sum_runs(reported, order, starts), [-1])
+    n_tokens = np.add.reduceat(rows["n"].take(reports[order]).to_numpy(), starts)
     progress = np.maximum(progress, np.finfo(_REPORTED).smallest_subnormal)
-    shares = settings.progress(sums["n"].to_numpy())[:, None] / progress
-    vectors, new = (moves * shares).astype(np.float32), np.flatnonzero(is_new)
-    new_words = column(sums, "word").take(new)
+    weights = (moves * (settings.progress(n_tokens)[:, None] / progress)).astype(np.float32)
+
+    earlier = rows.select(["n", "weights"]).take(row_with("weights"))
+    is_new, width = pc.is_null(earlier["weights"]).to_numpy(), weights.shape[1]
+    new_words = column(rows, "word").take(firsts[is_new])
     drawn = skip_gram.starting_weights(new_words, settings.width, settings.seed)
-    vectors[new] += np.hstack(drawn[: vectors.shape[1] // settings.width])
-    return {**take(sums, [*key, "n"]), "vector": to_vectors(vectors)}
+    weights[is_new] += np.hstack(drawn[: width // settings.width])
+    if not is_new.all():
+        weights[~is_new] += from_bytes(column(earlier, "weights").drop_null(), np.float32)[:, :width]
+
+    state = {"n": n_tokens + earlier["n"].fill_null(0).to_numpy(), "weights": to_bytes(weights)}
+    if "wave" in rows.column_names:
+        onward = take(rows, ["shards", "wave"], row_with("wave"))
+    else:
+        onward = {"shards": [None] * len(firsts), "wave": pa.nulls(len(firsts), pa.int64())}
+    return take(rows, key, firsts) | state | onward | {"wave": onward["wave"].fill_null(_FINISHED)}
 
 
 def _train_shard(
-    shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], with_contexts: bool
+    shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str], is_last: bool
 ) -> Columns:
-    """Train on one shard. A word's ``report`` holds its move, progress and whether it is new."""
+    """Train on one shard. A word's ``report`` holds its move and then its progress."""
     shard = shard.sort_by([("draw", "ascending"), ("sentence", "ascending")])
     sentences, tokens = split_words(column(shard, "sentence"))
-    rare = column(model.filter(pc.is_null(model["vector"])), "word")
+    rare = column(model.filter(pc.is_null(model["weights"])), "word")
     kept = positions_in(tokens, rare) < 0
     sentences, encoded = sentences[kept], tokens.filter(kept).dictionary_encode()
     words, tokens = encoded.dictionary, encoded.indices.to_numpy()
 
     vectors, contexts = skip_gram.starting_weights(words, settings.width, settings.seed)
-    is_new = np.ones(len(words), dtype=np.float32)
-    if (learned := model.drop_null()).num_rows:
+    if (learned := model.filter(pc.is_valid(model["weights"]))).num_rows:
         rows = positions_in(column(learned, "word"), words)
-        (vectors[rows], contexts[rows]), is_new[rows] = np.hsplit(to_matrix(learned), 2), 0
-    reported = [vectors, contexts] if with_contexts else [vectors]
+        weights = from_bytes(column(learned, "weights"), np.float32)
+        vectors[rows], contexts[rows] = np.hsplit(weights, 2)
+    reported = [vectors] if is_last else [vectors, contexts]
     before = np.hstack(reported)
 
     if len(tokens):
@@ -311,7 +372,7 @@ def _train_shard(
         skip_gram.train(vectors, contexts, tokens, sentences, settings.window, rates, random)
 
     counts = np.bincount(tokens, minlength=len(words))
-    report = np.column_stack([*reported, settings.progress(counts).astype(np.float32), is_new])
-    report[:, :-2] -= before
+    report = np.column_stack([*reported, settings.progress(counts).astype(np.float32)])
+    report[:, :-1] -= before
     packed = to_bytes(report.astype(_REPORTED))
     return {**group_key(shard, by, len(words)), "word": words, "n": counts, "report": packed}

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from pagekin.operators.handover import Handover
 from pagekin.operators.word2vec import (
     SkipGram,
     train_word_vectors,
@@ -20,7 +21,7 @@ from pagekin.plans.neighbors import source_related_documents
 from pagekin.scratch import materialize
 from pagekin.sources.model_store import load_model
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.wiki import Wiki
+from pagekin.sources.wiki import WORD_VECTORS_SCHEMA, Wiki
 from tests.brute_force import tokens_by_document, unit, word_count_cosine
 from tests.support import rows_of, run_sql, settings
 
@@ -105,6 +106,29 @@ def test_many_shards_learn_as_much_as_one(spark, large_sample_dir):
     assert min(agreement(7), agreement(24)) > agreement(1) - 0.01
 
 
+def test_a_wave_writes_only_the_words_that_it_moves(spark, monkeypatch):
+    written, put = [], Handover.put
+
+    def counting(self, rows):
+        written.append(rows.count())
+        put(self, rows)
+
+    monkeypatch.setattr(Handover, "put", counting)
+    own_word = "translate(string(id), '0123456789', 'abcdefghij')"
+    documents = spark.range(2_000).selectExpr("id", f"concat('zz ', {own_word}, ' zz') AS text")
+    training = SkipGram(width=4, min_shard_bytes=800, max_shard_bytes=800, shards_per_wave=1)
+    counts = dict(rows_of(train_word_vectors(documents, training), "word", "n_tokens"))
+    assert counts.pop("zz") == 4_000 and list(counts.values()) == [1] * 2_000
+    assert len(written) == 4 and max(written) < 500
+
+
+def test_starting_vectors_reach_whichever_wave_first_needs_them(spark, two_subjects):
+    start = spark.createDataFrame([("rare", [3.0] * 24), ("unused", [1.0] * 24)], WORD_VECTORS_SCHEMA)
+    in_waves = replace(SMALL_SHARDS, min_shard_bytes=40_000, max_shard_bytes=40_000, shards_per_wave=1)
+    vectors = vectors_by_word(train_word_vectors(two_subjects, in_waves, start=start))
+    assert vectors.keys() == {*ANIMALS, *PLANTS, "rare"} and (vectors["rare"] == 3).all()
+
+
 def test_one_word_sentences_leave_the_random_start(two_subjects):
     trained, untrained = (
         [row.vector for row in embed(two_subjects).orderBy("doc_id").collect()]
