@@ -1,7 +1,5 @@
 """Clustering documents by the direction of their vectors."""
 
-import warnings
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,15 +15,15 @@ _SEED_ROWS_PER_TOPIC = 100
 
 
 def cluster_by_direction(
-    units: DataFrame, n_topics: int, seed: int, tolerance: float = 0.02, max_iterations: int = 50
+    units: DataFrame, n_topics: int, seed: int, tolerance: float = 0.02
 ) -> tuple[DataFrame, DataFrame]:
     """Spherical k-means over a materialized table of unit vectors.
 
     The first centers come from a bounded sample of distinct vectors. Each iteration is then one
     pass over all rows that shuffles only per-topic sums, and a missing or emptied topic is refilled
     from the whole table. It ends when no topic is empty and at most the share ``tolerance`` of the
-    rows lies closer to another topic's center than to its own. If that takes more than
-    ``max_iterations``, it warns and returns the non-empty topics as they then stand.
+    rows lies closer to another topic's center than to its own. Every iteration before that raises
+    the rows' total cosine with their centers, so no assignment recurs and the end is reached.
 
     Returns:
         The rows with ``topic`` and ``score``, the cosine with the topic's center, in place of
@@ -42,14 +40,12 @@ def cluster_by_direction(
     random = np.random.default_rng(seed)
     centers = _refilled(units, fit_centers(sample, n_topics, random), n_topics, random)
     filled, means, _ = _iterate(units, centers, centers)
-    for _ in range(max_iterations):
+    while True:
         refilled = _refilled(units, means, len(centers), random)
         next_filled, next_means, moved = _iterate(units, refilled, centers)
         if moved <= tolerance and len(means) == len(centers):
             break
         centers, filled, means = refilled, next_filled, next_means
-    else:
-        warnings.warn(f"The topics did not settle within {max_iterations} iterations", stacklevel=2)
     centers = centers[filled]
 
     def assign(batch: pa.Table) -> Columns:

@@ -107,14 +107,14 @@ def test_a_direction_that_the_sample_misses_still_gets_a_topic(spark):
     assert rows_of(members.groupBy("topic").count(), "count") == [(1,), (20_000,)]
 
 
-def test_unsettled_topics_are_returned_with_a_warning(spark):
-    units = unit(np.random.default_rng(0).normal(size=(2_000, 16)))
+def test_topics_are_iterated_until_they_settle(spark):
+    units = unit(np.random.default_rng(0).normal(size=(300, 16)))
     rows = spark.createDataFrame([("w", n, row) for n, row in enumerate(units.tolist())], VECTORS)
-    with pytest.warns(UserWarning, match="did not settle"):
-        members, centers = cluster_by_direction(rows, 4, seed=1, tolerance=0, max_iterations=1)
+    members, centers = cluster_by_direction(rows, 4, seed=1, tolerance=0)
     topics = members.toArrow().sort_by("doc_id")["topic"].to_numpy()
     means = [units[topics == topic].mean(axis=0) for topic in range(4)]
     np.testing.assert_allclose([row.vector for row in sorted(centers.collect())], means, atol=1e-12)
+    assert ((units @ unit(means).T).argmax(axis=1) == topics).all()
 
 
 def test_the_map_follows_the_principal_axes(spark, data_dir):
