@@ -2,30 +2,48 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete. So a
 stopped job leaves the earlier state readable, and a replayed micro-batch is written only once.
-Nothing is deleted here: ``superseded`` names the folders that a retention job may remove.
-Each table expects one writer at a time.
+``superseded`` names the folders that a retention job may remove. Only a ``StateTable`` removes any,
+and only those that it has written itself. Each table expects one writer at a time.
 """
 
+import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pagekin.filesystem import exists, list_names
+from pagekin.filesystem import exists, list_names, remove_own_folder, size_of
+from pagekin.limits import Limit
 from pagekin.operators.skew import latest, lookup
 
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
-# The subfolder that holds a workspace's rows. Stored tables depend on this staying as it is.
-_BUCKET = "pmod(hash(workspace), 16) AS bucket"
+_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+(?:-since(\d+)-buckets(\d+))?")
+# The buckets of a folder whose name does not tell, as in earlier releases.
+_UNNAMED_BUCKETS = 16
+# A table is rewritten ahead of time once its buckets are this many times too large.
+_OUTGROWN = 4
+# The most ranges of workspaces that are spelled out in a filter.
+_FILTER_RANGES = 64
 
 
 class _Write(NamedTuple):
+    """A folder that holds what the versions from ``since`` to ``version`` amount to."""
+
     version: int
     is_snapshot: bool
     folder: str
+    since: int
+    n_buckets: int
+
+    @classmethod
+    def at(cls, path: str, name: str) -> "_Write":
+        version, kind, since, n_buckets = _FOLDER_NAME.fullmatch(name).groups()
+        since = int(since or 0) if kind == "snapshot" else int(version)
+        n_buckets = int(n_buckets or _UNNAMED_BUCKETS)
+        return cls(int(version), kind == "snapshot", f"{path}/{name}", since, n_buckets)
 
 
 class _NumberedFolders:
@@ -43,13 +61,15 @@ class _NumberedFolders:
     def superseded(self) -> list[str]:
         """The folders that neither the current version nor the one before it needs."""
         needed = self._writes_in_effect(before=self.next_version() - 1)
-        oldest = min((write.version for write in needed), default=0)
-        return [write.folder for write in self._all_writes() if write.version < oldest]
+        return [
+            write.folder
+            for write in self._all_writes()
+            if any(newer.since <= write.version < newer.version for newer in needed)
+        ]
 
     def _all_writes(self) -> list[_Write]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        writes = [_Write(int(n[1]), n[2] == "snapshot", f"{self.path}/{n[0]}") for n in names]
-        return sorted(writes, reverse=True)
+        names = filter(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
+        return sorted((_Write.at(self.path, name) for name in names), reverse=True)
 
     def _complete_writes(self, before: int | None = None) -> Iterator[_Write]:
         """The finished writes, newest first."""
@@ -64,19 +84,21 @@ class _NumberedFolders:
         return write in self._known_complete
 
     def _writes_in_effect(self, before: int | None = None) -> list[_Write]:
-        """The finished writes back to the last snapshot, newest first."""
+        """The finished writes that no snapshot has taken in, newest first."""
         writes = []
-        for write in self._complete_writes(before):
-            writes.append(write)
-            if write.is_snapshot:
-                break
+        for write in self._all_writes():
+            if (before is None or write.version < before) and self._is_complete(write):
+                writes.append(write)
+                before = write.since
         return writes
 
-    def _write(self, rows: DataFrame, version: int, kind: str, *partition_by: str) -> str:
-        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, layout: str = "", *partition_by: str
+    ) -> _Write:
+        write = _Write.at(self.path, f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}{layout}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(folder)
-        return folder
+        writer.partitionBy(*partition_by).parquet(write.folder)
+        return write
 
 
 class SnapshotTable(_NumberedFolders):
@@ -84,8 +106,8 @@ class SnapshotTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the next version, or under the given number, and read them back."""
-        folder = self._write(rows, self.next_version() if version is None else version, "snapshot")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        write = self._write(rows, self.next_version() if version is None else version, "snapshot")
+        return self.spark.read.schema(rows.schema).parquet(write.folder)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the one with the given number."""
@@ -101,8 +123,11 @@ class KeyedTable(_NumberedFolders):
 
     A merge writes only the rows that change. Reading lays those over the last snapshot, and a
     new snapshot is taken once ``snapshot_every`` merges have piled up. An ``append_only`` table is
-    never given a key twice, so it is never rewritten. A table with many rows per ``workspace`` is
-    stored in buckets, and a read for some workspaces opens only theirs.
+    never given a key twice. Its snapshots take in only writes of about equal size, so both the
+    rewrites of a row and the folders of a read grow with the logarithm of its age.
+
+    A table with many rows per ``workspace`` is stored in buckets, and a read for some workspaces
+    opens only theirs. Their number is in each folder's name, and doubles as the table grows.
     """
 
     def __init__(
@@ -115,12 +140,15 @@ class KeyedTable(_NumberedFolders):
         append_only: bool = False,
     ):
         super().__init__(spark, path)
+        if snapshot_every < 2:
+            raise ValueError("A snapshot must take in at least two writes")
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self.append_only = append_only
         self._is_bucketed = "workspace" in self.key and len(self.key) > 1
         self._reader = spark.read.schema(f"{schema}, removed boolean, version bigint")
         self._reader.option("recursiveFileLookup", True)
+        self._sizes = {}
 
     def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Upsert ``rows``, one per key; a row whose ``removed`` column is true deletes its key.
@@ -133,13 +161,11 @@ class KeyedTable(_NumberedFolders):
             version = last.version + 1 if last else 0
         if last and last.version > version:
             raise ValueError(f"{self.path} already has version {last.version}, after {version}")
-        if last and last.version == version:
-            folder = last.folder
-        else:
-            folder = self._store(rows, version, "changes")
-            if not self.append_only and len(self._writes_in_effect()) > self.snapshot_every:
-                self._store(self.read(with_removed=True), version, "snapshot")
-        return self._reader.parquet(folder).drop("version")
+        if not last or last.version < version:
+            newest = next(self._complete_writes(), None)
+            last = self._store(rows, version, "changes", version, newest.n_buckets if newest else 1)
+            self._take_snapshot_if_due(last, Limit.BUCKET_BYTES.of(rows))
+        return self._reader.parquet(last.folder).drop("version")
 
     def append_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the rows whose key is not stored yet, each once, and return them."""
@@ -166,7 +192,7 @@ class KeyedTable(_NumberedFolders):
         """
         writes = self._writes_in_effect(before)
         matching = matching if writes else None
-        wanted, buckets = self._filter_for(matching), self._buckets_of(matching)
+        wanted, buckets = self._filter_for(matching), self._buckets_of(matching, writes)
         rows = wanted(self._scan(writes if self.append_only else writes[-1:], buckets))
         if len(writes) > 1 and not self.append_only:
             changed = wanted(self._scan(writes[:-1], buckets))
@@ -175,20 +201,52 @@ class KeyedTable(_NumberedFolders):
         rows = rows.drop("version")
         return rows if with_removed else rows.where("NOT removed").drop("removed")
 
-    def _buckets_of(self, matching: DataFrame | None) -> set[str] | None:
-        """The subfolders that can hold rows for ``matching``, or None if all can."""
+    def _take_snapshot_if_due(self, last: _Write, bucket_bytes: int) -> None:
+        writes, n_buckets, span = self._writes_in_effect(), 1, 1
+        if self._is_bucketed:
+            self._sizes = {it: self._sizes.get(it) or size_of(self.spark, it.folder) for it in writes}
+            n_buckets = 1 << (sum(self._sizes.values()) // bucket_bytes).bit_length()
+        is_outgrown = n_buckets >= _OUTGROWN * last.n_buckets
+
+        if self.append_only:
+            while (last.version + 1) % (span * self.snapshot_every) == 0:
+                span *= self.snapshot_every
+            taken_in = [write for write in writes if write.version > last.version - span]
+            if len(taken_in) > 1 or is_outgrown:
+                rows = self._scan(taken_in, None)
+                self._store(rows, last.version, "snapshot", taken_in[-1].since, n_buckets)
+        elif len(writes) > self.snapshot_every or is_outgrown:
+            self._store(self.read(with_removed=True), last.version, "snapshot", 0, n_buckets)
+
+    def _buckets_of(self, matching: DataFrame | None, writes: list[_Write]) -> list[Row] | None:
+        """Each ``bucket`` that ``matching`` needs and its range of workspaces, or None for all."""
         if not self._is_bucketed or matching is None or "workspace" not in matching.columns:
             return None
-        return {f"bucket={row.bucket}" for row in matching.selectExpr(_BUCKET).distinct().collect()}
+        if (finest := max(write.n_buckets for write in writes)) == 1:
+            return None
+        ends = F.expr("min(workspace) AS lowest"), F.expr("max(workspace) AS highest")
+        return matching.groupBy(_bucket(finest)).agg(*ends).collect()
 
-    def _scan(self, writes: list[_Write], buckets: set[str] | None) -> DataFrame:
+    def _scan(self, writes: list[_Write], buckets: list[Row] | None) -> DataFrame:
         paths = [write.folder for write in writes]
         if buckets is not None:
-            listed = [(path, name) for path in paths for name in list_names(self.spark, path)]
-            # Files beside the buckets come from a release that had none.
-            paths = [f"{p}/{name}" for p, name in listed if name in buckets or name[:5] == "part-"]
+            paths = [path for write in writes for path in self._bucket_paths(write, buckets)]
+        if not paths:
+            return self._reader.parquet().limit(0)
         rows = self._reader.parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if buckets is None or len(buckets) > _FILTER_RANGES:
+            return rows
+        # Buckets are sorted, so this skips the row groups of a large workspace in the same one.
+        ranges = (F.col("workspace").between(it.lowest, it.highest) for it in buckets)
+        return rows.where(reduce(operator.or_, ranges))
+
+    def _bucket_paths(self, write: _Write, buckets: list[Row]) -> list[str]:
+        names = {f"bucket={it.bucket % write.n_buckets}" for it in buckets}
+        if write.n_buckets == _UNNAMED_BUCKETS:
+            # Files beside the buckets come from a release that had none.
+            names |= {it for it in list_names(self.spark, write.folder) if it.startswith("part-")}
+        paths = (f"{write.folder}/{name}" for name in sorted(names))
+        return [path for path in paths if exists(self.spark, path)]
 
     def _filter_for(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """A filter for the stored rows that agree with ``matching``.
@@ -205,12 +263,44 @@ class KeyedTable(_NumberedFolders):
             in_range &= F.col(name).between(lowest, highest)
         return lambda rows: lookup(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
 
-    def _store(self, rows: DataFrame, version: int, kind: str) -> str:
+    def _store(self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int) -> _Write:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         rows = rows.withColumn("version", F.lit(version)).to(self._reader.parquet().schema)
+        layout = f"-since{since}-buckets{n_buckets}"
         if not self._is_bucketed:
-            return self._write(rows, version, kind)
-        # Unlike a repartition, a rebalance lets adaptive execution split a large bucket.
-        bucketed = rows.selectExpr("*", _BUCKET).hint("rebalance", "bucket")
-        return self._write(bucketed, version, kind, "bucket")
+            return self._write(rows, version, kind, layout)
+        rows = rows.select("*", _bucket(n_buckets))
+        if n_buckets > 1:
+            # Unlike a repartition, a rebalance lets adaptive execution split a large bucket.
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "workspace")
+        return self._write(rows, version, kind, layout, "bucket")
+
+
+class StateTable(KeyedTable):
+    """The state of a stream, which is never read further back than before its last batch.
+
+    The versions that this object has written are removed once they are superseded, so a job that
+    keeps running takes no more space for its state than the state itself needs.
+    """
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._written: dict[str, _Write] = {}
+
+    def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        merged = super().merge(rows, version)
+        for folder in self._written.keys() & self.superseded():
+            remove_own_folder(self.spark, folder)
+            self._known_complete.discard(self._written.pop(folder))
+        return merged
+
+    def _write(self, *arguments) -> _Write:
+        write = super()._write(*arguments)
+        self._written[write.folder] = write
+        return write
+
+
+def _bucket(n_buckets: int) -> Column:
+    """The subfolder that holds a workspace's rows. Stored tables depend on this staying as it is."""
+    return F.expr(f"pmod(hash(workspace), {n_buckets}) AS bucket")

@@ -7,7 +7,7 @@ from pagekin.operators.matching import Search, neighbor_lists
 from pagekin.operators.skew import lookup
 from pagekin.plans.inputs import CLOSE_SCORE, exported_documents, exported_vectors, supplied_model
 from pagekin.scratch import materialize, output_folder
-from pagekin.sources.tables import KeyedTable
+from pagekin.sources.tables import StateTable
 from pagekin.sources.wiki import Wiki
 from pagekin.streaming.schedule import Schedule
 
@@ -29,7 +29,7 @@ def stream_similar_page_alerts(
     indexed = materialize(model.embed(exported_documents(wiki)))
     indexed = indexed.withColumnRenamed("doc_id", "match_id")
     search = Search(by=["workspace"], limit=1, min_score=min_score, differ={"id": "match_id"})
-    alerts = KeyedTable(spark, f"{output}/alerts", _ALERTS, ["seq"], append_only=True)
+    alerts = StateTable(spark, f"{output}/alerts", _ALERTS, ["seq"], append_only=True)
 
     def handle(changes: DataFrame, batch_id: int) -> None:
         saves = page_versions(alerts.unseen(changes.where(is_live()), before=batch_id))
@@ -56,7 +56,7 @@ def stream_related_requests(
     wiki, output = Wiki(spark, data_dir), output_folder(spark, output_dir)
     index = materialize(neighbor_lists(exported_vectors(wiki), limit))
     index = index.withColumnRenamed("doc_id", "id")
-    answers = KeyedTable(spark, f"{output}/answers", _ANSWERS, ["request_id"], append_only=True)
+    answers = StateTable(spark, f"{output}/answers", _ANSWERS, ["request_id"], append_only=True)
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         new = answers.unseen(requests.where("id IS NOT NULL"), before=batch_id)

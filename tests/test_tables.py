@@ -1,22 +1,24 @@
 """Stored tables: atomic versions, merges, folders per workspace and jobs that run again."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from pagekin.limits import Limit
 from pagekin.operators.incremental import NeighborTable
 from pagekin.plans.changes import corpus_merge_changes
 from pagekin.plans.changes_sql import INCREMENTAL_NEIGHBOR_UPDATE_SQL
 from pagekin.plans.corpus import corpus_build
 from pagekin.plans.ingest import entity_ingest
 from pagekin.plans.inputs import exported_pages, supplied_model
-from pagekin.sources.tables import KeyedTable, SnapshotTable
+from pagekin.sources.tables import KeyedTable, SnapshotTable, StateTable
 from pagekin.sources.wiki import Wiki
 from pagekin.sources.workspace_folders import read_by_workspace, write_by_workspace
-from tests.support import assert_same_rows, minute, rows_of, run_sql
+from tests.support import assert_same_rows, minute, rows_of, run_sql, settings
 
 PAIRS = "key int, value string"
 
@@ -41,19 +43,58 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
 
 def test_a_read_for_one_workspace_opens_only_its_bucket(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, f"workspace string, {PAIRS}", ["workspace", "key"], 2)
-    for value in "abcd":
-        table.merge(spark.range(99).selectExpr("string(id) workspace", "1 key", f"'{value}' value"))
+    with settings(spark, {Limit.BUCKET_BYTES.setting: 3_000}):
+        for value in "abcd":
+            rows = spark.range(99).selectExpr("string(id) workspace", "1 key", f"'{value}' value")
+            table.merge(rows)
     rows = table.read(matching=spark.sql("SELECT '7' AS workspace"))
     assert rows_of(rows) == [("7", 1, "d")] and table.read().count() == 99
-    assert len({name.split("/")[-2] for name in rows.inputFiles()}) == 1
-
-
-def test_an_append_only_table_is_never_rewritten(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], snapshot_every=2, append_only=True)
-    for version in range(4):
+    opened, stored = ({Path(it).parent for it in x.inputFiles()} for x in (rows, table.read()))
+    assert len(opened) == len({bucket.parent for bucket in stored}) <= len(stored) / 4
+
+
+def test_buckets_multiply_as_a_table_grows_and_any_reader_finds_their_number(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, tmp_path, f"workspace string, {PAIRS}", ["workspace", "key"])
+
+    counts = []
+    with settings(spark, {Limit.BUCKET_BYTES.setting: 40_000}):
+        for size in (100, 3_000, 40_000):
+            rows = spark.range(size).selectExpr("string(id % 100) workspace", "int(id) key")
+            opened().merge(rows.selectExpr("*", "md5(string(key)) AS value"))
+            counts.append(int(max(tmp_path.iterdir()).name.split("buckets")[1]))
+    assert counts[0] == 1 and counts[1] >= 4 and counts[2] >= 32
+    one = opened().read(matching=spark.sql("SELECT '7' AS workspace"))
+    assert one.count() == 400 and len(one.inputFiles()) == 1
+    assert opened().read(before=2, matching=one.select("workspace")).count() == 30
+
+
+def test_a_table_from_before_the_count_was_stored_has_sixteen_buckets(spark, tmp_path):
+    rows = spark.range(40).selectExpr("string(id) workspace", "1 key", "false removed", "0L version")
+    bucketed = rows.selectExpr("*", "pmod(hash(workspace), 16) AS bucket").coalesce(1)
+    bucketed.write.partitionBy("bucket").parquet(f"{tmp_path}/00000000-changes-abc")
+    table = KeyedTable(spark, tmp_path, f"workspace string, {PAIRS}", ["workspace", "key"])
+    wanted = table.merge(spark.sql("SELECT '7' AS workspace, 2 AS key")).select("workspace")
+    assert rows_of(table.read(matching=wanted), "key") == [(1,), (2,)]
+
+
+def test_an_append_only_table_is_read_from_few_folders_and_seldom_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["key"], snapshot_every=3, append_only=True)
+    for version in range(13):
         table.append_new(spark.range(version + 1).selectExpr("int(id) AS key"), version)
-    assert rows_of(table.read(), "key") == [(key,) for key in range(4)]
-    assert spark.read.parquet(f"{tmp_path}/*").count() == 4 and not table.superseded()
+    for before in (2, 3, 8, 9, 13):
+        assert sorted(rows_of(table.read(before), "key")) == [(key,) for key in range(before)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert spark.read.parquet(f"{tmp_path}/*").count() == 13 + 3 * 3 + 9
+
+
+def test_a_state_table_removes_only_what_it_wrote_itself(spark, tmp_path):
+    for versions in (range(2), range(2, 9)):
+        table = StateTable(spark, tmp_path, PAIRS, ["key"], snapshot_every=2)
+        for version in versions:
+            table.merge(spark.sql(f"SELECT {version} AS key"), version)
+    assert {int(folder.name[:8]) for folder in tmp_path.iterdir()} == {0, 1, 6, 7, 8}
+    assert (table.read().count(), table.read(before=8).count()) == (9, 8)
 
 
 def test_a_replayed_or_failed_merge_changes_nothing(spark, tmp_path):
