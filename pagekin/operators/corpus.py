@@ -94,10 +94,10 @@ def is_live() -> Column:
     return F.coalesce(F.expr("deleted IS NOT TRUE") & has_words("content"), F.lit(False))
 
 
-def page_versions(changes: DataFrame) -> DataFrame:
+def page_versions(changes: DataFrame, *also: str) -> DataFrame:
     """Each change as ``workspace, doc_id, seq, text``; a delete or a blank page has null text."""
-    text = F.when(is_live(), clean_text("content"))
-    return changes.select("workspace", F.col("id").alias("doc_id"), "seq", text.alias("text"))
+    text = F.when(is_live(), clean_text("content")).alias("text")
+    return changes.select("workspace", F.col("id").alias("doc_id"), "seq", *also, text)
 
 
 def newer_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
