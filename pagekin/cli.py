@@ -14,6 +14,7 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 from types import ModuleType
 
 import pandas as pd
@@ -21,9 +22,12 @@ import pandas as pd
 from pagekin import plans, streaming
 from pagekin.session import create_session
 from pagekin.sources.tables import SnapshotTable
+from pagekin.sources.transport import Token
 
 # A token given as an option would show in process listings, so it is read from the environment.
 TOKEN_VARIABLE = "PAGEKIN_TOKEN"
+# A token that expires is kept current in this file by whoever issues it.
+TOKEN_FILE_VARIABLE = "PAGEKIN_TOKEN_FILE"
 
 _JOB_PACKAGES = (plans, streaming)
 
@@ -74,6 +78,12 @@ def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable]:
     }
 
 
+def _token() -> Token:
+    if path := os.environ.get(TOKEN_FILE_VARIABLE):
+        return lambda: Path(path).read_text().strip()
+    return os.environ.get(TOKEN_VARIABLE)
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
@@ -89,7 +99,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif name == "token":
-        parser.set_defaults(token=os.environ.get(TOKEN_VARIABLE))
+        parser.set_defaults(token=_token())
     elif plain_kind in _READERS:
         count = "+" if typing.get_origin(kind) is tuple else None
         hint = None if default is None else f"by default {default}"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.operators.skew import latest
-from pagekin.scratch import materialize, output_folder
-from pagekin.sources.crawl import fetch_linked_records
+from pagekin.scratch import output_folder
+from pagekin.sources.crawl import Crawler, fetch_linked_records
 from pagekin.sources.responses import (
     ENTITY_PATH,
     as_id_table,
@@ -17,7 +17,7 @@ from pagekin.sources.responses import (
     with_content_json,
 )
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.transport import Fetching, RecordedTransport, Transport
+from pagekin.sources.transport import Fetching, Token, Transport
 from pagekin.sources.wiki import RECORDED_API, Wiki
 
 
@@ -28,7 +28,7 @@ def workspace_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = output_folder(spark, output_dir)
     responses = Wiki(spark, data_dir).table("api_responses").where("kind = 'listing'")
-    parsed = materialize(parse_responses(responses.dropDuplicates(["response_id"])))
+    parsed = parse_responses(responses.dropDuplicates(["response_id"]))
     SnapshotTable(spark, f"{output}/quarantine").replace(failed_responses(parsed))
     return SnapshotTable(spark, f"{output}/listing").replace(listing_entries(parsed))
 
@@ -38,17 +38,17 @@ def linked_record_fetch(
     data_dir: str,
     *,
     transport: Transport | None = None,
-    token: str | None = None,
+    token: Token = None,
 ) -> DataFrame:
     """Follow the listings to every entity and on to its PDFs, with one row for each link.
 
     A link that fails is a row with an error. Without a ``transport`` the recorded responses
     answer. The bearer ``token`` goes to the transport and into no output.
     """
-    responses = Wiki(spark, data_dir).table("api_responses")
-    listings = responses.where("kind = 'listing'").dropDuplicates(["response_id"])
-    transport = transport or RecordedTransport(responses)
-    records = fetch_linked_records(parse_responses(listings), transport, token)
+    wiki = Wiki(spark, data_dir)
+    listings = wiki.table("api_responses").where("kind = 'listing'").dropDuplicates(["response_id"])
+    visit = Crawler(wiki, None, transport, token, Fetching(attempts=1)).visit()
+    records = fetch_linked_records(parse_responses(listings, with_links=True), visit)
     return records.select("kind", "href", "status", "body", "error")
 
 
@@ -60,7 +60,7 @@ def entity_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = output_folder(spark, output_dir)
     responses = Wiki(spark, data_dir).table("api_responses").where("kind IN ('entity', 'file')")
-    parsed = materialize(parse_responses(latest(responses, ["kind", "href"], "response_id")))
+    parsed = parse_responses(latest(responses, ["kind", "href"], "response_id"))
     entities = parsed.where("error IS NULL AND kind = 'entity'")
     files = parsed.where("error IS NULL AND kind = 'file'")
 
@@ -93,7 +93,7 @@ def entity_content_fetch(
     entity_id: str | DataFrame | None = None,
     base_url: str | None = None,
     transport: Transport | None = None,
-    token: str | None = None,
+    token: Token = None,
     fetching: Fetching = Fetching(attempts=1),
 ) -> DataFrame:
     """Request each wanted entity from the API, and return its raw ``content`` or why that failed.
@@ -106,13 +106,9 @@ def entity_content_fetch(
     wanted = wiki.table("reader_requests") if entity_id is None else as_id_table(spark, entity_id)
     start = F.lit((base_url or RECORDED_API).rstrip("/") + ENTITY_PATH)
     links = wanted.select("id").dropna().distinct().withColumn("href", F.concat(start, "id"))
-    if transport or base_url:
-        transport = fetching.with_retries(transport or fetching.over_http(base_url))
-    else:
-        transport = RecordedTransport(wiki.table("api_responses"))
-    answers = links.join(transport(links.select("href"), token), "href", "left")
-    fetched = with_content_json(answers.withColumn("kind", F.lit("entity")))
-    return materialize(fetched.select("id", "href", "status", "error", "content_json"))
+    answers = Crawler(wiki, base_url, transport, token, fetching).visit()(links.select("href"))
+    fetched = with_content_json(links.join(answers, "href").withColumn("kind", F.lit("entity")))
+    return fetched.select("id", "href", "status", "error", "content_json")
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +118,7 @@ def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = Wiki(spark, data_dir).table("api_responses").dropDuplicates(["response_id"])
     links = (
-        check_responses(responses)
+        check_responses(responses, keep_bodies=False)
         .groupBy("workspace", "kind", "href")
         .agg(
             F.expr("count(*) AS requests"),

@@ -32,6 +32,7 @@ from pagekin.operators.skew import (
     task_count,
 )
 from pagekin.scratch import materialize
+from pagekin.sources.workspace_folders import MAX_NAMED
 
 _WORKSPACE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 # What ends a member whose value is a string, unless it is the last.
@@ -104,8 +105,11 @@ def _join_pieces(batch: pa.Table, staging: str, target: str) -> Columns:
     return take(batch, ["workspace"])
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files that ``publish_index`` wrote as ``workspace, doc_id, neighbors``."""
+def read_index(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """Read the files that ``publish_index`` wrote as ``workspace, doc_id, neighbors``.
+
+    With ``only``, just the files of those rows' workspaces are opened.
+    """
     as_object = """CASE
         WHEN NOT startswith(value, '"') THEN value
         WHEN endswith(value, ',') THEN concat('{', left(value, length(value) - 1), '}')
@@ -113,12 +117,13 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     END"""
     members = f"from_json({as_object}, 'map<string, string>', map('mode', 'FAILFAST'))"
     lines = _read_text(spark, folder).where("value NOT IN ('{', '}')")
+    lines = lines if only is None else restricted_to(lines, only.select("workspace"), MAX_NAMED)
     return lines.selectExpr("workspace", f"explode({members}) AS (doc_id, neighbors)")
 
 
 def with_published_neighbors(vectors: DataFrame, folder: str) -> DataFrame:
     """Add to each document its ``neighbors``, as read back from the published files."""
-    published = restricted_to(read_index(vectors.sparkSession, folder), vectors.select("workspace"))
+    published = read_index(vectors.sparkSession, folder, only=vectors)
     return never_broadcast(vectors).join(published, DOCUMENT_KEY)
 
 

@@ -59,6 +59,11 @@ class Wiki:
         reader = self.spark.read.schema(SCHEMAS[name])
         return self._in_scope(reader.parquet(f"{self.data_dir}/{name}.parquet"))
 
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``modificationTime`` and ``length`` of the table's files, none opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{self.data_dir}/{name}.parquet").drop("content")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that also delivers the files added to it later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagekin.scratch import materialize, output_folder
+from pagekin.scratch import output_folder
 from pagekin.sources.responses import check_responses
-from pagekin.sources.tables import KeyedTable
+from pagekin.sources.tables import StateTable
 from pagekin.sources.wiki import SCHEMAS, Wiki
 from pagekin.streaming.schedule import Schedule
 
@@ -30,14 +30,14 @@ def stream_response_ingest(
     """
     wiki, output = Wiki(spark, data_dir), output_folder(spark, output_dir)
     seen, quarantine = (
-        KeyedTable(spark, f"{output}/{name}", schema, ["response_id"], append_only=True)
+        StateTable(spark, f"{output}/{name}", schema, ["response_id"], append_only=True)
         for name, schema in (("seen", "response_id bigint"), ("quarantine", _QUARANTINE))
     )
-    records = KeyedTable(spark, f"{output}/records", _RECORDS, ["href"])
+    records = StateTable(spark, f"{output}/records", _RECORDS, ["href"])
 
     def handle(responses: DataFrame, batch_id: int) -> None:
         new = seen.unseen(responses.where("kind != 'listing'"), before=batch_id)
-        new = materialize(check_responses(new))
+        new = check_responses(new)
         as_records = new.selectExpr(
             "href",
             "1 AS n_responses",

@@ -10,12 +10,18 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagekin.plans import ingest
 from pagekin.plans.index import crawl_train_publish, crawled_index_build
+from pagekin.plans.index_sql import CRAWLED_INDEX_BUILD_SQL
+from pagekin.sources import responses as response_parsing
+from pagekin.sources.connections import http_get
+from pagekin.sources.crawl import Crawler
 from pagekin.sources.tables import SnapshotTable
-from pagekin.sources.transport import Fetching, HttpTransport, http_get
-from tests.support import add_rows, minute, rows_of
+from pagekin.sources.transport import Fetching, HttpTransport, RecordedTransport
+from pagekin.sources.wiki import RECORDED_API, SCHEMAS, Wiki
+from tests.support import add_rows, assert_same_rows, minute, rows_of, run_sql, settings
 
 # The site, its answers and the token are made up for the tests.
 API = "https://wiki.test/api"
@@ -37,6 +43,7 @@ SITE = {
     f"{API}/entities/b": {"content": "dog cat dog"},
     f"{API}/files/1": {"summary": "dog"},
 }
+RESPONSES = SCHEMAS["api_responses"]
 
 
 def response(number: int, kind: str, href: str, body: str | None, status=200) -> tuple:
@@ -89,7 +96,7 @@ def test_a_refusal_is_an_answer_and_redirects_get_no_token(monkeypatch):
         raise HTTPError(request.full_url, 403, "Forbidden", {}, io.BytesIO("né".encode()))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
-    assert http_get(f"{API}/entities/a", {"Authorization": TOKEN}, timeout=1) == (403, "né")
+    assert http_get(f"{API}/entities/a", {"Authorization": TOKEN}, timeout=1) == (403, "né", None)
 
 
 def test_a_live_crawl_ends_in_a_published_index(spark, tmp_path, transport):
@@ -117,6 +124,58 @@ def test_a_link_that_fails_once_loses_no_page(spark, tmp_path, transport, reques
     assert (answered.count("/entities/gone"), answered.count("/entities/slow")) == (1, 2)
 
 
+def crawl(spark, transport, token=TOKEN) -> tuple[list[tuple], int]:
+    """The outcome of each link of the made-up site, and how many Spark jobs the crawl took."""
+    crawler = Crawler(Wiki(spark, "none"), API, transport, token, Fetching(backoff=timedelta(0)))
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "crawl")
+    parsed = crawler.crawl(crawler.workspaces(["w"]))
+    context.setJobGroup(uuid.uuid4().hex, "")
+    return rows_of(parsed, "href", "error"), len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_throttle_loses_no_page_and_costs_no_spark_job(spark, tmp_path, transport):
+    def throttled(url, headers, timeout):
+        if (asked := tmp_path / f"asked-{zlib.crc32(url.encode())}").exists():
+            return transport.get(url, headers, timeout)
+        asked.touch()
+        return 429, "", "0"
+
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert crawl(spark, replace(transport, get=throttled)) == crawl(spark, transport)
+
+
+def test_a_transport_of_the_callers_own_is_asked_again_for_what_may_pass(spark, transport):
+    asked = []
+
+    def flaky(links, token):
+        asked.append(links.count())
+        return transport(links, token).where(f"{len(asked) not in (1, 3)} OR href LIKE '%/b'")
+
+    assert crawl(spark, flaky)[0] == crawl(spark, transport)[0]
+    assert asked == [1, 1, 5, 4, 2, 1]
+
+
+def test_a_token_that_expires_on_the_way_is_renewed(spark, transport):
+    tokens = iter(["made-up-short-lived", TOKEN])
+
+    def get(url, headers, timeout):
+        is_in_time = url.endswith(("/w/entities", "/a"))
+        return transport.get(url, {"Authorization": f"Bearer {TOKEN}"} if is_in_time else headers, 1)
+
+    assert crawl(spark, replace(transport, get=get), tokens.__next__)[0] == crawl(spark, transport)[0]
+    refused, _ = crawl(spark, transport, lambda: uuid.uuid4().hex)
+    assert refused == [(f"{API}/workspaces/w/entities", "http_error")]
+
+
+@pytest.mark.parametrize("is_wrapped", [False, True])
+def test_all_parts_of_a_listing_come_through_the_transport(spark, sample_dir, is_wrapped):
+    recorded = RecordedTransport(Wiki(spark, sample_dir).table("api_responses"))
+    live = {"transport": recorded.__call__ if is_wrapped else recorded}
+    lists = crawled_index_build(spark, sample_dir, **live, fetching=Fetching(backoff=timedelta(0)))
+    assert_same_rows(lists, run_sql(sample_dir, CRAWLED_INDEX_BUILD_SQL))
+
+
 def test_entities_are_fetched_by_id_through_a_transport(spark, transport, requests):
     wanted = spark.createDataFrame([("a",), ("a",), ("gone",), ("slow",), (None,)], "id string")
     live = {"base_url": API, "transport": transport, "token": TOKEN}
@@ -156,6 +215,52 @@ def test_valid_bodies_count_however_long_or_deep(spark, tmp_path):
     assert rows_of(entries, "pos", "id", "href") == [(0, "1.0", "h"), (1, "", "")]
 
 
+def both_lookups(spark, folder: Path, bodies: list[str]) -> list[list[str]]:
+    """The ``content_json`` of each body, from the lookup job and from the fetch job."""
+    links = (f"{RECORDED_API}/entities/{n}" for n in range(len(bodies)))
+    answers = [response(n, "entity", *it) for n, it in enumerate(zip(links, bodies, strict=True))]
+    asked = [(n, minute(0), "w", str(n), None) for n in range(len(bodies))]
+    data_dir = add_rows(folder, api_responses=answers, reader_requests=asked)
+    jobs = ingest.entity_content_lookup, ingest.entity_content_fetch
+    results = (job(spark, data_dir).toArrow().sort_by("id") for job in jobs)
+    return [result["content_json"].to_pylist() for result in results]
+
+
+def test_content_comes_back_whole_among_five_million_numbers(spark, tmp_path):
+    numbers = "[" + "1," * 5_000_000 + "2.50]"
+    bodies = [f'{{"content":"hello","x":{numbers}}}', f'{{"content": {numbers}}}']
+    is_whole = both_lookups(spark, tmp_path, bodies) == [['"hello"', numbers]] * 2
+    assert is_whole
+
+
+def test_nesting_has_no_limit(spark, tmp_path):
+    deep = '[{"a":' * 100_000 + "1.0" + "}]" * 100_000
+    # The last body is damaged for the test.
+    bodies = [f'{{"content":7,"x":{deep}}}', f'{{"content": {deep}}}', f'{{"x":{deep[:-1]}}}']
+    is_whole = both_lookups(spark, tmp_path, bodies) == [["7", deep, None]] * 2
+    assert is_whole
+
+
+def test_only_bodies_that_spark_refuses_reach_python(spark, monkeypatch):
+    def reread(body):
+        only_refused = F.assert_true(F.col(body).contains("first"))
+        return original(F.when(F.isnull(only_refused), F.col(body)))
+
+    def parse(*bodies: str | None) -> list[tuple]:
+        rows = [response(n, "entity", "e", body) for n, body in enumerate(bodies)]
+        parsed = response_parsing.parse_responses(spark.createDataFrame(rows, RESPONSES))
+        return [row[1:] for row in rows_of(parsed, "response_id", "error", "content")]
+
+    # All but the first of these bodies are damaged for the test.
+    ordinary = ['{"content": 1.50}', '{"content": "cut', "<html>", "[]", None]
+    expected = [(None, "1.50"), *[("malformed", None)] * 4]
+    original = response_parsing.reread
+    monkeypatch.setattr(response_parsing, "reread", None)
+    assert parse(*ordinary) == expected
+    monkeypatch.setattr(response_parsing, "reread", reread)
+    assert parse(*ordinary, '{"content": "first", "content": "x"}') == [*expected, (None, "x")]
+
+
 def test_fields_read_as_they_were_written(spark, tmp_path):
     expected = {
         '{"content": 1.50}': ("1.50", "number", 0),
