@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from pagekin.kernels.arrays import Columns, take
 from pagekin.llm.lottery import Lottery
+from pagekin.llm.subset_sum import fit_budget
 from pagekin.llm.words import word_count
 from pagekin.operators.arrow import map_groups, schema_of
 from pagekin.operators.skew import over_earlier_rows
 from pagekin.scratch import stage
 
-# The part of a budget that is left to the knapsack. The rest is spread over all sizes in
-# proportion, so that the mix keeps the source's distribution of sizes.
-_KNAPSACK_TOKENS = 8_192
-
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``, with the weights of ``cycle`` dealt out by code point and null last."""
@@ -48,7 +45,8 @@ def plan_mix(
 
     A null source is a source of its own. One without a positive weight gets nothing. A null or
     empty text has size 0 and is taken as often as its whole source. Every row counts as a document,
-    also a repeated one or one without id. The same seed gives the same mix at any partitioning.
+    also a repeated one or one without id. The same seed gives the same mix at any order and
+    partitioning, as rows are drawn by their id and their text. A table without rows gives none.
 
     Args:
         docs: rows with ``doc_id``, ``source`` and, unless ``size`` is given, ``text``.
@@ -94,7 +92,8 @@ def _draw_copies(
     # Inside a struct, a null source joins like any other.
     origin = F.struct("source").alias("origin")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", origin, size.alias("size"))
-    lottery = Lottery(rows, F.struct("origin", "size"), ["doc_id"], seed)
+    identity = ["doc_id", "row.text"] if "text" in docs.columns else ["doc_id"]
+    lottery = Lottery(rows, F.struct("origin", "size"), identity, seed)
 
     histogram = lottery.class_sizes().select("class", "class.*", "n_rows")
     totals = histogram.groupBy("origin").agg(F.expr("sum(size * n_rows) AS source_size"))
@@ -136,53 +135,3 @@ def _fit_source(classes: pa.Table) -> Iterator[Columns]:
         "passes": np.full(len(sizes), passes, dtype=np.int32),
         "n_extra": fit_budget(sizes, counts, rest),
     }
-
-
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents to take of each size, given in falling order, to come nearest a budget."""
-    share = _proportional_share(sizes, counts, budget - _KNAPSACK_TOKENS)
-    return share + _nearest_subset_sum(sizes, counts - share, budget - int(share @ sizes))
-
-
-def _proportional_share(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """The same fraction of every size. What rounding down saves goes on to the next smaller."""
-    share, carried = np.zeros_like(counts), 0.0
-    fraction = max(budget, 0) / max(int(sizes @ counts), 1)
-    for place in np.flatnonzero(sizes):
-        carried += fraction * sizes[place] * counts[place]
-        share[place] = min(counts[place], carried // sizes[place])
-        carried -= share[place] * sizes[place]
-    return share
-
-
-def _nearest_subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """A bounded knapsack over all sums up to twice the budget. Of two as near, the lower wins."""
-    taken = np.zeros_like(counts)
-    if budget <= 0:
-        return taken
-    is_reached = np.zeros(2 * budget, dtype=bool)
-    is_reached[0] = True
-    last_bundle, bundles = np.zeros(len(is_reached), dtype=np.int32), []
-    for place, count in _bundles(sizes, counts, len(is_reached) - 1):
-        step = count * sizes[place]
-        new_sums = step + np.flatnonzero(is_reached[:-step] & ~is_reached[step:])
-        is_reached[new_sums], last_bundle[new_sums] = True, len(bundles)
-        bundles.append((place, count))
-        if is_reached[budget]:
-            break
-    sums = np.flatnonzero(is_reached)
-    total = sums[np.abs(sums - budget).argmin()]
-    while total:
-        place, count = bundles[last_bundle[total]]
-        taken[place] += count
-        total -= count * sizes[place]
-    return taken
-
-
-def _bundles(sizes: np.ndarray, counts: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Each size's documents in bundles of 1, 2, 4 and so on, which can add up to any count."""
-    for place in np.flatnonzero(sizes):
-        left, count = min(counts[place], most // sizes[place]), 1
-        while left > 0:
-            yield place, min(count, left)
-            left, count = left - count, 2 * count

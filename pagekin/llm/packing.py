@@ -33,13 +33,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``, and is computed once. Its other columns are
     kept, unless they bear one of the two new names. Repeated rows each get a place, and the seed
-    decides among pieces of equal length. A length that is null or not within 1 to ``capacity`` is
-    an error, which ``token_pieces`` never causes.
+    decides among pieces of equal length, by their whole rows. No pieces make no sequences. A length
+    that is null or not within 1 to ``capacity`` is an error, which ``token_pieces`` never causes.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"))
-    rows = pieces.select(F.struct("*").alias("row"), "doc_id", "piece", "length")
+    rows = pieces.select(F.struct("*").alias("row"), "length")
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    lottery = Lottery(rows, fitting_length, ["doc_id", "piece"], seed)
+    hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind]
+    lottery = Lottery(rows, fitting_length, hashable, seed)
     # There is at most one row per length here, and a few patterns per length in the broadcast.
     counts = dict(lottery.class_sizes().collect())
     if None in counts:

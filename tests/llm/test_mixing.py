@@ -4,17 +4,20 @@ import random
 from collections import Counter
 from itertools import cycle, product
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 
 from pagekin.llm import queries
 from pagekin.llm.inputs import read_table
-from pagekin.llm.mixing import cycled_weights, fit_budget, mix_sources, plan_mix
+from pagekin.llm.mixing import cycled_weights, mix_sources, plan_mix
+from pagekin.llm.subset_sum import fit_budget
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
 from tests.support import rows_of, settings
 
+SIZES = st.integers(0, 60) | st.integers(0, 30_000) | st.integers(0, 30).map(lambda n: 1_000 * n)
+
 
 def expected_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
@@ -85,7 +88,8 @@ def test_a_budget_beyond_all_caps_takes_every_copy(spark):
     assert rows_of(plan, "doc_id", "target", "copies") == [(1, 6.0, 3), (2, 3.0, 3)]
 
 
-@given(st.dictionaries(st.integers(0, 60), st.integers(1, 4), min_size=1, max_size=4), st.data())
+@hypothesis.settings(deadline=None, max_examples=300)
+@hypothesis.given(st.dictionaries(SIZES, st.integers(1, 4), min_size=1, max_size=6), st.data())
 def test_no_subset_is_nearer_to_the_budget(histogram, data):
     sizes, counts = np.array(sorted(histogram.items(), reverse=True)).T
     budget = data.draw(st.integers(0, int(sizes @ counts)))
@@ -95,6 +99,25 @@ def test_no_subset_is_nearer_to_the_budget(histogram, data):
     assert abs(sizes @ taken - budget) == nearest
 
 
+@pytest.mark.parametrize(
+    "histogram, budget, nearest",
+    [
+        ({20_000: 1, 18_000: 1, 10_000: 1, 5_000: 1, 4_000: 1}, 28_500, 28_000),
+        ({1_001: 10**9, 1_000: 10**9}, 10**12 + 500, 10**12 + 500),
+        ({30_000: 10**8, 20_000: 10**8, 1: 2}, 10**12 + 7, 10**12 + 2),
+    ],
+)
+def test_few_sizes_are_fitted_exactly_at_any_budget(histogram, budget, nearest):
+    sizes, counts = np.array(list(histogram.items())).T
+    assert sizes @ fit_budget(sizes, counts, budget) == nearest
+
+
+def test_rows_without_ids_are_drawn_alike_in_any_order(spark):
+    rows = [(None, f"text {n}", "a") for n in range(40)]
+    first, again = (mix_sources(documents(spark, it), {"a": 1}, 0.5) for it in (rows, rows[::-1]))
+    assert rows_of(first, "text") == rows_of(again, "text")
+
+
 def test_a_large_budget_is_met_exactly_and_keeps_the_distribution_of_sizes():
     sizes = np.arange(5_000, 0, -1)
     counts = 10**9 // sizes
