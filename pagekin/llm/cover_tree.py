@@ -6,13 +6,14 @@ descends both trees together and drops a pair of nodes when that bound is below
 score among the node's queries. How much it drops depends on the intrinsic dimension of the data.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagekin.llm.vector_blocks import BLOCK_VALUES, BlockSearch, Index, Matches
+from pagekin.llm.vector_blocks import BLOCK_VALUES, BlockSearch, Index, Matches, all_finite
 from pagekin.llm.words import spans
 
 # The factor by which the covering radius shrinks from a node to its children.
@@ -20,19 +21,19 @@ _BASE = 2.0
 # In many dimensions that takes nearly every point, so a level ends early with this many children.
 _MAX_CHILDREN = 16
 _LEAF_POINTS = 128
-# The squared length below which a vector's scores cannot overflow.
-_LARGEST_SQUARE = 2.0**62
-_NO_SCORE = -(2**62) - 2**20
+_NO_SCORE = -np.inf
+# A score beyond this is carried as this, until it is clear whether it would be returned.
+_OVERFLOW = 2**63 - 1
 # The relative margin on every bound, which covers its rounding errors.
 _SLACK = 1e-6
 
 
 def on_grid(vector: Column | str, steps: int) -> Column:
-    """Each component x as floor(steps * x); null where x is null, not finite or far too large."""
+    """Each component x as floor(steps * x), in a double. Null and non-finite ones stay as they are."""
 
     def snap(component: Column) -> Column:
         scaled = component.cast("double") * steps
-        return F.when(F.abs(scaled) < _LARGEST_SQUARE, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, snap)
 
@@ -43,19 +44,21 @@ def top_inner_products(
     """``query_id, rank, vec_id, score`` for each query's best candidates with another id.
 
     Both tables have ``vec_id`` and an ``embedding`` of whole numbers; other columns are ignored.
-    Scores are exact, and ties go to the smaller id. Zero vectors take part. Rows without an id do
-    not, nor vectors that are null, hold a null or are 2^31 or more long, which could overflow. Of
-    rows that share an id the least vector counts. Only vectors with equally many components are
-    compared. ``block_values`` only sizes the tasks.
+    Scores are exact at any magnitude, and ties go to the smaller id. The search fails only if a
+    score that it would return does not fit 64 bits. Zero vectors take part. Rows without an id do
+    not, nor vectors that are null or hold a null or non-finite component. Of rows that share an id
+    the least vector counts. Only vectors with equally many components are compared. Without queries
+    or candidates there are no rows. ``block_values`` only sizes the tasks.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
-        square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        vector = F.col("embedding").cast("array<int>").alias("vector")
-        return rows.where(square < _LARGEST_SQUARE).select(F.col("vec_id").cast("bigint"), vector)
+        kept = rows.where(all_finite(F.col("embedding")))
+        return kept.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
 
     method = BlockSearch(build_tree, _search_trees, "bigint")
-    return method.run(usable(queries), usable(candidates), limit, block_values)
+    found = method.run(usable(queries), usable(candidates), limit, block_values)
+    overflow = "raise_error(format_string('The score of %d and %d overflows', query_id, vec_id))"
+    return found.withColumn("score", F.expr(f"if(abs(score) < {_OVERFLOW}, score, {overflow})"))
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
@@ -88,7 +91,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
     narrowest = np.min_scalar_type(-int(np.abs(points).max(initial=0)) - 1)
     return {
         "ids": ids[order],
-        "points": vectors[order].astype(narrowest),
+        "points": vectors[order].astype(vectors.dtype if narrowest.hasobject else narrowest),
         "centers": np.argsort(order)[centers],
         "starts": np.array(starts),
         "sizes": np.array(sizes),
@@ -128,7 +131,9 @@ class DualTreeSearch:
         self._depth = limit + 1
         # Matrix products are fast only in floating point, where small whole numbers are exact.
         largest = queries["longest"][0] * stored["longest"][0]
-        carrier = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+        carrier = np.float32 if 0 < largest < 2**23 else np.float64
+        # Larger ones are off by at most this share of the product of the vectors' lengths.
+        self._error = 0 if largest < 2**52 else 2.0**-50 * (stored["points"].shape[1] + 2)
         self._query_points = queries["points"].astype(carrier)
         self._stored_points = stored["points"].astype(carrier)
         self._stored_centers = stored["points"][stored["centers"]].astype(np.float64)
@@ -138,7 +143,7 @@ class DualTreeSearch:
     def matches(self) -> Iterator[Matches]:
         """For each leaf of queries, matches among which are the best of each query."""
         queries, stored = self._queries, self._stored
-        pending = [(0, np.array([0]), float(_NO_SCORE))]
+        pending = [(0, np.array([0]), _NO_SCORE)]
         while pending:
             node, rivals, floor = pending.pop()
             center, radius = queries["points"][queries["centers"][node]], queries["radii"][node]
@@ -199,7 +204,12 @@ class DualTreeSearch:
             places = spans(stored["starts"][leaves[:n_leaves]], stored["sizes"][leaves[:n_leaves]])
             scores = points[asking] @ self._stored_points[places].T
             self.n_scored += scores.size
-            merged = np.partition(np.hstack([best[asking], scores]), -self._depth)
+            assured = scores
+            if self._error:
+                lengths = np.linalg.norm(self._stored_points[places], axis=1)
+                errors = self._error * norms[asking] * lengths
+                assured, scores = scores - errors, scores + errors
+            merged = np.partition(np.hstack([best[asking], assured]), -self._depth)
             best[asking] = merged[:, -self._depth :]
             rows, columns = np.nonzero(scores >= best[asking, :1])
             found.append((asking[rows], places[columns], scores[rows, columns]))
@@ -209,8 +219,15 @@ class DualTreeSearch:
             n_leaves = min(4 * n_leaves, 128)
         rows, places, scores = map(np.concatenate, zip(*found, strict=True))
         kept = scores >= best[rows, 0]
-        query_ids = self._queries["ids"][first + rows[kept]]
-        return query_ids, stored["ids"][places[kept]], scores[kept].astype(np.int64)
+        rows, places, scores = first + rows[kept], places[kept], scores[kept]
+        if self._error:
+            pairs = self._queries["points"][rows], stored["points"][places]
+            scores = np.fromiter(map(_exact_score, *pairs), np.int64, len(rows))
+        return self._queries["ids"][rows], stored["ids"][places], scores.astype(np.int64)
+
+
+def _exact_score(query: np.ndarray, candidate: np.ndarray) -> int:
+    return max(min(math.sumprod(map(int, query), map(int, candidate)), _OVERFLOW), -_OVERFLOW)
 
 
 def _search_trees(queries: Index, stored: Index, limit: int) -> Iterator[Matches]:

@@ -31,7 +31,7 @@ def nearest_by_inner_product(
     product of the original vectors in double precision, and ties go to the smaller id. Rows without
     an id, and vectors that are null, zero or hold a null or non-finite component, take no part. Of
     rows that share an id the least vector counts. Only vectors of equal length are compared.
-    ``block_values`` only sizes the tasks.
+    Without queries or candidates there are no rows. ``block_values`` only sizes the tasks.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

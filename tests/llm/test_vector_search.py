@@ -64,13 +64,24 @@ def test_rounding_to_int8_loses_no_neighbor(spark, monkeypatch, block_values):
 
 @pytest.mark.parametrize("block_values", [vector_blocks.BLOCK_VALUES, 500])
 def test_the_tree_search_is_exact(spark, block_values):
-    rows = awkward_vectors()
-    table = embeddings(spark, [*rows, (2000, [1e30] * 6), (2020, [1e9] * 6)])
-    table = table.withColumn("embedding", on_grid("embedding", 64))
+    rows = [*awkward_vectors(), (2020, [1e9] * 6)]
+    table = embeddings(spark, rows).withColumn("embedding", on_grid("embedding", 64))
     found = top_inner_products(table.where("vec_id % 20 = 0"), table, 20, block_values)
     assert rows_of(found) == best_of_all_pairs(snapped(rows))
 
 
+def test_long_vectors_take_part_unless_a_returned_score_overflows(spark):
+    def search(limit):
+        table = embeddings(spark, rows).withColumn("embedding", on_grid("embedding", 64))
+        return rows_of(top_inner_products(table.where("vec_id % 20 = 0"), table, limit))
+
+    rows = [(0, [4e7, 1.0, 0.0]), (20, [1.0, 1.0, 0.0]), (1, [0.5, 4e7, 0.0])]
+    rows += [(2, [1.0, 2.0, 2.0**100]), (3, [-(2.0**100), 0.0, 0.0])]
+    assert search(3) == best_of_all_pairs(snapped(rows), 3)
+    with pytest.raises(Exception, match="and 3 overflows"):
+        search(4)
+
+
 @pytest.mark.parametrize("scale", [1, 10**4, 10**8])
 def test_scores_stay_exact_where_floating_point_would_round(spark, scale):
     rng = np.random.default_rng(1)
