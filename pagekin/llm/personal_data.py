@@ -1,74 +1,129 @@
-"""What personal data looks like: patterns, given names, titles and alphabets."""
+"""What personal data looks like: patterns, names, titles and alphabets."""
 
-# Common given names by script and gender, leaving out those that are also everyday words.
+# Common given names by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Claudia Elena"
-        " Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura"
-        " Linda Lisa Lucía Margaret Maria Marie Mary Monika Nancy Nathalie Olivia Patricia Priya"
-        " Sarah Sophie Susan"
+        "Aisha Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Claudia Elena"
+        " Elizabeth Emily Emma Fatima Hannah Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen"
+        " Laura Linda Lisa Lucía Margaret Maria Marie Mary Mei Monika Nancy Nathalie Olivia"
+        " Patricia Priya Sarah Sophie Susan Yuki"
     ).split(),
     ("Latin", "male"): (
-        "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel"
-        " David Edward François George Hans Henry Jacques James Javier John Joseph José Juan Jürgen"
-        " Kevin Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Pierre Richard Robert Stefan"
-        " Thomas William"
+        "Ahmed Alexander Ali Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher"
+        " Daniel David Edward François George Hans Henry Hiroshi Jacques James Javier John Joseph"
+        " José Juan Jürgen Kevin Klaus Lars Ludwig Luis Mark Matthew Michael Miguel Mohammed"
+        " Nicolas Paul Peter Pierre Rahul Richard Robert Stefan Thomas Wei William"
     ).split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
+    ("Arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم".split(),
+    ("Arabic", "male"): "إبراهيم أحمد خالد محمد مصطفى يوسف".split(),
+    ("Devanagari", "female"): "अनीता प्रिया सुनीता".split(),
+    ("Devanagari", "male"): "अमित राजेश राहुल".split(),
 }
+# Common surnames, which give away a name that is inverted or starts with an initial.
+SURNAMES = (
+    "Brown Davis Garcia Johnson Jones Khan Kim Lee Lopez Martin Miller Müller Nguyen Patel"
+    " Rodriguez Schmidt Singh Smith Taylor Wang Williams Wilson Zhang"
+).split()
+_HAN_SURNAMES = "王李张刘陈杨黄赵周吴徐孙朱胡郭林"
 
-# Forms of address that announce a name: those that may end in a full stop, and the others.
-_SHORT_TITLES = "Dr|Mr|Mrs|Ms|Prof|Sra"
-_FULL_TITLES = "Frau|Herr|Madame|Mme|Monsieur|Señor|Señora|Господин|Госпожа"
+# Forms of address that announce a name, by what they say of its bearer's gender.
+TITLES = {
+    "female": "Frau|Madame|Miss|Mme|Mrs|Ms|Señora|Sra|Госпожа|السيدة|श्रीमती",
+    "male": "Herr|Monsieur|Mr|Señor|Sir|Господин|السيد|श्री",
+    "unisex": "Doctor|Dr|Prof|Professor|الدكتور",
+}
+# The titles that may end in a full stop.
+SHORT_TITLES = "Dr|Mr|Mrs|Ms|Prof|Sra"
+# Those that follow a Chinese name.
+HAN_TITLES = {"female": "女士|小姐|太太", "male": "先生", "unisex": "教授|博士|医生|老师"}
+# Other phrases that announce a name, in lower case.
+INTRODUCTIONS = "name is|signed by|written by|m'appelle|me llamo|name ist"
+# Small words that belong to a name and say nothing about its bearer.
+PARTICLES = "al|bin|bint|da|de|del|den|der|di|dos|du|el|la|le|van|von|بن|بنت"
+# Words that are capitalized in a heading without being part of the name before them.
+FUNCTION_WORDS = "and|as|at|by|for|from|has|in|is|of|on|or|says|the|to|was|with"
 
-# Endings of names that show the bearer's gender, and that a surrogate therefore keeps.
+# Endings of surnames that show the bearer's gender, and that a surrogate therefore keeps.
 GENDERED_ENDINGS = "a|dóttir|ev|eva|ov|ova|ová|ska|ski|son|а|ая|ев|ева|ий|ин|ина|ов|ова|ας|ης|ος|ου"
+# The last letter of an invented female and of an invented male given name, by script.
+GIVEN_NAME_ENDINGS = {
+    "Latin": "ao",
+    "Cyrillic": "ар",
+    "Greek": "ας",
+    "Arabic": "ةد",
+    "Devanagari": "ीश",
+    "Han": "芳伟",
+}
 
 # A character is replaced within the first of these classes that it belongs to.
 ALPHABETS = {
     r"\p{N}": "0123456789",
     "[aeiouyà-æè-ïò-öø-ü]": "aeiou",
+    r"\p{IsLatin}": "bcdfghklmnprstvz",
     "[аеёиоуыэюя]": "аеиоу",
     r"\p{IsCyrillic}": "бвгдзклмнпрст",
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsGreek}": "βγδκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդելմնորս",
+    r"\p{IsGeorgian}": "აბგდელმნორს",
     r"\p{IsHebrew}": "בגדהלמנסרשת",
     r"\p{IsArabic}": "بتجحدرسعلمن",
-    r"\p{IsHan}": "王李张刘陈杨黄赵周吴明华文平",
+    r"[\p{IsDevanagari}&&\p{M}]": "ािीुेो",
+    r"\p{IsDevanagari}": "कगजतदनपबमरलवस",
+    r"[\p{IsBengali}&&\p{M}]": "ািীুে",
+    r"\p{IsBengali}": "কগজতদনপবমরলস",
+    r"[\p{IsTamil}&&\p{M}]": "ாிீுே",
+    r"\p{IsTamil}": "கசடதநபமயரலவ",
+    r"\p{IsThai}": "กงจชดตนบปมรลวส",
+    r"\p{IsHangul}": "김이박최정민서준지현수영",
+    r"\p{IsHiragana}": "あかきこさたなのまみゆり",
+    r"\p{IsKatakana}": "アカキコサタナノマミユリ",
+    f"[{_HAN_SURNAMES}]": _HAN_SURNAMES,
+    r"\p{IsHan}": "明华文平志建国海晓宁安欣",
     r"\p{L}": "bcdfghklmnprstvz",
 }
 HEX_ALPHABETS = {"[0-9]": "123456789", "[a-f]": "abcdef"}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
 
 # The kinds of data that their format gives away. Of two that match, the earlier wins.
 FORMATS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": (
+        rf"[\p{{L}}\p{{N}}][{_IN_WORD}._%+-]{{0,63}}+"
+        rf"@(?:[{_IN_WORD}-]{{1,63}}+\.){{1,8}}[\p{{L}}\p{{M}}]{{2,24}}"
+    ),
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     # Check digits are not tested, as a mistyped number gives away nearly as much.
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+    "ipv6": (
+        rf"(?=[A-Fa-f:]{{0,20}}+\d)"
+        rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
+    ),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
+        r"|0[1-9]\d{0,3}[ -]\d{3,4}[ -]?\d{3,4}|0[1-9](?: \d\d){4}"
     ),
 }
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+WORD_START, WORD_END = f"(?<![{_IN_WORD}])", f"(?![{_IN_WORD}])"
 FORMATTED = rf"{WORD_START}(?:{'|'.join(FORMATS.values())}){WORD_END}"
 
-NAME_PART = r"\p{Lu}\p{Ll}\p{L}{0,38}+"
-TITLE = rf"(?:(?:{_SHORT_TITLES})\.?|{_FULL_TITLES}) "
-_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}) "
-_SURNAME = rf"(?:\p{{Lu}}\. )?(?:\p{{Lu}}')?{NAME_PART}(?:-{NAME_PART})?"
-# A surname after known given names, or one or two names after titles.
-PERSON = (
-    rf"(?=\p{{Lu}}){WORD_START}"
-    rf"(?:(?:{TITLE}){{1,3}}(?:{NAME_PART} )?|(?:{_GIVEN}){{1,3}}){_SURNAME}{WORD_END}"
+# In these scripts no capital sets a name apart, so any word may be one.
+CASELESS = r"[ء-ٟऀ-ॣ]"
+_CAPITALIZED = r"\p{Lu}[\p{L}\p{M}]{1,39}+"
+INITIAL = r"\p{Lu}(?=\. ?\p{Lu})"
+NAME_PART = rf"{WORD_START}(?:{_CAPITALIZED}|{INITIAL}|{CASELESS}{{2,40}}+){WORD_END}"
+# Chinese has no spaces. A name is a surname and one or two characters, before a title or set apart.
+HAN_NAME = (
+    rf"[{_HAN_SURNAMES}](?:\p{{IsHan}}{{0,2}}?(?={'|'.join(HAN_TITLES.values())})"
+    rf"|(?<![\p{{IsHan}}&&[^叫]].)\p{{IsHan}}{{1,2}}(?!\p{{IsHan}}))"
 )

@@ -2,32 +2,35 @@
 
 Mentions that differ only in case or separators are one entity, and an entity has one surrogate in
 the whole corpus, laid out like each mention. Names are replaced part by part, so a full name and a
-later bare surname still refer to one person. Only documents with a mention are ever shuffled.
+later bare surname still refer to one person. Only documents that may have one are shuffled.
 """
 
 import hmac
 from functools import reduce
+from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagekin.llm.mentions import (
+    GIVEN_KINDS,
+    SEPARATED_KINDS,
+    classify,
+    common_names,
+    cut_at_candidates,
+    may_have_mention,
+    name_roles,
+)
 from pagekin.llm.personal_data import (
     ALPHABETS,
     FORMATS,
-    FORMATTED,
     GENDERED_ENDINGS,
-    GIVEN_NAMES,
+    GIVEN_NAME_ENDINGS,
     HEX_ALPHABETS,
-    NAME_PART,
-    PERSON,
-    TITLE,
-    WORD_END,
-    WORD_START,
 )
-from pagekin.operators.skew import lookup
+from pagekin.operators.skew import lookup, over_earlier_rows, task_count
 from pagekin.scratch import stage
 
-_SEPARATED_KINDS = ("iban", "card", "national_id", "phone")
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 # For each kind, how a value divides into a kept head, the part that is drawn anew and a kept tail.
 _ANATOMY = {
@@ -43,27 +46,37 @@ _STRICT_TRIES = 3 * _TRIES_PER_PASS
 _MAX_PASSES = 40
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
     """Replace names, e-mail and IP addresses, and phone, card, account and national id numbers.
 
     A surrogate keeps its original's script, layout and case. Cards and accounts get valid check
-    digits, and surnames keep an ending that shows gender. Known given names are permuted within
-    their script and gender. Every other surrogate differs from all others and from every entity of
-    the corpus, and keeps its length unless the format has no room left. The result depends on the
-    secret ``key`` and on the set of entities, not on the order or partitioning of the rows.
+    digits, and surnames keep an ending that shows gender. Initials, and known given names within
+    their script and gender, are permuted. Any other given name is invented with the gender of its
+    title. Every invented surrogate differs from all others and from every entity of the corpus, and
+    keeps its length unless the format has no room left. The result depends on the secret ``key``
+    and on the set of entities, not on the order or partitioning of the rows. No plan shows the key
+    or anything derived from it.
 
     Texts without a mention, null and empty ones included, are unchanged. Every row is returned, a
-    repeated one as often as it came. ``n_replaced`` is added, in place of any column of that name.
+    repeated one as often as it came, and a table without rows gives none. ``n_replaced`` is added,
+    in place of any column of that name.
+
+    Args:
+        names: the names to look for, in any number, as ``name`` and a ``role`` of ``female``,
+            ``male``, ``unisex`` or ``surname``. By default, those of ``common_names``.
     """
     if not key:
         raise ValueError("Surrogates need a key")
-    docs, text = docs.drop("n_replaced"), F.col("text")
-    has_mention = (text.rlike("[@0-9]") & text.rlike(FORMATTED)) | text.rlike(PERSON)
-    has_mention = F.coalesce(has_mention, F.lit(False))
-
-    found = stage(_cut_at_candidates(docs.where(has_mention)))
-    mentions = stage(_classify(found))
-    surrogates = _assign(mentions.where("kind IS NOT NULL").select("kind", "value").distinct(), key)
+    docs, has_mention = docs.drop("n_replaced"), may_have_mention(F.col("text"))
+    roles = stage(name_roles(common_names(docs.sparkSession) if names is None else names))
+
+    cut = (column.alias(name) for name, column in cut_at_candidates(F.col("text")).items())
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    found = stage(docs.where(has_mention).select(row_id, row, *cut))
+    mentions = stage(classify(found, roles))
+    entities = mentions.where("kind IS NOT NULL").select("kind", "value").distinct()
+    surrogates = _assign(entities, roles, _secrets(docs.sparkSession, key))
     written = F.coalesce(_laid_out_like(F.col("mention"), F.col("surrogate")), "mention")
     replacements = (
         lookup(mentions, surrogates, ["kind", "value"], "left")
@@ -79,83 +92,64 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return unchanged.union(changed.select("row.*", "n_replaced"))
 
 
-def _cut_at_candidates(docs: DataFrame) -> DataFrame:
-    """Each text's ``names``, its ``candidates`` for a mention and the ``gaps`` around them.
-
-    In a text that names someone, every capitalized word is a candidate.
-    """
-    persons = F.array_join(F.regexp_extract_all("text", F.lit(PERSON), 0), " ")
-    names = F.regexp_extract_all(F.regexp_replace(persons, TITLE, ""), F.lit(NAME_PART), 0)
-    named = docs.select(F.struct("*").alias("row"), "text", F.array_distinct(names).alias("names"))
-    broad = f"{FORMATTED}|{WORD_START}{NAME_PART}{WORD_END}"
-
-    def by_pattern(apply) -> Column:
-        return F.when(F.size("names") > 0, apply(broad)).otherwise(apply(FORMATTED))
-
-    return named.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("row").withField("text", F.lit("")).alias("row"),
-        "names",
-        by_pattern(lambda p: F.regexp_extract_all("text", F.lit(p), 0)).alias("candidates"),
-        by_pattern(lambda p: F.split("text", p)).alias("gaps"),
-    )
-
-
-def _classify(found: DataFrame) -> DataFrame:
-    """A row per candidate with its entity, ``kind`` and ``value``. A plain word has no kind."""
-    candidates = found.selectExpr("row_id", "posexplode(candidates) AS (place, mention)")
-    names = found.selectExpr("row_id", "explode(names) AS mention", "true AS is_name")
-    mention, given = F.col("mention"), [name for names in GIVEN_NAMES.values() for name in names]
-    kind = F.coalesce(
-        F.when(F.col("is_name"), F.when(mention.isin(given), "given").otherwise("surname")),
-        *[F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in FORMATS.items()],
-    )
-    bare = F.when(F.col("kind").isin(*_SEPARATED_KINDS), F.translate(mention, " ().-", ""))
-    return (
-        candidates.join(names, ["row_id", "mention"], "left")
-        .select("row_id", "place", "mention", kind.alias("kind"))
-        .withColumn("value", F.lower(bare.otherwise(mention)))
-    )
+def _secrets(spark: SparkSession, key: str) -> DataFrame:
+    """A ``secret`` for each ``kind``. As rows of a table, they are not printed with a plan."""
+    kinds = (*FORMATS, *GIVEN_KINDS, "surname", "initial")
+    rows = (f"('{it}', '{hmac.digest(key.encode(), it.encode(), 'sha256').hex()}')" for it in kinds)
+    return F.broadcast(spark.sql(f"VALUES {', '.join(rows)}").toDF("kind", "secret"))
 
 
-def _assign(entities: DataFrame, key: str) -> DataFrame:
+def _assign(entities: DataFrame, roles: DataFrame, secrets: DataFrame) -> DataFrame:
     """``kind, value, surrogate``, drawn in passes until no two entities collide.
 
     In a pass, every open entity claims the first of its next tries that is neither a real value nor
-    assigned. Of several claims to one surrogate the least value's wins.
+    assigned. Of several claims to one surrogate the least entity's wins.
     """
-    entities = stage(entities)
-    renamed = _given_name_cycle(key)[F.col("value")].alias("surrogate")
-    assigned = [entities.where("kind = 'given'").select("kind", "value", renamed)]
-    pending = entities.where("kind != 'given'")
-    taken = pending.toDF("kind", "surrogate")
+    entity = ["kind", "value"]
+    entities = stage(entities.join(_permuted_names(roles, secrets), entity, "left"))
+    assigned = [entities.where("surrogate IS NOT NULL")]
+    pending = entities.where("surrogate IS NULL").select(*entity)
+    taken = entities.select("value").union(roles.select("value")).toDF("surrogate")
     for first in range(0, _MAX_PASSES * _TRIES_PER_PASS, _TRIES_PER_PASS):
         tries = F.explode(F.sequence(F.lit(first), F.lit(first + _TRIES_PER_PASS - 1)))
-        drawn = _draw(pending.withColumn("attempt", tries), key)
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        claims = free.groupBy("kind", "value").agg(F.expr("min_by(surrogate, attempt) surrogate"))
-        won = stage(claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
+        keyed = pending.repartition(task_count(pending), *entity).join(secrets, "kind")
+        free = _draw(keyed.withColumn("attempt", tries)).join(taken, "surrogate", "left_anti")
+        claims = free.groupBy(*entity).agg(F.expr("min_by(surrogate, attempt) AS surrogate"))
+        winners = claims.groupBy("surrogate").agg(F.expr("min(struct(kind, value)) AS entity"))
+        won = stage(winners.select("entity.*", "surrogate"))
         assigned.append(won)
-        taken = taken.union(won.select("kind", "surrogate"))
-        pending = stage(pending.join(won, ["kind", "value"], "left_anti"))
+        taken = taken.union(won.select("surrogate"))
+        pending = stage(pending.join(won, entity, "left_anti"))
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, assigned)
     raise RuntimeError("The corpus holds more IP addresses than there are others to stand in")
 
 
-def _given_name_cycle(key: str) -> Column:
-    """A map from each given name to the next one of its script and gender, in a keyed order."""
-    pairs = []
-    for names in GIVEN_NAMES.values():
-        order = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        pairs += zip(order, [*order[1:], order[0]], strict=True)
-    return F.create_map(*[F.lit(name.lower()) for pair in pairs for name in pair])
+def _script_of(value: Column) -> Column:
+    scripts = (F.when(value.rlike(rf"^\p{{Is{name}}}"), name) for name in GIVEN_NAME_ENDINGS)
+    return F.coalesce(*scripts)
+
+
+def _permuted_names(roles: DataFrame, secrets: DataFrame) -> DataFrame:
+    """Each initial and given name with the one before it in a keyed cycle of its script and kind."""
+    letters = F.explode(F.lit(list(ascii_lowercase))).alias("value")
+    initials = secrets.where("kind = 'initial'").select(letters, "kind")
+    known = initials.union(roles.select("value", "gender")).join(secrets, "kind")
+    drawn = known.select(
+        "kind",
+        _script_of(F.col("value")).alias("script"),
+        F.expr("struct(sha2(concat(secret, sha2(concat(secret, value), 256)), 256), value) draw"),
+    )
+    pool = ["kind", "script"]
+    ordered = over_earlier_rows(drawn.dropna(), pool, ["draw"], previous=("max", "draw"))
+    cycles = lookup(ordered, drawn.groupBy(*pool).agg(F.expr("max(draw) AS last")), pool)
+    pairs = cycles.selectExpr("kind", "draw.value", "nvl(previous, last).value AS surrogate")
+    return pairs.where("surrogate != value")
 
 
-def _draw(tries: DataFrame, key: str) -> DataFrame:
-    """Add the ``surrogate`` that the key gives for each ``kind``, ``value`` and ``attempt``."""
-    # Plans end up in logs, so they hold a derived secret and not the caller's key.
-    secret = F.lit(hmac.new(key.encode(), b"surrogates", "sha256").hexdigest())
+def _draw(tries: DataFrame) -> DataFrame:
+    """The ``surrogate`` that the ``secret`` gives for each ``kind``, ``value`` and ``attempt``."""
+    secret = F.col("secret")
     inner = F.sha2(F.concat_ws("\n", secret, "kind", "value", "attempt"), 256)
     anatomies = F.create_map(*[F.lit(part) for entry in _ANATOMY.items() for part in entry])
     anatomy = F.coalesce(anatomies[F.col("kind")], F.lit("^()(.*)()$"))
@@ -169,14 +163,18 @@ def _draw(tries: DataFrame, key: str) -> DataFrame:
     )
     parts = parts.withColumn("drawn", F.concat(head, _scrambled(F.col("body"), ALPHABETS), tail))
     kind, drawn = F.col("kind"), F.col("drawn")
+    endings = F.create_map(*[F.lit(part) for entry in GIVEN_NAME_ENDINGS.items() for part in entry])
+    ending = F.substring(endings[_script_of(drawn)], F.when(kind == "female", 1).otherwise(2), 1)
+    gendered = F.coalesce(F.concat(F.left(drawn, F.length(drawn) - 1), ending), drawn)
     surrogate = (
-        F.when(kind == "ip", _address_like(F.col("value"), is_strict=growth == 0))
+        F.when(kind.isin("female", "male"), gendered)
+        .when(kind == "ip", _address_like(F.col("value"), is_strict=growth == 0))
         .when(kind == "ipv6", _scrambled(F.col("value"), HEX_ALPHABETS))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
         .otherwise(drawn)
     )
-    return parts.select(*tries.columns, surrogate.alias("surrogate"))
+    return parts.select("kind", "value", "attempt", surrogate.alias("surrogate"))
 
 
 def _pick(place: Column, n_choices: Column) -> Column:
@@ -241,7 +239,11 @@ def _laid_out_like(mention: Column, surrogate: Column) -> Column:
     figures = _characters(F.upper(surrogate), _LETTER_OR_DIGIT)
     separated = _interleave(F.split(mention, _LETTER_OR_DIGIT), figures)
     spelled = F.array_join(F.zip_with(_characters(surrogate), _characters(mention), cased), "")
-    return F.when(F.col("kind").isin(*_SEPARATED_KINDS), separated).otherwise(spelled)
+    return (
+        F.when(F.col("kind").isin(*SEPARATED_KINDS), separated)
+        .when(mention.rlike(r"^\p{Lu}+$"), F.upper(surrogate))
+        .otherwise(spelled)
+    )
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:

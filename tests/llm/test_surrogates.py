@@ -1,11 +1,13 @@
 """Surrogates for personal data. Every name, address, number and key here is made up."""
 
+import hmac
 import ipaddress
+import random
 import re
 
 import pytest
 
-from pagekin.llm import queries
+from pagekin.llm import queries, surrogates
 from pagekin.llm.inputs import read_table
 from pagekin.llm.personal_data import GIVEN_NAMES
 from pagekin.llm.surrogates import replace_personal_data
@@ -29,14 +31,30 @@ MENTIONS = {
     "same person": "Anna Keller",
     "cyrillic": "Ольга Петрова и Иван Петров",
     "greek": "Νικόλαος Παππάς",
+    "three parts": "Maria Garcia Lopez",
+    "particle": "Dr. Ludwig van Beethoven",
+    "shouted": "John Smith came, and SMITH agreed with JOHN.",
+    "initials": "John F. Kennedy and J. Smith and Mary O'Neill-Brandt",
+    "more people": "Ingrid Larsen, Mohammed Khan, Wei Zhang and Mark Miller",
+    "inverted": "Smith, John",
+    "introduced": "my name is Zoltan Kovacs",
+    "titled": "Mrs. Sigrun Larsen and Mr. Nikita Larsen",
+    "arabic": "قال محمد بن سلمان ذلك",
+    "han": "我们见到了王小明先生。联系人：李娜。我叫张强，你好",
+    "devanagari email": "राहुल@उदाहरण.भारत",
+    "hangul email": "홍길동@example.kr",
+    "spaced phone": "415 555 2671",
+    "national phone": "020 7946 0958",
+    "link-local": "fe80::1ff:fe23:4567:890a",
     "side by side": "+1 (988) 555-2485 192.0.2.44 4111111111111111 jo.doe81@mail7.example.com.",
     "long": "x" * 200_000 + " filler 12" * 50_000 + " 192.0.2.44",
 }
 CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-03-06 cost 1,299.00. Anna and Keller. New York"]
+CLEAN += ["Yesterday, John left for San Diego. Call face::add", "这是一个王国的故事", "قال الرجل ذلك"]
 
 
-def replaced(spark, texts, key="test key"):
-    found = replace_personal_data(documents(spark, list(enumerate(texts))), key)
+def replaced(spark, texts, key="test key", names=None):
+    found = replace_personal_data(documents(spark, list(enumerate(texts))), key, names)
     return [row.text for row in sorted(found.collect())]
 
 
@@ -44,7 +62,8 @@ def shape(text):
     """The kind of each character. Capitalized words count alike, as given names vary in length."""
     kinds = {"9": str.isdigit, "A": str.isupper, "a": str.isalpha}
     spelled = [next((kind for kind, holds in kinds.items() if holds(c)), c) for c in text]
-    return re.sub("Aa+", "Name", "".join(spelled))
+    words = re.sub("AAA+", "NAME", re.sub("Aa+", "Name", "".join(spelled)))
+    return re.sub("[\u0900-\u0963]", "mark", words)
 
 
 def digits(text):
@@ -59,7 +78,7 @@ def new(spark):
 @pytest.mark.parametrize("case", MENTIONS)
 def test_a_surrogate_differs_but_looks_alike(new, case):
     assert new[case] != MENTIONS[case]
-    assert shape(new[case]) == shape(MENTIONS[case])
+    assert case == "arabic" or shape(new[case]) == shape(MENTIONS[case])
 
 
 def test_mentions_of_one_entity_share_a_surrogate(new):
@@ -93,6 +112,80 @@ def test_names_keep_gender_script_and_reference(new):
     assert re.fullmatch("[Ά-ώ ]+", new["greek"])
 
 
+@pytest.mark.parametrize(
+    "case, kept",
+    [
+        ("three parts", ""),
+        ("particle", "Dr van"),
+        ("shouted", "came and agreed with"),
+        ("initials", "and and O"),
+        ("more people", "and"),
+        ("inverted", ""),
+        ("introduced", "my name is"),
+        ("titled", "Mrs and Mr"),
+        ("arabic", "قال بن ذلك"),
+    ],
+)
+def test_no_part_of_a_name_is_left(new, case, kept):
+    words = zip(*(re.findall(r"\w+", text) for text in (MENTIONS[case], new[case])), strict=True)
+    assert [old for old, fresh in words if old == fresh] == kept.split()
+
+
+def test_a_name_is_one_entity_in_any_case_or_order(new):
+    given, surname = new["shouted"].split()[:2]
+    assert new["shouted"].endswith(f"{surname.upper()} agreed with {given.upper()}.")
+    assert new["inverted"] == f"{surname}, {given}"
+
+
+def test_a_title_decides_the_gender_of_an_unknown_name(new):
+    assert re.fullmatch(r"Mrs\. \w+a (\w+) and Mr\. \w+o \1", new["titled"])
+
+
+def test_surrogates_stay_in_their_script(new):
+    han = "[\u4e00-\u9fff]"
+    found = re.fullmatch(f"我们见到了({han}{{2}}伟)先生。联系人：({han}+)。我叫({han}+)，你好", new["han"])
+    assert not {"王小明", "李娜", "张强"} & set(found.groups())
+    assert re.fullmatch("[\u0621-\u064a ]+", new["arabic"])
+    assert re.fullmatch("(?!राहु)[\u0900-\u0963]{5}@[\u0900-\u0963.]+", new["devanagari email"])
+    assert re.fullmatch("[가-힣]{3}@[a-z.]+", new["hangul email"])
+
+
+def test_names_come_from_the_callers_table(spark):
+    rows = [("Ngozi", "female"), ("ADAEZE", "female"), ("Tunde", "male"), (None, "male")]
+    names = spark.createDataFrame(rows, "name string, role string")
+    her, him, other = replaced(spark, ["Ngozi Obi", "Tunde Obi", "Anna Keller"], names=names)
+    assert re.fullmatch(r"Adaeze (?!Obi)(\w+) \w{4}o \1", f"{her} {him}") and other == "Anna Keller"
+
+
+def test_planted_entities_map_one_to_one_and_all_else_stays(spark):
+    rng = random.Random(9)
+    surnames = ["".join(rng.choices("bdkmr", k=2)).title() + "ik" for _ in range(40)]
+    people = [f"{rng.choice(GIVEN_NAMES['Latin', 'male'])} {name}" for name in surnames]
+    others = [f"u{n}@host{n % 3}.org" for n in range(40)] + [f"10.0.0.{n}" for n in range(40)]
+    others += [f"415-555-{n:04}" for n in range(40)]
+    planted = [rng.choices(people + others, k=rng.randrange(6)) for _ in range(300)]
+    filler = ", it was said; The next is "
+    mapping = set()
+    for mentions, text in zip(planted, replaced(spark, map(filler.join, planted)), strict=True):
+        mapping |= set(zip(" ".join(mentions).split(), text.replace(filler, " ").split(), strict=True))
+    originals, stand_ins = map(set, zip(*mapping, strict=True))
+    assert len(mapping) == len(originals) == len(stand_ins) and all(a != b for a, b in mapping)
+    assert originals & stand_ins <= set(GIVEN_NAMES["Latin", "male"])
+
+
+def test_no_plan_shows_key_material_or_uses_python(spark, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain(extended=True)
+        return stage(frame)
+
+    stage = surrogates.stage
+    monkeypatch.setattr(surrogates, "stage", explained)
+    explained(replace_personal_data(documents(spark, [(1, "Anna Keller")]), "test key"))
+    plans = capsys.readouterr().out
+    assert "secret" in plans and not re.search("test key|[0-9a-f]{40}|Python|Arrow", plans)
+    assert hmac.digest(b"test key", b"surname", "sha256").hex()[:12] not in plans
+
+
 def test_the_key_decides_the_surrogates(spark, new):
     texts = list(MENTIONS.values())
     assert replaced(spark, texts[::-1])[::-1] == list(new.values())
@@ -102,8 +195,8 @@ def test_the_key_decides_the_surrogates(spark, new):
 def test_entities_stay_distinct_in_a_crowded_format(spark):
     # These take 60% of all addresses made of four single digits.
     addresses = [".".join(f"{number:04}") for number in range(6_000)]
-    surrogates = replaced(spark, addresses)
-    assert len({*map(ipaddress.ip_address, addresses + surrogates)}) == 2 * len(addresses)
+    stand_ins = replaced(spark, addresses)
+    assert len({*map(ipaddress.ip_address, addresses + stand_ins)}) == 2 * len(addresses)
 
 
 def test_odd_rows_and_clean_texts_pass_through(spark):
