@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagekin.kernels.arrays import Columns, column, to_lists
-from pagekin.llm.text_blocks import BLOCK_BYTES, Answers, Questions, TextBlocks
+from pagekin.llm.text_blocks import BLOCK_BYTES, FAN_OUT, Answers, Questions, TextBlocks
 from pagekin.llm.words import Words, sums_between, window_hashes
 
 # What a block of texts knows about a run of words.
@@ -33,14 +33,15 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each word within ``window`` words that also follow each other under a smaller id.
 
     Windows are judged on the input, so the first occurrence of a passage always stays. A null,
     empty or short text loses nothing, and so does a text that only repeats itself. Rows with the
     same ``doc_id`` are not earlier than each other. A null id counts as later than all others.
-    Columns other than ``doc_id`` and ``text`` are ignored. ``block_bytes`` only sizes the tasks.
+    Columns other than ``doc_id`` and ``text`` are ignored, and a table without rows gives none.
+    ``block_bytes`` and ``fan_out`` only shape the work.
 
     Returns:
         For each row ``doc_id``, the kept words joined by single spaces as ``text``, ``n_words``,
@@ -49,7 +50,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    blocks = TextBlocks(docs, block_bytes)
+    blocks = TextBlocks(docs, block_bytes, fan_out)
     hits = blocks.ask(partial(_probe, window), _is_hit, "int", "tinyint")
     firsts = blocks.ask(partial(_extend, window), _first_holder, "bigint", "bigint", hits)
     return blocks.map(partial(_remove, window), _RESULT, firsts)

@@ -5,10 +5,15 @@ ones and sends them, as one array per hash range, to the tasks that own the rang
 same hash from all blocks and send back one answer per hash, in the order asked. A hash therefore
 travels as four or eight bytes with no id or position, and once per block however frequent it is.
 Blocks and ranges grow in number with the corpus, never in size.
+
+No task sends more than ``fan_out`` arrays. With more ranges than that, a block sends one array per
+group of ranges to a relay. The relay asks on behalf of its blocks, as if it were one itself, and
+deals the answers back to them. So the shuffled rows grow in proportion to the corpus.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +30,8 @@ from pagekin.operators.skew import task_count
 from pagekin.scratch import stage
 
 BLOCK_BYTES = 6 << 20
+# With this many parts, a block's arrays still hold about a hundred hashes each.
+FAN_OUT = 8_192
 # What a row weighs besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 32
 
@@ -51,7 +58,10 @@ class TextBlocks:
     All passes that end in one action read the same shuffle of the texts.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT):
+        if fan_out < 2:
+            raise ValueError("A block's questions are cut into at least two parts")
+        self._fan_out = fan_out
         rows = docs.selectExpr("bigint(doc_id) doc_id", "text", "xxhash64(doc_id, text) AS block")
         size = f"nvl(octet_length(text), 0) + {_ROW_BYTES}"
         copies = rows.groupBy("block").agg(F.expr(f"max({size}) AS size"), F.expr("count(*) AS n"))
@@ -66,19 +76,12 @@ class TextBlocks:
         self, kernel: Callable[..., Columns], schema: str, replies: DataFrame | None = None
     ) -> DataFrame:
         """Apply ``kernel`` to each block and, given the result of ``ask``, to its ``Answers``."""
-        spark_schema = StructType.fromDDL(schema)
-        arrow_schema = to_arrow_schema(spark_schema)
 
-        def run(block: pa.Table, *answers: Answers) -> pa.Table:
+        def run(block: pa.Table, *parcels: pa.Table) -> Columns:
             in_order = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            return pa.Table.from_pydict(kernel(in_order, *answers), arrow_schema)
+            return kernel(in_order, *map(_unpack, parcels))
 
-        blocks = self._rows.groupBy("block")
-        if replies is None:
-            return blocks.applyInArrow(lambda block: run(block), spark_schema)
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(
-            lambda block, parcels: run(block, _unpack(parcels)), spark_schema
-        )
+        return _by_asker(self._rows, "block", run, schema, replies)
 
     def ask(
         self,
@@ -97,29 +100,93 @@ class TextBlocks:
             value_type: the SQL type of the values and of the answers.
             replies: the result of an earlier call, for ``question`` to build on.
         """
-        n_ranges = self.count
-
-        def send(block: pa.Table, *answers: Answers) -> Columns:
-            asked = question(block, *answers)
-            owners = ((asked.routes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
-            ranges, lengths = np.unique(owners.astype(np.int64), return_counts=True)
-            return {
-                "hash_range": ranges,
-                "block": pa.repeat(block["block"][0], len(ranges)),
-                "keys": to_lists(asked.keys, lengths),
-                "values": to_lists(asked.values, lengths),
-                "memo": [None if number else asked.memo for number in range(len(ranges))],
-            }
+        n_ranges, n_levels = self.count, 1
+        while self._fan_out**n_levels < n_ranges:
+            n_levels += 1
+        factor = math.ceil(n_ranges ** (1 / n_levels))
+        answers = f"hash_range bigint, block bigint, memo binary, values array<{value_type}>"
+        questions = f"{answers}, keys array<{key_type}>, owners array<int>"
+
+        def send(block: pa.Table, *earlier: Answers) -> Columns:
+            routes, keys, values, memo = question(block, *earlier)
+            owners = ((routes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+            width = factor ** (n_levels - 1)
+            return _parcels(block["block"][0], width, owners.astype(np.int32), keys, values, memo)
 
         def reply(parcels: pa.Table) -> Iterator[Columns]:
-            keys, values = column(parcels, "keys"), column(parcels, "values")
-            found = answer(keys.flatten().to_numpy(), values.flatten().to_numpy())
-            answers = to_lists(found, keys.value_lengths().to_numpy())
-            yield {**take(parcels, ["hash_range", "block", "memo"]), "values": answers}
-
-        schema = f"hash_range bigint, block bigint, memo binary, values array<{value_type}>"
-        parcels = self.map(send, f"{schema}, keys array<{key_type}>", replies)
-        return map_groups(parcels, ["hash_range"], reply, schema)
+            yield _dealt_back(parcels, answer(_flat(parcels, "keys"), _flat(parcels, "values")))
+
+        def replies_to(parcels: DataFrame, width: int) -> DataFrame:
+            if width == 1:
+                return map_groups(parcels, ["hash_range"], reply, answers)
+            relayed = parcels.selectExpr("*", f"hash_range * {width} + block % {width} AS relay")
+            onward = _by_asker(relayed, "relay", partial(_pass_on, width // factor), questions)
+            answered = replies_to(onward, width // factor)
+            return _by_asker(relayed, "relay", _pass_back, answers, answered)
+
+        return replies_to(self.map(send, questions, replies), factor ** (n_levels - 1))
+
+
+def _by_asker(
+    rows: DataFrame,
+    asker: str,
+    kernel: Callable[..., Columns],
+    schema: str,
+    replies: DataFrame | None = None,
+) -> DataFrame:
+    """Apply ``kernel`` to the rows of each block or relay, and to the replies that it has got."""
+    spark_schema = StructType.fromDDL(schema)
+    to_table = partial(pa.table, schema=to_arrow_schema(spark_schema))
+    if replies is None:
+        return rows.groupBy(asker).applyInArrow(lambda own: to_table(kernel(own)), spark_schema)
+    both = rows.groupBy(asker).cogroup(replies.groupBy("block"))
+    return both.applyInArrow(lambda own, parcels: to_table(kernel(own, parcels)), spark_schema)
+
+
+def _parcels(
+    asker: pa.Scalar,
+    width: int,
+    owners: np.ndarray,
+    keys: np.ndarray,
+    values: np.ndarray,
+    memo: bytes | None = None,
+) -> Columns:
+    """One parcel for each ``width`` ranges, from keys in the order of the ranges that own them."""
+    ranges, lengths = np.unique(owners // width, return_counts=True)
+    return {
+        "hash_range": ranges,
+        "block": pa.repeat(asker, len(ranges)),
+        "keys": to_lists(keys, lengths),
+        "values": to_lists(values, lengths),
+        "owners": to_lists(owners, lengths) if width > 1 else [None] * len(ranges),
+        "memo": [None if number else memo for number in range(len(ranges))],
+    }
+
+
+def _pass_on(width: int, parcels: pa.Table) -> Columns:
+    parcels, order = _in_relay_order(parcels)
+    asked = (_flat(parcels, name)[order] for name in ("owners", "keys", "values"))
+    return _parcels(parcels["relay"][0], width, *asked)
+
+
+def _pass_back(parcels: pa.Table, replies: pa.Table) -> Columns:
+    parcels, order = _in_relay_order(parcels)
+    return _dealt_back(parcels, _unpack(replies).values[np.argsort(order)])
+
+
+def _in_relay_order(parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A relay's parcels, and the order in which it asks about their keys, however they arrived."""
+    parcels = parcels.sort_by("block")
+    return parcels, np.argsort(_flat(parcels, "owners"), kind="stable")
+
+
+def _dealt_back(parcels: pa.Table, answers: np.ndarray) -> Columns:
+    lists = to_lists(answers, column(parcels, "keys").value_lengths().to_numpy())
+    return {**take(parcels, ["hash_range", "block", "memo"]), "values": lists}
+
+
+def _flat(parcels: pa.Table, name: str) -> np.ndarray:
+    return column(parcels, name).flatten().to_numpy()
 
 
 def _unpack(parcels: pa.Table) -> Answers:

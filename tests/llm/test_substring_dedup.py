@@ -3,10 +3,11 @@
 import hashlib
 import math
 import random
+from functools import partial
 
 import pytest
 
-from pagekin.llm import queries
+from pagekin.llm import queries, substring_dedup, text_blocks
 from pagekin.llm.inputs import read_table
 from pagekin.llm.substring_dedup import remove_repeated_passages
 from pagekin.llm.text_blocks import TextBlocks
@@ -62,6 +63,29 @@ def test_one_row_repeated_throughout_the_table_still_fills_small_blocks(spark):
     assert sum(sizes) == 3_000 and max(sizes) < 150
 
 
+def test_relays_change_no_answer(spark):
+    rng = random.Random(8)
+    sources = [prose(rng, 120) for _ in range(12)]
+    docs = documents(spark, [(n, " ".join(edited(rng, rng.choice(sources), 3))) for n in range(60)])
+    direct, relayed = (remove_repeated_passages(docs, 20, 2_000, fan_out) for fan_out in (99, 3))
+    assert rows_of(relayed) == rows_of(direct) and not direct.where("n_removed > 0").isEmpty()
+
+
+def test_shuffled_rows_grow_in_proportion_to_the_blocks(spark, monkeypatch):
+    def counting(rows, asker, kernel, schema, replies=None):
+        parcels = by_asker(rows, asker, kernel, schema, replies)
+        sizes.append(0 if replies else parcels.count())
+        return parcels
+
+    by_asker, rng = text_blocks._by_asker, random.Random(9)
+    monkeypatch.setattr(text_blocks, "_by_asker", counting)
+    for n_docs in (100, 200):
+        docs = documents(spark, [(n, " ".join(prose(rng, 100))) for n in range(n_docs)])
+        blocks, sizes = TextBlocks(docs, 2_300, fan_out=8), []
+        blocks.ask(partial(substring_dedup._probe, 4), substring_dedup._is_hit, "int", "tinyint")
+        assert blocks.count > 30 and sum(sizes) <= 2 * 8 * (blocks.count + 8)
+
+
 def test_all_three_passes_read_one_shuffle_of_the_texts(spark, sample_dir, capsys):
     cleaned = queries.repeated_passage_removal(spark, sample_dir)
     cleaned.collect()
