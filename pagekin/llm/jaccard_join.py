@@ -7,12 +7,13 @@
 Near copies would make the pairs of step 2 quadratic as rows. So every group follows a leader, the
 most typical set that its prefix meets, and the followers of one leader form a circle. Spark filters
 pairs of circles by the loosest bounds of their groups and cuts the survivors into bounded tiles,
-in which steps 2 and 3 run on arrays.
+in which steps 2 and 3 run on arrays. Pages from one template all have prefixes that meet, so a tile
+first rules out pairs by a few words of bitmap each (Sandes et al., 2020).
 
 Shingles are compared by 64-bit hashes. A text is lower-cased (A-Z only) and split at ASCII white
 space. With fewer words than a shingle has, its set is that one sequence. A null or blank text has
 the empty set and links to nothing, and neither does a row without ``doc_id``. Rows that share a
-``doc_id`` are versions of one document, which has the links of them all.
+``doc_id`` are versions of one document, which has the links of them all. No rows give none.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,10 @@ from pagekin.scratch import stage
 TILE_SHINGLES = 200_000
 # What a set weighs in a tile besides its shingles, so that a tile holds a bounded number of sets.
 _SET_WEIGHT = 100
+# In a grid of more than this many tiles a side, tiles grow up to the second number's multiple.
+_FULL_GRID, _MOST_GROWTH = 4, 8
+# A bitmap has this many bits for each shingle in which two linked sets may differ.
+_BITS_PER_DIFFERENCE = 8
 _PREFIX = "slice(shared, 1, n_prefix)"
 
 
@@ -204,9 +209,11 @@ def _tile_links(
             "host.circle AS host", "host.weight AS host_weight", "guest.circle", "guest.weight"
         )
     )
+    fair_side = f"least(max(host_weight), sum(weight)) / {_FULL_GRID}"
+    side = f"least(greatest({fair_side}, {int(tile_shingles)}), {_MOST_GROWTH * tile_shingles})"
     grids = visits.groupBy("host").agg(
-        F.expr(f"ceil(max(host_weight) / {int(tile_shingles)}) AS n_rows"),
-        F.expr(f"ceil(sum(weight) / {int(tile_shingles)}) AS n_columns"),
+        F.expr(f"ceil(max(host_weight) / {side}) AS n_rows"),
+        F.expr(f"ceil(sum(weight) / {side}) AS n_columns"),
     )
 
     carried = ["host", "vertex", "size", "shared", "n_prefix", "group_id"]
@@ -233,34 +240,60 @@ def _tile_links(
 class _Tile:
     """The sets of one tile, with their shingles numbered."""
 
-    def __init__(self, tile: pa.Table):
+    def __init__(self, tile: pa.Table, ratio: Fraction):
         shared = column(tile, "shared")
-        shingles, self._codes = np.unique(shared.flatten().to_numpy(), return_inverse=True)
+        numbered = shared.flatten().dictionary_encode()
+        self._ratio, self._codes = ratio, numbered.indices.to_numpy()
         self._lengths = shared.value_lengths().to_numpy().astype(np.int64)
         self._starts = np.cumsum(self._lengths) - self._lengths
-        self._is_marked = np.zeros(len(shingles), dtype=bool)
-        self.sizes, self._n_prefix, self._groups, self._is_host = (
+        self._is_marked = np.zeros(len(numbered.dictionary), dtype=bool)
+        self.sizes, self._n_prefix, self._groups, is_host = (
             tile[name].to_numpy() for name in ("size", "n_prefix", "group_id", "is_host")
         )
-
-    def passing_groups(self, ratio: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of each group of guests, with those of all host groups that it may link to."""
-        hosts, guests = np.flatnonzero(self._is_host), np.flatnonzero(~self._is_host)
-        _, first, group_of = np.unique(self._groups[hosts], return_index=True, return_inverse=True)
-        heads, host_groups = hosts[first], Postings(group_of, len(first))
+        self.hosts, self._guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+        self._bitmaps = self._make_bitmaps()
+        self._host_bitmaps = self._bitmaps[:, self.hosts].copy()
+        self._index_host_groups()
+
+    def guest_groups(self) -> list[np.ndarray]:
+        """The rows of each group of guests."""
+        guests = self._guests[np.argsort(self._groups[self._guests])]
+        return np.split(guests, np.unique(self._groups[guests], return_index=True)[1])[1:]
+
+    def hosts_alike(self, row: int) -> np.ndarray:
+        """The hosts whose bitmap differs from a set's in so few bits that the two may link."""
+        differing = np.bitwise_count(self._host_bitmaps ^ self._bitmaps[:, row, None])
+        lengths = self._lengths[row] + self._lengths[self.hosts]
+        best_overlaps = (lengths - differing.sum(axis=0, dtype=np.int32)) >> 1
+        totals = self.sizes[row] + self.sizes[self.hosts]
+        return self.hosts[_suffices(best_overlaps, totals, self._ratio)]
+
+    def hosts_passing(self, head: int) -> np.ndarray:
+        """For each row, whether it is in a group of hosts that passes with a guest's group."""
+        places, found = self._index.join(self._set(head)[: self._n_prefix[head]])
+        best_overlaps = np.minimum(self._lengths[head] - places, self._entry_rests[found])
+        met, passes = self._entry_heads[found], np.zeros(len(self.sizes), dtype=bool)
+        passes[met[_suffices(best_overlaps, self.sizes[head] + self.sizes[met], self._ratio)]] = True
+        return passes[self._heads]
+
+    def _index_host_groups(self) -> None:
+        """Index the prefix of one head for each group of hosts."""
+        groups = np.unique_all(self._groups[self.hosts])
+        heads, self._heads = self.hosts[groups.indices], np.arange(len(self.sizes))
+        self._heads[self.hosts] = heads[groups.inverse_indices]
         entries = spans(self._starts[heads], self._n_prefix[heads])
-        entry_groups = np.repeat(np.arange(len(heads)), self._n_prefix[heads])
-        entry_rests = (self._starts + self._lengths)[heads][entry_groups] - entries
-        index = Postings(self._codes[entries], len(self._is_marked))
-
-        guests = guests[np.argsort(self._groups[guests])]
-        for group in np.split(guests, np.unique(self._groups[guests], return_index=True)[1])[1:]:
-            head = group[0]
-            places, found = index.join(self._set(head)[: self._n_prefix[head]])
-            best_overlaps = np.minimum(self._lengths[head] - places, entry_rests[found])
-            met = entry_groups[found]
-            passes = _suffices(best_overlaps, self.sizes[head] + self.sizes[heads[met]], ratio)
-            yield group, hosts[host_groups.join(np.flatnonzero(np.bincount(met[passes])))[1]]
+        self._entry_heads = np.repeat(heads, self._n_prefix[heads])
+        self._entry_rests = (self._starts + self._lengths)[self._entry_heads] - entries
+        self._index = Postings(self._codes[entries], len(self._is_marked))
+
+    def _make_bitmaps(self) -> np.ndarray:
+        """By word and row. Two sets differ in at least as many shingles as their bitmaps in bits."""
+        differences = 2 * self._lengths.mean() * float((1 - self._ratio) / (1 + self._ratio))
+        bitmaps = np.zeros((int(_BITS_PER_DIFFERENCE * differences) // 64 + 1, len(self.sizes)), "u8")
+        rows = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self._lengths)
+        cells = self._codes // 64 % len(bitmaps) * len(self.sizes) + rows
+        np.bitwise_or.at(bitmaps.ravel(), cells, np.uint64(1) << (self._codes % 64).astype("u1"))
+        return bitmaps
 
     def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
         """How many shingles one set has in common with each of some others."""
@@ -276,12 +309,16 @@ class _Tile:
 
 def _join_tile(ratio: Fraction, every_link: bool, rows: pa.Table) -> Iterator[Columns]:
     """The tile's links: all of them, or else enough to connect whatever all of them would."""
-    tile, vertices = _Tile(rows), rows["vertex"].to_numpy()
+    tile, vertices = _Tile(rows, ratio), rows["vertex"].to_numpy()
     components = vertices.copy()
-    for guests, hosts in tile.passing_groups(ratio):
+    for guests in tile.guest_groups():
+        passes = None
         for guest in guests:
-            others = hosts[components[hosts] != components[guest]]
-            if len(others) == 0:
+            others = tile.hosts_alike(guest)
+            if len(others := others[components[others] != components[guest]]) == 0:
+                continue
+            passes = tile.hosts_passing(guest) if passes is None else passes
+            if len(others := others[passes[others]]) == 0:
                 continue
             overlaps, totals = tile.overlaps(guest, others), tile.sizes[guest] + tile.sizes[others]
             linked = np.flatnonzero(_suffices(overlaps, totals, ratio))

@@ -81,6 +81,16 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert dict(rows_of(link_counts(pairs, membership).where("n_links > 0"))) == degrees
 
 
+def test_pages_of_one_template_are_linked_exactly(spark):
+    rng, rows = random.Random(6), []
+    template = prose(rng, 200)
+    for doc_id in range(700):
+        slots = {place: f"slot{place}-{rng.randrange(3)}" for place in range(5, 125, 10)}
+        rows.append((doc_id, " ".join(slots.get(*word) for word in enumerate(template))))
+    found = rows_of(near_duplicate_components(documents(spark, rows), 3, 0.9, tile_shingles=20_000))
+    assert found == expected_components(rows, 3, 0.9) and 10 < len({row[2] for row in found}) < 600
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = prose(random.Random(2), 22)
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[3:]))]
