@@ -27,3 +27,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     sample = thinned.orderBy(ticket, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """Of a bounded sample with distinct ids, whole texts in a seeded order while they fit."""
+    sizes = examples.selectExpr("xxhash64(doc_id)", "doc_id", "nvl(octet_length(text), 0)").collect()
+    left_out = []
+    for _, doc_id, size in sorted(sizes):
+        if size <= max_bytes:
+            max_bytes -= size
+        else:
+            left_out.append(doc_id)
+    return examples.where(~F.col("doc_id").isin(left_out))

@@ -40,7 +40,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add ``score``, the probability of label 1, in place of any column of that name.
 
-    Every row is scored by its whole ``text``, and a null text like an empty one.
+    Every row is scored by its whole ``text``, and a null text like an empty one. No rows give none.
     """
     return spread(docs).withColumn("score", _score(model))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagekin.kernels.arrays import Columns, column, run_starts, take, to_lists
 from pagekin.llm.boosted_trees import sigmoid
-from pagekin.llm.examples import labelled_texts
+from pagekin.llm.examples import labelled_texts, within_bytes
 from pagekin.llm.noisy_or import Bags, NoisyOr, NoisyOrTraining
 from pagekin.llm.sentences import CUES_PER_WORD, Sentences, cue_costs
 from pagekin.llm.words import text_slices
@@ -42,9 +42,11 @@ def fit_toxicity_model(
     max_examples: int = 20_000,
     max_cues: int = 20_000,
     training: NoisyOrTraining | None = None,
+    max_bytes: int = 128 << 20,
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id, label``) from a sample of at most ``max_examples`` documents.
 
+    The sample is also bounded to whole texts of ``max_bytes`` in all, which bounds the fit's memory.
     Spark counts every cue of the sample by label and proposes the ``max_cues`` most typical of
     toxic documents. Only the numbers of those cues, by sentence, are collected for the fit. Null
     and conflicting labels are ignored, and a repeated id or text counts once. Without toxic
@@ -52,6 +54,7 @@ def fit_toxicity_model(
     """
     examples = labelled_texts(docs, labels, max_examples)
     examples = stage(examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+    examples = within_bytes(examples, max_bytes)
     cues = _proposed_cues(examples, max_cues)
     schema = schema_of(examples, ["doc_id", "label"], "sentences array<array<int>>")
     encoded = map_partitions(examples, partial(_encode, cues), schema).toArrow().sort_by("doc_id")
@@ -70,7 +73,8 @@ def score_toxicity(
     """Add each whole text's ``score`` and its ``offending`` sentences, in place of such columns.
 
     An offending sentence has at least ``min_sentence_score``, and its ``start`` counts characters
-    from 0. A null or empty text has no sentences and gets the model's lowest score.
+    from 0. A null or empty text has no sentences and gets the model's lowest score. Every row is
+    scored, and a table without rows gives none.
     """
 
     @F.arrow_udf(_FINDINGS)
