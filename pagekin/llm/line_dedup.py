@@ -17,7 +17,7 @@ def remove_site_boilerplate(
     The line must also be on ``min_pages`` pages, or a small site would lose everything. Lines end
     at line feeds and are compared by a 64-bit hash, without the white space around them. A line
     counts once per page, and every row is a page, also a repeated one. Blank lines stay, a null
-    text stays null, and the pages without a site form one site.
+    text stays null, and the pages without a site form one site. No pages give no rows.
 
     A site has fewer boilerplate lines than its average page has lines, divided by ``max_ratio``.
     They are therefore joined to the pages as one array per site. Spark broadcasts that table if its
@@ -35,17 +35,27 @@ def remove_site_boilerplate(
 
 
 def without_site_boilerplate(
-    pages: DataFrame, site: str = "host", max_ratio: float = 0.05, min_pages: int = 3
+    pages: DataFrame,
+    site: str = "host",
+    max_ratio: float = 0.05,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
-    """The cleaned pages with just their own columns, less those that were only boilerplate."""
-    cleaned = _cleaned(pages, site, max_ratio, min_pages)
+    """The cleaned pages with just their own columns, less those that were only boilerplate.
+
+    Without ``count_copies``, a site's pages with the same lines count as one. An article that the
+    site holds several times is then not taken for boilerplate, and is left to deduplication.
+    """
+    cleaned = _cleaned(pages, site, max_ratio, min_pages, count_copies)
     # Generating the row keeps the optimizer from cleaning each text again for a filter.
     is_left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     row = F.col("row").withField("text", F.col("text"))
-    return cleaned.select(F.inline(F.when(is_left, F.array(row))))
+    return cleaned.select(F.explode(F.when(is_left, F.array(row))).alias("row")).select("row.*")
 
 
-def _cleaned(pages: DataFrame, site: str, max_ratio: float, min_pages: int) -> DataFrame:
+def _cleaned(
+    pages: DataFrame, site: str, max_ratio: float, min_pages: int, count_copies: bool = True
+) -> DataFrame:
     if not 0 < max_ratio <= 1:
         raise ValueError("The boilerplate ratio lies in (0, 1]")
     rows = pages.select(
@@ -53,7 +63,8 @@ def _cleaned(pages: DataFrame, site: str, max_ratio: float, min_pages: int) -> D
         F.struct(F.col(site).alias("name")).alias("site"),
         F.split("text", "\n").alias("lines"),
     )
-    joined = lookup(rows, stage(_boilerplate(rows, max_ratio, min_pages)), ["site"], "left")
+    boilerplate = stage(_boilerplate(rows, max_ratio, min_pages, count_copies))
+    joined = lookup(rows, boilerplate, ["site"], "left")
     kept = F.filter("lines", lambda line: ~_is_boilerplate(_line_hash(line)))
     return joined.select("row", F.array_size("lines").alias("n_lines"), kept.alias("kept")).select(
         "row",
@@ -67,12 +78,16 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
 
 
-def _boilerplate(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(
+    rows: DataFrame, max_ratio: float, min_pages: int, count_copies: bool
+) -> DataFrame:
     """Each site's sorted ``boilerplate`` hashes, and the ``strides`` of a binary search in them."""
     # Every page is counted under the blank line, so one pass also yields the sites' totals.
     blank = _line_hash(F.lit(""))
     hashes = F.array_union(F.transform(F.coalesce("lines", F.array()), _line_hash), F.array(blank))
-    counts = rows.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").count()
+    hashed = rows.select("site", hashes.alias("hashes"))
+    hashed = hashed if count_copies else hashed.distinct()
+    counts = hashed.selectExpr("site", "explode(hashes) AS line").groupBy("site", "line").count()
     frequent = stage(counts.where(F.col("count") >= min_pages))
     totals = frequent.where(F.col("line") == blank).selectExpr("site", "count AS n_pages")
     bits = "sequence(int(log2(size(boilerplate))), 0)"
