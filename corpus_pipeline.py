@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, what the stage before it kept and the folder of the input tables. All
-but the last return the columns of their input. How a stage treats nulls, empty texts and repeated
-rows is stated by the operator that it calls.
+but the last return the columns of their input, whatever they are called. Texts of any length are
+processed whole, and a table without rows gives a table without rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +19,50 @@ from pagekin.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the folder's labels and drop the documents that the model rejects."""
+    """Learn quality from the folder's labels and drop the documents that the model rejects.
+
+    A null text is scored like an empty one. Repeated rows all stay or all go. A score of exactly
+    the threshold is enough.
+    """
     model = queries.quality_model(spark, docs, sf_dir)
     return keep_good_documents(docs, model, queries.MIN_QUALITY)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines. Documents have no address, so their source stands for the site."""
-    cleaned = without_site_boilerplate(docs, site="source")
+    """Drop boilerplate lines. Documents have no address, so their source stands for the site.
+
+    Copies of a text count once, so that the next stage can keep one of them. A null source is one
+    site. Null and empty texts stay, and a document that was nothing but boilerplate goes.
+    """
+    cleaned = without_site_boilerplate(docs, site="source", count_copies=False)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is chained by 80% of their 5-word shingles."""
+    """Keep one document of each group that is chained by 80% of their 5-word shingles.
+
+    The smallest id stays, once. Rows without an id, and null or blank texts, are in no group.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice appears in two rows."""
+    """Bring the sources to their weights. A document that is taken twice appears in two rows.
+
+    A null source is a source, a null text has size 0, and each repeated row is a document. A seeded
+    draw on id and text decides among documents of equal size.
+    """
     weights = cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, queries.BUDGET_RATIO, queries.MAX_COPIES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ids, in sequences."""
+    """Tokenize every row and place its pieces, with their ids, in sequences.
+
+    A null or empty text is one piece with just the end token. Every repeated row gets its own places.
+    """
     return pack_documents(docs, tokenizer_file(), queries.SEQUENCE_TOKENS, queries.END_ID)
 
 
