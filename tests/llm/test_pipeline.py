@@ -12,7 +12,7 @@ import corpus_pipeline
 from pagekin.llm import queries
 from pagekin.llm.inputs import read_table
 from pagekin.scratch import stage
-from tests.llm.corpora import CLASHING_NAMES, words_of
+from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, words_of
 from tests.support import add_rows, rows_of
 
 QUERIES = [
@@ -61,6 +61,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert rows_of(tables[-1].where("piece = 0"), "doc_id") == rows_of(tables[-2], "doc_id")
 
 
+def test_copies_long_texts_and_clashing_columns_pass_all_stages(spark, sample_dir):
+    labels = read_table(spark, sample_dir, "labels")
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text", "source")
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    articles = [text for (text,) in rows_of(good.where("length(text) > 1000"), "text")]
+    # Made-up additions: one article four times in a small source, and a very long text.
+    copied = " ".join(reversed(words_of(articles[0])))
+    added = [(9_000 + n, copied, "small") for n in range(4)] + [(9_004, articles[1], "small")]
+    added += [(9_005, " ".join(articles), "long"), *((None, text, None) for text in ODD_TEXTS)]
+    tables = [documents(spark, rows_of(docs) + added)]
+    for _, apply_stage in corpus_pipeline.STAGES:
+        tables.append(stage(apply_stage(spark, tables[-1], sample_dir)))
+
+    for table in tables[:-1]:
+        assert rows_of(table.select(CLASHING_NAMES).distinct()) == [tuple(CLASHING_NAMES)]
+    assert rows_of(tables[3].where(tables[3].text == copied), "doc_id") == [(9_000,)]
+    assert tables[-1].where("doc_id = 9005").count() > 100
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_every_query_takes_empty_tables_and_rows_of_nulls(spark, sample_dir, tmp_path, n_rows):
     for name in ("documents", "embeddings", "labels", "pages"):
