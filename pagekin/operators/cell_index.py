@@ -41,12 +41,14 @@ class CellIndex:
     Attributes:
         centers: the group columns, ``level``, the parent ``cell``, its ``child`` and a ``vector``.
         members: all indexed rows, copies included, each with its ``cell`` on the last level.
+        probes: how many cells a query visits, once ``tuned`` has measured it.
     """
 
     by: Sequence[str]
     depth: int
     centers: DataFrame
     members: DataFrame
+    probes: int | None = None
 
     @classmethod
     def build(cls, vectors: DataFrame, by: Sequence[str] = (), fanout: int = 1024) -> "CellIndex":
@@ -74,6 +76,7 @@ class CellIndex:
         version = members.next_version()
         members.replace(self.members.sortWithinPartitions(*self.by, "cell"), version)
         shape = {"by": list(self.by), "depth": self.depth, "version": version}
+        shape["probes"] = self.probes
         SnapshotTable(spark, f"{path}/centers").replace(self.centers.withMetadata("level", shape))
 
     @classmethod
@@ -82,13 +85,23 @@ class CellIndex:
         centers = SnapshotTable(spark, f"{path}/centers").read()
         shape = centers.schema["level"].metadata
         members = SnapshotTable(spark, f"{path}/members").read(shape["version"])
-        return cls(shape["by"], shape["depth"], centers, members)
+        return cls(shape["by"], shape["depth"], centers, members, shape.get("probes"))
 
-    def matches(self, search: Search, queries: DataFrame, recall: float) -> DataFrame:
-        """Like ``search.matches`` with true scores, but finding about the share ``recall``."""
-        queries = queries.where(has_direction("vector"))
-        index = replace(self, members=materialize(without_surplus_copies(search, self.members)))
-        routed = self._route(queries, index.probes_for(search, queries, recall)).drop("probe")
+    def tuned(self, search: Search, queries: DataFrame, recall: float) -> "CellIndex":
+        """The index with the ``probes`` that such a search needs. They are saved with it."""
+        probes = self.probes_for(search, queries.where(has_direction("vector")), recall)
+        return replace(self, probes=probes)
+
+    def matches(self, search: Search, queries: DataFrame, recall: float | None = None) -> DataFrame:
+        """Like ``search.matches`` with true scores, but finding about the share ``recall``.
+
+        Without one, a tuned index searches as widely as it was tuned to, and makes no trial.
+        """
+        index = replace(self, members=without_surplus_copies(search, self.members))
+        probes = self.probes if recall is None else index.tuned(search, queries, recall).probes
+        if probes is None:
+            raise ValueError("An index that has not been tuned needs the wanted recall")
+        routed = self._route(queries, probes).drop("probe")
         in_cells = replace(search, by=[*self.by, "cell"])
         found = in_cells.matches(materialize(routed), index.members).drop("cell", "rank")
         return search.rank(found, queries, self.members.drop("cell"))

@@ -60,9 +60,9 @@ class Cones:
 
         The sample decides only how much is ruled out. The bounds come from all rows.
         """
-        vectors = materialize(vectors.where(has_direction("vector")))
-        axes = materialize(_fit_axes(vectors, by, block_rows))
-        assigned = materialize(_with_cones(vectors, axes, by, _nearest, "cone int", "edge double"))
+        axes = materialize(_fit_axes(vectors.where(has_direction("vector")), by, block_rows))
+        assigned = _with_cones(vectors, axes, by, _nearest, "cone int", "edge double")
+        assigned = materialize(assigned.dropna(subset="edge"))
 
         group = Window.partitionBy(*by or [F.lit(0)])
         total = F.sum("count").over(group)
@@ -91,7 +91,7 @@ class Cones:
         return placed.drop("draw").fillna({"block": 0})
 
     def away(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every ``other`` block that may hold a score of at least its ``floor``."""
+        """Each row once for every ``other`` block in which it may reach its ``floor``."""
 
         def reach(some: pa.Table, cones: pa.Table) -> Columns:
             units, floors = unit_rows(to_matrix(some)), some["floor"].to_numpy()
@@ -113,7 +113,7 @@ def close_pair_tiles(
 ) -> Tiles:
     """Like ``pair_tiles``, but only pairs that may reach ``min_score`` are sure to meet."""
     tiles = pair_tiles(vectors, by, id_column)
-    may_gain = tiles.is_split and min_score > 0
+    may_gain = tiles.n_heavy and min_score > 0
     large = LargeGroups.of(vectors, by, Limit.HASHED_GROUP_ROWS.of(vectors)) if may_gain else None
     if large is None:
         return tiles
@@ -122,7 +122,7 @@ def close_pair_tiles(
     visits = cones.members.withColumn("other", F.col("block")).unionByName(away.drop("floor"))
     placed = paired_blocks(visits.withColumnRenamed("block", "own"), vectors.columns)
     others = pair_tiles(large.outside(vectors), by, id_column)
-    return Tiles(placed.unionByName(others.rows), by, is_split=True, is_right_split=True)
+    return Tiles(placed.unionByName(others.rows), by, tiles.n_heavy, is_right_split=True)
 
 
 def _draw(rows: DataFrame) -> str:
@@ -143,9 +143,10 @@ def _fit_axes(vectors: DataFrame, by: Sequence[str], block_rows: int) -> DataFra
     drawn = vectors.select(*by, "vector", random_share(F.expr(_draw(vectors))).alias("draw"))
     sizes = drawn.groupBy(*by).agg(
         F.expr(f"least(ceil(count(*) * {_CONES_PER_BLOCK} / {block_rows}), {most}) AS n_cones"),
-        F.expr(f"greatest(try_divide(n_cones * {_SAMPLE_ROWS_PER_CONE}, count(*)), min(draw)) share"),
+        F.expr(f"try_divide(n_cones * {_SAMPLE_ROWS_PER_CONE}, count(*)) AS share"),
+        F.expr("min(draw) AS lowest_draw"),
     )
-    sample = with_group_columns(drawn, sizes, by).where("draw <= share")
+    sample = with_group_columns(drawn, sizes, by).where("draw <= greatest(share, lowest_draw)")
     return map_groups(sample, by, fit, schema_of(vectors, by, "cone int", VECTOR))
 
 

@@ -19,7 +19,7 @@ from pagekin.kernels.word_counts import word_count_cosines
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
 from pagekin.operators.cones import Cones
-from pagekin.operators.skew import LargeGroups, ranked
+from pagekin.operators.skew import LargeGroups, ranked, split_by_size
 from pagekin.operators.tiles import Tiles, search_tiles
 from pagekin.scratch import materialize
 
@@ -103,14 +103,13 @@ class Search:
         candidates fill several tiles, each tile's array is shuffled as one value and then merged.
         """
         tiles = self._tiles(queries, candidates)
-        is_selective = self.limit is not None or self.min_score > POSITIVE
-        if tiles.is_right_split and is_selective and self.measure == VECTOR_COSINE:
-            if large := LargeGroups.of(candidates, self.by, Limit.HASHED_GROUP_ROWS.of(queries)):
-                steered = self._by_direction(large.inside(queries), large.inside(candidates))
-                others = large.outside(queries), large.outside(candidates)
-                lists = self._in_tiles(self._tiles(*others), *others, to_text)
-                return lists.unionByName(self._merged(steered, queries, candidates, to_text))
-        return self._in_tiles(tiles, queries, candidates, to_text)
+        large = self._worth_steering(queries, candidates) if tiles.is_right_split else None
+        if large is None:
+            return self._in_tiles(tiles, queries, candidates, to_text)
+        steered = self._by_direction(large.inside(queries), large.inside(candidates))
+        others = large.outside(queries), large.outside(candidates)
+        lists = self._in_tiles(self._tiles(*others), *others, to_text)
+        return lists.unionByName(self._merged(steered, queries, candidates, to_text))
 
     def rank(self, rows: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Rank and limit scored rows that were found for the same queries in several places."""
@@ -125,6 +124,15 @@ class Search:
             return self._search(tiles, queries, candidates, to_text)
         return self._merged(self._search(tiles, queries, candidates), queries, candidates, to_text)
 
+    def _worth_steering(self, queries: DataFrame, candidates: DataFrame) -> LargeGroups | None:
+        """The groups with so many rows on both sides that blocking them by direction pays."""
+        is_selective = self.limit is not None or self.min_score > POSITIVE
+        if not is_selective or self.measure != VECTOR_COSINE:
+            return None
+        most = Limit.HASHED_GROUP_ROWS.of(queries)
+        large = LargeGroups.of(candidates, self.by, most)
+        return large and LargeGroups.of(large.inside(queries), self.by, most)
+
     def _by_direction(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """One or more lists for each query, from only the blocks that can hold a match.
 
@@ -266,13 +274,17 @@ def without_surplus_copies(search: Search, candidates: DataFrame) -> DataFrame:
     def first_copies(rows: DataFrame, within: list[str], limit: int) -> DataFrame:
         return ranked(rows, ["fingerprint", "vector", *search.by, *within], ids, limit).drop("rank")
 
-    # The hash only speeds up the sort. Copies are told by their whole vectors.
-    rows = candidates.withColumn("fingerprint", F.xxhash64("vector"))
+    # The hash only finds the crowds. Copies are told by their whole vectors.
+    enough = (len(search.differ) + 1) * (search.limit + 1)
+    marked = candidates.withColumn("fingerprint", F.xxhash64("vector"))
+    lone, crowded = split_by_size(marked, [*search.by, "fingerprint"], enough)
+    if crowded is None:
+        return candidates
     # A query may rule out every copy with some value, so none may take up all the places.
     for name in search.differ.values():
         if [name] != ids:
-            rows = first_copies(rows, [name], search.limit + 1)
-    return first_copies(rows, [], (len(search.differ) + 1) * (search.limit + 1)).drop("fingerprint")
+            crowded = first_copies(crowded, [name], search.limit + 1)
+    return lone.unionByName(materialize(first_copies(crowded, [], enough))).drop("fingerprint")
 
 
 def neighbor_search(limit: int | None = None, **options) -> Search:

@@ -149,7 +149,7 @@ def connecting_pairs(vectors: DataFrame, min_score: float) -> DataFrame:
     edges = _edges(originals.drop("n_copies"), min_score, select)
     if copies is None:
         return edges
-    # A copy hangs on the lowest id of its direction, which may be that of a longer or shorter vector.
+    # A copy hangs on the lowest id of its direction, whose vector may be longer or shorter.
     edges = materialize(edges)
     parallel = edges.where(score_key("score") >= SCORE_SCALE)
     hubs = parallel.groupBy("workspace", F.expr("neighbor_id AS original_id"))

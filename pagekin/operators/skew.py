@@ -37,13 +37,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def deal_out(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
+def deal_out(rows: DataFrame, by: Sequence[str], number: str, n_tasks: int = 0) -> DataFrame:
     """Shuffle the numbered, equally heavy parts of each group to consecutive tasks.
 
     Hashing a handful of parts would give some tasks several and others none. A grouping that
     includes the added column ``task`` needs no further shuffle.
     """
-    n_tasks = task_count(rows)
+    n_tasks = n_tasks or task_count(rows)
     first_task = f"bigint(hash({', '.join(by)}))" if by else "0"
     dealt = rows.selectExpr("*", f"int(pmod({first_task} + {number}, {n_tasks})) AS task")
     return dealt.repartitionById(n_tasks, "task")
@@ -91,7 +91,7 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
 
 
 def with_group_columns(rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the columns of a narrow table with one row per group, or with one in all without ``by``."""
+    """Add the columns of a narrow table with a row per group, or one in all without ``by``."""
     if by:
         return lookup(rows, broadcast_if_few(table), by)
     return rows.withColumns({name: F.lit(value) for name, value in table.first().asDict().items()})
@@ -128,7 +128,7 @@ class LargeGroups(NamedTuple):
     def of(
         cls, rows: DataFrame, by: Sequence[str], limit: int, row_weight: str = "1"
     ) -> "LargeGroups | None":
-        """The groups that weigh more than ``limit``, if any. ``row_weight`` is an SQL expression."""
+        """The groups that weigh more than ``limit``, if any, by an SQL ``row_weight``."""
         sizes = rows.groupBy(*by).agg(F.expr(f"sum({row_weight}) AS weight"))
         large = broadcast_if_few(sizes.where(f"weight > {int(limit)}"))
         return None if large.isEmpty() else cls(list(by), large.select(*by))

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pagekin.kernels.arrays import Columns
 from pagekin.limits import Limit
 from pagekin.operators.arrow import map_groups
-from pagekin.operators.skew import broadcast_if_few, core_count, deal_out, lookup
+from pagekin.operators.skew import broadcast_if_few, core_count, deal_out, lookup, task_count
+
+# Many heavy tiles are dealt to up to this many times the usual tasks, so that all end together.
+_MOST_ROUNDS = 4
 
 
 @dataclass(frozen=True)
@@ -26,21 +29,24 @@ class Tiles:
     A tile is named by the group columns and ``tile_no``. ``is_left`` tells a row's side in it.
 
     Attributes:
-        is_split: whether any group has more than one tile.
+        n_heavy: how many tiles the groups have that are large enough to be split.
         is_right_split: whether the right side of any group has more than one block.
     """
 
     rows: DataFrame
     by: Sequence[str]
-    is_split: bool
+    n_heavy: int
     is_right_split: bool
 
     def apply(self, kernel: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
         """Call ``kernel`` on the rows of each tile."""
         key = [*self.by, "tile_no"]
-        if not self.is_split:
+        if not self.n_heavy:
             return map_groups(self.rows, key, kernel, schema)
-        return map_groups(deal_out(self.rows, self.by, "tile_no"), [*key, "task"], kernel, schema)
+        usual = task_count(self.rows)
+        n_tasks = min(max(2 * self.n_heavy, usual), _MOST_ROUNDS * usual)
+        dealt = deal_out(self.rows, self.by, "tile_no", n_tasks)
+        return map_groups(dealt, [*key, "task"], kernel, schema)
 
 
 def search_tiles(
@@ -53,7 +59,8 @@ def search_tiles(
     """Tiles in which each query, on the left, meets each candidate of its group exactly once.
 
     Candidates are split only as far as memory demands, since a query that meets them all in one
-    tile needs no merge afterwards. Queries are split further to keep all cores busy.
+    tile needs no merge afterwards. Queries are split further to keep all cores busy, but only
+    as far as their group's share of all the work, because each such split copies the candidates.
 
     Args:
         ids: the columns, from either side, that tell the rows of a group apart.
@@ -63,20 +70,15 @@ def search_tiles(
     rows = queries.selectExpr("*", "true AS is_left").unionByName(
         candidates.selectExpr("*", "false AS is_left"), allowMissingColumns=True
     )
-    to_fill_cores = f"least(ceil(n_left / {least}), ceil({core_count(rows)} / right_blocks))"
-    grid = (
-        rows.groupBy(*by)
-        .agg(
-            F.expr(f"sum(if(is_left, {row_weight}, 0)) AS n_left"),
-            F.expr(f"greatest(ceil(sum(if(is_left, 0, {row_weight})) / {most}), 1) right_blocks"),
-        )
-        .selectExpr(
-            *by,
-            f"int(greatest(ceil(n_left / {most}), {to_fill_cores}, 1)) AS left_blocks",
-            "int(right_blocks) AS right_blocks",
-        )
+    sizes = rows.groupBy(*by).agg(
+        F.expr(f"sum(if(is_left, {row_weight}, 0)) AS n_left"),
+        F.expr(f"sum(if(is_left, 0, {row_weight})) AS n_right"),
     )
-    rows, splits = _with_grid(rows, grid, by)
+    right_blocks = f"greatest(ceil(n_right / {most}), 1)"
+    to_fill_cores = f"least(ceil(n_left / {least}), round(n_cores / {right_blocks}))"
+    left_blocks = f"greatest(ceil(n_left / {most}), {to_fill_cores}, 1)"
+    heavy = sizes.where(f"n_left > {min(least, most)} OR n_right > {most}")
+    rows, splits = _with_grid(rows, by, heavy, left_blocks, right_blocks)
     own = f"pmod(xxhash64({', '.join(ids)}), if(is_left, left_blocks, right_blocks))"
     other = "explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"
     tile_no = F.expr("if(is_left, own, other) * right_blocks + if(is_left, other, own)")
@@ -91,12 +93,11 @@ def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:
     In a tile that pairs a block with itself, marked ``is_diagonal``, all rows are on the left.
     """
     most, least = Limit.PAIR_BLOCK_ROWS.of(vectors), Limit.MIN_BLOCK_ROWS.of(vectors)
-    to_fill_cores = f"least(ceil(count(*) / {least}), ceil(sqrt({4 * core_count(vectors)})))"
-    blocks = f"int(greatest(ceil(count(*) / {most}), {to_fill_cores}, 1))"
-    grid = vectors.groupBy(*by).agg(
-        F.expr(f"{blocks} AS left_blocks"), F.expr(f"{blocks} AS right_blocks")
-    )
-    rows, splits = _with_grid(vectors, grid, by)
+    sizes = vectors.groupBy(*by).agg(F.expr("count(*) AS n_left"), F.expr("count(*) AS n_right"))
+    to_fill_cores = f"least(ceil(n_left / {least}), ceil(sqrt(4 * n_cores)))"
+    blocks = f"greatest(ceil(n_left / {most}), {to_fill_cores}, 1)"
+    heavy = sizes.where(f"n_left > {min(least, most)}")
+    rows, splits = _with_grid(vectors, by, heavy, blocks, blocks)
     placed = rows.selectExpr(
         *vectors.columns,
         f"pmod(xxhash64({id_column}), left_blocks) AS own",
@@ -116,14 +117,24 @@ def paired_blocks(visits: DataFrame, kept: Sequence[str]) -> DataFrame:
 
 
 def _with_grid(
-    rows: DataFrame, grid: DataFrame, by: Sequence[str]
-) -> tuple[DataFrame, tuple[bool, bool]]:
-    """Give each row its group's block counts, and tell whether any group or right side is split."""
-    split = broadcast_if_few(grid.where("left_blocks > 1 OR right_blocks > 1"))
-    example = split.select("left_blocks", "right_blocks").first()
-    if by and example:
-        rows = lookup(rows, split, by, "left").fillna(1, ["left_blocks", "right_blocks"])
-        return rows, (True, not split.where("right_blocks > 1").isEmpty())
-    left, right = example or (1, 1)
+    rows: DataFrame, by: Sequence[str], heavy: DataFrame, left_blocks: str, right_blocks: str
+) -> tuple[DataFrame, tuple[int, bool]]:
+    """Give each row its group's block counts; count the heavy tiles; tell if a right side is split.
+
+    The counts are SQL expressions on the ``heavy`` groups' ``n_left`` and ``n_right``, and on
+    ``n_cores``, the cores that fall to a group by its share of their pairs.
+    """
+    heavy, counts = broadcast_if_few(heavy), ["left_blocks", "right_blocks"]
+    if heavy.isEmpty():
+        return rows.withColumns(dict.fromkeys(counts, F.lit(1))), (0, False)
+    pairs = F.expr("double(n_left) * greatest(n_right, 1)")
+    n_cores = core_count(rows) * pairs / heavy.agg(F.sum(pairs)).first()[0]
+    grid = heavy.withColumn("n_cores", n_cores).selectExpr(
+        *by, f"bigint({left_blocks}) AS left_blocks", f"bigint({right_blocks}) AS right_blocks"
+    )
+    totals = "sum(left_blocks * right_blocks)", "max(left_blocks)", "max(right_blocks)"
+    n_tiles, left, right = grid.selectExpr(*totals).first()
+    if by:
+        return lookup(rows, grid, by, "left").fillna(1, counts), (n_tiles, right > 1)
     rows = rows.selectExpr("*", f"{left} AS left_blocks", f"{right} AS right_blocks")
-    return rows, (left * right > 1, right > 1)
+    return rows, (n_tiles, right > 1)

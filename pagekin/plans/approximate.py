@@ -59,14 +59,17 @@ def approx_phrase_search(
     limit: int = TOP_NEIGHBORS,
     recall: float = 0.94,
 ) -> DataFrame:
-    """Index the whole wiki under ``search_index``, and answer the free-text requests from it."""
+    """Index the whole wiki under ``search_index``, and answer the free-text requests from it.
+
+    How widely to search is stored with the index, so later searches of it need no trial.
+    """
     wiki = Wiki(spark, data_dir)
     model = supplied_model(wiki)
     path = f"{output_folder(spark, output_dir)}/search_index"
-    CellIndex.build(model.embed(exported_documents(wiki))).save(path)
-
     phrases = materialize(model.embed(search_phrases(wiki).drop("workspace")))
-    return CellIndex.load(spark, path).matches(Search(limit=limit), phrases, recall)
+    search = Search(limit=limit)
+    CellIndex.build(model.embed(exported_documents(wiki))).tuned(search, phrases, recall).save(path)
+    return CellIndex.load(spark, path).matches(search, phrases)
 
 
 def approx_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,11 +133,12 @@ def test_the_trial_grows_where_few_queries_have_a_match(spark):
     assert found.count() >= 0.95 * search.matches(vectors, as_neighbors(vectors)).count() > 30
 
 
-def test_the_stored_index_holds_every_copy(spark, tmp_path):
+def test_the_stored_index_holds_every_copy_and_its_probes(spark, tmp_path):
     points = np.random.default_rng(4).normal(size=(100, 8))
     points[:50] = points[0]
     approximate.approx_phrase_search(spark, wiki_of_points(tmp_path / "wiki", points), tmp_path)
-    assert CellIndex.load(spark, f"{tmp_path}/search_index").members.count() == 100
+    stored = CellIndex.load(spark, f"{tmp_path}/search_index")
+    assert stored.members.count() == 100 and stored.probes == 2
 
 
 @pytest.mark.parametrize("spread, most_probes", [(0.3, 6), (30.0, 64)], ids=["clustered", "noise"])

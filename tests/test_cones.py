@@ -100,7 +100,8 @@ def test_close_pairs_need_few_of_the_tiles(spark, small_blocks):
     hashed = pair_tiles(vectors, ["workspace"], "doc_id").rows
     steered = close_pair_tiles(vectors, ["workspace"], "doc_id", 0.98).rows
     size = "count(*)", "count(DISTINCT tile_no)"
-    (all_rows, all_tiles), (rows, tiles) = (it.selectExpr(*size).first() for it in (hashed, steered))
+    all_rows, all_tiles = hashed.selectExpr(*size).first()
+    rows, tiles = steered.selectExpr(*size).first()
     assert rows < all_rows / 8 and tiles < all_tiles / 3
 
 

@@ -72,6 +72,13 @@ def test_no_tile_grows_with_its_workspace(spark, skewed, kind):
     assert tiles.apply(measure, "n_rows int").agg(F.max("n_rows")).first()[0] < 1.2 * 2 * 500
 
 
+def test_many_large_groups_are_not_split_just_to_fill_the_cores(spark):
+    n_groups = 2 * spark.sparkContext.defaultParallelism
+    queries = spark.range(5_000 * n_groups).selectExpr(f"id % {n_groups} AS team", "id")
+    candidates = queries.withColumnRenamed("id", "other_id")
+    assert search_tiles(queries, candidates, ["team"], ["id", "other_id"]).n_heavy == n_groups
+
+
 def test_tiles_of_many_strips_find_the_exact_neighbors(spark, skewed):
     hot = skewed.where("workspace = 'hot'")
     ids, vectors = zip(*hot.select("doc_id", "vector").collect(), strict=True)
