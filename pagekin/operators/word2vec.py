@@ -15,7 +15,7 @@ word about equally far, and later ones less and less. So the moves of a rare wor
 of a word that every shard has seen often are averaged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,10 +44,10 @@ from pagekin.kernels.arrays import (
 )
 from pagekin.kernels.lexicon import Lexicon, split_words
 from pagekin.operators.arrow import map_batches, map_partitions, map_parts, other_columns, schema_of
-from pagekin.operators.corpus import split_sentences, word_occurrences
+from pagekin.operators.corpus import split_sentences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
 from pagekin.operators.handover import Handover
-from pagekin.operators.skew import broadcast_if_few, lookup
+from pagekin.operators.skew import LargeGroups, broadcast_if_few, lookup
 from pagekin.operators.vector_algebra import in_doubles
 from pagekin.scratch import materialize, scratch_scope, stage
 
@@ -97,6 +97,11 @@ class SkipGram:
             if getattr(self, name) <= 0:
                 raise ValueError(f"The {name} must be positive, not {getattr(self, name)}")
 
+    @property
+    def one_shard_bytes(self) -> int:
+        """The most text that is not divided."""
+        return min(self.min_shard_bytes, self.max_shard_bytes)
+
     def progress(self, n_tokens: np.ndarray) -> np.ndarray:
         """The share of its full move that a word makes on this many tokens."""
         pull = n_tokens * (self.window + 1) * self.rate
@@ -104,11 +109,23 @@ class SkipGram:
 
 
 def trained_embedder(settings: SkipGram, by: Sequence[str] = ()) -> Embedder:
-    """Embeds documents with word vectors trained on them, apart for each value of ``by``."""
+    """Embeds documents with word vectors trained on them, apart for each value of ``by``.
+
+    A model whose texts make a single shard is trained and used in one task, and never leaves it.
+    """
 
     def embed(documents: DataFrame) -> DataFrame:
         documents = materialize(documents)
-        return WordModel(train_word_vectors(documents, settings, by), by).embed_once(documents)
+        # A row weighs something besides its text, so that a task's vectors are bounded too.
+        sharded = LargeGroups.of(documents, by, settings.one_shard_bytes, "octet_length(text) + 16")
+        if sharded is None:
+            return materialize(_embed_in_place(documents, settings, by))
+        many = sharded.inside(documents)
+        vectors = WordModel(train_word_vectors(many, settings, by), by).embed_once(many)
+        if not by:
+            return vectors
+        others = _embed_in_place(sharded.outside(documents), settings, by)
+        return vectors.unionByName(materialize(others))
 
     return embed
 
@@ -208,7 +225,6 @@ def _shard_sentences(
     documents: DataFrame, settings: SkipGram, by: Sequence[str]
 ) -> tuple[DataFrame, int, int]:
     """Sentences with ``shard``, ``wave`` and ``n_waves``, and any model's most shards and waves."""
-    documents = documents.drop("n_tokens")
     least, most = settings.min_shard_bytes, settings.max_shard_bytes
     shard_bytes = f"least(greatest(sqrt(size / 8 * {least}), {least}), {most})"
     fewest_waves = f"if(n_shards > {_MOST_SHARDS_IN_ONLY_WAVE}, 2, 0)"
@@ -223,15 +239,38 @@ def _shard_sentences(
         planned = lookup(documents, broadcast_if_few(plan), by)
     else:
         planned = documents.selectExpr("*", f"{n_shards} AS n_shards", f"{n_waves} AS n_waves")
-    sentences = split_sentences(planned, settings.sentence_length).selectExpr(
+    return _in_shards(planned, settings, by), n_shards, n_waves
+
+
+def _in_shards(planned: DataFrame, settings: SkipGram, by: Sequence[str]) -> DataFrame:
+    """The sentences of documents that come with the ``n_shards`` and ``n_waves`` of their model."""
+    identity = other_columns(planned, "text", "n_tokens", "n_shards", "n_waves")
+    return split_sentences(planned.drop("n_tokens"), settings.sentence_length).selectExpr(
         *by,
         "sentence",
         "n_waves",
-        f"xxhash64({', '.join(other_columns(documents, 'text'))}, sentence_no) AS draw",
+        f"xxhash64({', '.join(identity)}, sentence_no) AS draw",
         "pmod(draw, n_shards) DIV n_waves AS shard",
         "pmod(draw, n_shards) % n_waves AS wave",
     )
-    return sentences, n_shards, n_waves
+
+
+def _embed_in_place(documents: DataFrame, settings: SkipGram, by: Sequence[str]) -> DataFrame:
+    """The vectors of documents whose models each make a single shard."""
+    kept, by = other_columns(documents, "text"), list(by)
+    no_words = pa.schema({"word": pa.string(), "weights": pa.binary()}).empty_table()
+
+    def train_and_embed(shard: pa.Table, own: pa.Table) -> Columns:
+        model = _train_alone(shard, no_words, settings, by) if shard.num_rows else no_words
+        words, weights = (pa.array(model[field.name], field.type) for field in no_words.schema)
+        lexicon = Lexicon.of(words, from_bytes(weights, np.float32).reshape(-1, settings.width))
+        sums = lexicon.sums(lexicon.terms(column(own, "text")), own.num_rows)
+        return {**take(own, kept), "vector": to_vectors(sums)}
+
+    sentences = _in_shards(documents.selectExpr("*", "1 AS n_shards", "1 AS n_waves"), settings, by)
+    beside = documents.selectExpr("*", "0L AS shard")
+    schema = schema_of(documents, kept, VECTOR)
+    return map_parts(sentences, beside, by, "shard", train_and_embed, schema)
 
 
 def _plan_visits(
@@ -255,10 +294,11 @@ def _plan_visits(
     )
     by_shard = words.groupBy(*key, "wave", "shard").count().repartition(*key)
     in_turn = Window.partitionBy(*key).orderBy("wave")
+    n_tokens = F.sum(F.sum("count")).over(Window.partitionBy(*key))
     visits = by_shard.groupBy(*key, "wave").agg(
         F.expr("collect_list(shard) AS shards"),
         F.lag("wave", 1, first_wave - 1).over(in_turn).alias("previous_wave"),
-        (F.sum(F.sum("count")).over(Window.partitionBy(*key)) < settings.min_count).alias("is_rare"),
+        (n_tokens < settings.min_count).alias("is_rare"),
     )
     if is_seeded or n_waves > 2:
         visits = stage(visits, "previous_wave")
@@ -289,15 +329,11 @@ def _train_wave(
     """The new state of the wave's words, with the next ``wave`` of each. The last has no visits."""
     key, schema = [*by, "word"], schema_of(filed, filed.columns, "wave bigint")
     slices = filed.selectExpr(*key, "weights", "explode(shards) AS shard")
+    if not is_split:
+        alone = partial(_train_alone, settings=settings, by=list(by))
+        return map_parts(sentences, slices, by, "shard", alone, schema)
     train = partial(_train_shard, settings=settings, by=list(by), is_last=next_visits is None)
     move = partial(_moved, settings=settings, key=key)
-
-    def train_alone(shard: pa.Table, model_slice: pa.Table) -> Columns:
-        rows = [pa.table(train(shard, model_slice)), model_slice]
-        return move(pa.concat_tables(rows, promote_options="default"))
-
-    if not is_split:
-        return map_parts(sentences, slices, by, "shard", train_alone, schema)
     report = schema_of(filed, [*key, "n"], "report binary")
     rows = map_parts(sentences, slices, by, "shard", train, report)
     for others in filter(None, [filed.drop("shards"), next_visits]):
@@ -306,6 +342,12 @@ def _train_wave(
     return map_partitions(by_word, lambda batches: map(move, whole_runs(batches, key)), schema)
 
 
+def _train_alone(shard: pa.Table, model: pa.Table, settings: SkipGram, by: list[str]) -> Columns:
+    """The final state of the words of a model that has just this shard."""
+    rows = [pa.table(_train_shard(shard, model, settings, by, is_last=True)), model]
+    return _moved(pa.concat_tables(rows, promote_options="default"), settings, [*by, "word"])
+
+
 def _moved(rows: pa.Table, settings: SkipGram, key: list[str]) -> Columns:
     """The new state of each word that has a ``report`` among the rows.
 
@@ -336,7 +378,8 @@ def _moved(rows: pa.Table, settings: SkipGram, key: list[str]) -> Columns:
     drawn = skip_gram.starting_weights(new_words, settings.width, settings.seed)
     weights[is_new] += np.hstack(drawn[: width // settings.width])
     if not is_new.all():
-        weights[~is_new] += from_bytes(column(earlier, "weights").drop_null(), np.float32)[:, :width]
+        known = from_bytes(column(earlier, "weights").drop_null(), np.float32)
+        weights[~is_new] += known[:, :width]
 
     state = {"n": n_tokens + earlier["n"].fill_null(0).to_numpy(), "weights": to_bytes(weights)}
     if "wave" in rows.column_names:
@@ -363,7 +406,7 @@ def _train_shard(
         weights = from_bytes(column(learned, "weights"), np.float32)
         vectors[rows], contexts[rows] = np.hsplit(weights, 2)
     reported = [vectors] if is_last else [vectors, contexts]
-    before = np.hstack(reported)
+    before = [matrix.copy() for matrix in reported]
 
     if len(tokens):
         number, wave, n_waves = (shard[name][0].as_py() for name in ("shard", "wave", "n_waves"))
@@ -372,7 +415,6 @@ def _train_shard(
         skip_gram.train(vectors, contexts, tokens, sentences, settings.window, rates, random)
 
     counts = np.bincount(tokens, minlength=len(words))
-    report = np.column_stack([*reported, settings.progress(counts).astype(np.float32)])
-    report[:, :-1] -= before
-    packed = to_bytes(report.astype(_REPORTED))
+    moves = [np.subtract(new, old, out=old) for new, old in zip(reported, before, strict=True)]
+    packed = to_bytes(np.hstack([*moves, settings.progress(counts)[:, None]], dtype=_REPORTED))
     return {**group_key(shard, by, len(words)), "word": words, "n": counts, "report": packed}

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from pagekin.operators.embedding import WordModel
 from pagekin.operators.handover import Handover
 from pagekin.operators.word2vec import (
     SkipGram,
@@ -123,12 +124,21 @@ def test_a_wave_writes_only_the_words_that_it_moves(spark, monkeypatch):
 
 
 def test_starting_vectors_reach_whichever_wave_first_needs_them(spark, two_subjects):
-    start = spark.createDataFrame([("rare", [3.0] * 24), ("unused", [1.0] * 24)], WORD_VECTORS_SCHEMA)
-    in_waves = replace(SMALL_SHARDS, min_shard_bytes=40_000, max_shard_bytes=40_000, shards_per_wave=1)
+    given = [("rare", [3.0] * 24), ("unused", [1.0] * 24)]
+    start = spark.createDataFrame(given, WORD_VECTORS_SCHEMA)
+    in_waves = SkipGram(24, min_shard_bytes=40_000, max_shard_bytes=40_000, shards_per_wave=1)
     vectors = vectors_by_word(train_word_vectors(two_subjects, in_waves, start=start))
     assert vectors.keys() == {*ANIMALS, *PLANTS, "rare"} and (vectors["rare"] == 3).all()
 
 
+def test_small_models_that_never_leave_their_task_embed_like_stored_ones(spark, two_subjects):
+    blank = spark.createDataFrame([("blank", 0, " ")], two_subjects.schema)
+    documents = two_subjects.where("doc_id < if(workspace = 'w0', 90, 9)").union(blank)
+    model = WordModel(train_word_vectors(documents, SMALL_SHARDS, ["workspace"]), ["workspace"])
+    in_place = trained_embedder(SMALL_SHARDS, ["workspace"])(documents)
+    assert rows_of(in_place) == rows_of(model.embed(documents))
+
+
 def test_one_word_sentences_leave_the_random_start(two_subjects):
     trained, untrained = (
         [row.vector for row in embed(two_subjects).orderBy("doc_id").collect()]
