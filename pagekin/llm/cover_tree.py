@@ -29,7 +29,7 @@ _SLACK = 1e-6
 
 
 def on_grid(vector: Column | str, steps: int) -> Column:
-    """Each component x as floor(steps * x), in a double. Null and non-finite ones stay as they are."""
+    """Each component x as floor(steps * x), in a double. Null and non-finite ones stay so."""
 
     def snap(component: Column) -> Column:
         scaled = component.cast("double") * steps

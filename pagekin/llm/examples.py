@@ -31,9 +31,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 def within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
     """Of a bounded sample with distinct ids, whole texts in a seeded order while they fit."""
-    sizes = examples.selectExpr("xxhash64(doc_id)", "doc_id", "nvl(octet_length(text), 0)").collect()
+    sizes = examples.selectExpr("xxhash64(doc_id)", "doc_id", "nvl(octet_length(text), 0)")
     left_out = []
-    for _, doc_id, size in sorted(sizes):
+    for _, doc_id, size in sorted(sizes.collect()):
         if size <= max_bytes:
             max_bytes -= size
         else:

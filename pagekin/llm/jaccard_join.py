@@ -273,7 +273,8 @@ class _Tile:
         places, found = self._index.join(self._set(head)[: self._n_prefix[head]])
         best_overlaps = np.minimum(self._lengths[head] - places, self._entry_rests[found])
         met, passes = self._entry_heads[found], np.zeros(len(self.sizes), dtype=bool)
-        passes[met[_suffices(best_overlaps, self.sizes[head] + self.sizes[met], self._ratio)]] = True
+        totals = self.sizes[head] + self.sizes[met]
+        passes[met[_suffices(best_overlaps, totals, self._ratio)]] = True
         return passes[self._heads]
 
     def _index_host_groups(self) -> None:
@@ -287,9 +288,10 @@ class _Tile:
         self._index = Postings(self._codes[entries], len(self._is_marked))
 
     def _make_bitmaps(self) -> np.ndarray:
-        """By word and row. Two sets differ in at least as many shingles as their bitmaps in bits."""
+        """By word and row. Two sets differ in no fewer shingles than their bitmaps in bits."""
         differences = 2 * self._lengths.mean() * float((1 - self._ratio) / (1 + self._ratio))
-        bitmaps = np.zeros((int(_BITS_PER_DIFFERENCE * differences) // 64 + 1, len(self.sizes)), "u8")
+        n_words = int(_BITS_PER_DIFFERENCE * differences) // 64 + 1
+        bitmaps = np.zeros((n_words, len(self.sizes)), np.uint64)
         rows = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self._lengths)
         cells = self._codes // 64 % len(bitmaps) * len(self.sizes) + rows
         np.bitwise_or.at(bitmaps.ravel(), cells, np.uint64(1) << (self._codes % 64).astype("u1"))

@@ -131,7 +131,7 @@ def _script_of(value: Column) -> Column:
 
 
 def _permuted_names(roles: DataFrame, secrets: DataFrame) -> DataFrame:
-    """Each initial and given name with the one before it in a keyed cycle of its script and kind."""
+    """Each initial and given name with the one before it in a keyed cycle of its like."""
     letters = F.explode(F.lit(list(ascii_lowercase))).alias("value")
     initials = secrets.where("kind = 'initial'").select(letters, "kind")
     known = initials.union(roles.select("value", "gender")).join(secrets, "kind")

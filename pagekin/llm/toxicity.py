@@ -46,7 +46,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id, label``) from a sample of at most ``max_examples`` documents.
 
-    The sample is also bounded to whole texts of ``max_bytes`` in all, which bounds the fit's memory.
+    Its whole texts also come to at most ``max_bytes``, which bounds the memory of the fit.
     Spark counts every cue of the sample by label and proposes the ``max_cues`` most typical of
     toxic documents. Only the numbers of those cues, by sentence, are collected for the fit. Null
     and conflicting labels are ignored, and a repeated id or text counts once. Without toxic

@@ -145,7 +145,8 @@ def test_other_columns_of_pieces_are_kept_and_unfit_lengths_refused(spark):
 
 
 def test_pieces_without_ids_are_placed_alike_in_any_order(spark):
-    rows, schema = [(None, 0, 3, n) for n in range(40)], "doc_id int, piece int, length int, ids int"
+    rows = [(None, 0, 3, n) for n in range(40)]
+    schema = "doc_id int, piece int, length int, ids int"
     first, again = (pack_pieces(spark.createDataFrame(it, schema), 9) for it in (rows, rows[::-1]))
     assert rows_of(first) == rows_of(again)
 

@@ -167,7 +167,8 @@ def test_planted_entities_map_one_to_one_and_all_else_stays(spark):
     filler = ", it was said; The next is "
     mapping = set()
     for mentions, text in zip(planted, replaced(spark, map(filler.join, planted)), strict=True):
-        mapping |= set(zip(" ".join(mentions).split(), text.replace(filler, " ").split(), strict=True))
+        before, after = " ".join(mentions).split(), text.replace(filler, " ").split()
+        mapping |= set(zip(before, after, strict=True))
     originals, stand_ins = map(set, zip(*mapping, strict=True))
     assert len(mapping) == len(originals) == len(stand_ins) and all(a != b for a, b in mapping)
     assert originals & stand_ins <= set(GIVEN_NAMES["Latin", "male"])
