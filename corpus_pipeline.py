@@ -61,7 +61,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces, with their ids, in sequences.
 
-    A null or empty text is one piece with just the end token. Every repeated row gets its own places.
+    A null or empty text is one piece with just the end token. Each repeated row is placed.
     """
     return pack_documents(docs, tokenizer_file(), queries.SEQUENCE_TOKENS, queries.END_ID)
 
