@@ -53,7 +53,8 @@ def _with_last_build(wiki: Wiki) -> DataFrame:
     requests = requests.selectExpr("request_id", "requested_at", "workspace", "id AS doc_id")
     messages = wiki.table("refresh_messages").where(F.col("message") == BUILD_MESSAGE)
     builds = messages.selectExpr("workspace", "sent_at AS time", "sent_at AS value").distinct()
-    return materialize(as_of(requests.distinct(), "requested_at", builds, ["workspace"], "built_at"))
+    dated = as_of(requests.distinct(), "requested_at", builds, ["workspace"], "built_at")
+    return materialize(dated)
 
 
 def _published_lists(wiki: Wiki, history: DataFrame, served: DataFrame, limit: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to survive executor loss.
 
-They last until the application ends or, if they are made within a ``scratch_scope``, until that does.
+They last as long as the application, or as the ``scratch_scope`` within which they were made.
 """
 
 import atexit

@@ -204,7 +204,8 @@ class KeyedTable(_NumberedFolders):
     def _take_snapshot_if_due(self, last: _Write, bucket_bytes: int) -> None:
         writes, n_buckets, span = self._writes_in_effect(), 1, 1
         if self._is_bucketed:
-            self._sizes = {it: self._sizes.get(it) or size_of(self.spark, it.folder) for it in writes}
+            known = self._sizes
+            self._sizes = {it: known.get(it) or size_of(self.spark, it.folder) for it in writes}
             n_buckets = 1 << (sum(self._sizes.values()) // bucket_bytes).bit_length()
         is_outgrown = n_buckets >= _OUTGROWN * last.n_buckets
 
@@ -263,7 +264,9 @@ class KeyedTable(_NumberedFolders):
             in_range &= F.col(name).between(lowest, highest)
         return lambda rows: lookup(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
 
-    def _store(self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int) -> _Write:
+    def _store(
+        self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int
+    ) -> _Write:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         rows = rows.withColumn("version", F.lit(version)).to(self._reader.parquet().schema)
@@ -302,5 +305,5 @@ class StateTable(KeyedTable):
 
 
 def _bucket(n_buckets: int) -> Column:
-    """The subfolder that holds a workspace's rows. Stored tables depend on this staying as it is."""
+    """The subfolder that holds a workspace's rows. Stored tables depend on this rule."""
     return F.expr(f"pmod(hash(workspace), {n_buckets}) AS bucket")

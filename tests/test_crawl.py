@@ -160,10 +160,12 @@ def test_a_token_that_expires_on_the_way_is_renewed(spark, transport):
     tokens = iter(["made-up-short-lived", TOKEN])
 
     def get(url, headers, timeout):
-        is_in_time = url.endswith(("/w/entities", "/a"))
-        return transport.get(url, {"Authorization": f"Bearer {TOKEN}"} if is_in_time else headers, 1)
+        if url.endswith(("/w/entities", "/a")):
+            headers = {"Authorization": f"Bearer {TOKEN}"}
+        return transport.get(url, headers, timeout)
 
-    assert crawl(spark, replace(transport, get=get), tokens.__next__)[0] == crawl(spark, transport)[0]
+    renewed, _ = crawl(spark, replace(transport, get=get), tokens.__next__)
+    assert renewed == crawl(spark, transport)[0]
     refused, _ = crawl(spark, transport, lambda: uuid.uuid4().hex)
     assert refused == [(f"{API}/workspaces/w/entities", "http_error")]
 

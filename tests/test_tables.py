@@ -70,8 +70,8 @@ def test_buckets_multiply_as_a_table_grows_and_any_reader_finds_their_number(spa
 
 
 def test_a_table_from_before_the_count_was_stored_has_sixteen_buckets(spark, tmp_path):
-    rows = spark.range(40).selectExpr("string(id) workspace", "1 key", "false removed", "0L version")
-    bucketed = rows.selectExpr("*", "pmod(hash(workspace), 16) AS bucket").coalesce(1)
+    rows = spark.range(40).selectExpr("string(id) workspace", "1 key", "false removed")
+    bucketed = rows.selectExpr("*", "0L version", "pmod(hash(workspace), 16) AS bucket").coalesce(1)
     bucketed.write.partitionBy("bucket").parquet(f"{tmp_path}/00000000-changes-abc")
     table = KeyedTable(spark, tmp_path, f"workspace string, {PAIRS}", ["workspace", "key"])
     wanted = table.merge(spark.sql("SELECT '7' AS workspace, 2 AS key")).select("workspace")
