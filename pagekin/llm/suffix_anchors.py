@@ -3,8 +3,8 @@
 A window is a string of the length from which a repeat counts. Each window is represented by one
 suffix that starts inside it, its anchor, which the window's own bytes determine. So equal windows
 have their anchors at the same offset, and neighboring windows mostly share one. A suffix is cut
-where its last window ends, and is followed by the bytes before it, backwards, as far as its first
-window starts. Two windows are then equal exactly if their suffixes agree far enough in both parts.
+where its last window ends, and is followed by the bytes before it, from where its first window
+starts. Two windows are equal exactly if the texts agree far enough on both sides of their anchors.
 
 The start of a suffix that lies within all of its windows is its key. Only suffixes with the same
 key can stand for equal windows, so the key decides which task merges a suffix. If too many
@@ -92,9 +92,9 @@ class Anchoring:
         return [*steps, (suffixes, self._key_hashes(data, suffixes, len(self.crowded)))]
 
     def strings(self, data: bytes, suffixes: np.ndarray) -> list[bytes]:
-        """Each suffix as far as its windows go, followed by the bytes before it, backwards."""
+        """Each suffix as far as its windows go, followed by the bytes before it."""
         return [
-            data[anchor : anchor - near + self.length] + data[anchor - far : anchor][::-1]
+            data[anchor : anchor - near + self.length] + data[anchor - far : anchor]
             for anchor, near, far in suffixes[["anchor", "near", "far"]].tolist()
         ]
 
@@ -109,7 +109,8 @@ class Anchoring:
         """The windows that two suffixes of a merged run have in common, as narrowed suffixes."""
         run = run.take(np.flatnonzero(_longest(run.shared) + run.records["far"] >= self.length))
         near, far = run.records["near"], run.records["far"]
-        before = [s[self.length - n :] for s, n in zip(run.strings, near.tolist(), strict=True)]
+        cuts = (self.length - near).tolist()
+        before = [string[cut:][::-1] for string, cut in zip(run.strings, cuts, strict=True)]
         backwards = Run.sort(before, np.arange(len(before)))
         places = np.argsort(backwards.records)
         near = np.maximum(near, self.length - _longest(run.shared))

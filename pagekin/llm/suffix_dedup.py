@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pagekin.kernels.arrays import Columns, run_starts, to_lists
 from pagekin.limits import Limit
 from pagekin.llm.suffix_anchors import SUFFIX, Anchoring, hash_bytes
-from pagekin.llm.suffix_runs import Run, merge_runs
+from pagekin.llm.suffix_runs import FrontCoder, Run, merge_runs
 from pagekin.operators.arrow import map_groups, map_partitions
 from pagekin.operators.skew import lookup, spread, task_count
 
@@ -37,6 +37,8 @@ _PARCELS = "buckets bigint, lane bigint, run binary, spans binary"
 _SLICE_BYTES = 1 << 18
 # How often a key that just counts as crowded is expected in the sample.
 _SAMPLED_WHEN_CROWDED = 256
+# Runs are compressed against this many excerpts of this many bytes.
+_EXCERPTS, _EXCERPT_BYTES = 256, 1_024
 
 
 def remove_repeated_strings(
@@ -44,7 +46,7 @@ def remove_repeated_strings(
     length: int = 200,
     reach: int | None = None,
     run_suffixes: int = 100_000,
-    fan_out: int = 2_048,
+    fan_out: int = 8_192,
 ) -> DataFrame:
     """Remove each byte of a ``length``-byte string that also starts anywhere else in any text.
 
@@ -75,7 +77,9 @@ def remove_repeated_strings(
     n_runs = math.ceil(2 * n_bytes / (anchoring.reaches[0] + 1) / run_suffixes)
 
     anchoring = _with_crowded_keys(anchoring, texts, run_suffixes / 2)
-    sort = _MergeSort(anchoring, run_suffixes, max(n_runs, task_count(docs)), fan_out)
+    excerpts = texts.selectExpr(f"substring(binary(text), 1, {_EXCERPT_BYTES})").take(_EXCERPTS)
+    sample = b"".join(excerpt for (excerpt,) in excerpts)
+    sort = _MergeSort(anchoring, run_suffixes, max(n_runs, task_count(docs)), fan_out, sample)
     covered = sort.repeated_spans(texts).groupBy(*_TEXT_KEY)
     covered = covered.agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
     cut = lookup(keyed, covered, _TEXT_KEY, "left").withColumn(
@@ -103,6 +107,7 @@ class _MergeSort:
     run_suffixes: int
     n_buckets: int
     fan_out: int
+    sample: bytes
 
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Spans that together cover exactly the repeated windows. They may overlap."""
@@ -138,10 +143,10 @@ class _MergeSort:
             yield self._parcels(Run.sort(strings, np.concatenate(records)), [], width)
 
     def _relay(self, width: int, parcels: pa.Table) -> Iterator[Columns]:
-        yield self._parcels(*_merged(parcels), width)
+        yield self._parcels(*self._merged(parcels), width)
 
     def _resolve(self, parcels: pa.Table) -> Iterator[Columns]:
-        run, known = _merged(parcels)
+        run, known = self._merged(parcels)
         run, copies = self.anchoring.without_copies(run)
         found = [self._spans(copies), self._spans(self.anchoring.repeated_windows(run))]
         spans = np.concatenate([*known, *found])
@@ -153,7 +158,8 @@ class _MergeSort:
         ranges = run.records["bucket"] // width
         order = np.argsort(ranges, kind="stable")
         starts = run_starts(ranges[order])
-        runs = [run.take(rows).encode() for rows in np.split(order, starts)[1:]]
+        coder = FrontCoder(SUFFIX, self.sample)
+        runs = [coder.encode(run.take(rows)) for rows in np.split(order, starts)[1:]]
         spans = [some.tobytes() for some in (*known, self._spans(copies)) if len(some)]
         draws = hash_bytes([*runs, *spans])
         anywhere = draws[len(runs) :] % self.n_buckets // width
@@ -176,12 +182,12 @@ class _MergeSort:
         spans["end"] = last[np.roll(opens, -1)] + self.anchoring.length
         return spans
 
-
-def _merged(parcels: pa.Table) -> tuple[Run, list[np.ndarray]]:
-    """The parcels' runs as one, and their spans, whatever the order in which they came."""
-    runs, spans = (sorted(parcels[name].drop_null().to_pylist()) for name in ("run", "spans"))
-    runs = [Run.decode(run, SUFFIX) for run in runs] or [Run.sort([], np.empty(0, SUFFIX))]
-    return merge_runs(runs), [np.frombuffer(some, _SPAN) for some in spans]
+    def _merged(self, parcels: pa.Table) -> tuple[Run, list[np.ndarray]]:
+        """The parcels' runs as one, and their spans, whatever the order in which they came."""
+        packed, spans = (sorted(parcels[name].drop_null().to_pylist()) for name in ("run", "spans"))
+        runs = map(FrontCoder(SUFFIX, self.sample).decode, packed)
+        merged = merge_runs([Run.sort([], np.empty(0, SUFFIX)), *runs])
+        return merged, [np.frombuffer(some, _SPAN) for some in spans]
 
 
 class _Slice:

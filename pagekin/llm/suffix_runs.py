@@ -12,6 +12,7 @@ import zstandard
 
 # What a run that has no strings left shares with any string, so that it loses every match.
 _EXHAUSTED = -1
+_COMPRESSION_LEVEL = 6
 
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
@@ -50,33 +51,42 @@ class Run(NamedTuple):
         shared = np.minimum.reduceat(self.shared[: rows[-1] + 1], np.append(0, rows[:-1] + 1))
         return Run([self.strings[row] for row in rows.tolist()], shared, self.records[rows])
 
-    def encode(self) -> bytes:
-        """The run without the bytes that each string shares with the one before, compressed."""
-        tails = [s[n:] for s, n in zip(self.strings, self.shared.tolist(), strict=True)]
-        heads = np.empty(len(tails), _head_type(self.records.dtype))
-        heads["shared"], heads["record"] = self.shared, self.records
+
+class FrontCoder:
+    """Packs runs without the bytes that each string shares with the one before.
+
+    What is left is compressed against a ``sample`` of text that both sides know, so that a run of a
+    dozen strings shrinks nearly as much as a long one.
+    """
+
+    def __init__(self, record_type: np.dtype, sample: bytes = b""):
+        self._head_type = np.dtype([("shared", "<i4"), ("tail", "<i4"), ("record", record_type)])
+        known = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+        self._compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, known)
+        self._decompressor = zstandard.ZstdDecompressor(known)
+
+    def encode(self, run: Run) -> bytes:
+        """The run as one binary value."""
+        tails = [s[n:] for s, n in zip(run.strings, run.shared.tolist(), strict=True)]
+        heads = np.empty(len(tails), self._head_type)
+        heads["shared"], heads["record"] = run.shared, run.records
         heads["tail"] = list(map(len, tails))
         # The same byte of all heads in a row is mostly zeros, which compress to nothing.
         planes = heads.view(np.uint8).reshape(-1, heads.itemsize).T.tobytes()
-        return zstandard.compress(b"".join([len(tails).to_bytes(4), planes, *tails]))
+        return self._compressor.compress(b"".join([len(tails).to_bytes(4), planes, *tails]))
 
-    @classmethod
-    def decode(cls, encoded: bytes, record_type: np.dtype) -> "Run":
+    def decode(self, encoded: bytes) -> Run:
         """The run that ``encode`` was given."""
-        plain, head_type = zstandard.decompress(encoded), _head_type(record_type)
-        size = int.from_bytes(plain[:4]) * head_type.itemsize
-        planes = np.frombuffer(plain, np.uint8, size, 4).reshape(head_type.itemsize, -1)
-        heads = np.frombuffer(planes.T.tobytes(), head_type)
+        plain, head_size = self._decompressor.decompress(encoded), self._head_type.itemsize
+        size = int.from_bytes(plain[:4]) * head_size
+        planes = np.frombuffer(plain, np.uint8, size, 4).reshape(head_size, -1)
+        heads = np.frombuffer(planes.T.tobytes(), self._head_type)
         strings, string, at = [], b"", 4 + size
         for shared, tail in zip(heads["shared"].tolist(), heads["tail"].tolist(), strict=True):
             string = string[:shared] + plain[at : at + tail]
             strings.append(string)
             at += tail
-        return cls(strings, heads["shared"], heads["record"])
-
-
-def _head_type(record_type: np.dtype) -> np.dtype:
-    return np.dtype([("shared", "<i4"), ("tail", "<i4"), ("record", record_type)])
+        return Run(strings, heads["shared"], heads["record"])
 
 
 def merge_runs(runs: Sequence[Run]) -> Run:

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pagekin.llm import queries, suffix_dedup, suffix_runs
 from pagekin.llm.suffix_anchors import Anchoring
 from pagekin.llm.suffix_dedup import remove_repeated_strings
-from pagekin.llm.suffix_runs import Run, merge_runs
+from pagekin.llm.suffix_runs import FrontCoder, Run, merge_runs
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import TINY_LIMITS, rows_of, settings
 
@@ -50,7 +50,8 @@ def numbered_run(strings: list[bytes], first: int = 0) -> Run:
 @hypothesis.given(st.lists(STRINGS, min_size=1, max_size=7))
 def test_front_coded_runs_merge_into_sorted_order(lists):
     runs = [numbered_run(strings, 100 * number) for number, strings in enumerate(lists)]
-    merged = merge_runs([Run.decode(run.encode(), run.records.dtype) for run in runs])
+    coder = FrontCoder(runs[0].records.dtype, sample=b"abab" * len(lists[0]))
+    merged = merge_runs([coder.decode(coder.encode(run)) for run in runs])
     expected = sorted(string for strings in lists for string in strings)
     assert merged.strings == expected == [lists[n // 100][n % 100] for n in merged.records]
     neighbors = zip([b"", *expected], expected, strict=False)
