@@ -25,7 +25,9 @@ def has_direction(vector: Column | str) -> Column:
     """Whether cosines exist for the vector: its elements are finite and not all zero."""
     # Spark orders NaN above infinity, so one comparison rules out both.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return (largest > 0) & (largest < float("inf"))
+    # The extremes pass over null elements, but a search that meets one gives null.
+    is_complete = ~F.array_contains(vector, float("inf"))
+    return (largest > 0) & (largest < float("inf")) & is_complete
 
 
 def cosine(left: Column | str, right: Column | str) -> Column:

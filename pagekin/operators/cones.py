@@ -94,7 +94,7 @@ class Cones:
         """Each row once for every ``other`` block in which it may reach its ``floor``."""
 
         def reach(some: pa.Table, cones: pa.Table) -> Columns:
-            units, floors = unit_rows(to_matrix(some)), some["floor"].to_numpy()
+            units, floors = _units(some), some["floor"].to_numpy()
             is_reached = cones_in_reach(units, floors, to_matrix(cones), cones["edge"].to_numpy())
             start, count, size = (cones[it].to_numpy() for it in ("start", "count", "block_rows"))
             row, *ends = block_ranges(is_reached, start // size, (start + count - 1) // size)
@@ -134,7 +134,7 @@ def _fit_axes(vectors: DataFrame, by: Sequence[str], block_rows: int) -> DataFra
     """The group columns, ``cone`` and the axis as ``vector``. A group's axes fit into one tile."""
 
     def fit(sample: pa.Table) -> Iterator[Columns]:
-        units = unit_rows(to_matrix(sample.sort_by("draw")).astype(np.float64))
+        units = _units(sample.sort_by("draw"))
         axes = chained(fit_centers(units, sample["n_cones"][0].as_py(), np.random.default_rng(0)))
         found = {"cone": np.arange(len(axes)), "vector": to_vectors(axes)}
         yield {**group_key(sample, by, len(axes)), **found}
@@ -150,9 +150,13 @@ def _fit_axes(vectors: DataFrame, by: Sequence[str], block_rows: int) -> DataFra
     return map_groups(sample, by, fit, schema_of(vectors, by, "cone int", VECTOR))
 
 
+def _units(rows: pa.Table) -> np.ndarray:
+    return unit_rows(to_matrix(rows).astype(np.float64, copy=False))
+
+
 def _nearest(rows: pa.Table, cones: pa.Table) -> Columns:
     """Each row's nearest ``cone``, that cone's ``row`` and their cosine as ``edge``."""
-    closeness = unit_rows(to_matrix(rows).astype(np.float64)) @ to_matrix(cones).T
+    closeness = _units(rows) @ to_matrix(cones).T
     nearest = closeness.argmax(axis=1)
     return {"row": nearest, **take(cones, ["cone"], nearest), "edge": closeness.max(axis=1)}
 

@@ -19,7 +19,7 @@ from pagekin.operators.arrow import map_groups
 from pagekin.operators.skew import broadcast_if_few, core_count, deal_out, lookup, task_count
 
 # Many heavy tiles are dealt to up to this many times the usual tasks, so that all end together.
-_MOST_ROUNDS = 4
+_MOST_TASKS_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Tiles:
         if not self.n_heavy:
             return map_groups(self.rows, key, kernel, schema)
         usual = task_count(self.rows)
-        n_tasks = min(max(2 * self.n_heavy, usual), _MOST_ROUNDS * usual)
+        n_tasks = min(max(2 * self.n_heavy, usual), _MOST_TASKS_FACTOR * usual)
         dealt = deal_out(self.rows, self.by, "tile_no", n_tasks)
         return map_groups(dealt, [*key, "task"], kernel, schema)
 

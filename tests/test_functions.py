@@ -110,6 +110,10 @@ def test_scores_show_four_decimals_rounded_half_up():
     assert shown == ["0.0000", "0.0313", "0.5000", "1.0000", "1.0000"]
 
 
+def test_a_vector_with_a_null_element_has_no_direction(evaluate):
+    assert not any(evaluate(has_direction, [[1.0, None], [None]], "array<float>"))
+
+
 def test_vector_functions(evaluate):
     def against_one_one(vector):
         other = F.array(F.lit(1.0), F.lit(1.0))
