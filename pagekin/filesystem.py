@@ -51,28 +51,38 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new folder in ``parent`` that is removed again when the application ends."""
-    folder = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    filesystem, located = _locate(spark, folder)
-    filesystem.deleteOnExit(located)
-    return folder
+class OwnFolder:
+    """A new folder under a name made up here, which is the only kind that the library removes."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, suffix: str = ""):
+        self.name = f"{prefix}-{uuid.uuid4().hex}{suffix}"
+        self._spark, self._filesystem = spark, _locate(spark, parent)[0]
+        self._located = self._filesystem.makeQualified(_locate(spark, f"{parent}/{self.name}")[1])
+        self.path = self._located.toString()
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has itself created under a name that it made up."""
-    filesystem, located = _locate(spark, folder)
-    filesystem.delete(located, True)
+    def remove(self) -> None:
+        """Remove the folder now, if it exists."""
+        self._filesystem.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._filesystem.mkdirs(self._located)
+        self._filesystem.deleteOnExit(self._located)
+
+    def remove_partition(self, column: str, number: int) -> None:
+        """Remove one numbered partition of the table in the folder."""
+        name = f"{quote(column, safe='')}={number:d}"
+        self._filesystem.delete(_locate(self._spark, f"{self.path}/{name}")[1], True)
 
 
 @contextmanager
-def work_folder(spark: SparkSession, parent: str, prefix: str = "_work") -> Iterator[str]:
-    """Create a new folder in ``parent``, by default hidden from Spark, and remove it afterwards."""
-    folder = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent``, hidden from Spark's readers, and remove it afterwards."""
+    folder = OwnFolder(spark, parent, "_work")
     try:
-        yield folder
+        yield make_folder(spark, folder.path)
     finally:
-        remove_own_folder(spark, folder)
+        folder.remove()
 
 
 def open_in_task(full_name: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -21,7 +21,7 @@ from pagekin.limits import Limit
 from pagekin.operators.arrow import map_groups, other_columns, schema_of
 from pagekin.operators.corpus import DOCUMENT_KEY
 from pagekin.operators.skew import lookup, split_by_size
-from pagekin.scratch import materialize, stage
+from pagekin.scratch import LoopState, materialize, stage
 
 
 class _SmallGraph(NamedTuple):
@@ -76,7 +76,7 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
     def with_joins(large: DataFrame) -> DataFrame:
         sizes = large.groupBy("workspace").agg(F.expr("double(count(*)) AS size"))
         sized = stage(lookup(large, sizes, ["workspace"]))
-        state = sized.selectExpr("*", "1 / size AS importance")
+        loop, state = LoopState(), sized.selectExpr("*", "1 / size AS importance")
         received = F.expr("coalesce(linked, 0) + coalesce(stranded, 0) / size")
         importance = (1 - damping) / F.col("size") + damping * received
         for _ in range(iterations):
@@ -88,7 +88,7 @@ def page_rank(graph: DataFrame, iterations: int, damping: float) -> DataFrame:
             stranded = dead_ends.agg(F.expr("sum(importance) AS stranded"))
             state = sized.join(linked, DOCUMENT_KEY, "left")
             state = lookup(state, stranded, ["workspace"], "left")
-            state = stage(state.select(*sized.columns, importance.alias("importance")))
+            state = loop.advance(state.select(*sized.columns, importance.alias("importance")))
         return state
 
     return _solve(graph, "importance", "double", in_task, with_joins)
@@ -117,11 +117,11 @@ def propagate_labels(graph: DataFrame, iterations: int) -> DataFrame:
         links = large.selectExpr(*DOCUMENT_KEY, "explode(array_append(links, doc_id)) AS voter")
         reverse = links.selectExpr("workspace", "voter AS doc_id", "doc_id AS voter")
         voters = stage(links.join(reverse, links.columns, "left_semi"))
-        labels = large.selectExpr(*DOCUMENT_KEY, "doc_id AS community")
+        loop, labels = LoopState(), large.selectExpr(*DOCUMENT_KEY, "doc_id AS community")
         winner = F.mode("community", deterministic=True).alias("community")
         for _ in range(iterations):
             votes = voters.join(labels.withColumnRenamed("doc_id", "voter"), ["workspace", "voter"])
-            labels = stage(votes.groupBy(*DOCUMENT_KEY).agg(winner))
+            labels = loop.advance(votes.groupBy(*DOCUMENT_KEY).agg(winner))
         return large.join(labels, DOCUMENT_KEY)
 
     return _solve(graph, "community", dict(graph.dtypes)["doc_id"], in_task, with_joins)
@@ -141,6 +141,7 @@ def count_hops(graph: DataFrame) -> DataFrame:
 
     def with_joins(large: DataFrame) -> DataFrame:
         visited = frontier = large.where("doc_id = start_id").selectExpr(*DOCUMENT_KEY, "0 AS hops")
+        loop = LoopState()
         for distance in count(1):
             if frontier.isEmpty():
                 return large.join(visited, DOCUMENT_KEY, "left")
@@ -148,7 +149,7 @@ def count_hops(graph: DataFrame) -> DataFrame:
                 "workspace", "explode(links) AS doc_id", f"{distance} AS hops"
             )
             reached = linked.distinct().join(visited, DOCUMENT_KEY, "left_anti")
-            visited = stage(visited.unionByName(reached).hint("rebalance"))
+            visited = loop.advance(visited.unionByName(reached).hint("rebalance"))
             frontier = visited.where(f"hops = {distance}")
 
     return _solve(graph, "hops", "int", in_task, with_joins)

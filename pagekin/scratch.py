@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekin.filesystem import make_temporary_folder, work_folder
+from pagekin.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,16 +52,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new shared folder, which is removed with its scope or else with the application."""
+    folder = OwnFolder(spark, checkpoint_folder(spark), purpose)
     if scope := _scope.get():
-        return scope.enter_context(work_folder(spark, checkpoint_folder(spark), purpose))
-    return make_temporary_folder(spark, checkpoint_folder(spark), purpose)
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder that its caller chose, or else a new scratch folder."""
-    return str(output_dir) if output_dir else scratch_folder(spark, "output")
+    return str(output_dir) if output_dir else scratch_folder(spark, "output").path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -79,7 +82,24 @@ def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
     A checkpoint keeps the size that was estimated for its plan, and in a loop of joins those
     estimates multiply until planning stalls. A table starts each iteration from its true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored_in(scratch_folder(frame.sparkSession, "stage"), frame, *partition_by)
+
+
+class LoopState:
+    """Stages one state of a loop after another, and keeps only the newest."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Stage the next state, which may be computed from the last. That is then removed."""
+        earlier, self._folder = self._folder, scratch_folder(frame.sparkSession, "loop")
+        staged = _stored_in(self._folder, frame)
+        if earlier:
+            earlier.remove()
+        return staged
+
+
+def _stored_in(folder: OwnFolder, frame: DataFrame, *partition_by: str) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows", compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")

@@ -8,7 +8,6 @@ and only those that it has written itself. Each table expects one writer at a ti
 
 import operator
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pagekin.filesystem import exists, list_names, remove_own_folder, size_of
+from pagekin.filesystem import OwnFolder, exists, list_names, size_of
 from pagekin.limits import Limit
 from pagekin.operators.skew import latest, lookup
 
@@ -79,9 +78,10 @@ class _NumberedFolders:
                 yield write
 
     def _is_complete(self, write: _Write) -> bool:
-        if write not in self._known_complete and exists(self.spark, f"{write.folder}/_SUCCESS"):
-            self._known_complete.add(write)
-        return write in self._known_complete
+        known = self._known_complete
+        if write.folder not in known and exists(self.spark, f"{write.folder}/_SUCCESS"):
+            known.add(write.folder)
+        return write.folder in known
 
     def _writes_in_effect(self, before: int | None = None) -> list[_Write]:
         """The finished writes that no snapshot has taken in, newest first."""
@@ -95,11 +95,14 @@ class _NumberedFolders:
     def _write(
         self, rows: DataFrame, version: int, kind: str, layout: str = "", *partition_by: str
     ) -> _Write:
-        write = _Write.at(self.path, f"{version:08d}-{kind}-{uuid.uuid4().hex[:12]}{layout}")
+        write = _Write.at(self.path, self._new_folder(f"{version:08d}-{kind}", layout).name)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*partition_by).parquet(write.folder)
         return write
 
+    def _new_folder(self, prefix: str, suffix: str) -> OwnFolder:
+        return OwnFolder(self.spark, self.path, prefix, suffix)
+
 
 class SnapshotTable(_NumberedFolders):
     """A table that each run replaces whole, while the earlier versions stay readable."""
@@ -289,19 +292,19 @@ class StateTable(KeyedTable):
 
     def __init__(self, *arguments, **options):
         super().__init__(*arguments, **options)
-        self._written: dict[str, _Write] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def merge(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         merged = super().merge(rows, version)
         for folder in self._written.keys() & self.superseded():
-            remove_own_folder(self.spark, folder)
-            self._known_complete.discard(self._written.pop(folder))
+            self._written.pop(folder).remove()
+            self._known_complete.discard(folder)
         return merged
 
-    def _write(self, *arguments) -> _Write:
-        write = super()._write(*arguments)
-        self._written[write.folder] = write
-        return write
+    def _new_folder(self, prefix: str, suffix: str) -> OwnFolder:
+        folder = super()._new_folder(prefix, suffix)
+        self._written[f"{self.path}/{folder.name}"] = folder
+        return folder
 
 
 def _bucket(n_buckets: int) -> Column:

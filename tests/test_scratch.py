@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pagekin.scratch import checkpoint_folder, materialize, scratch_scope, stage
+from pagekin.scratch import LoopState, checkpoint_folder, materialize, scratch_scope, stage
 from tests.support import scratch_files
 
 
@@ -50,6 +50,13 @@ def test_a_scope_removes_its_own_data_and_nothing_else(spark):
     assert scratch_files(spark) <= before and [frame.count() for frame in older] == [2, 3]
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    before, loop, state = scratch_files(spark), LoopState(), spark.range(1)
+    for _ in range(3):
+        state = loop.advance(state.selectExpr("id + 1 AS id"))
+    assert state.first().id == 3 and len({it.parent for it in scratch_files(spark) - before}) == 1
+
+
 def test_a_scope_that_fails_leaves_nothing(spark):
     before = scratch_files(spark)
     failing = spark.range(0, 64, 1, 64).selectExpr("if(id = 63, raise_error('stop'), id) AS id")
