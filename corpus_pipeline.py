@@ -15,7 +15,7 @@ from pagekin.llm.line_dedup import without_site_boilerplate
 from pagekin.llm.mixing import cycled_weights, mix_sources
 from pagekin.llm.packing import pack_documents
 from pagekin.llm.quality import keep_good_documents
-from pagekin.scratch import stage
+from pagekin.scratch import LoopState
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    tables, docs = LoopState(), read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        docs = tables.advance(apply_stage(spark, docs, sf_dir))
     return docs
