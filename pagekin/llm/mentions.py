@@ -32,10 +32,12 @@ SEPARATED_KINDS = ("iban", "card", "national_id", "phone")
 GIVEN_KINDS = ("female", "male", "unisex")
 
 _JOINT = f"(?:[ -](?:(?:{PARTICLES})[ -]){{0,2}}(?:\\p{{L}}['’])?)"
+# Most characters are small letters that start no name. Ruling them out first only saves time.
+_NAME_AHEAD = "(?![a-z ])"
 # Every text with a name has one of these: two capitalized words that touch, or a cue.
 _MAY_NAME = (
-    rf"(?=\p{{Lu}})(?:[\p{{L}}\p{{M}}]{{1,40}}+,?{_JOINT}\p{{Lu}}|(?:{SHORT_TITLES})\.|{INITIAL}"
-    rf"|(?<=(?i:{INTRODUCTIONS}) ))|{CASELESS}|{HAN_NAME}"
+    rf"{_NAME_AHEAD}(?:(?=\p{{Lu}})(?:[\p{{L}}\p{{M}}]{{1,40}}+,?{_JOINT}\p{{Lu}}|{INITIAL}"
+    rf"|(?:{SHORT_TITLES})\.|(?<=\w )(?<=(?i:{INTRODUCTIONS}) ))|{CASELESS}|{HAN_NAME})"
 )
 # How many parts may follow the last known given name or the start of a name.
 _MOST_FURTHER_PARTS = 3
@@ -61,20 +63,18 @@ def name_roles(names: DataFrame) -> DataFrame:
 def may_have_mention(text: Column) -> Column:
     """A cheap test that no text with a mention fails."""
     has_format = text.rlike("[@0-9]") & text.rlike(FORMATTED)
-    return F.coalesce(has_format | text.rlike(_MAY_NAME), F.lit(False))
+    return F.coalesce(text.rlike(_MAY_NAME) | has_format, F.lit(False))
 
 
-def cut_at_candidates(text: Column) -> dict[str, Column]:
+def cut_at_candidates(text: Column) -> Column:
     """A text's ``candidates`` for a mention, and the ``gaps`` before, between and after them."""
-    broad = f"{FORMATTED}|{NAME_PART}|{HAN_NAME}"
 
-    def by_pattern(apply) -> Column:
-        return F.when(text.rlike(_MAY_NAME), apply(broad)).otherwise(apply(FORMATTED))
+    def cut_at(pattern: str) -> Column:
+        candidates = F.regexp_extract_all(text, F.lit(pattern), 0).alias("candidates")
+        return F.struct(candidates, F.split(text, pattern).alias("gaps"))
 
-    return {
-        "candidates": by_pattern(lambda pattern: F.regexp_extract_all(text, F.lit(pattern), 0)),
-        "gaps": by_pattern(lambda pattern: F.split(text, pattern)),
-    }
+    with_names = cut_at(f"{FORMATTED}|{_NAME_AHEAD}(?:{NAME_PART}|{HAN_NAME})")
+    return F.when(text.rlike(_MAY_NAME), with_names).otherwise(cut_at(FORMATTED))
 
 
 def classify(cut: DataFrame, roles: DataFrame) -> DataFrame:

@@ -112,10 +112,15 @@ FORMATS = {
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
         r"|0[1-9]\d{0,3}[ -]\d{3,4}[ -]?\d{3,4}|0[1-9](?: \d\d){4}"
     ),
+    "secret": r"(?=[A-Za-z_-]{0,200}+\d)[\w-]{20,200}+",
 }
+# What must precede a format that is too common on its own. Looking ahead first only saves time.
+_CUES = {"secret": r"(?=[\w-]{20})(?<=(?i:key|token|secret|password|bearer)\W{1,12})"}
 
 WORD_START, WORD_END = f"(?<![{_IN_WORD}])", f"(?![{_IN_WORD}])"
-FORMATTED = rf"{WORD_START}(?:{'|'.join(FORMATS.values())}){WORD_END}"
+_ANY_FORMAT = "|".join(_CUES.get(kind, "") + pattern for kind, pattern in FORMATS.items())
+# Passing over plain words first only saves time.
+FORMATTED = rf"(?<![a-z])(?![a-z]++[ ,]){WORD_START}(?:{_ANY_FORMAT}){WORD_END}"
 
 # In these scripts no capital sets a name apart, so any word may be one.
 CASELESS = r"[ء-ٟऀ-ॣ]"

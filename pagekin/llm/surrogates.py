@@ -47,7 +47,7 @@ _MAX_PASSES = 40
 
 
 def replace_personal_data(docs: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, account and national id numbers.
+    """Replace names, e-mail and IP addresses, secrets, and phone, card, account and id numbers.
 
     A surrogate keeps its original's script, layout and case. Cards and accounts get valid check
     digits, and surnames keep an ending that shows gender. Initials, and known given names within
@@ -70,10 +70,10 @@ def replace_personal_data(docs: DataFrame, key: str, names: DataFrame | None = N
     docs, has_mention = docs.drop("n_replaced"), may_have_mention(F.col("text"))
     roles = stage(name_roles(common_names(docs.sparkSession) if names is None else names))
 
-    cut = (column.alias(name) for name, column in cut_at_candidates(F.col("text")).items())
     row = F.struct("*").withField("text", F.lit("")).alias("row")
     row_id = F.monotonically_increasing_id().alias("row_id")
-    found = stage(docs.where(has_mention).select(row_id, row, *cut))
+    cut = docs.where(has_mention).select(row_id, row, cut_at_candidates(F.col("text")).alias("cut"))
+    found = stage(cut).select("row_id", "row", "cut.*")
     mentions = stage(classify(found, roles))
     entities = mentions.where("kind IS NOT NULL").select("kind", "value").distinct()
     surrogates = _assign(entities, roles, _secrets(docs.sparkSession, key))
@@ -86,8 +86,10 @@ def replace_personal_data(docs: DataFrame, key: str, names: DataFrame | None = N
             F.count("surrogate").alias("n_replaced"),
         )
     )
-    rewritten = F.col("row").withField("text", _interleave(F.col("gaps"), F.col("new.written")))
-    changed = found.join(replacements, "row_id").select(rewritten.alias("row"), "n_replaced")
+    text = _interleave(F.col("gaps"), F.coalesce("new.written", F.array()))
+    changed = found.join(replacements, "row_id", "left").select(
+        F.col("row").withField("text", text).alias("row"), F.expr("nvl(n_replaced, 0) n_replaced")
+    )
     unchanged = docs.where(~has_mention).withColumn("n_replaced", F.lit(0).cast("bigint"))
     return unchanged.union(changed.select("row.*", "n_replaced"))
 
@@ -166,10 +168,11 @@ def _draw(tries: DataFrame) -> DataFrame:
     endings = F.create_map(*[F.lit(part) for entry in GIVEN_NAME_ENDINGS.items() for part in entry])
     ending = F.substring(endings[_script_of(drawn)], F.when(kind == "female", 1).otherwise(2), 1)
     gendered = F.coalesce(F.concat(F.left(drawn, F.length(drawn) - 1), ending), drawn)
+    is_hex = kind.isin("ipv6", "secret") & F.col("value").rlike("^[0-9a-f:-]+$")
     surrogate = (
         F.when(kind.isin("female", "male"), gendered)
         .when(kind == "ip", _address_like(F.col("value"), is_strict=growth == 0))
-        .when(kind == "ipv6", _scrambled(F.col("value"), HEX_ALPHABETS))
+        .when(is_hex, _scrambled(F.col("value"), HEX_ALPHABETS))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
         .otherwise(drawn)

@@ -45,12 +45,14 @@ MENTIONS = {
     "hangul email": "홍길동@example.kr",
     "spaced phone": "415 555 2671",
     "national phone": "020 7946 0958",
+    "secret": 'token = "00c0ffee00c0ffee00c0ffee" and Bearer made_up_0123456789_xyz',
     "link-local": "fe80::1ff:fe23:4567:890a",
     "side by side": "+1 (988) 555-2485 192.0.2.44 4111111111111111 jo.doe81@mail7.example.com.",
     "long": "x" * 200_000 + " filler 12" * 50_000 + " 192.0.2.44",
 }
 CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-03-06 cost 1,299.00. Anna and Keller. New York"]
 CLEAN += ["Yesterday, John left for San Diego. Call face::add", "这是一个王国的故事", "قال الرجل ذلك"]
+CLEAN += ["xA B9 looks like two capitalized words and has none"]
 
 
 def replaced(spark, texts, key="test key", names=None):
@@ -96,6 +98,7 @@ def test_surrogates_are_valid_values_of_their_kind(new):
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     assert [ipaddress.ip_address(new[case]).version for case in ("ip", "ipv6")] == [4, 6]
     assert (new["card"][0], iban[:2], new["foreign phone"][:3]) == ("4", "DE", "+49")
+    assert re.fullmatch(r'token = "[0-9a-f]{24}" and Bearer (?!made)\w{22}', new["secret"])
 
 
 def test_names_keep_gender_script_and_reference(new):
@@ -208,7 +211,9 @@ def test_odd_rows_and_clean_texts_pass_through(spark):
 
 
 def test_the_query_changes_the_personal_data_and_nothing_else(spark, sample_dir, capsys):
-    personal = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b|\b\d{16}\b")
+    personal = re.compile(
+        r'[\w.]+@[\w.]+\.com|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b|\b\d{16}\b|"\w{40}"'
+    )
     before = dict(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     result = queries.personal_data_surrogates(spark, sample_dir)
     after = dict(rows_of(result, "doc_id", "text"))
