@@ -26,7 +26,7 @@ from pagekin.llm.adaptive_bounds import (
 from pagekin.llm.vector_blocks import all_finite
 from pagekin.operators.arrow import map_batches, map_partitions, schema_of
 from pagekin.operators.skew import spread
-from pagekin.scratch import stage
+from pagekin.scratch import LoopState
 
 _STATE = ("entries", "limits", "depths")
 # A bound is dropped if it and those after it settle less than this share of the parts.
@@ -101,16 +101,16 @@ def compress_vectors(
         raise ValueError("Parts, entries and scale must be positive, with at most 256 entries")
     rows = vectors.where(all_finite(F.col("embedding")))
     rows = rows.select("embedding", F.struct("vec_id", *keep).alias("kept"))
-    width = -(-(rows.agg(F.max(F.size("embedding"))).first()[0] or 1) // n_parts)
-    seeds = rows.orderBy(F.asc_nulls_last("kept.vec_id"), "embedding").limit(n_entries).toArrow()
+    seeds, longest = _first_rows(rows, n_entries)
+    width = -(-max(longest, 1) // n_parts)
     cut = partial(_parts, n_parts=n_parts, width=width, scale=scale)
     (books,) = exact_integers(cut(seeds))
 
     n_tracked = min(max(n_entries // 8, _MIN_TRACKED), max(seeds.num_rows - 1, 0))
     step, state, comparisons = _Assignment(cut, books, None, n_tracked), spread(rows), []
+    loop, schema = LoopState(), schema_of(rows, rows.columns, *(f"{it} binary" for it in _STATE))
     for _ in range(n_rounds):
-        schema = schema_of(rows, rows.columns, *(f"{name} binary" for name in _STATE))
-        state = stage(map_batches(state, step.with_bounds, schema))
+        state = loop.advance(map_batches(state, step.with_bounds, schema))
         sums, counts, depths = step.totals(state)
         (books,) = exact_integers(np.where(counts > 0, sums // np.maximum(counts, 1), step.books))
         if step.earlier_books is not None:
@@ -125,6 +125,21 @@ def compress_vectors(
     return Compressed(codes, Codebooks(books, scale), comparisons)
 
 
+def _first_rows(rows: DataFrame, count: int) -> tuple[pa.Table, int]:
+    """The rows with the smallest ids, and the length of the longest vector of all.
+
+    The smallest ids of some hash classes bound those ids, so that no task has to sort the first
+    rows of every partition.
+    """
+    classes = rows.groupBy(F.expr(f"pmod(xxhash64(kept.vec_id), {4 * count}) AS class"))
+    extremes = F.expr("min(kept.vec_id) AS id"), F.expr("max(size(embedding)) AS size")
+    found = classes.agg(*extremes).collect()
+    if len(ids := sorted(it.id for it in found if it.id is not None)) >= count:
+        rows = rows.where(F.col("kept.vec_id") <= ids[count - 1])
+    first = rows.orderBy(F.asc_nulls_last("kept.vec_id"), "embedding").limit(count)
+    return first.toArrow(), max((it.size for it in found), default=0)
+
+
 def _parts(rows: pa.Table, n_parts: int, width: int, scale: int) -> np.ndarray:
     """The vectors as whole numbers, by part, row and position. Doubles hold them all exactly."""
     vectors, padded = column(rows, "embedding"), np.zeros((rows.num_rows, n_parts * width))
