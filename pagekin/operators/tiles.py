@@ -127,7 +127,7 @@ def _with_grid(
     heavy, counts = broadcast_if_few(heavy), ["left_blocks", "right_blocks"]
     if heavy.isEmpty():
         return rows.withColumns(dict.fromkeys(counts, F.lit(1))), (0, False)
-    pairs = F.expr("double(n_left) * greatest(n_right, 1)")
+    pairs = F.expr("double(greatest(n_left, 1)) * greatest(n_right, 1)")
     n_cores = core_count(rows) * pairs / heavy.agg(F.sum(pairs)).first()[0]
     grid = heavy.withColumn("n_cores", n_cores).selectExpr(
         *by, f"bigint({left_blocks}) AS left_blocks", f"bigint({right_blocks}) AS right_blocks"

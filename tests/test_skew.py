@@ -77,6 +77,7 @@ def test_many_large_groups_are_not_split_just_to_fill_the_cores(spark):
     queries = spark.range(5_000 * n_groups).selectExpr(f"id % {n_groups} AS team", "id")
     candidates = queries.withColumnRenamed("id", "other_id")
     assert search_tiles(queries, candidates, ["team"], ["id", "other_id"]).n_heavy == n_groups
+    assert search_tiles(queries.limit(0), candidates, [], ["id", "other_id"]).n_heavy <= n_groups
 
 
 def test_tiles_of_many_strips_find_the_exact_neighbors(spark, skewed):
