@@ -9,9 +9,10 @@ from pagekin.kernels.cones import block_ranges, cones_in_reach
 from pagekin.limits import Limit
 from pagekin.operators import matching
 from pagekin.operators.cones import Cones, close_pair_tiles
+from pagekin.operators.connectivity import spanning_forest
 from pagekin.operators.copies import collapse_copies
 from pagekin.operators.matching import neighbors
-from pagekin.operators.pairs import count_pairs_by_score, pairs_reaching
+from pagekin.operators.pairs import connecting_pairs, count_pairs_by_score, pairs_reaching
 from pagekin.operators.tiles import pair_tiles
 from pagekin.scratch import materialize
 from tests.brute_force import unit
@@ -135,6 +136,13 @@ def test_a_third_of_copies_is_not_compared_with_itself(spark, small_blocks, shuf
     assert dict(counted) == dict(zip(*buckets, strict=True))
 
 
+def test_copies_hang_on_the_lowest_id_of_their_direction(spark):
+    points = np.array([[0.0, 1.0], [6.0, 8.0], *[[3.0, 4.0]] * 12])
+    tree = spanning_forest(connecting_pairs(as_workspace(spark, points), 0.5))
+    expected = [(0, 1), *((1, copy) for copy in range(2, 14))]
+    assert sorted(rows_of(tree, "doc_id", "neighbor_id")) == expected
+
+
 def test_one_crowded_direction_is_shared_among_blocks(spark):
     points = make_points(0.15)
     points[::3] = np.arange(16)
