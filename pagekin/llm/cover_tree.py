@@ -6,14 +6,13 @@ descends both trees together and drops a pair of nodes when that bound is below
 score among the node's queries. How much it drops depends on the intrinsic dimension of the data.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pagekin.llm.vector_blocks import BLOCK_VALUES, BlockSearch, Index, Matches, all_finite
+from pagekin.llm.vector_blocks import Index, Matches
 from pagekin.llm.words import spans
 
 # The factor by which the covering radius shrinks from a node to its children.
@@ -21,47 +20,17 @@ _BASE = 2.0
 # In many dimensions that takes nearly every point, so a level ends early with this many children.
 _MAX_CHILDREN = 16
 _LEAF_POINTS = 128
-_NO_SCORE = -np.inf
+NO_SCORE = -np.inf
 # A score beyond this is carried as this, until it is clear whether it would be returned.
-_OVERFLOW = 2**63 - 1
+OVERFLOW = 2**63 - 1
 # The relative margin on every bound, which covers its rounding errors.
 _SLACK = 1e-6
 
+# For some nodes: their points, their covering radii and the length of the longest point below each.
+Nodes = tuple[np.ndarray, np.ndarray | float, np.ndarray | float]
 
-def on_grid(vector: Column | str, steps: int) -> Column:
-    """Each component x as floor(steps * x), in a double. Null and non-finite ones stay so."""
 
-    def snap(component: Column) -> Column:
-        scaled = component.cast("double") * steps
-        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
-
-    return F.transform(vector, snap)
-
-
-def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, limit: int = 20, block_values: int = BLOCK_VALUES
-) -> DataFrame:
-    """``query_id, rank, vec_id, score`` for each query's best candidates with another id.
-
-    Both tables have ``vec_id`` and an ``embedding`` of whole numbers; other columns are ignored.
-    Scores are exact at any magnitude, and ties go to the smaller id. The search fails only if a
-    score that it would return does not fit 64 bits. Zero vectors take part. Rows without an id do
-    not, nor vectors that are null or hold a null or non-finite component. Of rows that share an id
-    the least vector counts. Only vectors with equally many components are compared. Without queries
-    or candidates there are no rows. ``block_values`` only sizes the tasks.
-    """
-
-    def usable(rows: DataFrame) -> DataFrame:
-        kept = rows.where(all_finite(F.col("embedding")))
-        return kept.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
-
-    method = BlockSearch(build_tree, _search_trees, "bigint")
-    found = method.run(usable(queries), usable(candidates), limit, block_values)
-    overflow = "raise_error(format_string('The score of %d and %d overflows', query_id, vec_id))"
-    return found.withColumn("score", F.expr(f"if(abs(score) < {_OVERFLOW}, score, {overflow})"))
-
-
-def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
+def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_points: int = _LEAF_POINTS) -> Index:
     """A cover tree in arrays, with the points so ordered that each node's lie side by side.
 
     Children are picked farthest first, starting from the node's own point. So levels nest, the
@@ -80,7 +49,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Index:
         radii.append(np.sqrt(squares.max()))
         longest.append(norms[members].max())
         first_child.append(len(centers))
-        if size > _LEAF_POINTS:
+        if size > max(leaf_points, _MAX_CHILDREN):
             picked, nearest = _cover(offsets, squares)
             counts = np.bincount(nearest)
             centers.extend(members[picked])
@@ -118,6 +87,43 @@ def _cover(offsets: np.ndarray, squares: np.ndarray) -> tuple[list[int], np.ndar
     return picked, nearest
 
 
+def outline(tree: Index, max_nodes: int) -> Index:
+    """At most ``max_nodes`` nodes that share all points of a tree, in the order of the points.
+
+    The widest nodes are opened first, so a few stray points do not loosen the bounds of the rest.
+    """
+    widest, closed = [(-tree["radii"][0], 0)], []
+    while widest:
+        _, node = heapq.heappop(widest)
+        first, n_children = tree["first_child"][node], tree["n_children"][node]
+        if n_children and len(widest) + len(closed) + n_children <= max_nodes:
+            for child in range(first, first + n_children):
+                heapq.heappush(widest, (-tree["radii"][child], child))
+        else:
+            closed.append(node)
+    nodes = np.array(closed)[np.argsort(tree["starts"][closed])]
+    measures = {name: tree[name][nodes] for name in ("starts", "radii", "longest")}
+    return {"points": tree["points"][tree["centers"][nodes]], **measures}
+
+
+def score_bounds(queries: Nodes, stored: Nodes) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that a point below each query node scores below each stored node.
+
+    The radii and lengths of several query nodes come as columns.
+    """
+    (centers, radius, longest), (others, radii, others_longest) = queries, stored
+    centers, others = np.asarray(centers, np.float64), np.asarray(others, np.float64)
+    norm, norms = np.linalg.norm(centers, axis=-1, keepdims=True), np.linalg.norm(others, axis=1)
+    products = centers @ others.T
+    spread = radius * norms + radii * norm + radius * radii
+    # Points that are far apart and no longer than the longest cannot score much either.
+    squares = longest**2 + others_longest**2
+    distances = np.sqrt(np.maximum(norm**2 + norms**2 - 2 * products, 0))
+    by_distance = (squares - np.maximum(distances - radius - radii, 0) ** 2) / 2
+    margin = _SLACK * squares
+    return products - spread - margin, np.minimum(products + spread, by_distance) + margin
+
+
 class DualTreeSearch:
     """One traversal of a tree of queries and a tree of candidates.
 
@@ -137,13 +143,12 @@ class DualTreeSearch:
         self._query_points = queries["points"].astype(carrier)
         self._stored_points = stored["points"].astype(carrier)
         self._stored_centers = stored["points"][stored["centers"]].astype(np.float64)
-        self._center_norms = np.linalg.norm(self._stored_centers, axis=1)
         self.n_scored = 0
 
     def matches(self) -> Iterator[Matches]:
         """For each leaf of queries, matches among which are the best of each query."""
         queries, stored = self._queries, self._stored
-        pending = [(0, np.array([0]), _NO_SCORE)]
+        pending = [(0, np.array([0]), NO_SCORE)]
         while pending:
             node, rivals, floor = pending.pop()
             center, radius = queries["points"][queries["centers"][node]], queries["radii"][node]
@@ -168,23 +173,15 @@ class DualTreeSearch:
         self, centers: np.ndarray, radius: float, longest: np.ndarray, rivals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that a query near a center can score below each rival."""
-        stored, centers = self._stored, centers.astype(np.float64)
-        norm = np.linalg.norm(centers, axis=-1, keepdims=True)
-        norms, radii = self._center_norms[rivals], stored["radii"][rivals]
-        products = centers @ self._stored_centers[rivals].T
-        spread = radius * norms + radii * norm + radius * radii
-        # Points that are far apart and no longer than the longest cannot score much either.
-        squares = longest**2 + stored["longest"][rivals] ** 2
-        distances = np.sqrt(np.maximum(norm**2 + norms**2 - 2 * products, 0))
-        by_distance = (squares - np.maximum(distances - radius - radii, 0) ** 2) / 2
-        margin = _SLACK * squares
-        return products - spread - margin, np.minimum(products + spread, by_distance) + margin
+        stored = self._stored
+        nodes = self._stored_centers[rivals], stored["radii"][rivals], stored["longest"][rivals]
+        return score_bounds((centers, radius, longest), nodes)
 
     def _assured_score(self, rivals: np.ndarray, lowest: np.ndarray) -> float:
         """A score that the k-th best of every query below the node is sure to reach."""
         order = np.argsort(-lowest)
         enough = np.searchsorted(np.cumsum(self._stored["sizes"][rivals[order]]), self._depth)
-        return lowest[order[enough]] if enough < len(order) else _NO_SCORE
+        return lowest[order[enough]] if enough < len(order) else NO_SCORE
 
     def _score_leaves(self, node: int, leaves: np.ndarray) -> Matches:
         """Score the leaves in growing batches, most promising first, until none can matter.
@@ -197,7 +194,7 @@ class DualTreeSearch:
         _, highest = self._bounds(points, 0, norms, leaves)
         order = np.argsort((highest.max(axis=1, keepdims=True) - highest).min(axis=0))
         leaves, highest = leaves[order], highest[:, order]
-        best = np.full((len(points), self._depth), _NO_SCORE, dtype=points.dtype)
+        best = np.full((len(points), self._depth), NO_SCORE, dtype=points.dtype)
         found, n_leaves = [], 2
         while len(leaves):
             asking = np.flatnonzero(highest[:, :n_leaves].max(axis=1) >= best[:, 0])
@@ -227,8 +224,9 @@ class DualTreeSearch:
 
 
 def _exact_score(query: np.ndarray, candidate: np.ndarray) -> int:
-    return max(min(math.sumprod(map(int, query), map(int, candidate)), _OVERFLOW), -_OVERFLOW)
+    return max(min(math.sumprod(map(int, query), map(int, candidate)), OVERFLOW), -OVERFLOW)
 
 
-def _search_trees(queries: Index, stored: Index, limit: int) -> Iterator[Matches]:
+def search_trees(queries: Index, stored: Index, limit: int) -> Iterator[Matches]:
+    """Batches of matches, among which are the ``limit`` best of every query."""
     return DualTreeSearch(queries, stored, limit).matches()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.llm.boosted_trees import BoostedTrees
-from pagekin.llm.cover_tree import on_grid, top_inner_products
+from pagekin.llm.exact_search import on_grid, top_inner_products
 from pagekin.llm.examples import in_fold
 from pagekin.llm.filter_audit import audit_filters, text_signals
 from pagekin.llm.inputs import read_table, tokenizer_file

@@ -1,8 +1,8 @@
 """The frame that both inner-product searches share: blocks, tiles and the merging of lists.
 
-Queries and candidates are hashed into blocks of bounded size, and each block is indexed once. Every
-pair of blocks is a tile that yields one sorted list per query, so no pair of vectors ever becomes a
-row. The lists of a query are merged by heaps, in steps of bounded fan-in.
+Queries and candidates are put into blocks of bounded size, and each block is indexed once. A pair
+of blocks is a tile that yields one sorted list per query, so no pair of vectors ever becomes a row.
+The lists of a query are merged by heaps, in steps of bounded fan-in.
 """
 
 import heapq
@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagekin.kernels.arrays import Columns, column, rank_in_runs, to_lists, to_matrix
+from pagekin.kernels.arrays import Columns, group_key, rank_in_runs, to_lists, to_matrix
 from pagekin.operators.arrow import map_groups, map_partitions
-from pagekin.operators.skew import lookup, task_count
+from pagekin.operators.skew import core_count, lookup, task_count
 from pagekin.scratch import stage
 
 Index = dict[str, np.ndarray]
@@ -33,6 +34,8 @@ BLOCK_VALUES = 2 << 20
 _MIN_BLOCK_ROWS = 512
 _FAN_IN = 256
 _LIST_KEY = ("query_id", "part")
+_BLOCK_KEY = ("width", "block")
+_TILE_KEY = ("width", "asking", "part")
 
 
 def all_finite(vector: Column) -> Column:
@@ -49,6 +52,103 @@ def best_matches(matches: Matches, limit: int) -> Matches:
     return queries[order], ids[order], scores[order]
 
 
+class Blocks(NamedTuple):
+    """Rows in blocks of bounded size, which are numbered apart for each width of vector.
+
+    Attributes:
+        rows: ``width``, ``block``, and either the members or one ``index`` of them.
+        counts: ``n_blocks`` for each ``width``. Some of those blocks may be empty.
+    """
+
+    rows: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def hashed(cls, rows: DataFrame, block_values: int, wanted_blocks: int) -> "Blocks":
+        """Each ``vec_id`` once, with its least ``vector``, in a block drawn by the id."""
+        vectors = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector"))
+        vectors = stage(vectors.toDF("vec_id", "vector").withColumn("width", F.size("vector")))
+        needed = f"ceil(count(*) * greatest(width, 16) / {int(block_values)})"
+        useful = f"least({wanted_blocks}, ceil(count(*) / {_MIN_BLOCK_ROWS}))"
+        n_blocks = F.expr(f"greatest({needed}, {useful}) AS n_blocks")
+        counts = stage(vectors.groupBy("width").agg(n_blocks))
+        members = lookup(vectors, counts, ["width"]).selectExpr(
+            "width", "pmod(xxhash64(vec_id), n_blocks) AS block", "vec_id", "vector"
+        )
+        return cls(members, counts)
+
+    def most_blocks(self) -> int:
+        """The largest number of blocks that any width has."""
+        return self.counts.agg(F.max("n_blocks")).first()[0] or 0
+
+    def summarized(self, summarize: Callable[[pa.Table], list[Index]], *names: str) -> "Blocks":
+        """One row for each block, with what ``summarize`` makes of its members as named columns."""
+
+        def as_row(members: pa.Table) -> Iterator[Columns]:
+            values = ([pack(index)] for index in summarize(members.sort_by("vec_id")))
+            yield group_key(members, _BLOCK_KEY, 1) | dict(zip(names, values, strict=True))
+
+        schema = ", ".join(["width int, block bigint", *(f"{name} binary" for name in names)])
+        together = self.rows.repartition(task_count(self.rows), *_BLOCK_KEY)
+        return Blocks(map_groups(together, _BLOCK_KEY, as_row, schema), self.counts)
+
+
+def pack(index: Index) -> bytes:
+    """An index as one value of a binary column."""
+    np.savez(saved := io.BytesIO(), **index)
+    return saved.getvalue()
+
+
+def unpack(packed: bytes) -> Index:
+    """The index that ``pack`` was given."""
+    return dict(np.load(io.BytesIO(packed)))
+
+
+def first_copies(members: pa.Table, max_copies: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the matrix of a block, with no vector more than ``max_copies`` times."""
+    ids, matrix = members["vec_id"].to_numpy(), to_matrix(members)
+    if max_copies and matrix.size:
+        spelled = matrix.view(np.dtype((np.void, matrix[0].nbytes))).ravel()
+        order = np.argsort(spelled, kind="stable")
+        kept = np.sort(order[rank_in_runs(spelled[order]) < max_copies])
+        ids, matrix = ids[kept], matrix[kept]
+    return ids, matrix
+
+
+def every_tile(asking: Blocks, stored: Blocks) -> DataFrame:
+    """Each ``index`` once for every block of the other ``side``, as ``width, asking, part``."""
+
+    def dealt(blocks: Blocks, opposite: Blocks, own: str, other: str) -> DataFrame:
+        return lookup(blocks.rows, opposite.counts, ["width"]).selectExpr(
+            "width",
+            "index",
+            f"'{own}' AS side",
+            f"block AS {own}",
+            f"explode(sequence(0, n_blocks - 1)) AS {other}",
+        )
+
+    queries = dealt(asking, stored, "asking", "part")
+    return queries.unionByName(dealt(stored, asking, "part", "asking"))
+
+
+def map_tiles(
+    sides: DataFrame,
+    kernel: Callable[[pa.Table, list[Index], list[Index]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``kernel`` to each tile that has both sides, with its query and candidate indexes."""
+
+    def with_sides(tile: pa.Table) -> Iterator[Columns]:
+        indexes = {"asking": [], "part": []}
+        for row in tile.to_pylist():
+            indexes[row["side"]].append(unpack(row["index"]))
+        if all(indexes.values()):
+            yield from kernel(tile, *indexes.values())
+
+    tiles = sides.repartition(task_count(sides), *_TILE_KEY)
+    return map_groups(tiles, _TILE_KEY, with_sides, schema)
+
+
 @dataclass(frozen=True)
 class BlockSearch:
     """A search method.
@@ -70,28 +170,12 @@ class BlockSearch:
         """``query_id, rank, vec_id, score`` from two tables of ``vec_id, vector``."""
         if limit < 1:
             raise ValueError("A search returns at least one match per query")
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        asking, n_asking = self._indexed(queries, block_values, 1, None)
-        # Only the first copies of a vector can be among the best, one of them being the query.
-        stored, n_stored = self._indexed(candidates, block_values, cores, limit + 1)
-
-        def dealt(blocks: DataFrame, opposite: DataFrame, own: str, other: str) -> DataFrame:
-            return lookup(blocks, opposite, ["width"]).selectExpr(
-                "width",
-                "index",
-                f"'{own}' AS side",
-                f"block AS {own}",
-                f"explode(sequence(0, n_blocks - 1)) AS {other}",
-            )
-
-        tile = ["width", "asking", "part"]
-        sides = dealt(asking, n_stored, "asking", "part").unionByName(
-            dealt(stored, n_asking, "part", "asking")
-        )
+        asking = Blocks.hashed(queries, block_values, 1)
+        stored = Blocks.hashed(candidates, block_values, core_count(candidates))
         schema = f"query_id bigint, part bigint, ids array<bigint>, scores array<{self.score_type}>"
-        tiles = sides.repartition(task_count(sides), *tile)
-        lists = map_groups(tiles, tile, partial(_search_tile, self.search, limit), schema)
-        n_parts = n_stored.agg(F.max("n_blocks")).first()[0] or 0
+        sides = self.tiles(asking, stored, limit)
+        lists = map_tiles(sides, partial(_search_tile, self.search, limit), schema)
+        n_parts = stored.most_blocks()
         while n_parts > 1:
             lists = lists.withColumn("part", F.expr(f"part DIV {_FAN_IN}"))
             together = lists.repartition(*_LIST_KEY).sortWithinPartitions(*_LIST_KEY)
@@ -101,42 +185,21 @@ class BlockSearch:
             "query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score"
         )
 
-    def _indexed(
-        self, rows: DataFrame, block_values: int, wanted_blocks: int, max_copies: int | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """One row for each block with its ``index``, and ``n_blocks`` for each vector ``width``."""
-        vectors = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("vector"))
-        vectors = stage(vectors.toDF("vec_id", "vector").withColumn("width", F.size("vector")))
-        needed = f"ceil(count(*) * greatest(width, 16) / {int(block_values)})"
-        useful = f"least({wanted_blocks}, ceil(count(*) / {_MIN_BLOCK_ROWS}))"
-        n_blocks = F.expr(f"greatest({needed}, {useful}) AS n_blocks")
-        counts = stage(vectors.groupBy("width").agg(n_blocks))
-        blocks = lookup(vectors, counts, ["width"]).selectExpr(
-            "width", "pmod(xxhash64(vec_id), n_blocks) AS block", "vec_id", "vector"
-        )
-        blocks = blocks.repartition(task_count(rows), "width", "block")
-        build = partial(_index_block, self.build, max_copies)
-        schema = "width int, block bigint, index binary"
-        return map_groups(blocks, ["width", "block"], build, schema), counts
+    def tiles(self, asking: Blocks, stored: Blocks, limit: int) -> DataFrame:
+        """The sides of the tiles to search: all of them, unless a method can rule some out."""
+        build = self.build
 
+        def indexed(blocks: Blocks, max_copies: int | None) -> Blocks:
+            return blocks.summarized(lambda it: [build(*first_copies(it, max_copies))], "index")
 
-def _index_block(build: Callable, max_copies: int | None, block: pa.Table) -> Iterator[Columns]:
-    block = block.sort_by("vec_id")
-    ids, matrix = block["vec_id"].to_numpy(), to_matrix(block)
-    if max_copies and matrix.size:
-        spelled = matrix.view(np.dtype((np.void, matrix[0].nbytes))).ravel()
-        order = np.argsort(spelled, kind="stable")
-        kept = np.sort(order[rank_in_runs(spelled[order]) < max_copies])
-        ids, matrix = ids[kept], matrix[kept]
-    np.savez(saved := io.BytesIO(), **build(ids, matrix))
-    yield {name: column(block, name)[:1] for name in ("width", "block")} | {
-        "index": [saved.getvalue()]
-    }
+        # Only the first copies of a vector can be among the best, one of them being the query.
+        return every_tile(indexed(asking, None), indexed(stored, limit + 1))
 
 
-def _search_tile(search: Callable, limit: int, tile: pa.Table) -> Iterator[Columns]:
-    indexes = {row["side"]: dict(np.load(io.BytesIO(row["index"]))) for row in tile.to_pylist()}
-    found = [best_matches(m, limit) for m in search(indexes["asking"], indexes["part"], limit)]
+def _search_tile(
+    search: Callable, limit: int, tile: pa.Table, asking: list[Index], stored: list[Index]
+) -> Iterator[Columns]:
+    found = [best_matches(m, limit) for group in asking for m in search(group, *stored, limit)]
     queries, ids, scores = map(np.concatenate, zip(*found, strict=True))
     is_first = rank_in_runs(queries) == 0
     lengths = np.diff(np.flatnonzero(is_first), append=len(queries))

@@ -1,12 +1,14 @@
 """Both inner-product searches, against scoring every pair."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from pagekin.llm import queries, vector_blocks
-from pagekin.llm.cover_tree import DualTreeSearch, build_tree, on_grid, top_inner_products
+from pagekin.llm import exact_search, queries, vector_blocks
+from pagekin.llm.cover_tree import DualTreeSearch, build_tree, outline
+from pagekin.llm.exact_search import TreeSearch, on_grid, top_inner_products
 from pagekin.llm.inputs import read_table
 from pagekin.llm.quantized_search import nearest_by_inner_product, quantize, surviving_pairs
 from tests.llm.corpora import clustered_points, embeddings
@@ -91,6 +93,71 @@ def test_scores_stay_exact_where_floating_point_would_round(spark, scale):
     assert rows_of(found) == best_of_all_pairs(rows)
 
 
+@pytest.fixture
+def shuffled_sides(monkeypatch):
+    """Receives the sides of the tiles that each exact search shuffles."""
+    seen, tiles = [], TreeSearch.tiles
+
+    def recording(*arguments):
+        seen.append(tiles(*arguments))
+        return seen[-1]
+
+    monkeypatch.setattr(TreeSearch, "tiles", recording)
+    return seen
+
+
+def best_by_matrix(points, query_ids, limit):
+    expected = []
+    for query_id in query_ids:
+        scores = points @ points[query_id]
+        best = np.flatnonzero(scores >= np.partition(scores, -limit - 1)[-limit - 1])
+        best = best[best != query_id]
+        ranks = enumerate(best[np.argsort(-scores[best], kind="stable")[:limit]].tolist(), start=1)
+        expected += [(query_id, rank, vec_id, int(scores[vec_id])) for rank, vec_id in ranks]
+    return sorted(expected, key=repr)
+
+
+def test_most_tiles_of_clustered_points_are_never_shuffled(spark, monkeypatch, shuffled_sides):
+    monkeypatch.setattr(exact_search, "_OUTLINES_PER_SIDE", 4)
+    points = np.floor(64 * clustered_points(5, 40_000, 8)).astype(np.int64)
+    table = embeddings(spark, list(enumerate(points.tolist())), "bigint")
+    found = top_inner_products(table.where("vec_id % 4 = 0"), table, 5, block_values=16_000)
+    assert rows_of(found) == best_by_matrix(points, range(0, len(points), 4), 5)
+    assert shuffled_sides[0].where("side = 'part'").count() < 0.4 * 10 * 40
+
+
+def test_a_crowd_of_copies_is_shared_among_blocks(spark, shuffled_sides):
+    points = np.floor(64 * clustered_points(6, 3_000, 8)).astype(np.int64)
+    points[::3], points[1::30] = 3 * points[0], 0
+    table = embeddings(spark, list(enumerate(points.tolist())), "bigint")
+    found = top_inner_products(table, table, 3, block_values=16 * 200)
+    assert rows_of(found) == best_by_matrix(points, range(len(points)), 3)
+    n_queries = Counter()
+    for row in shuffled_sides[0].where("side = 'asking'").collect():
+        n_queries[row["asking"], row["part"]] += len(vector_blocks.unpack(row["index"])["ids"])
+    assert max(n_queries.values()) < 1.3 * 200
+
+
+def test_blocks_and_pilots_may_be_empty_or_shorter_than_the_limit(spark):
+    rows = [(20 * n, [n - 4, 3 - n % 5][: 1 + n % 2]) for n in range(9)] + [(1, [7, 7, 7])]
+    table = embeddings(spark, rows, "bigint")
+    asking = table.where("vec_id % 20 = 0")
+    assert rows_of(top_inner_products(asking, table, block_values=8)) == best_of_all_pairs(rows)
+    assert rows_of(top_inner_products(asking, table.limit(0), block_values=8)) == []
+
+
+@pytest.mark.parametrize("max_nodes", [1, 20, 1_000])
+def test_an_outline_covers_every_point(max_nodes):
+    points = np.floor(64 * clustered_points(7, 5_000, 5)).astype(np.int32)
+    tree = build_tree(np.arange(len(points)), points)
+    nodes = outline(tree, max_nodes)
+    own = np.searchsorted(nodes["starts"], np.arange(len(points)), side="right") - 1
+    ordered = tree["points"].astype(float)
+    assert len(nodes["starts"]) <= max_nodes and own.min() == 0
+    assert all(np.linalg.norm(ordered - nodes["points"][own], axis=1) <= nodes["radii"][own])
+    assert all(np.linalg.norm(ordered, axis=1) <= nodes["longest"][own])
+
+
 def test_few_pairs_survive_the_error_bounds():
     index = quantize(np.arange(3_000), np.random.default_rng(2).normal(size=(3_000, 64)))
     assert sum(len(scores) for _, _, scores in surviving_pairs(index, index, 20)) < 50 * 3_000
