@@ -119,3 +119,60 @@ counts AS (
 )
 SELECT * EXCLUDE (own), (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley FROM counts
 """
+
+
+def _nearest_entries(books: str) -> str:
+    return f"""
+    SELECT parts.*, entry,
+        list_sum([(p[1] - p[2]) * (p[1] - p[2]) FOR p IN list_zip(point, center)]) AS distance
+    FROM parts JOIN {books} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+
+def _moved_entries(books: str) -> str:
+    return f"""
+    WITH components AS (
+        SELECT part, entry, unnest(point) AS x, generate_subscripts(point, 1) AS place
+        FROM ({_nearest_entries(books)})
+    ),
+    floors AS (
+        SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT x FROM components GROUP BY ALL
+    ),
+    means AS (SELECT part, entry, list(x ORDER BY place) AS mean FROM floors GROUP BY ALL)
+    SELECT part, entry, coalesce(mean, center) AS center
+    FROM {books} LEFT JOIN means USING (part, entry)
+"""
+
+
+VECTOR_CODES_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, label, embedding, (max(len(embedding)) OVER () + 15) // 16 AS width
+    FROM embeddings WHERE {_FINITE}
+),
+parts AS (
+    SELECT vec_id, label, part, [
+        floor(256 * coalesce(embedding[part * width + n + 1], 0)::DOUBLE)::BIGINT
+        FOR n IN range(width)
+    ] AS point
+    FROM vectors, range(16) AS numbers(part)
+),
+first_books AS (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS center
+    FROM parts QUALIFY entry < 64
+),
+second_books AS ({_moved_entries("first_books")}),
+final_books AS ({_moved_entries("second_books")}),
+codes AS (
+    SELECT vec_id, label, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM ({_nearest_entries("final_books")}) GROUP BY ALL
+),
+digest AS (
+    SELECT sha256(string_agg(array_to_string(center, ','), ',' ORDER BY part, entry)) AS digest
+    FROM final_books
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    digest AS codebooks_sha256
+FROM codes, digest
+"""

@@ -5,6 +5,7 @@ table, writes the next one and shuffles nothing but each task's sums per entry.
 size the settings fix, are all that the tasks are sent.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.kernels.arrays import Columns, column, from_bytes, take, to_bytes, to_vectors
@@ -27,6 +28,7 @@ from pagekin.llm.vector_blocks import all_finite
 from pagekin.operators.arrow import map_batches, map_partitions, schema_of
 from pagekin.operators.skew import spread
 from pagekin.scratch import LoopState
+from pagekin.sources.tables import SnapshotTable
 
 _STATE = ("entries", "limits", "depths")
 # A bound is dropped if it and those after it settle less than this share of the parts.
@@ -48,6 +50,33 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Codebooks":
+        """The newest codebooks saved at ``path``, or those with the given version number."""
+        entries, scale = SnapshotTable(spark, path).read(version).first()
+        return cls(*exact_integers(np.array(json.loads(entries), object)), scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store these codebooks as the next version. Earlier ones stay, for the codes they made."""
+        # As JSON, the entries stay exact beyond 64 bits too.
+        row = json.dumps(self.entries.tolist()), self.scale
+        SnapshotTable(spark, path).replace(spark.createDataFrame([row], ["entries", "scale"]))
+
+    def encode(self, vectors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The ``code`` and ``error`` of further vectors, in one pass that moves no entry.
+
+        Odd rows are treated as by ``compress_vectors``. A vector that is longer than the codebooks
+        cover fails the job, as do codebooks that were learned from no rows.
+        """
+        if self.entries.size == 0:
+            raise ValueError("Codebooks without entries cannot encode")
+        n_parts, _, width = self.entries.shape
+        too_long = F.raise_error(f"The codebooks cover only {n_parts * width} components")
+        fitting = F.when(F.size("embedding") > n_parts * width, too_long)
+        rows = _usable(vectors, keep).withColumn("embedding", fitting.otherwise(F.col("embedding")))
+        cut = partial(_parts, n_parts=n_parts, width=width, scale=self.scale)
+        return _codes(rows, _Assignment(cut, self.entries, None, 0), keep)
+
     def decode(self, codes: DataFrame) -> DataFrame:
         """``vec_id`` and the ``embedding`` that each ``code`` stands for, at mid-step."""
         middles = (self.entries.astype(np.float64) + 0.5) / self.scale
@@ -99,8 +128,7 @@ def compress_vectors(
     """
     if min(n_parts, n_entries, scale) < 1 or n_entries > 256 or n_rounds < 0:
         raise ValueError("Parts, entries and scale must be positive, with at most 256 entries")
-    rows = vectors.where(all_finite(F.col("embedding")))
-    rows = rows.select("embedding", F.struct("vec_id", *keep).alias("kept"))
+    rows = _usable(vectors, keep)
     seeds, longest = _first_rows(rows, n_entries)
     width = -(-max(longest, 1) // n_parts)
     cut = partial(_parts, n_parts=n_parts, width=width, scale=scale)
@@ -117,12 +145,19 @@ def compress_vectors(
             comparisons.append(depths)
             n_tracked = _worth_tracking(depths)
         step = _Assignment(cut, books, step.books, n_tracked)
+    return Compressed(_codes(state, step, keep), Codebooks(books, scale), comparisons)
+
+
+def _usable(vectors: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    rows = vectors.where(all_finite(F.col("embedding")))
+    return rows.select("embedding", F.struct("vec_id", *keep).alias("kept"))
+
 
+def _codes(rows: DataFrame, step: "_Assignment", keep: tuple[str, ...]) -> DataFrame:
     schema = schema_of(rows, ["kept"], "code binary", "error bigint")
-    codes = map_batches(state, step.encoded, schema).select(
+    return map_batches(rows, step.encoded, schema).select(
         "kept.vec_id", "code", "error", *(F.col("kept")[name].alias(name) for name in keep)
     )
-    return Compressed(codes, Codebooks(books, scale), comparisons)
 
 
 def _first_rows(rows: DataFrame, count: int) -> tuple[pa.Table, int]:

@@ -10,7 +10,7 @@ import pytest
 
 from pagekin.llm import queries
 from pagekin.llm.adaptive_bounds import first_bounds, next_bounds, squared_distances
-from pagekin.llm.vector_codes import compress_vectors
+from pagekin.llm.vector_codes import Codebooks, compress_vectors
 from tests.llm.corpora import clustered_points, embeddings
 from tests.support import TINY_LIMITS, add_rows, rows_of, settings
 
@@ -87,6 +87,26 @@ def test_odd_vectors_have_defined_codes(spark, n_entries):
     assert codebooks.entries.tolist() == books
 
 
+@pytest.mark.parametrize("largest", [1.0, 2.0**80])
+def test_saved_codebooks_give_later_vectors_the_same_codes(spark, tmp_path, largest):
+    rows = [*enumerate(clustered_points(3, 60, 6).tolist()), (-1, [largest]), (70, None)]
+    table = embeddings(spark, rows, "double")
+    codes, codebooks, _ = compress_vectors(table, 3, 8, n_rounds=1, keep=("part",))
+    codebooks.save(spark, tmp_path)
+    loaded = Codebooks.load(spark, tmp_path)
+    assert loaded.entries.tolist() == codebooks.entries.tolist()
+    assert rows_of(loaded.encode(table, ("part",))) == rows_of(codes)
+    assert rows_of(loaded.encode(table.limit(0))) == []
+
+
+def test_codebooks_refuse_what_they_do_not_cover(spark):
+    table = embeddings(spark, [(0, [0.0] * 7)])
+    with pytest.raises(Exception, match="cover only 6 components"):
+        Codebooks(np.zeros((3, 1, 2), np.int64), 256).encode(table).collect()
+    with pytest.raises(ValueError, match="without entries"):
+        Codebooks(np.zeros((3, 0, 2), np.int64), 256).encode(table)
+
+
 def test_the_query_sums_errors_by_label_and_digests_the_codebooks(spark, sample_dir, tmp_path):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").slice(0, 150)
     rows = [row | ({} if row["vec_id"] % 7 else {"label": None}) for row in table.to_pylist()]
