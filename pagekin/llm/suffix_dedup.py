@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,28 @@ def remove_repeated_strings(
     )
 
 
+def kept_text(separator: str = "") -> Column:
+    """The valid text of a row of ``remove_repeated_strings``, with ``separator`` at each cut.
+
+    A character that lost some of its bytes goes whole. Each piece between two cuts is decoded on
+    its own, since the remains of two characters could otherwise join into a third.
+    """
+
+    def decoded(kept: bytes, removed: list[dict]) -> str:
+        cuts, n_removed = [0], 0
+        for span in removed:
+            cuts.append(span["start"] - n_removed)
+            n_removed += span["length"]
+        pieces = (kept[start:end] for start, end in pairwise([*cuts, None]))
+        return separator.join(filter(None, (piece.decode(errors="ignore") for piece in pieces)))
+
+    @F.arrow_udf("string")
+    def decode(kept: pa.Array, removed: pa.Array) -> pa.Array:
+        return pa.array(map(decoded, kept.to_pylist(), removed.to_pylist()), pa.string())
+
+    return decode("kept", "removed")
+
+
 @dataclass(frozen=True)
 class _MergeSort:
     """The shape of one distributed sort.

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from pagekin.llm import queries, suffix_dedup, suffix_runs
 from pagekin.llm.suffix_anchors import Anchoring
-from pagekin.llm.suffix_dedup import remove_repeated_strings
+from pagekin.llm.suffix_dedup import kept_text, remove_repeated_strings
 from pagekin.llm.suffix_runs import FrontCoder, Run, merge_runs
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import TINY_LIMITS, rows_of, settings
@@ -140,3 +140,16 @@ def test_the_query_digests_what_is_kept(spark, sample_dir):
     ]
     assert rows_of(queries.repeated_string_removal(spark, sample_dir)) == sorted(expected, key=repr)
     assert 0 < sum(row[2] > 0 for row in expected) < len(expected) / 2
+
+
+def test_kept_text_drops_cut_characters_and_makes_up_none(spark):
+    # The repeat runs from the last byte of one character to the first byte of another.
+    rows = [(1, "aé0123456789ñb"), (2, "cũ0123456789üd"), (3, "0123456789"), (4, None), (5, "Ü😀")]
+    cleaned = remove_repeated_strings(documents(spark, rows), 10)
+    assert rows_of(cleaned.select("doc_id", "kept", kept_text(), kept_text(" "))) == [
+        (1, "añb".encode(), "ab", "a b"),
+        (2, "cżd".encode(), "cd", "c d"),
+        (3, b"", "", ""),
+        (4, b"", "", ""),
+        (5, "Ü😀".encode(), "Ü😀", "Ü😀"),
+    ]
