@@ -127,6 +127,8 @@ def score_bounds(queries: Nodes, stored: Nodes) -> tuple[np.ndarray, np.ndarray]
 class DualTreeSearch:
     """One traversal of a tree of queries and a tree of candidates.
 
+    The tree of queries may hold ``floors``: for each point, a score below which nothing is wanted.
+
     Attributes:
         n_scored: the pairs of points scored so far.
     """
@@ -143,6 +145,7 @@ class DualTreeSearch:
         self._query_points = queries["points"].astype(carrier)
         self._stored_points = stored["points"].astype(carrier)
         self._stored_centers = stored["points"][stored["centers"]].astype(np.float64)
+        self._floors = queries.get("floors", np.full(len(queries["ids"]), NO_SCORE))
         self.n_scored = 0
 
     def matches(self) -> Iterator[Matches]:
@@ -153,8 +156,10 @@ class DualTreeSearch:
             node, rivals, floor = pending.pop()
             center, radius = queries["points"][queries["centers"][node]], queries["radii"][node]
             lowest, highest = self._bounds(center, radius, queries["longest"][node], rivals)
-            floor = max(floor, self._assured_score(rivals, lowest))
+            floor = max(floor, self._floors_below(node).min(), self._assured_score(rivals, lowest))
             rivals = rivals[highest >= floor]
+            if len(rivals) == 0:
+                continue
 
             # The side with the larger radius is opened first.
             first, n_children = queries["first_child"][node], queries["n_children"][node]
@@ -177,6 +182,10 @@ class DualTreeSearch:
         nodes = self._stored_centers[rivals], stored["radii"][rivals], stored["longest"][rivals]
         return score_bounds((centers, radius, longest), nodes)
 
+    def _floors_below(self, node: int) -> np.ndarray:
+        first = self._queries["starts"][node]
+        return self._floors[first : first + self._queries["sizes"][node]]
+
     def _assured_score(self, rivals: np.ndarray, lowest: np.ndarray) -> float:
         """A score that the k-th best of every query below the node is sure to reach."""
         order = np.argsort(-lowest)
@@ -193,9 +202,10 @@ class DualTreeSearch:
         norms = np.linalg.norm(points.astype(np.float64), axis=1, keepdims=True)
         _, highest = self._bounds(points, 0, norms, leaves)
         order = np.argsort((highest.max(axis=1, keepdims=True) - highest).min(axis=0))
+        best = np.tile(self._floors_below(node)[:, None], self._depth).astype(points.dtype)
+        order = order[~(highest[:, order] < best[:, :1]).all(axis=0)]
         leaves, highest = leaves[order], highest[:, order]
-        best = np.full((len(points), self._depth), NO_SCORE, dtype=points.dtype)
-        found, n_leaves = [], 2
+        found, n_leaves = [(np.empty(0, int), np.empty(0, int), np.empty(0, points.dtype))], 2
         while len(leaves):
             asking = np.flatnonzero(highest[:, :n_leaves].max(axis=1) >= best[:, 0])
             places = spans(stored["starts"][leaves[:n_leaves]], stored["sizes"][leaves[:n_leaves]])

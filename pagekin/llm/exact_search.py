@@ -11,7 +11,7 @@ candidates. Once the queries fill several blocks, both sides are therefore block
    whose upper nodes are its outline.
 4. Only outlines meet in all pairs. A group is sent to a block if, by the covering radii, a node of
    the block can reach the lowest floor in a node of the group. The groups that a block is sent
-   share as few tiles as will hold them.
+   share as few tiles as will hold them, and there the traversal goes on from the floors.
 
 The sample decides how many tiles are spared, and never the result.
 """
@@ -134,13 +134,13 @@ def _part_tree(max_copies: int, members: pa.Table) -> list[Index]:
 
 
 def _query_tree(members: pa.Table) -> list[Index]:
-    """The tree of a group, and an outline that holds the lowest floor in each node."""
+    """The tree of a group with each query's floor, and an outline with each node's lowest."""
     ids, vectors = members["vec_id"].to_numpy(), to_matrix(members)
-    fine = build_tree(ids, vectors, _FINE_LEAF_POINTS)
+    tree, fine = build_tree(ids, vectors), build_tree(ids, vectors, _FINE_LEAF_POINTS)
+    for each in (tree, fine):
+        each["floors"] = members["floor"].to_numpy()[np.searchsorted(ids, each["ids"])]
     nodes = outline(fine, _OUTLINE_NODES) | {"block": members["block"].to_numpy()[0]}
-    floors = members["floor"].to_numpy()[np.searchsorted(ids, fine["ids"])]
-    nodes["floors"] = np.minimum.reduceat(floors, nodes["starts"])
-    return [build_tree(ids, vectors), nodes]
+    return [tree, nodes | {"floors": np.minimum.reduceat(fine["floors"], nodes["starts"])}]
 
 
 def _by_region(hashed: Blocks, pilots: DataFrame, cuts: int = 1, limit: int = 0) -> Blocks:

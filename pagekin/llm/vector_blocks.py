@@ -200,6 +200,8 @@ def _search_tile(
     search: Callable, limit: int, tile: pa.Table, asking: list[Index], stored: list[Index]
 ) -> Iterator[Columns]:
     found = [best_matches(m, limit) for group in asking for m in search(group, *stored, limit)]
+    if not found:
+        return
     queries, ids, scores = map(np.concatenate, zip(*found, strict=True))
     is_first = rank_in_runs(queries) == 0
     lengths = np.diff(np.flatnonzero(is_first), append=len(queries))

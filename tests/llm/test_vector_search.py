@@ -175,6 +175,18 @@ def test_the_trees_spare_most_pairs_of_clustered_points():
     assert search.n_scored < 0.15 * scores.size
 
 
+def test_floors_spare_most_pairs_and_lose_no_match_that_reaches_them():
+    points = np.floor(64 * clustered_points(8, 2_000, 64)).astype(np.int64)
+    asking, stored = build_tree(np.arange(200), points[:200]), build_tree(np.arange(2_000), -points)
+    floors = (asking["points"] @ points.T).max(axis=1).astype(np.float64)
+    search = DualTreeSearch(asking | {"floors": floors}, stored, 20)
+    found = {match for batch in search.matches() for match in zip(*batch, strict=True)}
+    scores = asking["points"] @ -points.T
+    rows, ids = np.nonzero(scores >= np.maximum(floors, np.sort(scores)[:, -21])[:, None])
+    assert found == set(zip(asking["ids"][rows], ids, scores[rows, ids], strict=True))
+    assert search.n_scored < 0.1 * 200 * 2_000
+
+
 def test_every_node_covers_its_points():
     points = np.floor(64 * clustered_points(4, 3_000, 5)).astype(np.int32)
     points[:500] = points[0]
