@@ -29,6 +29,7 @@ TINY_LIMITS = {
     Limit.MODEL_BROADCAST_BYTES.setting: 0,
     Limit.TEXT_BLOCK_BYTES.setting: 700,
     Limit.SEARCH_BLOCK_ROWS.setting: 24,
+    Limit.FULL_LIST_ROWS.setting: 24,
     Limit.PAIR_BLOCK_ROWS.setting: 16,
     Limit.HASHED_GROUP_ROWS.setting: 40,
     Limit.MIN_BLOCK_ROWS.setting: 8,

@@ -16,7 +16,11 @@ from pagekin.operators.vector_algebra import average_vectors
 from tests.brute_force import unit
 from tests.support import assert_same_rows, rows_of, settings
 
-SMALL_BLOCKS = {Limit.SEARCH_BLOCK_ROWS.setting: 500, Limit.PAIR_BLOCK_ROWS.setting: 500}
+SMALL_BLOCKS = {
+    Limit.SEARCH_BLOCK_ROWS.setting: 500,
+    Limit.FULL_LIST_ROWS.setting: 500,
+    Limit.PAIR_BLOCK_ROWS.setting: 500,
+}
 
 
 def final_plan(frame) -> str:
