@@ -4,7 +4,7 @@ import numpy as np
 
 from pagekin.kernels.ranking import Patch
 from pagekin.limits import Limit
-from pagekin.operators.matching import neighbor_lists
+from pagekin.operators.matching import neighbor_lists, neighbors
 from tests.support import assert_same_rows, settings
 
 SMALL_SEARCH_TILES = {Limit.SEARCH_BLOCK_ROWS.setting: 30}
@@ -35,3 +35,11 @@ def test_a_wide_strip_is_ranked_a_few_queries_at_a_time():
     assert max(band.values["score"].size for band in bands) <= 150_000
     assert np.concatenate([band.rows for band in bands]).tolist() == list(range(65))
     assert (np.vstack([band.values["score"] for band in bands]) == scores).all()
+
+
+def test_edges_of_a_group_beyond_a_search_tile_are_not_shuffled(spark, capsys):
+    with settings(spark, SMALL_SEARCH_TILES):
+        edges = neighbors(random_vectors(spark))
+    edges.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert_same_rows(edges, neighbors(random_vectors(spark)))
