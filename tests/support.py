@@ -1,5 +1,6 @@
 """Helpers that the tests share: comparing tables, querying with DuckDB and writing small wikis."""
 
+import tracemalloc
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -123,6 +124,16 @@ def scratch_files(spark: SparkSession) -> set[Path]:
     return {parent / name for parent, _, names in folder.walk() for name in names}
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take at once during a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def minute(number: float) -> datetime:
     """A time that many minutes into 6 March 2024."""
     return datetime(2024, 3, 6, tzinfo=UTC) + timedelta(minutes=number)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pagekin.sources import index_files
+from tests.support import peak_bytes
 
 
 def made_up_lists(n_documents: int) -> dict[str, str]:
@@ -32,3 +33,9 @@ def test_pieces_take_far_less_disk_than_the_file_made_of_them(tmp_path):
     published = (tmp_path / "w.json").read_text()
     assert json.loads(published) == lists
     assert sum((tmp_path / name).stat().st_size for name in names) < len(published) / 2
+
+
+def test_a_batch_of_lists_is_written_without_a_copy_of_it(tmp_path):
+    batch = as_members(made_up_lists(500))
+    peak = peak_bytes(lambda: index_files._write_pieces(batch, f"file:{tmp_path}"))
+    assert peak < batch.nbytes / 4
