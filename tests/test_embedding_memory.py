@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from pagekin.kernels.lexicon import Lexicon
+from pagekin.operators import word2vec
 from tests.support import peak_bytes
 
 WORDS = [f"w{number}" for number in range(5_000)]
@@ -21,3 +22,18 @@ def test_the_memory_for_summing_vectors_does_not_follow_the_batch():
     sums, n_known = lexicon.embed(many)
     assert (sums == lexicon.sums(lexicon.terms(many), len(many))).all()
     assert n_known.tolist() == [0, 0, *[2_000] * 1_200]
+
+
+def test_the_memory_for_drawing_vectors_does_not_follow_the_batch(spark, monkeypatch):
+    kernels = []
+
+    def noted(frame, kernel, schema):
+        kernels.append(kernel)
+        return frame
+
+    monkeypatch.setattr(word2vec, "map_batches", noted)
+    word2vec.untrained_embedder(word2vec.SkipGram(width=4))(spark.sql("SELECT 'a' AS text"))
+    (add_up,) = kernels
+    few, many = (pa.table({"text": made_up_texts(n_texts)}) for n_texts in (200, 1_200))
+    assert peak_bytes(lambda: add_up(many)) < 1.5 * peak_bytes(lambda: add_up(few))
+    assert add_up(many)["vector"][-3:].equals(add_up(many[-3:])["vector"])
