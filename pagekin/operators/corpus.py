@@ -4,11 +4,17 @@ A document is a row of ``workspace``, ``doc_id``, ``seq`` and ``text``, where th
 and holds at least one word.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagekin.functions.text import clean_text, has_visible_text, has_words, tokens
-from pagekin.operators.arrow import other_columns
+from pagekin.kernels.arrays import Columns, column, rank_in_runs, take
+from pagekin.kernels.lexicon import split_words, text_runs
+from pagekin.operators.arrow import map_partitions, other_columns, schema_of
 from pagekin.operators.skew import latest, lookup, lookup_in_place
 
 DOCUMENT_KEY = ["workspace", "doc_id"]
@@ -133,12 +139,24 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
-    """One row per document and word, with its count ``n`` and its ``first_pos``."""
-    return (
-        word_occurrences(documents)
-        .groupBy(*DOCUMENT_KEY, "word")
-        .agg(F.expr("count(*) AS n"), F.expr("min(pos) AS first_pos"))
-    )
+    """One row per document and word, with its count ``n`` and its ``first_pos``.
+
+    A document is one row, so its words are counted where it lies. A grouping would hold the terms
+    of all of a task's documents until the last was read.
+    """
+
+    def count(some: pa.Table) -> Columns:
+        rows, words = split_words(column(some, "text"))
+        cells = rows.astype(np.int64) << 32 | words.dictionary_encode().indices.to_numpy()
+        _, first, n = np.unique(cells, return_index=True, return_counts=True)
+        terms = {"word": words.take(first), "n": n, "first_pos": rank_in_runs(rows)[first]}
+        return take(some, DOCUMENT_KEY, rows[first]) | terms
+
+    def count_in_runs(batches: Iterator[pa.Table]) -> Iterator[Columns]:
+        return (count(batch[run]) for batch in batches for run in text_runs(column(batch, "text")))
+
+    schema = schema_of(documents, DOCUMENT_KEY, "word string", "n bigint", "first_pos int")
+    return map_partitions(documents.select(*DOCUMENT_KEY, "text"), count_in_runs, schema)
 
 
 def split_sentences(documents: DataFrame, length: int) -> DataFrame:
