@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagekin.functions.text import clean_text, has_visible_text, has_words, tokens
 from pagekin.kernels.arrays import Columns, column, rank_in_runs, take
 from pagekin.kernels.lexicon import split_words, text_runs
-from pagekin.operators.arrow import map_partitions, other_columns, schema_of
+from pagekin.operators.arrow import map_batches, map_partitions, other_columns, schema_of
 from pagekin.operators.skew import latest, lookup, lookup_in_place
 
 DOCUMENT_KEY = ["workspace", "doc_id"]
@@ -159,6 +159,25 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return map_partitions(documents.select(*DOCUMENT_KEY, "text"), count_in_runs, schema)
 
 
+def word_totals(terms: DataFrame, n_tasks: int) -> DataFrame:
+    """For each workspace and word of ``term_counts``, its ``n_tokens`` and its ``n_docs``.
+
+    Before the shuffle terms are added up batch by batch, which thins out the common words. So only
+    the ``n_tasks`` after it hold a table of words, each of its own share.
+    """
+    key = ["workspace", "word"]
+
+    def add_up(batch: pa.Table) -> Columns:
+        sums = batch.group_by(key, use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+        return take(sums, [*key, "n_sum", "n_count"])
+
+    schema = schema_of(terms, key, "n_sum bigint", "n_count bigint")
+    by_word = map_batches(terms.select(*key, "n"), add_up, schema).repartition(n_tasks, *key)
+    return by_word.groupBy(*key).agg(
+        F.expr("sum(n_sum) AS n_tokens"), F.expr("sum(n_count) AS n_docs")
+    )
+
+
 def split_sentences(documents: DataFrame, length: int) -> DataFrame:
     """Cut each text into sentences of ``length`` tokens, of which the last may be shorter.
 

@@ -175,7 +175,11 @@ def ranked(
 
 
 def over_earlier_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **totals: tuple[str, str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    n_slices: int | None = None,
+    **totals: tuple[str, str],
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group.
 
@@ -185,6 +189,7 @@ def over_earlier_rows(
 
     Args:
         rows: the rows, which ``by`` and ``order`` together must identify.
+        n_slices: how many slices to cut, by default as many as a shuffle has partitions.
         totals: for each new column, ``sum``, ``min`` or ``max`` and the SQL expression that it
             aggregates. For the first row of a group a sum is 0 and the others are null.
     """
@@ -192,8 +197,9 @@ def over_earlier_rows(
     def preceding(window: Window) -> Window:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
+    ranges = [n_slices, *by, *order] if n_slices else [*by, *order]
     sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+        rows.repartitionByRange(*ranges).withColumn("slice", F.spark_partition_id())
     )
     aggregates = {name: F.expr(f"{kind}({value})") for name, (kind, value) in totals.items()}
     earlier_slices = preceding(Window.partitionBy(*by).orderBy("slice"))
@@ -214,5 +220,6 @@ def over_earlier_rows(
         name: F.expr(_COMBINE[kind].format(name, f"{name}_in_slice"))
         for name, (kind, _) in totals.items()
     }
-    joined = sliced.withColumns(local).join(carried, [*by, "slice"])
+    by_slice = sliced.repartition(n_slices, *by, "slice") if n_slices else sliced
+    joined = by_slice.withColumns(local).join(carried, [*by, "slice"])
     return joined.withColumns(combined).select(*rows.columns, *totals)

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagekin.operators.corpus import split_sentences, term_counts, word_occurrences
-from pagekin.operators.skew import lookup, over_earlier_rows
+from pagekin.operators.corpus import split_sentences, term_counts, word_occurrences, word_totals
+from pagekin.operators.skew import core_count, lookup, over_earlier_rows
 from pagekin.operators.word2vec import SkipGram
 from pagekin.plans.inputs import exported_documents, plain_documents, supplied_model
 from pagekin.scratch import materialize
 from pagekin.sources.wiki import Wiki
 
+# A vocabulary is counted and ranked by one task for about this much text.
+_TEXT_BYTES_PER_TASK = 16 << 20
+
 
 def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each word of each document, and note where it first occurs."""
@@ -25,17 +28,16 @@ def training_sentences(
 
 def workspace_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each workspace's words by frequency, with the share of tokens covered up to each."""
-    terms = term_counts(exported_documents(Wiki(spark, data_dir)))
-    words = materialize(
-        terms.groupBy("workspace", "word").agg(
-            F.expr("sum(n) AS n_tokens"), F.expr("count(*) AS n_docs")
-        )
-    )
+    documents = materialize(exported_documents(Wiki(spark, data_dir)))
+    size = documents.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+    n_tasks = max(core_count(documents), size // _TEXT_BYTES_PER_TASK)
+    words = materialize(word_totals(term_counts(documents), n_tasks))
     totals = words.groupBy("workspace").agg(F.expr("sum(n_tokens) AS all_tokens"))
     running = over_earlier_rows(
         words,
         by=["workspace"],
         order=[F.desc("n_tokens"), "word"],
+        n_slices=n_tasks,
         words_before=("sum", "1"),
         tokens_before=("sum", "n_tokens"),
     )

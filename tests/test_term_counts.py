@@ -1,7 +1,9 @@
 """Words are counted without a table of all the terms of a task."""
 
 from pagekin.operators.corpus import term_counts
-from tests.support import rows_of
+from pagekin.plans import vocabulary
+from pagekin.plans.vocabulary_sql import WORKSPACE_VOCABULARY_SQL
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_terms_are_counted_within_their_document(spark, capsys):
@@ -20,3 +22,10 @@ def test_terms_are_counted_within_their_document(spark, capsys):
         ("e", "Y", 1, 0),
     ]
     assert term_counts(documents.where("doc_id IN ('b', 'c')")).isEmpty()
+
+
+def test_more_text_has_its_vocabulary_ranked_by_more_tasks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_TEXT_BYTES_PER_TASK", 20_000)
+    ranked = vocabulary.workspace_vocabulary(spark, sample_dir)
+    assert ranked.rdd.getNumPartitions() > 16
+    assert_same_rows(ranked, run_sql(sample_dir, WORKSPACE_VOCABULARY_SQL))
