@@ -221,5 +221,6 @@ def over_earlier_rows(
         for name, (kind, _) in totals.items()
     }
     by_slice = sliced.repartition(n_slices, *by, "slice") if n_slices else sliced
+    carried = broadcast_if_few(carried) if n_slices else carried
     joined = by_slice.withColumns(local).join(carried, [*by, "slice"])
     return joined.withColumns(combined).select(*rows.columns, *totals)

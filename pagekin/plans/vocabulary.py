@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekin.operators.corpus import split_sentences, term_counts, word_occurrences, word_totals
-from pagekin.operators.skew import core_count, lookup, over_earlier_rows
+from pagekin.operators.skew import broadcast_if_few, core_count, lookup, over_earlier_rows
 from pagekin.operators.word2vec import SkipGram
 from pagekin.plans.inputs import exported_documents, plain_documents, supplied_model
 from pagekin.scratch import materialize
@@ -41,7 +41,7 @@ def workspace_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         words_before=("sum", "1"),
         tokens_before=("sum", "n_tokens"),
     )
-    return lookup(running, totals, ["workspace"]).selectExpr(
+    return lookup(running, broadcast_if_few(totals), ["workspace"]).selectExpr(
         *words.columns,
         "int(words_before + 1) AS rank",
         "(tokens_before + n_tokens) / all_tokens AS coverage",
