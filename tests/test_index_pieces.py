@@ -39,3 +39,24 @@ def test_a_batch_of_lists_is_written_without_a_copy_of_it(tmp_path):
     batch = as_members(made_up_lists(500))
     peak = peak_bytes(lambda: index_files._write_pieces(batch, f"file:{tmp_path}"))
     assert peak < batch.nbytes / 4
+
+
+def test_pieces_stay_small_when_each_list_is_long(tmp_path):
+    random, n_documents = np.random.default_rng(0), 36_000
+    ids = np.array([random.bytes(6).hex() for _ in range(n_documents)])
+    scores = [f":{score:.4f}" for score in np.linspace(1, 0.5, n_documents)]
+    lists = {f"d{number}": ",".join(random.permutation(ids) + scores) for number in range(11)}
+    batch = as_members(lists)
+    (name,) = index_files._write_pieces(batch, f"file:{tmp_path}")["piece"]
+    assert (tmp_path / name).stat().st_size < 0.3 * batch.nbytes
+
+
+def test_the_lists_of_interleaved_workspaces_reach_their_own_files(tmp_path):
+    folder = f"file:{tmp_path}"
+    members = as_members({"d3": "d1:0.5000", "d2": "", "d1": "d3:0.5000"})["member"]
+    batch = pa.table({"workspace": ["a", "b", "a"], "member": members})
+    written = index_files._write_pieces(batch, folder)
+    files = {"workspace": written["workspace"], "pieces": [[name] for name in written["piece"]]}
+    index_files._join_pieces(pa.table(files), folder, folder)
+    assert (tmp_path / "a.json").read_text() == '{\n"d1": "d3:0.5000",\n"d3": "d1:0.5000"\n}'
+    assert json.loads((tmp_path / "b.json").read_text()) == {"d2": ""}
