@@ -1,15 +1,25 @@
 """Running a kernel over batches or bounded groups of rows, which it sees as Arrow tables."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagekin.kernels.arrays import Columns
 from pagekin.operators.skew import deal_out
+from pagekin.session import temporary_setting
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the frames computed in the block reach their kernels two megabytes at a time.
+
+    A worker needs many times the room of its batch, and by default that grows to 64 megabytes.
+    """
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 def schema_of(frame: DataFrame, names: Sequence[str], *added: str) -> str:

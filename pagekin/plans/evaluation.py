@@ -16,6 +16,7 @@ from pagekin.plans.inputs import (
     exported_documents,
     exported_vectors,
     rated_pairs,
+    supplied_embedder,
     supplied_model,
 )
 from pagekin.scratch import materialize, output_folder
@@ -53,10 +54,10 @@ def score_histogram(spark: SparkSession, data_dir: str, *, steps: int = 20) -> D
 def summary_impact(spark: SparkSession, data_dir: str, *, limit: int = TOP_NEIGHBORS) -> DataFrame:
     """Compare each document's neighbors with those it would have without the PDF summaries."""
     wiki = Wiki(spark, data_dir)
-    model = supplied_model(wiki)
-    full = model.embed(exported_documents(wiki, "content")).withColumnRenamed("vector", "whole")
+    embed = supplied_embedder(wiki)
+    full = embed(exported_documents(wiki, "content")).withColumnRenamed("vector", "whole")
     content_only = full.withColumn("text", clean_text("content")).drop("content")
-    vectors = materialize(model.embed(content_only))
+    vectors = embed(content_only)
 
     with_summaries = neighbor_ids(vectors.withColumn("vector", F.col("whole")), limit)
     without = neighbor_ids(vectors, limit).withColumnRenamed("links", "plain_links")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagekin.functions.text import clean_text, has_words
 from pagekin.functions.vectors import has_direction
+from pagekin.operators.arrow import small_batches
 from pagekin.operators.corpus import DOCUMENT_KEY, assemble_pages, listed_documents
 from pagekin.operators.embedding import Embedder, WordModel
 from pagekin.operators.skew import lookup, never_broadcast, restricted_to, spread
@@ -55,7 +56,12 @@ def supplied_model(wiki: Wiki, table: str = "word_vectors") -> WordModel:
 def supplied_embedder(wiki: Wiki) -> Embedder:
     """Embeds texts with the model in use and materializes the vectors."""
     model = supplied_model(wiki)
-    return lambda texts: materialize(model.embed(texts))
+
+    def embed(texts: DataFrame) -> DataFrame:
+        with small_batches(texts.sparkSession):
+            return materialize(model.embed(texts))
+
+    return embed
 
 
 def exported_vectors(wiki: Wiki, *also: str) -> DataFrame:
