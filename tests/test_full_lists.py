@@ -2,10 +2,12 @@
 
 import numpy as np
 
-from pagekin.kernels.ranking import Patch
+from pagekin.kernels.arrays import norms
+from pagekin.kernels.cosines import cosine_patches
+from pagekin.kernels.ranking import Patch, strips
 from pagekin.limits import Limit
 from pagekin.operators.matching import neighbor_lists, neighbors
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, peak_bytes, settings
 
 SMALL_SEARCH_TILES = {Limit.SEARCH_BLOCK_ROWS.setting: 30}
 
@@ -43,3 +45,12 @@ def test_edges_of_a_group_beyond_a_search_tile_are_not_shuffled(spark, capsys):
     edges.explain()
     assert "collect_list" not in capsys.readouterr().out
     assert_same_rows(edges, neighbors(random_vectors(spark)))
+
+
+def test_a_wide_strip_is_scored_without_a_second_matrix_of_its_size():
+    right = np.random.default_rng(0).random((50_000, 4))
+    left, patches = right[:64], []
+    peak = peak_bytes(lambda: patches.extend(cosine_patches(left, right, strips(64, 50_000))))
+    (scores,) = (patch.values["score"] for patch in patches)
+    assert peak < 1.25 * scores.nbytes
+    assert (scores == left.copy() @ right.T / np.outer(norms(left), norms(right))).all()
