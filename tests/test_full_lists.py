@@ -1,12 +1,13 @@
 """Lists of all neighbors are finished in the task that scores them."""
 
 import numpy as np
+import pyarrow as pa
 
-from pagekin.kernels.arrays import norms
+from pagekin.kernels.arrays import norms, to_vectors
 from pagekin.kernels.cosines import cosine_patches
-from pagekin.kernels.ranking import Patch, strips
+from pagekin.kernels.ranking import Goal, Patch, strips
 from pagekin.limits import Limit
-from pagekin.operators.matching import neighbor_lists, neighbors
+from pagekin.operators.matching import VECTOR_COSINE, _TileSearch, neighbor_lists, neighbors
 from tests.support import assert_same_rows, peak_bytes, settings
 
 SMALL_SEARCH_TILES = {Limit.SEARCH_BLOCK_ROWS.setting: 30}
@@ -54,3 +55,13 @@ def test_a_wide_strip_is_scored_without_a_second_matrix_of_its_size():
     (scores,) = (patch.values["score"] for patch in patches)
     assert peak < 1.25 * scores.nbytes
     assert (scores == left.copy() @ right.T / np.outer(norms(left), norms(right))).all()
+
+
+def test_a_tile_is_held_once_while_it_is_searched():
+    matrix, ids = np.random.default_rng(0).random((20_000, 100)), np.arange(20_000)
+    rows = {"doc_id": ids, "neighbor_id": ids, "is_left": ids < 10, "vector": to_vectors(matrix)}
+    search = _TileSearch(VECTOR_COSINE, Goal(0), {}, False, ["doc_id"], ["neighbor_id"], None, None)
+    before = pa.total_allocated_bytes()
+    lists = search.lists(pa.table(rows).take(ids))
+    assert len(next(lists)["matches"][0]) == 19_990
+    assert pa.total_allocated_bytes() - before < 1.5 * matrix.nbytes
