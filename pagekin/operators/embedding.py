@@ -125,7 +125,7 @@ class WordModel:
 
     def embed_once(self, texts: DataFrame) -> DataFrame:
         """Embed and materialize the texts, and free what that took, as the model's last use."""
-        with short_lived_shuffles(texts.sparkSession):
+        with short_lived_shuffles(texts.sparkSession), small_batches(texts.sparkSession):
             vectors = materialize(self.embed(texts))
         if self._broadcast is not None:
             self._broadcast.destroy()

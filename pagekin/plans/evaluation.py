@@ -78,7 +78,7 @@ def model_swap_overlap(
     wiki = Wiki(spark, data_dir)
     documents = materialize(exported_documents(wiki))
     old, new = (
-        neighbor_ids(materialize(supplied_model(wiki, table).embed(documents)), limit)
+        neighbor_ids(supplied_model(wiki, table).embed_once(documents), limit)
         for table in ("word_vectors", "word_vectors_next")
     )
     both = old.join(new.withColumnRenamed("links", "new_links"), DOCUMENT_KEY)

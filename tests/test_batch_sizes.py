@@ -45,3 +45,8 @@ def long_pages(spark, tmp_path, monkeypatch) -> str:
 def test_pages_with_and_without_summaries_are_embedded_in_small_batches(spark, long_pages):
     rows = evaluation.summary_impact(spark, long_pages).collect()
     assert [row.n_shared for row in rows] == [10] * N_PAGES
+
+
+def test_two_models_are_compared_in_small_batches(spark, long_pages):
+    (row,) = evaluation.model_swap_overlap(spark, long_pages).collect()
+    assert (row.n_docs, row.n_shared) == (N_PAGES, 10 * N_PAGES)
