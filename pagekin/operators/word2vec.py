@@ -50,6 +50,7 @@ from pagekin.operators.arrow import (
     map_parts,
     other_columns,
     schema_of,
+    small_batches,
 )
 from pagekin.operators.corpus import split_sentences
 from pagekin.operators.embedding import DEFAULT_WIDTH, Embedder, WordModel
@@ -179,7 +180,8 @@ def train_word_vectors(
         documents' words, materialized. Without documents nothing is trained. With ``by``, the
         rows of each model lie together.
     """
-    with scratch_scope() as keep, short_lived_shuffles(documents.sparkSession):
+    spark = documents.sparkSession
+    with scratch_scope() as keep, short_lived_shuffles(spark), small_batches(spark):
         if not by:
             return keep(_train_in_waves(documents, settings, by, start))
         models, sharded = [], documents

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pagekin.operators import arrow, embedding
+from pagekin.operators import arrow, embedding, word2vec
 from pagekin.plans import evaluation
 from pagekin.sources.wiki import BUILD_MESSAGE
 from tests.support import add_rows, minute
@@ -50,3 +50,11 @@ def test_pages_with_and_without_summaries_are_embedded_in_small_batches(spark, l
 def test_two_models_are_compared_in_small_batches(spark, long_pages):
     (row,) = evaluation.model_swap_overlap(spark, long_pages).collect()
     assert (row.n_docs, row.n_shared) == (N_PAGES, 10 * N_PAGES)
+
+
+def test_the_moves_of_words_are_combined_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(word2vec, "map_partitions", map_small_batches)
+    words = "transform(sequence(0, 99), i -> concat('w', id * 100 + i))"
+    documents = spark.range(100).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    in_shards = word2vec.SkipGram(width=250, min_shard_bytes=30_000, max_shard_bytes=30_000)
+    assert word2vec.train_word_vectors(documents, in_shards).count() == 10_000
