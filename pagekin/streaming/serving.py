@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagekin.operators.arrow import small_batches
 from pagekin.operators.corpus import is_live, page_versions
 from pagekin.operators.matching import Search, neighbor_lists
 from pagekin.operators.skew import lookup
@@ -54,7 +55,8 @@ def stream_related_requests(
     The neighbors are null if the workspace has no such document.
     """
     wiki, output = Wiki(spark, data_dir), output_folder(spark, output_dir)
-    index = materialize(neighbor_lists(exported_vectors(wiki), limit))
+    with small_batches(spark):
+        index = materialize(neighbor_lists(exported_vectors(wiki), limit))
     index = index.withColumnRenamed("doc_id", "id")
     answers = StateTable(spark, f"{output}/answers", _ANSWERS, ["request_id"], append_only=True)
 

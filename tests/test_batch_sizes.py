@@ -5,6 +5,7 @@ import pytest
 from pagekin.operators import arrow, embedding, word2vec
 from pagekin.plans import evaluation
 from pagekin.sources.wiki import BUILD_MESSAGE
+from pagekin.streaming import serving
 from tests.support import add_rows, minute
 
 N_PAGES = 60
@@ -58,3 +59,8 @@ def test_the_moves_of_words_are_combined_in_small_batches(spark, monkeypatch):
     documents = spark.range(100).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
     in_shards = word2vec.SkipGram(width=250, min_shard_bytes=30_000, max_shard_bytes=30_000)
     assert word2vec.train_word_vectors(documents, in_shards).count() == 10_000
+
+
+def test_the_index_for_requests_is_built_in_small_batches(spark, long_pages):
+    (row,) = serving.stream_related_requests(spark, long_pages, limit=1).collect()
+    assert row.neighbors == "d1:1.0000"
