@@ -45,7 +45,7 @@ def link_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 3) -> D
     documents = exported_documents(wiki, "content").select(
         *DOCUMENT_KEY, "text", _linked_ids("content", quotes).alias("links")
     )
-    vectors = materialize(supplied_model(wiki).embed(documents))
+    vectors = supplied_model(wiki).embed_once(documents)
     suggestions = Search(by=["workspace"], limit=limit, differ={"links": "neighbor_id"}).matches(
         vectors.withColumn("links", F.expr("array_append(links, doc_id)")),
         as_neighbors(vectors.drop("links")),

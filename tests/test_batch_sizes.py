@@ -3,7 +3,7 @@
 import pytest
 
 from pagekin.operators import arrow, embedding, word2vec
-from pagekin.plans import evaluation
+from pagekin.plans import evaluation, suggestions
 from pagekin.sources.wiki import BUILD_MESSAGE
 from pagekin.streaming import serving
 from tests.support import add_rows, minute
@@ -64,3 +64,7 @@ def test_the_moves_of_words_are_combined_in_small_batches(spark, monkeypatch):
 def test_the_index_for_requests_is_built_in_small_batches(spark, long_pages):
     (row,) = serving.stream_related_requests(spark, long_pages, limit=1).collect()
     assert row.neighbors == "d1:1.0000"
+
+
+def test_pages_with_their_links_are_embedded_in_small_batches(spark, long_pages):
+    assert len(suggestions.link_suggestions(spark, long_pages).collect()) == 3 * N_PAGES
