@@ -3,7 +3,7 @@
 import pytest
 
 from pagekin.operators import arrow, embedding, word2vec
-from pagekin.plans import evaluation, suggestions
+from pagekin.plans import evaluation, suggestions, vectors
 from pagekin.sources.wiki import BUILD_MESSAGE
 from pagekin.streaming import serving
 from tests.support import add_rows, minute
@@ -68,3 +68,8 @@ def test_the_index_for_requests_is_built_in_small_batches(spark, long_pages):
 
 def test_pages_with_their_links_are_embedded_in_small_batches(spark, long_pages):
     assert len(suggestions.link_suggestions(spark, long_pages).collect()) == 3 * N_PAGES
+
+
+def test_stored_vectors_are_computed_in_small_batches(spark, long_pages):
+    rows = vectors.document_vectors(spark, long_pages).collect()
+    assert sorted(row.value for row in rows) == [1_000] * N_PAGES + [2_000] * N_PAGES
