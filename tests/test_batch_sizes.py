@@ -3,7 +3,7 @@
 import pytest
 
 from pagekin.operators import arrow, embedding, word2vec
-from pagekin.plans import evaluation, suggestions, vectors
+from pagekin.plans import evaluation, replay, suggestions, vectors
 from pagekin.sources.wiki import BUILD_MESSAGE
 from pagekin.streaming import serving
 from tests.support import add_rows, minute
@@ -73,3 +73,8 @@ def test_pages_with_their_links_are_embedded_in_small_batches(spark, long_pages)
 def test_stored_vectors_are_computed_in_small_batches(spark, long_pages):
     rows = vectors.document_vectors(spark, long_pages).collect()
     assert sorted(row.value for row in rows) == [1_000] * N_PAGES + [2_000] * N_PAGES
+
+
+def test_served_versions_are_embedded_in_small_batches(spark, long_pages):
+    (row,) = replay.served_recommendation_replay(spark, long_pages, limit=1).collect()
+    assert (row.neighbors, row.n_gone) == ("d1:1.0000", 0)
