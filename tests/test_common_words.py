@@ -1,7 +1,7 @@
 """Words that every part of a corpus needs are not shuffled once for each part."""
 
 from pagekin.limits import Limit
-from pagekin.operators import arrow, embedding
+from pagekin.operators import arrow, embedding, word2vec
 from pagekin.operators.vector_algebra import narrowed
 from tests.support import rows_of, settings
 
@@ -39,3 +39,13 @@ def test_vectors_are_narrowed_only_if_nothing_is_lost(spark):
         vectors = spark.sql(f"SELECT array(double({element})) AS vector")
         assert narrowed(vectors).dtypes == [("vector", kind)]
         assert rows_of(narrowed(vectors)) == rows_of(vectors)
+
+
+def test_shards_learn_the_same_from_broadcast_weights(spark, monkeypatch):
+    joined, documents = count_joined_words(word2vec, monkeypatch), made_up_documents(spark)
+    in_waves = word2vec.SkipGram(width=8, min_shard_bytes=2_000, max_shard_bytes=2_000)
+    trained = rows_of(word2vec.train_word_vectors(documents, in_waves, ["workspace"]))
+    assert sum(joined) == 0
+    with settings(spark, {Limit.COMMON_WORD_BYTES.setting: 0}):
+        assert rows_of(word2vec.train_word_vectors(documents, in_waves, ["workspace"])) == trained
+    assert sum(joined) == 2 * 5 * 50
