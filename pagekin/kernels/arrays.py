@@ -10,6 +10,9 @@ from pagekin.functions.vectors import LENGTH_MISMATCH
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
+# Where rows of a matrix must be copied to work on them, this many numbers are copied at a time.
+_COPIED_CELLS = 1 << 17
+
 
 def column(table: pa.Table, name: str) -> pa.Array:
     """One column as a contiguous array."""
@@ -51,6 +54,35 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sorted_rows(table: pa.Table, key: Sequence[tuple[str, str]]) -> pa.Table:
+    """Like ``table.sort_by``, which would join the chunks of the vectors before it copies them."""
+    order = pc.sort_indices(table, key).to_numpy()
+    if table.column(0).num_chunks == 1:
+        return table.take(order)
+    columns = [_placed(it, order) if _is_matrix(it) else it.take(order) for it in table.columns]
+    return pa.table(columns, names=table.column_names)
+
+
+def _is_matrix(values: pa.ChunkedArray) -> bool:
+    """Whether a column holds equally long lists of floats, with no null anywhere."""
+    if not pa.types.is_list(values.type) or not pa.types.is_floating(values.type.value_type):
+        return False
+    if any(chunk.null_count or chunk.values.null_count for chunk in values.chunks):
+        return False
+    return len(pc.list_value_length(values).unique()) == 1
+
+
+def _placed(vectors: pa.ChunkedArray, order: np.ndarray) -> pa.ListArray:
+    """All vectors in the given order, each copied from its chunk straight to its place."""
+    width, start, places = len(vectors[0]), 0, np.argsort(order)
+    matrix = np.empty((len(order), width), vectors.type.value_type.to_pandas_dtype())
+    for chunk in vectors.chunks:
+        rows = places[start : start + len(chunk)]
+        matrix[rows] = chunk.flatten().to_numpy().reshape(len(chunk), width)
+        start += len(chunk)
+    return to_vectors(matrix)
+
+
 def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     """The rows of a matrix as binary values, which Spark copies whole and not number by number."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
@@ -77,6 +109,22 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / norms(matrix)[:, None]
 
 
+def row_runs(n_rows: int, width: int) -> Iterator[slice]:
+    """All rows of a matrix, in consecutive runs that take about a megabyte."""
+    height = max(_COPIED_CELLS // max(width, 1), 1)
+    return (slice(start, start + height) for start in range(0, n_rows, height))
+
+
+def dots_with_rows(vectors: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``vectors @ matrix[rows].T`` for ascending ``rows``, without a copy of all those rows."""
+    if len(rows) == len(matrix):
+        return vectors @ matrix.T
+    dots = np.empty((len(vectors), len(rows)), np.result_type(vectors, matrix))
+    for run in row_runs(len(rows), matrix.shape[1]):
+        np.matmul(vectors, matrix[rows[run]].T, out=dots[:, run])
+    return dots
+
+
 def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The position of each value in ``known``, or -1 where it is absent."""
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()

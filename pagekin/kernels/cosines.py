@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pagekin.functions.vectors import LENGTH_MISMATCH
-from pagekin.kernels.arrays import norms, to_matrix
+from pagekin.kernels.arrays import dots_with_rows, norms, to_matrix
 from pagekin.kernels.ranking import NO_SCORE, Goal, Patch, strips
 from pagekin.kernels.screening import Screen, is_worth_screening
 
@@ -27,9 +27,8 @@ def cosine_patches(
     """The ``score`` of each part's left and right rows, or ``NO_SCORE`` where there is none."""
     left_norms, right_norms = norms(left), norms(right)
     for rows, columns in parts:
-        others = right if len(columns) == len(right) else right[columns]
         with np.errstate(invalid="ignore"):
-            scores = left[rows] @ others.T
+            scores = dots_with_rows(left[rows], right, columns)
             patch, lengths = Patch(rows, columns, {"score": scores}), right_norms[columns]
             for band in patch.bands():
                 band.values["score"] /= np.outer(left_norms[band.rows], lengths)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from pagekin.kernels.arrays import run_starts, unit_rows
+from pagekin.kernels.arrays import dots_with_rows, row_runs, run_starts, unit_rows
 from pagekin.kernels.kmeans import fit_centers
 from pagekin.kernels.ranking import Goal
 
@@ -43,23 +43,26 @@ class Screen:
     def contenders(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each strip's queries and its contenders, both ascending. Every query is in one strip."""
         centers = _centers(self._candidates)
-        closeness = self._candidates @ centers.T
-        cell, radius = closeness.argmax(axis=1), _angles(closeness.max(axis=1) - self._margin)
-        to_centers = _angles(self._queries @ centers.T + self._margin)
+        cell, closeness = _nearest(self._candidates, centers)
+        radius = _angles(closeness - self._margin)
 
-        for rows in _neighborly_strips(to_centers):
+        for rows in _neighborly_strips(*_nearest(self._queries, centers)):
+            to_centers = _angles(self._queries[rows] @ centers.T + self._margin)
             # A first look at the nearest cells shows how far a query's last match can be.
-            nearest = np.argpartition(to_centers[rows[0], cell], _FIRST_LOOK_ROWS)
+            nearest = np.argpartition(to_centers[0, cell], _FIRST_LOOK_ROWS)
             _, floor = self._estimate(rows, np.sort(nearest[:_FIRST_LOOK_ROWS]))
-            gap = (to_centers[rows] - _angles(floor)[:, None]).min(axis=0)
-            in_reach = _never_empty(np.flatnonzero(radius >= gap[cell]))
-            rough, floor = self._estimate(rows, in_reach)
-            yield rows, _never_empty(in_reach[(rough >= floor[:, None]).any(axis=0)])
+            gap = (to_centers - _angles(floor)[:, None]).min(axis=0)
+            yield rows, self._promising(rows, _never_empty(np.flatnonzero(radius >= gap[cell])))
+
+    def _promising(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Those of some candidates whose rough score is high enough for any of some queries."""
+        rough, floor = self._estimate(rows, columns)
+        return _never_empty(columns[(rough >= floor[:, None]).any(axis=0)])
 
     def _estimate(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rough scores, and for each query one that all its true matches certainly reach."""
         queries, limit = self._queries[rows], self._goal.limit
-        rough = queries @ self._candidates[columns].T
+        rough = dots_with_rows(queries, self._candidates, columns)
         for exclusion in self._goal.exclusions:
             exclusion.strike(rough, rows, columns)
 
@@ -76,7 +79,9 @@ class Screen:
 
 def _directions(matrix: np.ndarray) -> np.ndarray:
     """Unit vectors in single precision, with zeros for the rows that have no direction."""
-    units = unit_rows(matrix).astype(np.float32)
+    units = np.empty(matrix.shape, np.float32)
+    for run in row_runs(*matrix.shape):
+        units[run] = unit_rows(matrix[run])
     units[np.isnan(units[:, 0])] = 0
     return units
 
@@ -89,14 +94,22 @@ def _centers(units: np.ndarray) -> np.ndarray:
     return fit_centers(unit_rows(sample), wanted, random).astype(np.float32)
 
 
+def _nearest(units: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest center, and its cosine with it."""
+    home, closeness = np.empty(len(units), np.int64), np.empty(len(units), np.float32)
+    for run in row_runs(len(units), len(centers)):
+        cosines = units[run] @ centers.T
+        home[run], closeness[run] = cosines.argmax(axis=1), cosines.max(axis=1)
+    return home, closeness
+
+
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _neighborly_strips(to_centers: np.ndarray) -> Iterator[np.ndarray]:
+def _neighborly_strips(home: np.ndarray, closeness: np.ndarray) -> Iterator[np.ndarray]:
     """Queries that share their nearest center and lie about equally far from it."""
-    home = to_centers.argmin(axis=1)
-    order = np.lexsort((to_centers.min(axis=1), home))
+    order = np.lexsort((-closeness, home))
     for neighborhood in np.split(order, run_starts(home[order])[1:]):
         yield from map(np.sort, np.array_split(neighborhood, -(-len(neighborhood) // _STRIP_ROWS)))
 

@@ -60,11 +60,16 @@ def map_groups(
     key: Sequence[str],
     kernel: Callable[[pa.Table], Iterable[Columns]],
     schema: str,
+    chunked: bool = False,
 ) -> DataFrame:
-    """Apply ``kernel`` to each group and stream out what it yields. Groups must be bounded."""
+    """Apply ``kernel`` to each group and stream out what it yields. Groups must be bounded.
+
+    With ``chunked``, a group stays in the batches that it came in, which saves a copy of it.
+    """
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        return kernel(pa.Table.from_batches(batches).combine_chunks())
+        group = pa.Table.from_batches(batches)
+        return kernel(group if chunked else group.combine_chunks())
 
     return _map_group_batches(frame, key, gathered, schema)
 

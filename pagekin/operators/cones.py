@@ -38,6 +38,8 @@ _MAX_CONES = 1_024
 _CONES_PER_BLOCK = 64
 _SAMPLE_ROWS_PER_CONE = 16
 _STRIP_ROWS = 2_048
+# A strip takes several matrices with a cell per row and cone, so many cones mean fewer rows.
+_STRIP_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -177,12 +179,15 @@ def _with_cones(
 
     def extend(tile: pa.Table) -> Iterator[Columns]:
         own_cones = tile.filter(pc.invert(tile["is_left"])).sort_by("cone")
-        own_rows = tile.filter(tile["is_left"])
-        for start in range(0, own_rows.num_rows, _STRIP_ROWS):
-            strip = own_rows.slice(start, _STRIP_ROWS)
+        height = min(_STRIP_ROWS, _STRIP_CELLS // max(own_cones.num_rows, 1))
+        for start in range(0, tile.num_rows, height):
+            strip = tile.slice(start, height)
+            strip = strip.filter(strip["is_left"])
+            if strip.num_rows == 0:
+                continue
             found = kernel(strip, own_cones) if own_cones.num_rows else {}
             unknown = [None] * strip.num_rows
             yield {**take(strip, kept), **{name: found.get(name, unknown) for name in names}}
 
     tiles = search_tiles(rows, cones, by, other_columns(rows, "vector"))
-    return tiles.apply(extend, schema_of(rows, kept, *added))
+    return tiles.apply(extend, schema_of(rows, kept, *added), chunked=True)

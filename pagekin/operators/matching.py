@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekin.functions.scores import POSITIVE, score_key
-from pagekin.kernels.arrays import Columns, column, take, to_lists
+from pagekin.kernels.arrays import Columns, column, sorted_rows, take, to_lists
 from pagekin.kernels.cosines import vector_cosines
 from pagekin.kernels.neighbor_text import format_neighbors
 from pagekin.kernels.ranking import Exclusion, Goal, Lifetimes, Patch, merge_ranked_lists
@@ -219,7 +219,7 @@ class Search:
         )
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
         matches = "matches string" if to_text else f"matches array<struct<{match}>>"
-        return tiles.apply(search.lists, schema_of(queries, kept, matches))
+        return tiles.apply(search.lists, schema_of(queries, kept, matches), chunked=True)
 
 
 @dataclass(frozen=True)
@@ -257,7 +257,7 @@ class _TileSearch:
     def _sides(self, tile: pa.Table) -> tuple[pa.Table, pa.Table]:
         """The queries, and the candidates in order, as two parts of a single copy of the tile."""
         by_id = [(name, "ascending") for name in self.candidate_ids]
-        ordered = tile.sort_by([("is_left", "descending"), *by_id])
+        ordered = sorted_rows(tile, [("is_left", "descending"), *by_id])
         n_queries = column(tile, "is_left").true_count
         return ordered[:n_queries], ordered[n_queries:]
 

@@ -38,15 +38,17 @@ class Tiles:
     n_heavy: int
     is_right_split: bool
 
-    def apply(self, kernel: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-        """Call ``kernel`` on the rows of each tile."""
+    def apply(
+        self, kernel: Callable[[pa.Table], Iterable[Columns]], schema: str, chunked: bool = False
+    ) -> DataFrame:
+        """Call ``kernel`` on the rows of each tile, which are in one piece unless ``chunked``."""
         key = [*self.by, "tile_no"]
         if not self.n_heavy:
-            return map_groups(self.rows, key, kernel, schema)
+            return map_groups(self.rows, key, kernel, schema, chunked)
         usual = task_count(self.rows)
         n_tasks = min(max(2 * self.n_heavy, usual), _MOST_TASKS_FACTOR * usual)
         dealt = deal_out(self.rows, self.by, "tile_no", n_tasks)
-        return map_groups(dealt, [*key, "task"], kernel, schema)
+        return map_groups(dealt, [*key, "task"], kernel, schema, chunked)
 
 
 def search_tiles(
