@@ -19,7 +19,7 @@ from pagekin.limits import Limit
 from pagekin.operators.arrow import map_batches, other_columns, schema_of
 from pagekin.operators.cones import Cones
 from pagekin.operators.skew import LargeGroups, ranked, split_by_size
-from pagekin.operators.tiles import Tiles, search_tiles
+from pagekin.operators.tiles import Tiles, row_per_side, search_tiles
 from pagekin.scratch import materialize
 
 ListFormat = Callable[[pa.ListArray], pa.Array]
@@ -70,6 +70,8 @@ class Search:
         keep_vector: whether the queries keep the compared column in the result.
         at_query_time: whether a query meets only the candidates whose life, ``since`` one time and
             ``until`` just before another, holds its ``time``.
+        same_rows: whether the candidates are just the queries, with their columns renamed as in
+            ``differ``. A row that is on both sides of a tile is then shuffled only once.
     """
 
     by: Sequence[str] = ()
@@ -79,6 +81,7 @@ class Search:
     measure: Measure = VECTOR_COSINE
     keep_vector: bool = False
     at_query_time: bool = False
+    same_rows: bool = False
 
     def __post_init__(self):
         if self.limit is not None and self.limit < 1:
@@ -146,7 +149,7 @@ class Search:
             candidates = without_surplus_copies(self, candidates)
         block_rows = math.ceil(_BLOCK_FILL * Limit.SEARCH_BLOCK_ROWS.of(queries))
         cones = Cones.of(candidates, self.by, block_rows)
-        in_blocks = replace(self, by=[*self.by, "block"])
+        in_blocks = replace(self, by=[*self.by, "block"], same_rows=False)
 
         sides = materialize(cones.at_home(queries)), cones.members
         first = replace(in_blocks, keep_vector=True)
@@ -198,7 +201,8 @@ class Search:
         ids = [*self._ids(queries), *self._ids(candidates)]
         # Merging full lists shuffles every pair, so their candidates are kept together for longer.
         most = Limit.SEARCH_BLOCK_ROWS if self._is_selective else Limit.FULL_LIST_ROWS
-        return search_tiles(queries, candidates, self.by, ids, self.measure.row_weight, most)
+        weight = self.measure.row_weight
+        return search_tiles(queries, candidates, self.by, ids, weight, most, self.same_rows)
 
     def _search(
         self,
@@ -214,9 +218,8 @@ class Search:
         """
         kept, candidate_ids = self._kept(queries), self._ids(candidates)
         goal = Goal(self.min_score, self.limit)
-        search = _TileSearch(
-            self.measure, goal, self.differ, self.at_query_time, kept, candidate_ids, to_text, floor
-        )
+        rules = self.measure, goal, self.differ, self.at_query_time
+        search = _TileSearch(*rules, kept, candidate_ids, to_text, floor, self.same_rows)
         match = schema_of(candidates, candidate_ids, self.measure.outputs)
         matches = "matches string" if to_text else f"matches array<struct<{match}>>"
         return tiles.apply(search.lists, schema_of(queries, kept, matches), chunked=True)
@@ -234,6 +237,7 @@ class _TileSearch:
     candidate_ids: Sequence[str]
     to_text: ListFormat | None
     floor: str | None
+    same_rows: bool = False
 
     def lists(self, tile: pa.Table) -> Iterator[Columns]:
         """Some of the tile's queries at a time, with the ``matches`` of each."""
@@ -257,6 +261,13 @@ class _TileSearch:
     def _sides(self, tile: pa.Table) -> tuple[pa.Table, pa.Table]:
         """The queries, and the candidates in order, as two parts of a single copy of the tile."""
         by_id = [(name, "ascending") for name in self.candidate_ids]
+        if self.same_rows:
+            for own, other in self.differ.items():
+                tile = tile.append_column(other, tile[own])
+            if all(column(tile, side).false_count == 0 for side in ("is_left", "is_right")):
+                ordered = sorted_rows(tile, by_id)
+                return ordered, ordered
+            tile = row_per_side(tile)
         ordered = sorted_rows(tile, [("is_left", "descending"), *by_id])
         n_queries = column(tile, "is_left").true_count
         return ordered[:n_queries], ordered[n_queries:]
@@ -329,6 +340,6 @@ def neighbor_lists(
 ) -> DataFrame:
     """Every document with its ``neighbors`` as published text, which is empty if it has none."""
     vectors = vectors.select("workspace", "doc_id", "vector")
-    search = neighbor_search(limit, min_score=min_score)
+    search = neighbor_search(limit, min_score=min_score, same_rows=True)
     lists = search.lists(vectors, as_neighbors(vectors), format_neighbors)
     return lists.withColumnRenamed("matches", "neighbors")

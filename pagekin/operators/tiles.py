@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +59,7 @@ def search_tiles(
     ids: Sequence[str],
     row_weight: str = "1",
     candidate_limit: Limit = Limit.SEARCH_BLOCK_ROWS,
+    same_rows: bool = False,
 ) -> Tiles:
     """Tiles in which each query, on the left, meets each candidate of its group exactly once.
 
@@ -69,27 +71,62 @@ def search_tiles(
         ids: the columns, from either side, that tell the rows of a group apart.
         row_weight: an SQL expression for the room that a row takes, where a vector takes 1.
         candidate_limit: the limit on the candidates of one tile.
+        same_rows: whether the candidates are the queries under other column names. Then only the
+            queries are sent, once to each of their tiles, and ``row_per_side`` completes a tile.
     """
     most, least = Limit.SEARCH_BLOCK_ROWS.of(queries), Limit.MIN_BLOCK_ROWS.of(queries)
     most_right = candidate_limit.of(queries)
-    rows = queries.selectExpr("*", "true AS is_left").unionByName(
-        candidates.selectExpr("*", "false AS is_left"), allowMissingColumns=True
-    )
+    rows = queries.selectExpr("*", "true AS is_left")
+    if not same_rows:
+        right = candidates.selectExpr("*", "false AS is_left")
+        rows = rows.unionByName(right, allowMissingColumns=True)
+    is_right = "true" if same_rows else "NOT is_left"
     sizes = rows.groupBy(*by).agg(
         F.expr(f"sum(if(is_left, {row_weight}, 0)) AS n_left"),
-        F.expr(f"sum(if(is_left, 0, {row_weight})) AS n_right"),
+        F.expr(f"sum(if({is_right}, {row_weight}, 0)) AS n_right"),
     )
     right_blocks = f"greatest(ceil(n_right / {most_right}), 1)"
     to_fill_cores = f"least(ceil(n_left / {least}), round(n_cores / {right_blocks}))"
     left_blocks = f"greatest(ceil(n_left / {most}), {to_fill_cores}, 1)"
     heavy = sizes.where(f"n_left > {min(least, most)} OR n_right > {most_right}")
     rows, splits = _with_grid(rows, by, heavy, left_blocks, right_blocks)
+    placed = _on_both_sides(rows, ids) if same_rows else _on_own_side(rows, ids)
+    return Tiles(placed.drop("left_blocks", "right_blocks"), by, *splits)
+
+
+def row_per_side(tile: pa.Table) -> pa.Table:
+    """Repeat on the right of a tile the rows that were sent once for both of its sides."""
+    shared = tile.filter(pc.and_(tile["is_left"], tile["is_right"]))
+    side = tile.schema.get_field_index("is_left")
+    on_right = shared.set_column(side, tile.field(side), pc.invert(shared[side]))
+    return pa.concat_tables([tile, on_right])
+
+
+def _on_own_side(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Copy each row to the tiles in which its block meets the blocks of the other side."""
     own = f"pmod(xxhash64({', '.join(ids)}), if(is_left, left_blocks, right_blocks))"
     other = "explode(sequence(0, if(is_left, right_blocks, left_blocks) - 1))"
     tile_no = F.expr("if(is_left, own, other) * right_blocks + if(is_left, other, own)")
     placed = rows.selectExpr("*", f"{own} AS own", f"{other} AS other")
-    placed = placed.withColumn("tile_no", tile_no)
-    return Tiles(placed.drop("own", "other", "left_blocks", "right_blocks"), by, *splits)
+    return placed.withColumn("tile_no", tile_no).drop("own", "other")
+
+
+def _on_both_sides(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Copy each row once to every tile in which it ``is_left``, ``is_right`` or both."""
+    hashed = f"xxhash64({', '.join(name for name in ids if name in rows.columns)})"
+    blocks = rows.selectExpr(
+        "*",
+        f"pmod({hashed}, left_blocks) AS own_left",
+        f"pmod({hashed}, right_blocks) AS own_right",
+    )
+    on_left = "sequence(own_left * right_blocks, (own_left + 1) * right_blocks - 1)"
+    on_right = "sequence(own_right, left_blocks * right_blocks - 1, right_blocks)"
+    placed = blocks.selectExpr("*", f"explode(array_union({on_left}, {on_right})) AS tile_no")
+    sides = {
+        "is_left": F.expr("tile_no DIV right_blocks = own_left"),
+        "is_right": F.expr("tile_no % right_blocks = own_right"),
+    }
+    return placed.withColumns(sides).drop("own_left", "own_right")
 
 
 def pair_tiles(vectors: DataFrame, by: Sequence[str], id_column: str) -> Tiles:

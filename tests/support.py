@@ -118,6 +118,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=repr)
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Compute a frame, and count the rows that its plan shuffles with the given column."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        counts = kind == "ShuffleExchangeExec" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def scratch_files(spark: SparkSession) -> set[Path]:
     """All files in the session's shared scratch folder."""
     folder = Path(checkpoint_folder(spark).removeprefix("file:"))
