Rank small workspaces where they are counted in workspace_vocabulary

Symptom: workspace_vocabulary wrote and read 316 MB of shuffle for 41 MB of input.
Evidence: 140 MB of that builds the input documents and 84 MB counts the words; all 2.1 million words were then shuffled twice more (45 and 47 MB) to be ranked in slices, which only a large workspace needs.
Fix: A workspace that is a small part of one task's text is counted and ranked after a single shuffle; larger ones are still shared among tasks and ranked in slices, and task counts grow with the text.
Effect: at 1 GB of input CPU 662 -> 601 s, shuffle 3.38 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 3251 -> 2027 s, shuffle 27.20 -> 16.95 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 585 -> 583 s, shuffle 3.24 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -159,11 +159,12 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return map_partitions(documents.select(*DOCUMENT_KEY, "text"), count_in_runs, schema)
 
 
-def word_totals(terms: DataFrame, n_tasks: int) -> DataFrame:
+def word_totals(terms: DataFrame, n_tasks: int, whole_workspaces: bool = False) -> DataFrame:
     """For each workspace and word of ``term_counts``, its ``n_tokens`` and its ``n_docs``.
 
     Before the shuffle terms are added up batch by batch, which thins out the common words. So only
-    the ``n_tasks`` after it hold a table of words, each of its own share.
+    the ``n_tasks`` after it hold a table of words, each of its own share. With
+    ``whole_workspaces``, which must then be small, each one's words end up in a single task.
     """
     key = ["workspace", "word"]
 
@@ -172,7 +173,8 @@ def word_totals(terms: DataFrame, n_tasks: int) -> DataFrame:
         return take(sums, [*key, "n_sum", "n_count"])
 
     schema = schema_of(terms, key, "n_sum bigint", "n_count bigint")
-    by_word = map_batches(terms.select(*key, "n"), add_up, schema).repartition(n_tasks, *key)
+    shares = ["workspace"] if whole_workspaces else key
+    by_word = map_batches(terms.select(*key, "n"), add_up, schema).repartition(n_tasks, *shares)
     return by_word.groupBy(*key).agg(
         F.expr("sum(n_sum) AS n_tokens"), F.expr("sum(n_count) AS n_docs")
     )

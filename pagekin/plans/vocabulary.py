@@ -1,10 +1,16 @@
 """Jobs about the words of a corpus, for preparing, sizing and checking a word model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagekin.operators.corpus import split_sentences, term_counts, word_occurrences, word_totals
-from pagekin.operators.skew import broadcast_if_few, core_count, lookup, over_earlier_rows
+from pagekin.operators.skew import (
+    LargeGroups,
+    broadcast_if_few,
+    core_count,
+    lookup,
+    over_earlier_rows,
+)
 from pagekin.operators.word2vec import SkipGram
 from pagekin.plans.inputs import exported_documents, plain_documents, supplied_model
 from pagekin.scratch import materialize
@@ -12,6 +18,10 @@ from pagekin.sources.wiki import Wiki
 
 # A vocabulary is counted and ranked by one task for about this much text.
 _TEXT_BYTES_PER_TASK = 16 << 20
+# A task that does both at once holds more for each word, so this many share that text.
+_IN_PLACE_TASKS_FACTOR = 4
+# A workspace stays whole if this many of its size fit such a task, which keeps the tasks even.
+_LEAST_WORKSPACES_PER_TASK = 4
 
 
 def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +37,37 @@ def training_sentences(
 
 
 def workspace_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each workspace's words by frequency, with the share of tokens covered up to each."""
+    """Rank each workspace's words by frequency, with the share of tokens covered up to each.
+
+    A small workspace is ranked in the task that counts it. Only the words of large ones are
+    shuffled again, to be ranked in slices.
+    """
     documents = materialize(exported_documents(Wiki(spark, data_dir)))
     size = documents.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
     n_tasks = max(core_count(documents), size // _TEXT_BYTES_PER_TASK)
+    n_in_place = _IN_PLACE_TASKS_FACTOR * n_tasks
+    most_bytes = size // (n_in_place * _LEAST_WORKSPACES_PER_TASK)
+    large = LargeGroups.of(documents, ["workspace"], most_bytes, "octet_length(text)")
+    if large is None:
+        return _ranked_in_place(documents, n_in_place)
+    of_small = _ranked_in_place(large.outside(documents), n_in_place)
+    return of_small.unionByName(_ranked_in_slices(large.inside(documents), n_tasks))
+
+
+def _ranked_in_place(documents: DataFrame, n_tasks: int) -> DataFrame:
+    """The vocabularies of small workspaces, from a single shuffle."""
+    terms = term_counts(documents.where("workspace IS NOT NULL"))
+    in_order = Window.partitionBy("workspace").orderBy(F.desc("n_tokens"), "word")
+    so_far, in_all = (
+        F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, last))
+        for last in (Window.currentRow, Window.unboundedFollowing)
+    )
+    words = word_totals(terms, n_tasks, whole_workspaces=True)
+    return words.withColumns({"rank": F.row_number().over(in_order), "coverage": so_far / in_all})
+
+
+def _ranked_in_slices(documents: DataFrame, n_tasks: int) -> DataFrame:
+    """The vocabularies of workspaces of any size, each shared among the tasks."""
     words = materialize(word_totals(term_counts(documents), n_tasks))
     totals = words.groupBy("workspace").agg(F.expr("sum(n_tokens) AS all_tokens"))
     running = over_earlier_rows(

@@ -1,9 +1,11 @@
 """Words are counted without a table of all the terms of a task."""
 
+import pytest
+
 from pagekin.operators.corpus import term_counts
 from pagekin.plans import vocabulary
 from pagekin.plans.vocabulary_sql import WORKSPACE_VOCABULARY_SQL
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import add_rows, assert_same_rows, rows_of, run_sql, shuffled_rows
 
 
 def test_terms_are_counted_within_their_document(spark, capsys):
@@ -29,3 +31,28 @@ def test_more_text_has_its_vocabulary_ranked_by_more_tasks(spark, sample_dir, mo
     ranked = vocabulary.workspace_vocabulary(spark, sample_dir)
     assert ranked.rdd.getNumPartitions() > 16
     assert_same_rows(ranked, run_sql(sample_dir, WORKSPACE_VOCABULARY_SQL))
+
+
+@pytest.mark.parametrize("large_text", ["x y z x " * 500, None], ids=["one large", "all small"])
+def test_only_large_workspaces_are_shuffled_again_for_ranking(
+    spark, tmp_path, monkeypatch, large_text
+):
+    monkeypatch.setattr(vocabulary, "core_count", lambda _: 1)
+    small = [f"w{number}" for number in range(40)]
+    entries = [("w0", "d", "superseded"), *((name, "d", "short") for name in small)]
+    entries += [("w0", "d", "blank"), ("w0", "e", None), (None, "d", "short"), ("big", "d", "long")]
+    pages = [("superseded", "old"), ("blank", None), ("long", large_text)]
+    data_dir = add_rows(
+        tmp_path,
+        wiki_listing=[(seq, *entry) for seq, entry in enumerate(entries)],
+        wiki_entities=[(*page, []) for page in pages + 2 * [("short", "b a B b")]],
+        wiki_files=[],
+    )
+    of_small = [("b", 2, 1, 1, 0.5), ("B", 1, 1, 2, 0.75), ("a", 1, 1, 3, 1.0)]
+    of_large = [("x", 1000, 1, 1, 0.5), ("y", 500, 1, 2, 0.75), ("z", 500, 1, 3, 1.0)]
+    large_rows = [("big", *row) for row in of_large if large_text]
+    expected = large_rows + [(name, *row) for name in small for row in of_small]
+
+    ranked = vocabulary.workspace_vocabulary(spark, data_dir)
+    assert rows_of(ranked) == sorted(expected, key=repr)
+    assert shuffled_rows(ranked, "n_tokens") == len(large_rows)
