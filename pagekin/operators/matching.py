@@ -331,7 +331,7 @@ def neighbors(
 def neighbor_ids(vectors: DataFrame, limit: int) -> DataFrame:
     """Every document with ``links``, the array of its best neighbors' ids, best first."""
     vectors = vectors.select("workspace", "doc_id", "vector")
-    lists = neighbor_search(limit).lists(vectors, as_neighbors(vectors))
+    lists = neighbor_search(limit, same_rows=True).lists(vectors, as_neighbors(vectors))
     return lists.selectExpr("workspace", "doc_id", "matches.neighbor_id AS links")
 
 

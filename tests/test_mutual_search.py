@@ -5,7 +5,8 @@ import pytest
 from pagekin.kernels.neighbor_text import format_neighbors
 from pagekin.limits import Limit
 from pagekin.operators.matching import as_neighbors, neighbor_lists, neighbor_search
-from tests.support import rows_of, settings, shuffled_rows
+from pagekin.plans.evaluation import summary_impact
+from tests.support import add_rows, rows_of, settings, shuffled_rows
 
 N_DOCS = 90
 THREE_BY_THREE = {Limit.SEARCH_BLOCK_ROWS.setting: 30}
@@ -55,3 +56,25 @@ def test_lists_are_those_of_a_search_with_two_sides(spark, odd_vectors, limits,
     with settings(spark, limits):
         expected = neighbor_search(limit).lists(*sides, format_neighbors)
         assert rows_of(neighbor_lists(odd_vectors, limit)) == rows_of(expected)
+
+
+def test_summaries_are_judged_with_one_shuffled_vector_per_search(spark, tmp_path):
+    entries = [("w", "a", "left"), ("w", "a", "both"), ("w", "b", "left"), ("w", "c", "only pdf")]
+    entries += [("w", "d", None), ("lone", "a", "unknown"), (None, "a", "left")]
+    pdf = [("notes.pdf", "file")]
+    pages = [("left", "x", []), ("both", "x x x", pdf), ("only pdf", None, pdf)]
+    data_dir = add_rows(
+        tmp_path,
+        wiki_listing=[(seq, *entry) for seq, entry in enumerate(entries)],
+        wiki_entities=[*pages, *pages, ("unknown", "z", None)],
+        wiki_files=[("file", "y y y y")],
+        word_vectors=[("x", [1.0, 0.0]), ("y", [0.0, 1.0])],
+    )
+    impact, n_documents = summary_impact(spark, data_dir), 5
+    assert rows_of(impact) == [
+        ("lone", "a", 0, 0, 0, None),
+        ("w", "a", 2, 1, 1, 0.6),
+        ("w", "b", 1, 1, 1, 1.0),
+        ("w", "c", 1, 0, 0, None),
+    ]
+    assert shuffled_rows(impact, "vector") == 2 * n_documents
